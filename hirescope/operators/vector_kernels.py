@@ -1,0 +1,69 @@
+"""NumPy steps of the similarity search, each run by a task on one bounded batch of sparse vectors.
+
+A batch has the columns `id`, `term_ids` and `weights`, and no empty vector.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Sent along with each task, so that executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def add_band_keys(
+    batches: Iterator[pa.RecordBatch], dimensions: int, bands: int, band_length: int
+) -> Iterator[pa.RecordBatch]:
+    """Append `band_keys`: one hash per band of `band_length` weighted MinHash values.
+
+    Each value is the term that wins a race of exponential clocks, run at the speed of its squared
+    weight (Moulton and Jiang, "Maximally Consistent Sampling", 2018).
+    """
+    clocks = np.random.default_rng(0).exponential(size=(bands, band_length, dimensions))
+    for batch in batches:
+        rows, terms, weights = _entries(batch)
+        starts = np.searchsorted(rows, np.arange(batch.num_rows))
+        slowness = weights**-2
+        keys = np.zeros((bands, batch.num_rows), np.uint64)
+        for band, race in np.ndindex(bands, band_length):
+            # Positive floats sort like their bits, so the low half can carry the term along.
+            times = (clocks[band, race][terms] * slowness).astype(np.float32).view(np.uint32)
+            tagged = times.astype(np.uint64) << np.uint64(32) | terms.astype(np.uint64)
+            winners = np.minimum.reduceat(tagged, starts) & np.uint64(0xFFFFFFFF)
+            keys[band] = (keys[band] + winners) * _MIXER
+        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * bands
+        listed = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        yield batch.append_column("band_keys", listed)
+
+
+def best_partners(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each row that `seeks`, the most similar other row that is `offered`, if close enough."""
+    rows, terms, weights = _entries(tile)
+    used, columns = np.unique(terms, return_inverse=True)
+    vectors = np.zeros((tile.num_rows, len(used)))
+    vectors[rows, columns] = weights
+    ids, seeks, offered = (tile[name].to_numpy() for name in ("id", "seeks", "offered"))
+
+    products = vectors[seeks] @ vectors.T
+    products[(ids[seeks, None] == ids) | ~offered] = -1
+    best = products.argmax(axis=1)
+    similarity = products[np.arange(len(best)), best]
+    found = similarity >= threshold
+    return pa.table(
+        {"id": ids[seeks][found], "partner": ids[best][found], "similarity": similarity[found]}
+    )
+
+
+def _entries(batch: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term and weight of every non-zero entry."""
+    terms, weights = batch["term_ids"], batch["weights"]
+    rows = np.repeat(np.arange(batch.num_rows), pc.list_value_length(terms).to_numpy())
+    return rows, pc.list_flatten(terms).to_numpy(), pc.list_flatten(weights).to_numpy()
