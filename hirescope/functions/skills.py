@@ -37,6 +37,8 @@ def flag_name(skill: str) -> str:
 
 
 def _names(lowered: Column, skill: str) -> Column:
-    # With the literal first, the matcher skips ahead to it and tests the borders only there.
+    # The byte search rules most texts out cheaply. With the literal first in the pattern, the
+    # matcher too skips ahead to it and tests the borders only there.
     literal = re.escape(skill)
-    return lowered.rlike(f"{literal}(?!{_WORD_CHAR})(?<!{_WORD_CHAR}{literal})")
+    whole_word = f"{literal}(?!{_WORD_CHAR})(?<!{_WORD_CHAR}{literal})"
+    return lowered.contains(skill) & lowered.rlike(whole_word)

@@ -1,0 +1,44 @@
+"""NumPy steps of itemset counting, each run by a task on one bounded batch of baskets."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Sent along with each task, so that executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CANDIDATES_AT_ONCE = 4_096
+
+
+def to_bitmaps(batches: Iterator[pa.RecordBatch], items: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Pack each batch of baskets into one value: a row of bits per item, a bit per basket."""
+    wanted = pa.array(items, pa.string())
+    for batch in batches:
+        baskets = batch.column(0)
+        places = pc.index_in(pc.list_flatten(baskets), wanted).fill_null(-1).to_numpy()
+        holders = pc.list_parent_indices(baskets).to_numpy()
+        held = np.zeros((len(items), (batch.num_rows // 64 + 1) * 64), bool)
+        held[places[places >= 0], holders[places >= 0]] = True
+        yield pa.record_batch({"bitmaps": [np.packbits(held).tobytes()]})
+
+
+def count_candidates(
+    batches: Iterator[pa.RecordBatch], item_count: int, candidates: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each row of `candidates`, the number of this task's baskets that hold all its items."""
+    counts = np.zeros(len(candidates), np.int64)
+    for batch in batches:
+        for packed in batch.column(0):
+            bitmaps = np.frombuffer(packed.as_py(), np.uint64).reshape(item_count, -1)
+            for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
+                some = slice(start, start + _CANDIDATES_AT_ONCE)
+                shared = np.bitwise_and.reduce(bitmaps[candidates[some]], axis=1)
+                counts[some] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+    seen = np.flatnonzero(counts)
+    yield pa.record_batch({"candidate": seen, "baskets": counts[seen]})

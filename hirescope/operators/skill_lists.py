@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import array_literal
+from hirescope.functions.expressions import array_literal, lookup
 from hirescope.functions.skills import parse_skill_list
 from hirescope.operators.partitioning import split_heavy_keys
 from hirescope.operators.ranking import with_row_index
@@ -134,19 +134,21 @@ def with_skill_labels(
 ) -> DataFrame:
     """Add `labels`: the sorted, distinct labels of a listing's skills, under a small mapping.
 
-    The skills rows shrink to their labels before they are shuffled, and no listing can have more
-    labels than the mapping, so this is cheaper than `SkillSets` when only a few skills matter.
+    The skills rows shrink to one bit mask per listing before they are shuffled, so this is cheaper
+    than `SkillSets` when only a few skills matter.
     """
     names = sorted(set(labels.values()))
-    wanted = [array_literal(skill for skill in labels if labels[skill] == name) for name in names]
-    found = (
-        F.when(F.max(F.arrays_overlap("items", skills)), name) for name, skills in zip(names, wanted)
+    places = {skill: names.index(label) for skill, label in labels.items()}
+    known = F.array_intersect(parse_skill_list(F.col("job_skills")), array_literal(places))
+    marked = skill_rows.select("posting_id", F.explode(known).alias("skill")).withColumn(
+        "place", lookup(F.col("skill"), places, "int")
     )
-    labelled = (
-        skill_rows.select("posting_id", parse_skill_list(F.col("job_skills")).alias("items"))
-        .groupBy("posting_id")
-        .agg(F.array(*found).cast("array<string>").alias("labels"))
-    )
-    return listings.join(labelled, "posting_id", "left").withColumn(
-        "labels", F.array_compact(F.coalesce("labels", array_literal([])))
+    # One bit per label, 64 to a word; shifts count modulo 64.
+    bit, word = F.expr("shiftleft(1L, place)"), F.shiftright("place", 6)
+    words = (F.bit_or(F.when(word == index, bit)) for index in range(len(names) // 64 + 1))
+    masks = marked.groupBy("posting_id").agg(F.array(*words).alias("_mask"))
+    present = F.filter(
+        array_literal(names),
+        lambda _, place: F.bit_get(F.get("_mask", F.shiftright(place, 6)), place % 64) == 1,
     )
+    return listings.join(masks, "posting_id", "left").withColumn("labels", present).drop("_mask")

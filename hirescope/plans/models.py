@@ -1,4 +1,4 @@
-"""Queries that fit a model. Each prediction comes from a fit that did not see its own answer."""
+"""Queries that learn from the data."""
 
 from __future__ import annotations
 
@@ -8,7 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.learning import classification, descriptions, salary
+from hirescope.learning import (
+    classification,
+    descriptions,
+    salary,
+    skill_phrases,
+    spellings,
+    title_groups,
+)
 from hirescope.operators.tfidf import TfidfModel
 from hirescope.settings import UNCLASSIFIED
 from hirescope.sources.store import Store
@@ -58,6 +65,30 @@ def similar_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptions.similar(*_fitted(Tables(spark, data_dir)))
 
 
+def discover_skill_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phrases that descriptions use as skills, as candidates for the dictionary."""
+    tables = Tables(spark, data_dir)
+    return skill_phrases.discover(
+        tables.read("stored_postings"),
+        tables.read_spread("job_skills"),
+        tables.skill_names(),
+        tables.stop_words(),
+    )
+
+
+def merge_skill_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each skill to one spelling, so that its counts are not split between variants."""
+    return spellings.canonical_skills(Tables(spark, data_dir).read("job_skills"))
+
+
+def propose_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft title rules and named groups for the listings that the current rules leave over."""
+    tables = Tables(spark, data_dir)
+    return title_groups.propose_rules(
+        tables.read("job_postings"), tables.read_spread("job_skills"), tables.title_rules()
+    )
+
+
 def _fitted(tables: Tables) -> tuple[DataFrame, TfidfModel]:
     stored = tables.read_spread("stored_postings")
     return stored, TfidfModel.fit(stored, "description", tables.stop_words())

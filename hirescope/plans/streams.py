@@ -63,7 +63,7 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark, "warehouse")
     board_feed.load_deliveries(folders, store).awaitTermination()
     file_id = deliveries.file_id_of(F.col("source_file")).alias("file_id")
-    return store.read(board_feed.LOAD_LOG).select(file_id, "dataset", "loaded", "rejected")
+    return board_feed.read_load_log(store).select(file_id, "dataset", "loaded", "rejected")
 
 
 def stream_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:

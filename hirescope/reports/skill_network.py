@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.operators.cooccurrence import frequent_pairs, neighbour_counts
 from hirescope.operators.frames import small_frame
 from hirescope.operators.graph import connected_components, cooccurrence_pagerank
-from hirescope.operators.partitioning import broadcast_if_small
+from hirescope.operators.itemsets import frequent_itemsets
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
 from hirescope.session import run_together
@@ -26,26 +25,14 @@ def pairs_with_lift(skill_rows: DataFrame, min_together: int = 5) -> DataFrame:
 
 
 def frequent_sets(skill_rows: DataFrame, min_postings: int = 5, min_percent: float = 1) -> DataFrame:
-    """All sets of two or more skills that reach both thresholds, found by parallel FP-growth."""
+    """All sets of two or more skills that reach both thresholds."""
     listings = _count_listings(skill_rows)
     needed = max(min_postings, math.ceil(listings * min_percent / 100))
-    pairs = SkillSets.of(skill_rows).frozen().pairs()
-    common = freeze(pairs.groupBy("skill").count().where(F.col("count") >= needed).select("skill"))
-    # A basket holds common skills only, and the threshold limits how many of those there can be.
-    baskets = freeze(
-        pairs.join(broadcast_if_small(common, common.count()), "skill")
-        .groupBy("posting_id")
-        .agg(F.collect_list("skill").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    # FP-growth takes a fraction and rounds it up to a count; half a basket less keeps that exact.
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.concat_ws(",", F.sort_array("items")).alias("skills"),
+    return frequent_itemsets(SkillSets.of(skill_rows).frozen(), needed).select(
+        F.concat_ws(",", "items").alias("skills"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("postings"),
-        (F.col("freq") / listings).alias("share"),
+        F.col("baskets").alias("postings"),
+        F.try_divide("baskets", F.lit(listings)).alias("share"),
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hirescope.etl import warehouse
 from hirescope.etl.deliveries import DATASETS, QUARANTINE_COLUMNS, destination, parse_files
@@ -75,6 +76,15 @@ def load_deliveries(
     return keep_current(files, store, "deliveries", load, interval)
 
 
+def read_load_log(store: Store) -> DataFrame:
+    """One row per file that `load_deliveries` has taken in; none before the first arrives."""
+    latest = store.latest()
+    if LOAD_LOG in latest:
+        return latest.read(LOAD_LOG)
+    columns = "source_file string, dataset string, loaded bigint, rejected bigint"
+    return empty_frame(store.spark, StructType.fromDDL(columns))
+
+
 def rank_skills(
     skill_rows: DataFrame, store: Store, k: int = 10, interval: str | None = None
 ) -> StreamingQuery:
