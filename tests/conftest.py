@@ -9,6 +9,9 @@ import pytest
 
 from hirescope.session import build_session
 from hirescope.sources.store import Store
+from tests.awkward_tables import awkward_tables
+from tests.rows import SETTINGS
+from tests.support import write_tables
 
 ROOT = Path(__file__).resolve().parents[1]
 
@@ -41,3 +44,39 @@ def data_root() -> Path:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """The settings, and no rows in any other table."""
+    return write_tables(tmp_path_factory.mktemp("empty"), **SETTINGS)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each of the three folders of input tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Run as on large data: shuffles stay divided, and nothing is broadcast unless asked for."""
+    changed = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    yield
+    for key in changed:
+        spark.conf.unset(key)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,9 +30,9 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: Struc
     return spark.createDataFrame(arrow_table(rows, fields), fields)
 
 
-def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
-    """The value of an expression over the column `text`, for each of the texts in turn."""
-    rows = frame(spark, zip(texts), "text string").select(expression).collect()
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """The value of a column function for each of the texts in turn."""
+    rows = frame(spark, zip(texts), "text string").select(function(F.col("text"))).collect()
     return [value for (value,) in rows]
 
 
@@ -72,6 +75,17 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: Path | str) ->
     assert_rows(actual, tuples(expected))
 
 
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def failing(df: DataFrame, column: str, when: Column) -> DataFrame:
+    """The same rows, except that reading `column` where the condition holds fails the job."""
+    return df.withColumn(column, F.when(when, F.raise_error("disk on fire")).otherwise(F.col(column)))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
