@@ -33,6 +33,8 @@ from hirescope.settings import EMPLOYMENT_TYPES, US_STATES
 # The values of a posting whose changes from run to run are worth keeping.
 TRACKED_VALUES = ("close_date", "salary_min", "salary_max", "is_remote")
 
+_ALWAYS_FILLED = (*POSITION, "fetched_at", "role", "is_remote")
+
 
 def extract_profile(staged: DataFrame) -> DataFrame:
     """The column profile of the staged results, per `stage`: as delivered and without repeats."""
@@ -46,6 +48,38 @@ def extract_profile(staged: DataFrame) -> DataFrame:
     )
 
 
+def missing_value_drift(staged: DataFrame, alarm: float = 4.0) -> DataFrame:
+    """Per run and column, the share of nulls beside that of all other runs.
+
+    `z_score` is the two-proportion test statistic, null if it is undefined. A run is `unusual` if
+    that exceeds `alarm` either way, as it does when the service renames or drops a field.
+    """
+    columns = [name for name in staged.columns if name not in _ALWAYS_FILLED]
+    counts = (
+        staged.groupBy("run_id")
+        .agg(F.count("*").alias("rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
+        .unpivot(["run_id", "rows"], columns, "column_name", "nulls")
+    )
+    totals = counts.groupBy("column_name").agg(
+        F.sum("rows").alias("all_rows"), F.sum("nulls").alias("all_nulls")
+    )
+    rows, other_rows = F.col("rows"), F.col("all_rows") - F.col("rows")
+    ratio = F.col("nulls") / rows
+    usual = F.try_divide(F.col("all_nulls") - F.col("nulls"), other_rows)
+    pooled = F.col("all_nulls") / F.col("all_rows")
+    variance = pooled * (1 - pooled) * (1 / rows + F.try_divide(F.lit(1), other_rows))
+    z_score = F.try_divide(ratio - usual, F.sqrt(variance))
+    # One row of totals per column.
+    return counts.join(F.broadcast(totals), "column_name").select(
+        "run_id",
+        "column_name",
+        ratio.alias("null_ratio"),
+        usual.alias("usual_ratio"),
+        z_score.alias("z_score"),
+        F.coalesce(F.abs(z_score) > alarm, F.lit(False)).alias("unusual"),
+    )
+
+
 def first_results(staged: DataFrame, n: int = 5) -> DataFrame:
     """The first `n` results of each run."""
     shown = ["role", "title", "location", "posted_date"]
@@ -107,8 +141,10 @@ def funnel(staged: DataFrame, stored: DataFrame, states: Collection[str] = US_ST
         .groupBy("run_id")
         .agg(F.count_if(kept & ~F.col("stored")).alias("new_keys"))
     )
-    steps = deliveries.join(cleaning, "run_id").join(additions, "run_id", "left")
-    return steps.fillna(0, ["new_keys"])
+    # Joins would push different filters into the two uses of `keys`, which is then computed twice.
+    steps = union_by_name(deliveries, cleaning, additions).fillna(0, ["new_keys"])
+    totals = steps.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in steps.columns[1:]))
+    return totals.where(F.isnotnull("delivered"))
 
 
 def location_rejects(staged: DataFrame, states: Collection[str] = US_STATES) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, LongType, StructField
 
 from hirescope.functions.dates import plain_date
 from hirescope.schemas import JOB_POSTINGS, JOB_SKILLS
+from hirescope.session import shuffle_partitions
 from hirescope.sources.csv_files import split_records, whole_files
 from hirescope.sources.files import Location
 from hirescope.sources.store import Draft
@@ -46,8 +47,10 @@ def parse_files(files: DataFrame, dataset: str) -> DataFrame:
         .when(F.col("too_wide"), "too_many_fields")
         .when(_typed(schema["posting_id"]).isNull(), "bad_posting_id")
     )
+    # Spark gives a task only a few small files, and each task would write small files of its own.
+    bundled = files.coalesce(shuffle_partitions(files.sparkSession))
     return (
-        split_records(files, schema.names)
+        split_records(bundled, schema.names)
         .withColumn("reason", reason)
         .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
         .select(*QUARANTINE_COLUMNS, *(_typed(field).alias(field.name) for field in schema))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import at_nine_decimals
 from hirescope.functions.text import WORD_CHARS, normalize_text
-from hirescope.operators.partitioning import broadcast_if_small
+from hirescope.operators.partitioning import lookup_side
 from hirescope.operators.ranking import value_counts
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
@@ -42,11 +42,11 @@ def role_from_skills(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
 
 def seniority_from_title_and_skills(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
     """Each listing with its stated `seniority`, if any, and its `predicted_seniority`."""
-    labelled = listings.withColumnRenamed("seniority", "label")
     words = F.regexp_extract_all(normalize_text(F.col("job_title")), F.lit(f"[{WORD_CHARS}]+"), 0)
+    labelled = freeze(listings.select("posting_id", "seniority", words).toDF("posting_id", "label", "words"))
     # The opening word shows when a title has no rank in front, and gives every listing a feature.
     opening = F.concat_ws(" ", F.lit("opens with"), F.get("words", 0))
-    from_titles = labelled.withColumn("words", words).select(
+    from_titles = labelled.select(
         "posting_id",
         "label",
         F.explode(F.array_append(F.array_distinct("words"), opening)).alias("feature"),
@@ -90,10 +90,10 @@ def predict_held_out(features: DataFrame) -> DataFrame:
         return F.when(score.isNotNull(), ranked)
 
     counts = F.array(*(F.count_if(F.col("label") == label) for label in sizes))
-    model = freeze(features.groupBy("feature").agg(counts.alias("counts")))
+    model = lookup_side(features.groupBy("feature").agg(counts.alias("counts")))
     candidates = F.array(*(candidate(index, label) for index, label in enumerate(sizes)))
     return (
-        features.join(broadcast_if_small(model, model.count()), "feature")
+        features.join(model, "feature")
         .groupBy("posting_id", "label")
         .agg(F.array_max(candidates)["label"].alias("predicted"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from hirescope.scratch import freeze
 
 _TEXT = "description"
 
+_ATTEMPTS = 4
+# A segment is tiny below this fraction of the average size.
+_TINY_SEGMENT = 0.03
+
 
 def similar(postings: DataFrame, model: TfidfModel, threshold: float = 0.8) -> DataFrame:
     """For each posting that has one, a `similar_id` with other text and their cosine `similarity`.
@@ -37,7 +41,7 @@ def similar(postings: DataFrame, model: TfidfModel, threshold: float = 0.8) -> D
     )
 
 
-def segment(postings: DataFrame, model: TfidfModel, segments: int = 10, seed: int = 1) -> DataFrame:
+def segment(postings: DataFrame, model: TfidfModel, segments: int = 10, seed: int = 0) -> DataFrame:
     """`stored_id`, its `features` and its k-means `segment`, null if it has no vocabulary term."""
     counted = model.count(postings, _TEXT)
     weighting = ElementwiseProduct(scalingVec=model.idf or [1.0], inputCol="counts", outputCol="raw")
@@ -47,7 +51,7 @@ def segment(postings: DataFrame, model: TfidfModel, segments: int = 10, seed: in
     has_terms = F.size(F.unwrap_udt("features")["indices"]) > 0
     if vectors.where(has_terms).isEmpty():
         return vectors.withColumn("segment", F.lit(None).cast("int"))
-    fitted = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005).fit(vectors.where(has_terms))
+    fitted = _fit_k_means(vectors.where(has_terms), segments, seed)
     return fitted.transform(vectors).select(
         "stored_id", "features", F.when(has_terms, F.col("prediction")).alias("segment")
     )
@@ -66,3 +70,14 @@ def describe_segments(segmented: DataFrame, model: TfidfModel, k: int = 10) -> D
     named = F.struct("place", F.get(array_literal(model.terms), F.col("term")).alias("name"))
     terms = heaviest.groupBy("segment").agg(F.sort_array(F.collect_list(named))["name"].alias("terms"))
     return members.groupBy("segment").agg(F.count("*").alias("postings")).join(terms, "segment")
+
+
+def _fit_k_means(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """A centre that starts on an outlier stays there, so a fit with a tiny segment is tried again."""
+    fits = []
+    for attempt in range(_ATTEMPTS):
+        fits.append(KMeans(k=segments, seed=seed + attempt, maxIter=40, tol=0.01).fit(vectors))
+        sizes = fits[-1].summary.clusterSizes
+        if min(sizes) >= _TINY_SEGMENT * sum(sizes) / segments:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -20,8 +20,8 @@ from hirescope.session import run_together
 MIN_YEARLY_PAY = 1_000
 
 _CATEGORIES = ("role", "state", "city", "job_grade", "employment_type", "is_remote")
-_MAX_FEATURES = 600
-_RIDGE = 0.005
+_MAX_FEATURES = 1_000
+_LASSO_PENALTY = 0.003
 # With fewer examples than this, their mean is a better guess than any regression.
 _MIN_EXAMPLES = 20
 
@@ -29,7 +29,8 @@ _MIN_EXAMPLES = 20
 def estimate_pay(postings: DataFrame, folds: int = 3) -> DataFrame:
     """`stored_id`, the stated `pay` and a `predicted_pay` that never drew on it.
 
-    A ridge regression on the logarithm of pay is fitted once per fold, on all the other folds.
+    A lasso regression on the logarithm of pay is fitted once per fold, on all the other folds.
+    Each fit takes one pass over the rows, which adds up their normal equations.
     """
     pay = F.col("pay")
     examples = freeze(
@@ -48,7 +49,7 @@ def estimate_pay(postings: DataFrame, folds: int = 3) -> DataFrame:
     def predict(fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)
         if sum(other.rows for other in per_fold if other.fold != fold) >= _MIN_EXAMPLES:
-            regression = LinearRegression(solver="normal", regParam=_RIDGE)
+            regression = LinearRegression(solver="normal", regParam=_LASSO_PENALTY, elasticNetParam=1)
             return regression.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
         others = sum(row.rows for row in per_fold) - F.isnotnull("label").cast("int")
         their_sum = sum(row.sum for row in per_fold) - F.coalesce("label", F.lit(0.0))

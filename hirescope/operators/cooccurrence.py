@@ -35,6 +35,7 @@ def frequent_pairs(
     skills, links = _links(sets, min_together, min_together - 1, min_overlap, tile_size)
     together = F.col("listings") + F.bit_count("spared")
     frequent = links.withColumn("together", together).where(F.col("together") >= min_together)
+    skills = broadcast_if_small(skills, skills.count())
     for end in ("a", "b"):
         details = F.struct("skill", "postings").alias(f"details_{end}")
         frequent = frequent.join(skills.select(F.col("id").alias(end), details), end)

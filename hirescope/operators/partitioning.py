@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.scratch import freeze
+
 # The most narrow rows that are copied to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -18,8 +20,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a frame of `rows` rows for broadcast, or leave it to a shuffled, skew-aware join."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+    """Mark a frame of `rows` rows for broadcast, or else for a shuffled, skew-aware join."""
+    return df.hint("broadcast" if rows <= MAX_BROADCAST_ROWS else "merge")
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and choose the kind of join by its actual size."""
+    frozen = freeze(df)
+    return broadcast_if_small(frozen, frozen.count())
 
 
 def split_heavy_keys(df: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:

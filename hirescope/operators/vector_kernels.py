@@ -47,9 +47,11 @@ def add_band_keys(
 def best_partners(tile: pa.Table, threshold: float) -> pa.Table:
     """For each row that `seeks`, the most similar other row that is `offered`, if close enough."""
     rows, terms, weights = _entries(tile)
-    used, columns = np.unique(terms, return_inverse=True)
-    vectors = np.zeros((tile.num_rows, len(used)))
-    vectors[rows, columns] = weights
+    # A term that only one row has adds nothing to any product, and gets no column.
+    shared = np.bincount(terms) > 1
+    kept = shared[terms]
+    vectors = np.zeros((tile.num_rows, shared.sum()))
+    vectors[rows[kept], shared.cumsum()[terms[kept]] - 1] = weights[kept]
     ids, seeks, offered = (tile[name].to_numpy() for name in ("id", "seeks", "offered"))
 
     products = vectors[seeks] @ vectors.T

@@ -98,6 +98,23 @@ WHERE employer <> '' QUALIFY employer_rank <= 10
 """
 
 
+def employer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, for each role group and world region, whether a few employers dominate the hiring."""
+    listings = Tables(spark, data_dir).classified_listings("region", "company")
+    return roles.hiring_concentration(listings)
+
+
+EMPLOYER_CONCENTRATION_SQL = f"""
+SELECT job_group, region, sum(n)::BIGINT AS postings, count(*) AS employers,
+    max(share) AS largest_share, sum(share * share) AS herfindahl
+FROM (
+    SELECT job_group, region, lower({sql.stripped("company")}) AS employer, count(*) AS n,
+        count(*) / sum(count(*)) OVER (PARTITION BY job_group, region) AS share
+    FROM ({sql.LISTINGS}) WHERE employer <> '' GROUP BY job_group, region, employer)
+GROUP BY ALL
+"""
+
+
 def title_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each title rule achieves, which exposes the unused and the overshadowed."""
     tables = Tables(spark, data_dir)
@@ -216,3 +233,15 @@ FROM (
     FROM stored_postings WHERE posted_date IS NOT NULL)
 GROUP BY title, city, state, description HAVING times_posted > 1
 """
+
+
+def cross_posted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the jobs advertised word for word in several cities, which a map counts in each."""
+    return postings.cross_posts(Tables(spark, data_dir).read("stored_postings"))
+
+
+CROSS_POSTED_JOBS_SQL = """
+SELECT min(stored_id) AS first_stored_id, title, count(*) AS postings,
+    count(DISTINCT row(city, state)) AS cities, count(DISTINCT state) AS states
+FROM stored_postings WHERE description <> '' GROUP BY title, description HAVING cities > 1
+"""

@@ -29,6 +29,30 @@ FROM (UNPIVOT stages ON COLUMNS(* EXCLUDE (stage, row_count)) INTO NAME column_n
 """
 
 
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the runs in which a field is missing far more or less often than in the others."""
+    return audits.missing_value_drift(Tables(spark, data_dir).read("raw_postings"))
+
+
+EXTRACT_DRIFT_SQL = f"""
+WITH runs AS (
+    SELECT run_id, count(*) AS n,
+        count(COLUMNS(* EXCLUDE ({sql.POSITION}, fetched_at, role, is_remote)))
+    FROM raw_postings GROUP BY run_id),
+cells AS (
+    SELECT *, n - filled AS gaps, sum(n) OVER everywhere AS all_n,
+        sum(n - filled) OVER everywhere AS all_gaps
+    FROM (UNPIVOT runs ON COLUMNS(* EXCLUDE (run_id, n)) INTO NAME column_name VALUE filled)
+    WINDOW everywhere AS (PARTITION BY column_name))
+SELECT run_id, column_name, gaps / n AS null_ratio,
+    (all_gaps - gaps) / nullif(all_n - n, 0) AS usual_ratio,
+    (null_ratio - usual_ratio) / nullif(sqrt(
+        all_gaps / all_n * (1 - all_gaps / all_n) * (1 / n + 1 / nullif(all_n - n, 0))), 0) AS z_score,
+    coalesce(abs(z_score) > 4, false) AS unusual
+FROM cells
+"""
+
+
 def preview_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the opening five results of each run, for a quick look."""
     return audits.first_results(Tables(spark, data_dir).read("raw_postings"))

@@ -75,6 +75,27 @@ FROM gaps WHERE gap > 0 QUALIFY gap_rank <= 10
 """
 
 
+def skills_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the ten skills that set each level of seniority apart from the market as a whole."""
+    tables = Tables(spark, data_dir)
+    listings = tables.listings("seniority")
+    return skill_demand.distinctive(listings, tables.read("job_skills"), "seniority")
+
+
+SKILLS_BY_SENIORITY_SQL = f"""
+WITH levels AS (
+    SELECT *, count(*) OVER (PARTITION BY seniority) AS size, count(*) OVER () AS total
+    FROM (SELECT DISTINCT posting_id, seniority FROM job_postings WHERE seniority IS NOT NULL)),
+shares AS (
+    SELECT seniority, skill, count(*) AS postings, count(*) / min(size) AS share,
+        sum(count(*)) OVER (PARTITION BY skill) / min(total) AS overall_share
+    FROM levels JOIN ({sql.SKILL_SETS}) USING (posting_id) GROUP BY seniority, skill)
+SELECT *, row_number() OVER (
+    PARTITION BY seniority ORDER BY round(share - overall_share, 9) DESC, skill)::INT AS skill_rank
+FROM shares WHERE round(share - overall_share, 9) > 0 QUALIFY skill_rank <= 10
+"""
+
+
 def skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which skills gain and lose ground from one quarter to the next."""
     tables = Tables(spark, data_dir)

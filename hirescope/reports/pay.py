@@ -12,6 +12,7 @@ from hirescope.functions.pay import advertised_pay
 from hirescope.functions.skills import match_skills
 from hirescope.operators.frames import small_frame
 from hirescope.operators.joins import join_nulls_equal
+from hirescope.operators.partitioning import lookup_side
 from hirescope.operators.quantiles import cumulative_counts, describe
 
 QUARTILES = {"q1_pay": 0.25, "median_pay": 0.5, "q3_pay": 0.75}
@@ -80,8 +81,8 @@ def quarterly_trend(postings: DataFrame, regions: Mapping[str, str]) -> DataFram
 def standing(postings: DataFrame) -> DataFrame:
     """For each posting with pay, the fraction of its peers that pay no more, nationally and locally.
 
-    The fractions are worked out per distinct pay. The postings themselves pass through a single
-    inner join, in which Spark can split a very common pay over several tasks.
+    The fractions are worked out per distinct pay. The postings only look theirs up, and are not
+    shuffled at all while the distinct pays are few enough to broadcast.
     """
     paid = with_pay(postings).select("stored_id", "role", "state", "pay")
     fraction = F.col("rows_upto") / F.col("group_rows")
@@ -92,7 +93,7 @@ def standing(postings: DataFrame) -> DataFrame:
     in_state = cumulative_counts(counts, ["role", "state"], "pay", "postings").select(
         "role", "state", "pay", fraction.alias("state_fraction")
     )
-    fractions = join_nulls_equal(in_state, in_role, ["role", "pay"])
+    fractions = lookup_side(join_nulls_equal(in_state, in_role, ["role", "pay"]))
     return join_nulls_equal(paid, fractions, ["role", "state", "pay"]).select(
         *paid.columns, "role_fraction", "state_fraction"
     )

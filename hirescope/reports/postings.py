@@ -128,6 +128,28 @@ def reposts(postings: DataFrame) -> DataFrame:
     )
 
 
+def cross_posts(postings: DataFrame) -> DataFrame:
+    """The jobs whose title and text appear in more than one city, with their reach."""
+    job = ["title", "text_key"]
+    described = postings.where(F.col("description") != "")
+    in_states = (
+        described.withColumn("text_key", digest(F.col("description")))
+        .groupBy(*job, "state")
+        .agg(
+            F.min("stored_id").alias("first_stored_id"),
+            F.count("*").alias("postings"),
+            F.count_distinct("city").alias("cities"),
+        )
+    )
+    jobs = in_states.groupBy(*job).agg(
+        F.min("first_stored_id").alias("first_stored_id"),
+        F.sum("postings").alias("postings"),
+        F.sum("cities").alias("cities"),
+        F.count("*").alias("states"),
+    )
+    return jobs.where("cities > 1").select("first_stored_id", "title", "postings", "cities", "states")
+
+
 def both_sources(
     stored: DataFrame, listing_rows: DataFrame, rules: Sequence[TitleRule] = TITLE_RULES
 ) -> DataFrame:

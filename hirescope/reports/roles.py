@@ -108,6 +108,25 @@ def leading_employers(listings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def hiring_concentration(listings: DataFrame, by: Sequence[str] = ("job_group", "region")) -> DataFrame:
+    """Per market, its employers, the largest one's share of the listings and the Herfindahl index.
+
+    The index is the sum of the squared shares: 1 for a sole employer, 1/n for n equal ones.
+    Listings without a company are left out.
+    """
+    employers = (
+        listings.groupBy(*by, name_key(F.col("company")).alias("employer"))
+        .agg(F.count("*").alias("size"))
+        .where(F.isnotnull("employer"))
+    )
+    return employers.groupBy(*by).agg(
+        F.sum("size").alias("postings"),
+        F.count("*").alias("employers"),
+        (F.max("size") / F.sum("size")).alias("largest_share"),
+        (F.sum(F.pow("size", 2)) / F.pow(F.sum("size"), 2)).alias("herfindahl"),
+    )
+
+
 def rule_coverage(listing_rows: DataFrame, rules: Sequence[TitleRule]) -> DataFrame:
     """Per rule, the listings it matches, those it decides and those it loses to another group."""
     combinations = (

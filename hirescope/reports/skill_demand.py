@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import array_literal, at_nine_decimals
 from hirescope.functions.skills import match_skills
+from hirescope.operators.joins import with_total
 from hirescope.operators.profiling import tally
-from hirescope.operators.ranking import top_k, with_row_index
+from hirescope.operators.ranking import top_k, value_counts, with_row_index
 from hirescope.operators.skill_lists import SkillSets, mention_counts, with_skill_labels
 from hirescope.settings import Skill
 
@@ -79,6 +80,28 @@ def gaps_between_roles(listings: DataFrame, skill_rows: DataFrame, k: int = 10)
     return best.select("from_group", "to_group", "gap_rank", "skill", "from_share", "to_share")
 
 
+def distinctive(listings: DataFrame, skill_rows: DataFrame, by: str, k: int = 10) -> DataFrame:
+    """For each value of `by`, the `k` skills whose `share` most exceeds their `overall_share`.
+
+    Listings in which `by` is null are left out of both shares.
+    """
+    known = listings.where(F.isnotnull(by))
+    sizes = with_total(value_counts(known, by, "size"), "size", [], "total")
+    pairs = SkillSets.of(skill_rows).join(known).pairs()
+    counts = pairs.groupBy(by, "skill").agg(F.count("*").alias("postings"))
+    shares = (
+        with_total(counts, "postings", ["skill"], "everywhere")
+        .join(sizes, by)
+        .select(
+            *counts.columns,
+            (F.col("postings") / F.col("size")).alias("share"),
+            (F.col("everywhere") / F.col("total")).alias("overall_share"),
+        )
+    )
+    excess = at_nine_decimals(F.col("share") - F.col("overall_share"))
+    return top_k(shares.where(excess > 0), [excess.desc(), "skill"], k, "skill_rank", by=[by])
+
+
 def quarterly_trend(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
     """Each skill's `share` of the listings first seen in a quarter, beside the quarter before."""
     dated = listings.where(F.isnotnull("first_seen")).select(

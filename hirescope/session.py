@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     # Split a heavy join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed text is already a lot of work, so merge only smaller partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # JSON that repeats a key is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept any lateness, so their state has to be able to outgrow the heap.
@@ -41,15 +43,17 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give a session the library's defaults, leaving alone whatever its owner has set."""
-    # Spark lists one folder per task by default, which is slow for thousands of small deliveries.
-    listing_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    defaults = {
-        **SESSION_DEFAULTS,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-    }
-    for key, value in defaults.items():
+
+    def set_default(key: str, value: str | int) -> None:
         if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+            spark.conf.set(key, str(value))
+
+    for key, value in SESSION_DEFAULTS.items():
+        set_default(key, value)
+    if is_local(spark):
+        set_default("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    # Spark would start a task for every folder it lists, which is slow for many small deliveries.
+    set_default("spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark))
     return spark
 
 

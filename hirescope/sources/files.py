@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+MAX_BATCH_BYTES = 64 * 2**30
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
@@ -86,5 +88,10 @@ def read_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def stream_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet rows under a landing folder, as a stream. A delivery is never split up."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    """The Parquet rows under a landing folder, as a stream."""
+    return stream_reader(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of bounded size."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hirescope.operators.partitioning import spread
-from hirescope.operators.titles import classified_listings
+from hirescope.operators.titles import classified_listings, distinct_listings
 from hirescope.schemas import TABLE_SCHEMAS
 from hirescope.session import apply_defaults
 from hirescope.settings import Skill, TitleRule
@@ -37,7 +37,7 @@ class Tables:
 
     def listings(self, *columns: str) -> DataFrame:
         """Each listing of the job board once, as `posting_id` and the given columns."""
-        return self.read("job_postings").select("posting_id", *columns).distinct()
+        return distinct_listings(self.read("job_postings"), *columns)
 
     def classified_listings(self, *columns: str) -> DataFrame:
         """Like `listings`, with the `job_group` that this folder's title rules give."""

@@ -19,6 +19,7 @@ from hirescope.operators.titles import with_job_group
 from hirescope.session import run_together
 from hirescope.settings import TITLE_RULES, TitleRule
 from hirescope.sources.csv_files import whole_files
+from hirescope.sources.files import stream_reader
 from hirescope.sources.store import Draft, Store
 from hirescope.streaming.upkeep import add_to_totals, first_arrivals, keep_current
 
@@ -45,7 +46,7 @@ def load_deliveries(
     """
     files = union_by_name(
         *(
-            whole_files(store.spark.readStream, folder).withColumn("dataset", F.lit(dataset))
+            whole_files(stream_reader(store.spark), folder).withColumn("dataset", F.lit(dataset))
             for dataset, folder in sorted(folders.items())
         )
     )

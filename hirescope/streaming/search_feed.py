@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirescope.etl import postings_table
 from hirescope.etl.cleaning import clean
-from hirescope.etl.staging import stage_pages, with_item_count
+from hirescope.etl.staging import STAGED, stage_pages, with_item_count
 from hirescope.functions.dates import month_label, to_date_or_null
 from hirescope.operators.dedup import group_by_wide_key
 from hirescope.operators.joins import join_nulls_equal
+from hirescope.operators.partitioning import spread
 from hirescope.schemas import PAGE_KEY, POSITION, RAW_KEY
 from hirescope.scratch import freeze
 from hirescope.settings import US_STATES
@@ -29,12 +30,18 @@ def ingest_pages(
 ) -> StreamingQuery:
     """Stage, clean and merge pages into the postings table as they land.
 
-    A run has to land whole, because its repeats are resolved within one batch. Runs may land in
-    any order and more than once.
+    Runs may land in any order, more than once, or in pieces. Repeats are resolved within a run, so
+    a batch is cleaned together with whatever was staged for the same runs before.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        staged = stage_pages(draft, batch, append=True)
+        earlier = draft.read(STAGED) if STAGED in draft else None
+        staged = stage_pages(draft, spread(batch), append=True)
+        if earlier is not None:
+            runs = staged.select("run_id").distinct()
+            low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
+            in_range = earlier.where(F.col("run_id").between(low, high))
+            staged = staged.unionByName(in_range.join(runs, "run_id", "left_semi"))
         postings_table.merge(draft, freeze(clean(staged, states)))
 
     return keep_current(pages, target, "ingest", load, interval)

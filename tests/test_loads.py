@@ -104,6 +104,16 @@ def test_validation_names_missing_and_mistyped_columns(spark):
         audits.posting_problems(rows.drop("city").withColumn("is_remote", F.lit(1)))
 
 
+def test_a_run_that_loses_a_field_is_flagged(spark):
+    rows = [
+        staged(run, item_pos=item, salary_min=None if run == 7 or item == 0 else "1")
+        for run in range(10)
+        for item in range(20)
+    ]
+    drift = audits.missing_value_drift(frame(spark, rows, RAW_POSTINGS)).where("unusual")
+    assert_rows(drift.drop("z_score", "unusual"), [(7, "salary_min", 1.0, 0.05)])
+
+
 @pytest.fixture
 def database(spark):
     with databases.embedded_database(spark) as embedded:

@@ -16,7 +16,7 @@ from hirescope.sources.files import land, stream_landed
 from hirescope.sources.store import Store
 from hirescope.streaming import board_feed, search_feed
 from tests.awkward_tables import awkward_tables
-from tests.rows import SETTINGS, page
+from tests.rows import SETTINGS, body, descriptor, page
 from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
 STATES = [state for state, _ in SETTINGS["us_states"]]
@@ -67,10 +67,9 @@ JOBS = {
 
 
 def delivery(table: str, rows: list, step: int) -> list:
-    """Pages come as whole runs, the newest first and one of them twice; other rows in thirds."""
-    if table == "search_pages":
-        return [row for row in rows if row["run_id"] in [(8,), (1, 5), (2, 5)][step]]
-    return rows[step::3]
+    """Rows come in thirds. Of the pages, the newest run also comes whole, ahead of the others."""
+    newest = [row for row in rows if table == "search_pages" and row["run_id"] == 8]
+    return rows[step::3] + (newest if step == 0 else [])
 
 
 def crash_before_checkpointing(store: Store) -> None:
@@ -116,6 +115,15 @@ def test_csv_files_are_loaded_once_each(store, tmp_path):
     assert_rows(store.read(board_feed.QUARANTINE).select("record"), [("x",)])
 
 
+def test_a_run_that_lands_in_pieces_still_credits_its_first_term(spark, store, tmp_path):
+    landing = str(tmp_path / "pages")
+    for term in (0, 1):
+        land(frame(spark, [page(1, term, 1, body(descriptor()))], SEARCH_PAGES), landing)
+        pages = stream_landed(spark, landing, SEARCH_PAGES)
+        search_feed.ingest_pages(pages, store).awaitTermination()
+    assert_rows(store.read(postings_table.TABLE).select("role"), [("data analyst",)])
+
+
 def test_a_batch_of_nothing_but_unreadable_pages_is_reported(spark, store, tmp_path):
     landing = str(tmp_path / "pages")
     land(frame(spark, [page(1, 0, 1, "<html>")], SEARCH_PAGES), landing)
