@@ -101,7 +101,9 @@ def fetch(spark: SparkSession, args: Namespace) -> int:
     if search_service.URL_VARIABLE not in os.environ:
         raise SystemExit(f"Set {search_service.URL_VARIABLE} to the address of the service.")
     service = search_service.LiveService(os.environ[search_service.URL_VARIABLE])
-    terms = Tables(spark, args.settings).search_terms() if args.settings else dict(enumerate(SEARCH_TERMS))
+    terms = dict(enumerate(SEARCH_TERMS))
+    if args.settings:
+        terms = Tables(spark, args.settings).search_terms()
     run = small_frame(spark, [[args.run_id]], "run_id bigint")
     report = paging.land_pages(paging.plan_searches(run, terms), service, args.pages)
     report.orderBy("term_pos").show(len(terms), truncate=False)

@@ -38,14 +38,13 @@ _ALWAYS_FILLED = (*POSITION, "fetched_at", "role", "is_remote")
 
 def extract_profile(staged: DataFrame) -> DataFrame:
     """The column profile of the staged results, per `stage`: as delivered and without repeats."""
-    slim = _with_digest(staged)
-    stages = {"raw": staged, "deduplicated": first_sightings(slim)}
-    return union_by_name(
-        *(
-            column_profile(rows.drop(*POSITION, "fetched_at")).select(F.lit(name).alias("stage"), "*")
-            for name, rows in stages.items()
-        )
-    )
+
+    def profile(stage: str, rows: DataFrame) -> DataFrame:
+        contents = rows.drop(*POSITION, "fetched_at")
+        return column_profile(contents).select(F.lit(stage).alias("stage"), "*")
+
+    deduplicated = first_sightings(_with_digest(staged))
+    return profile("raw", staged).union(profile("deduplicated", deduplicated))
 
 
 def missing_value_drift(staged: DataFrame, alarm: float = 4.0) -> DataFrame:
@@ -55,9 +54,10 @@ def missing_value_drift(staged: DataFrame, alarm: float = 4.0) -> DataFrame:
     that exceeds `alarm` either way, as it does when the service renames or drops a field.
     """
     columns = [name for name in staged.columns if name not in _ALWAYS_FILLED]
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in columns)
     counts = (
         staged.groupBy("run_id")
-        .agg(F.count("*").alias("rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
+        .agg(F.count("*").alias("rows"), *nulls)
         .unpivot(["run_id", "rows"], columns, "column_name", "nulls")
     )
     totals = counts.groupBy("column_name").agg(
@@ -225,7 +225,8 @@ def version_history(staged: DataFrame) -> DataFrame:
 
 def listing_mismatches(listing_rows: DataFrame, skill_rows: DataFrame) -> DataFrame:
     """The ids on which the job board's two tables disagree, with the `problem` and row counts."""
-    skill_set = F.concat_ws(",", F.sort_array(F.array_distinct(parse_skill_list(F.col("job_skills")))))
+    items = parse_skill_list(F.col("job_skills"))
+    skill_set = F.concat_ws(",", F.sort_array(F.array_distinct(items)))
     rows = union_by_name(
         listing_rows.select("posting_id"), skill_rows.select("posting_id", skill_set.alias("set"))
     )

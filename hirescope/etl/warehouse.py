@@ -20,7 +20,9 @@ _MAIN_TEXT = {LISTINGS: "job_title", SKILLS: "job_skills"}
 _LOADS_NOTE = "loads"
 
 
-def bulk_load(warehouse: Store, load_id: str, listing_rows: DataFrame, skill_rows: DataFrame) -> bool:
+def bulk_load(
+    warehouse: Store, load_id: str, listing_rows: DataFrame, skill_rows: DataFrame
+) -> bool:
     """Append to both tables or to neither. Returns False if `load_id` was loaded before."""
     if load_id in warehouse.latest().notes.get(_LOADS_NOTE, {}):
         return False

@@ -29,7 +29,7 @@ def normalize_text(text: Column) -> Column:
 
 
 def name_key(name: Column) -> Column:
-    """The form under which names are compared: stripped, lower-case, and null if nothing is left."""
+    """The form in which names are compared: stripped, lower-case, and null if nothing is left."""
     return F.nullif(F.lower(strip(name)), F.lit(""))
 
 

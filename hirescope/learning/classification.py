@@ -30,7 +30,8 @@ _SKILL_WEIGHT_FOR_SENIORITY = 0.5
 
 def role_from_skills(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
     """Each classified or unclassified listing that has skills, with its `predicted_group`."""
-    labelled = listings.select("posting_id", F.nullif("job_group", F.lit(UNCLASSIFIED)).alias("label"))
+    label = F.nullif("job_group", F.lit(UNCLASSIFIED)).alias("label")
+    labelled = listings.select("posting_id", label)
     pairs = SkillSets.of(skill_rows).join(labelled).frozen().pairs()
     features = pairs.withColumnRenamed("skill", "feature").withColumn("weight", F.lit(1.0))
     return predict_held_out(features).select(
@@ -43,7 +44,8 @@ def role_from_skills(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
 def seniority_from_title_and_skills(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
     """Each listing with its stated `seniority`, if any, and its `predicted_seniority`."""
     words = F.regexp_extract_all(normalize_text(F.col("job_title")), F.lit(f"[{WORD_CHARS}]+"), 0)
-    labelled = freeze(listings.select("posting_id", "seniority", words).toDF("posting_id", "label", "words"))
+    label = F.col("seniority").alias("label")
+    labelled = freeze(listings.select("posting_id", label, words.alias("words")))
     # The opening word shows when a title has no rank in front, and gives every listing a feature.
     opening = F.concat_ws(" ", F.lit("opens with"), F.get("words", 0))
     from_titles = labelled.select(
@@ -103,4 +105,6 @@ def accuracy_report(predictions: DataFrame, label: str, predicted: str) -> DataF
     """The `accuracy` on the labelled `listings`, per label and, under null, overall."""
     correct = F.col(label).eqNullSafe(F.col(predicted)).cast("int")
     labelled = predictions.where(F.isnotnull(label)).withColumn("correct", correct)
-    return labelled.rollup(label).agg(F.count("*").alias("listings"), F.avg("correct").alias("accuracy"))
+    return labelled.rollup(label).agg(
+        F.count("*").alias("listings"), F.avg("correct").alias("accuracy")
+    )

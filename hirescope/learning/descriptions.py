@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.expressions import array_literal, at_nine_decimals
 from hirescope.functions.text import digest
 from hirescope.operators.dedup import keep_first
+from hirescope.operators.partitioning import lookup_side
 from hirescope.operators.ranking import top_k
 from hirescope.operators.similarity import close_partners
 from hirescope.operators.tfidf import TfidfModel
@@ -35,7 +36,7 @@ def similar(postings: DataFrame, model: TfidfModel, threshold: float = 0.8) -> D
         )
     ).where(F.size("term_ids") > 0)
     partners = close_partners(vectors, len(model.terms), threshold)
-    matched = partners.join(vectors.select("id", "text_key"), "id")
+    matched = lookup_side(partners.join(vectors.select("id", "text_key"), "id"))
     return keyed.join(matched, "text_key").select(
         "stored_id", F.col("partner").alias("similar_id"), "similarity"
     )
@@ -44,8 +45,8 @@ def similar(postings: DataFrame, model: TfidfModel, threshold: float = 0.8) -> D
 def segment(postings: DataFrame, model: TfidfModel, segments: int = 10, seed: int = 0) -> DataFrame:
     """`stored_id`, its `features` and its k-means `segment`, null if it has no vocabulary term."""
     counted = model.count(postings, _TEXT)
-    weighting = ElementwiseProduct(scalingVec=model.idf or [1.0], inputCol="counts", outputCol="raw")
-    unit = Normalizer(inputCol="raw", outputCol="features").transform(weighting.transform(counted))
+    by_idf = ElementwiseProduct(scalingVec=model.idf or [1.0], inputCol="counts", outputCol="raw")
+    unit = Normalizer(inputCol="raw", outputCol="features").transform(by_idf.transform(counted))
     vectors = freeze(unit.select("stored_id", "features"))
 
     has_terms = F.size(F.unwrap_udt("features")["indices"]) > 0
@@ -60,7 +61,8 @@ def segment(postings: DataFrame, model: TfidfModel, segments: int = 10, seed: in
 def describe_segments(segmented: DataFrame, model: TfidfModel, k: int = 10) -> DataFrame:
     """Each segment's number of `postings` and its `k` heaviest `terms`."""
     members = segmented.where(F.isnotnull("segment")).withColumn("vector", F.unwrap_udt("features"))
-    entries = F.arrays_zip(F.col("vector.indices").alias("term"), F.col("vector.values").alias("weight"))
+    vector = F.col("vector")
+    entries = F.arrays_zip(vector["indices"].alias("term"), vector["values"].alias("weight"))
     weights = (
         members.select("segment", F.inline(entries))
         .groupBy("segment", "term")
@@ -68,12 +70,13 @@ def describe_segments(segmented: DataFrame, model: TfidfModel, k: int = 10) -> D
     )
     heaviest = top_k(weights, [F.desc("weight"), "term"], k, "place", by=["segment"])
     named = F.struct("place", F.get(array_literal(model.terms), F.col("term")).alias("name"))
-    terms = heaviest.groupBy("segment").agg(F.sort_array(F.collect_list(named))["name"].alias("terms"))
+    in_order = F.sort_array(F.collect_list(named))["name"]
+    terms = heaviest.groupBy("segment").agg(in_order.alias("terms"))
     return members.groupBy("segment").agg(F.count("*").alias("postings")).join(terms, "segment")
 
 
 def _fit_k_means(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """A centre that starts on an outlier stays there, so a fit with a tiny segment is tried again."""
+    """A centre that starts on an outlier stays there, so a fit with a tiny segment is retried."""
     fits = []
     for attempt in range(_ATTEMPTS):
         fits.append(KMeans(k=segments, seed=seed + attempt, maxIter=40, tol=0.01).fit(vectors))

@@ -49,14 +49,15 @@ def estimate_pay(postings: DataFrame, folds: int = 3) -> DataFrame:
     def predict(fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)
         if sum(other.rows for other in per_fold if other.fold != fold) >= _MIN_EXAMPLES:
-            regression = LinearRegression(solver="normal", regParam=_LASSO_PENALTY, elasticNetParam=1)
-            return regression.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
+            lasso = LinearRegression(solver="normal", regParam=_LASSO_PENALTY, elasticNetParam=1)
+            return lasso.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
         others = sum(row.rows for row in per_fold) - F.isnotnull("label").cast("int")
         their_sum = sum(row.sum for row in per_fold) - F.coalesce("label", F.lit(0.0))
         return held_out.withColumn("prediction", F.try_divide(their_sum, others))
 
     parts = run_together(postings.sparkSession, *(partial(predict, fold) for fold in range(folds)))
-    return union_by_name(*parts).select("stored_id", "pay", F.exp("prediction").alias("predicted_pay"))
+    predicted_pay = F.exp("prediction").alias("predicted_pay")
+    return union_by_name(*parts).select("stored_id", "pay", predicted_pay)
 
 
 def error_report(estimates: DataFrame) -> DataFrame:

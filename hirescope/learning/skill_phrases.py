@@ -85,7 +85,9 @@ def discover(
     )
 
 
-def _candidates(postings: DataFrame, examples: Sequence[str], stop_words: Collection[str]) -> DataFrame:
+def _candidates(
+    postings: DataFrame, examples: Sequence[str], stop_words: Collection[str]
+) -> DataFrame:
     """The last one, two and three words of every run of content words, with their three clues.
 
     Stock sentences are read once, and `copies` says how often they occur.
@@ -123,14 +125,15 @@ def _candidates(postings: DataFrame, examples: Sequence[str], stop_words: Collec
         *(F.when(is_break(token(end - back)), back) for back in range(1, _MAX_WORDS)),
         F.lit(_MAX_WORDS),
     )
+    start = end - F.col("length") + 1
     return (
         places.where(ends_run)
         .withColumn("length", F.explode(F.sequence(F.lit(1), reach)))
-        .withColumn("written", F.concat_ws(" ", F.slice("tokens", end - F.col("length") + 2, "length")))
+        .withColumn("written", F.concat_ws(" ", F.slice("tokens", start + 1, "length")))
         .select(
             "copies",
             F.lower(written).alias("phrase"),
-            context(end - F.col("length") - 1).alias("before"),
+            context(start - 2).alias("before"),
             context(end + 1).alias("after"),
             _shape(written).alias("shape"),
         )

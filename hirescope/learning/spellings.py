@@ -160,12 +160,11 @@ def _borne_out(
 
     def company(profile: str) -> Column:
         """The profile without the two spellings themselves."""
+        both = F.array("variant", "target")
         return F.zip_with(
             profile,
             array_literal(landmarks),
-            lambda share, skill: F.when(skill.isin(F.col("variant"), F.col("target")), 0.0).otherwise(
-                share
-            ),
+            lambda share, skill: F.when(F.array_contains(both, skill), 0.0).otherwise(share),
         )
 
     confirmed = freeze(

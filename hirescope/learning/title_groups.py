@@ -54,7 +54,7 @@ def propose_rules(
     # Longer patterns go first, so that none is hidden by a part of itself.
     patterns = sorted(names, key=lambda pattern: (-len(pattern), pattern))
     first_free = max((rule.rule_pos for rule in rules), default=-1) + 1
-    trial = [TitleRule(place, pattern, pattern) for place, pattern in enumerate(patterns, first_free)]
+    trial = [TitleRule(place, text, text) for place, text in enumerate(patterns, first_free)]
 
     skills = top_skills(skill_rows, _PROFILE_SKILLS)
     members = with_job_group(listings, "job_title", [*rules, *trial]).drop("job_title")
@@ -67,9 +67,8 @@ def propose_rules(
         profile = _pooled(cluster)
         excess = profile - overall
         typical = [skills[at] for at in np.argsort(-excess)[:_TYPICAL_SKILLS] if excess[at] > 0]
-        closeness, closest = max(
-            ((_cosine(profile, row.profile), row.job_group) for row in existing), default=(None, None)
-        )
+        likeness = ((_cosine(profile, row.profile), row.job_group) for row in existing)
+        closeness, closest = max(likeness, default=(None, None))
         group = names[cluster[0].job_group]
         for row in cluster:
             place = first_free + patterns.index(row.job_group)

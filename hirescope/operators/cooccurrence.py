@@ -90,12 +90,14 @@ def _links(
         .where(F.col("postings") >= min_postings)
         .withColumn("id", F.monotonically_increasing_id())
     )
-    coded = members.where(F.col("bit") == 0).join(broadcast_if_small(skills, skills.count()), "skill")
+    paired = members.where(F.col("bit") == 0)
+    coded = paired.join(broadcast_if_small(skills, skills.count()), "skill")
 
     needs_tiles = len(longest) > spare
+    tile_count = F.lit(1)
     if needs_tiles:
         coded = coded.join(long_sets, "posting_id", "left")
-    tile_count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1)) if needs_tiles else F.lit(1)
+        tile_count = F.coalesce(F.ceil(F.col("size") / tile_size), tile_count)
     partitions = shuffle_partitions(members.sparkSession)
     tiles = (
         coded.withColumn("tiles", tile_count)

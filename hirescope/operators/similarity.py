@@ -40,7 +40,7 @@ def close_partners(
     often.
     """
     partitions = shuffle_partitions(vectors.sparkSession)
-    cells = _hash_into_cells(vectors.repartition(partitions, "id"), vectors.count(), dimensions, threshold, recall)
+    cells = _hash_into_cells(vectors, dimensions, threshold, recall)
     crowded = freeze(
         cells.groupBy("cell")
         .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
@@ -73,19 +73,19 @@ def close_partners(
 
 
 def _hash_into_cells(
-    vectors: DataFrame, count: int, dimensions: int, threshold: float, recall: float
+    vectors: DataFrame, dimensions: int, threshold: float, recall: float
 ) -> DataFrame:
     """Each vector once per band, with its `cell`. Bands lengthen as the collection grows."""
-    cells = max(1, count // _CELL_SIZE)
+    cells = max(1, vectors.count() // _CELL_SIZE)
     band_length = max(3, math.ceil(math.log(cells) / -math.log(_CHANCE_AGREEMENT)))
     # Two vectors agree in a MinHash value about as often as their squared dot product says.
     miss = 1 - min(threshold ** (2 * band_length), recall)
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if cells > 1 else 1
+    add_keys = partial(
+        vector_kernels.add_band_keys, dimensions=dimensions, bands=bands, band_length=band_length
+    )
     keyed = vectors.select("id", "term_ids", "weights").mapInArrow(
-        partial(
-            vector_kernels.add_band_keys, dimensions=dimensions, bands=bands, band_length=band_length
-        ),
-        "id long, term_ids array<int>, weights array<double>, band_keys array<long>",
+        add_keys, "id long, term_ids array<int>, weights array<double>, band_keys array<long>"
     )
     cell = F.col("band").cast("long") * cells + F.pmod(F.xxhash64("key"), F.lit(cells))
     banded = freeze(keyed).select("*", F.posexplode("band_keys").alias("band", "key"))

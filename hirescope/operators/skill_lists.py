@@ -125,8 +125,8 @@ def one_hot(
             raise ColumnClash(f"The skill {skill!r} needs a prefix that makes its name unique")
         return prefix + skill
 
-    flags = (F.array_contains(column, skill).cast("int").alias(flag_column(skill)) for skill in skills)
-    return df.select("*", *flags)
+    flags = {flag_column(skill): F.array_contains(column, skill) for skill in skills}
+    return df.select("*", *(held.cast("int").alias(name) for name, held in flags.items()))
 
 
 def with_skill_labels(

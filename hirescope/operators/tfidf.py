@@ -41,8 +41,9 @@ def term_counts(documents: DataFrame, text: str, stop_words: Collection[str]) ->
             (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).cast("long").alias("occurrences"),
         ),
     )
+    words = without_words(tokenize(F.col(text)), stop_words)
     return (
-        documents.withColumn("_tokens", F.sort_array(without_words(tokenize(F.col(text)), stop_words)))
+        documents.withColumn("_tokens", F.sort_array(words))
         .withColumn("_ends", F.array_compact(last_of_kind))
         .select(*(name for name in documents.columns if name != text), F.inline(runs))
     )
@@ -51,7 +52,7 @@ def term_counts(documents: DataFrame, text: str, stop_words: Collection[str]) ->
 def build_vocabulary(
     documents: DataFrame, text: str, stop_words: Collection[str], max_terms: int = MAX_TERMS
 ) -> DataFrame:
-    """The most frequent terms: `term`, alphabetical `term_index`, `occurrences`, `documents`, `idf`.
+    """The most used terms: `term`, alphabetical `term_index`, `occurrences`, `documents`, `idf`.
 
     The idf is smoothed as if one more document held every term, and raised by one so that a term
     found everywhere still has weight. Documents without text count.
@@ -92,7 +93,8 @@ class TfidfModel:
     def from_vocabulary(cls, vocabulary: DataFrame, boosted: Collection[str] = ()) -> TfidfModel:
         """Load the result of `build_vocabulary`, fresh or saved."""
         rows = sorted(vocabulary.select("term", "idf").collect())
-        return cls(tuple(row.term for row in rows), tuple(row.idf for row in rows), frozenset(boosted))
+        terms, idf = tuple(row.term for row in rows), tuple(row.idf for row in rows)
+        return cls(terms, idf, frozenset(boosted))
 
     @classmethod
     def fit(

@@ -36,7 +36,7 @@ def with_matching_rules(df: DataFrame, title: str, rules: Sequence[TitleRule]) -
 
 
 def distinct_listings(listing_rows: DataFrame, *columns: str) -> DataFrame:
-    """Each listing once, as `posting_id` and the given columns. Rows that share an id are copies."""
+    """Each listing once, as `posting_id` and the given columns. Rows with one id are copies."""
     # Joins add this filter anyway. Having it everywhere lets all uses in a plan share one shuffle.
     return listing_rows.where(F.isnotnull("posting_id")).select("posting_id", *columns).distinct()
 
@@ -48,7 +48,8 @@ def classified_listings(
 
     Titles are classified first so that the shuffle which removes repeated rows carries no text.
     """
-    return distinct_listings(with_job_group(listing_rows, "job_title", rules), "job_group", *columns)
+    classified = with_job_group(listing_rows, "job_title", rules)
+    return distinct_listings(classified, "job_group", *columns)
 
 
 def _deciding(rules: Sequence[TitleRule]) -> list[TitleRule]:

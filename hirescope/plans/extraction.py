@@ -30,7 +30,9 @@ landed AS (
 searches AS (
     SELECT run_id, term_pos, terms.role, (count(page) + 1)::INT AS stop_page,
         coalesce(sum(items), 0)::BIGINT AS items
-    FROM (SELECT *, unnest((SELECT list(DISTINCT run_id) FROM pages)) AS run_id FROM search_terms) terms
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT run_id) FROM pages)) AS run_id
+        FROM search_terms) terms
     LEFT JOIN landed USING (run_id, term_pos) GROUP BY ALL)
 SELECT s.run_id, s.term_pos, s.role, stop_page,
     CASE WHEN p.items = 0 THEN 'complete' ELSE 'failed' END AS outcome, s.items
@@ -79,7 +81,9 @@ def decode_posting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.decode_fields(staged.distinct())
 
 
-DECODE_POSTING_FIELDS_SQL = f"SELECT DISTINCT {sql.POSITION}, {sql.DECODED_FIELDS} FROM raw_postings"
+DECODE_POSTING_FIELDS_SQL = f"""
+SELECT DISTINCT {sql.POSITION}, {sql.DECODED_FIELDS} FROM raw_postings
+"""
 
 
 def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:

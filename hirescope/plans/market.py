@@ -52,8 +52,8 @@ WITH dated AS (
     SELECT posting_id, job_group, date_trunc('month', first_seen)::DATE AS month
     FROM ({sql.LISTINGS}) WHERE first_seen IS NOT NULL),
 calendar AS (
-    SELECT job_group,
-        unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM dated))::DATE AS month
+    SELECT job_group, unnest((
+        SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM dated))::DATE AS month
     FROM (SELECT DISTINCT job_group FROM dated))
 SELECT *, postings / nullif(sum(postings) OVER (PARTITION BY month), 0) AS share,
     postings - lag(postings) OVER (PARTITION BY job_group ORDER BY month) AS change
@@ -87,8 +87,8 @@ def top_employers_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_EMPLOYERS_BY_ROLE_SQL = f"""
-SELECT job_group,
-    row_number() OVER (PARTITION BY job_group ORDER BY postings DESC, employer)::INT AS employer_rank,
+SELECT job_group, row_number() OVER (
+        PARTITION BY job_group ORDER BY postings DESC, employer)::INT AS employer_rank,
     employer, postings, share
 FROM (
     SELECT job_group, lower({sql.stripped("company")}) AS employer, count(*) AS postings,
@@ -126,7 +126,8 @@ SELECT rule_pos, pattern, job_group, count(posting_id) AS matched,
     count(posting_id) FILTER (rule_pos = decider) AS decided,
     count(posting_id) FILTER (job_group <> winner) AS lost_to_other_group
 FROM (
-    SELECT r.*, posting_id, l.job_group AS winner, min(rule_pos) OVER (PARTITION BY posting_id) AS decider
+    SELECT r.*, posting_id, l.job_group AS winner,
+        min(rule_pos) OVER (PARTITION BY posting_id) AS decider
     FROM title_rules r LEFT JOIN ({sql.LISTINGS}) l ON contains(lower(job_title), r.pattern))
 GROUP BY ALL
 """
@@ -156,7 +157,8 @@ def search_term_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CLASSIFIED_POSTINGS_SQL = f"SELECT *, {sql.job_group('title')} AS job_group FROM stored_postings"
 SEARCH_TERM_TITLE_GROUPS_SQL = f"""
-SELECT role, job_group, count(*) AS postings, count(*) / sum(count(*)) OVER (PARTITION BY role) AS share
+SELECT role, job_group, count(*) AS postings,
+    count(*) / sum(count(*)) OVER (PARTITION BY role) AS share
 FROM ({_CLASSIFIED_POSTINGS_SQL}) GROUP BY role, job_group
 """
 
@@ -169,7 +171,8 @@ def state_role_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATE_ROLE_CONCENTRATION_SQL = f"""
 SELECT *, postings / sum(postings) OVER (PARTITION BY state) AS state_share,
-    state_share * sum(postings) OVER () / sum(postings) OVER (PARTITION BY job_group) AS concentration
+    state_share * sum(postings) OVER () / sum(postings) OVER (PARTITION BY job_group)
+        AS concentration
 FROM (SELECT state, job_group, count(*) AS postings FROM ({_CLASSIFIED_POSTINGS_SQL}) GROUP BY ALL)
 """
 
@@ -213,7 +216,9 @@ OPEN_POSTINGS_DAILY_SQL = """
 WITH periods AS (SELECT * FROM stored_postings WHERE close_date >= posted_date)
 SELECT role, day, count(*) AS open_postings, count(*) FILTER (day = posted_date) AS opened,
     count(*) FILTER (day = close_date) AS closing
-FROM (SELECT *, unnest(generate_series(posted_date, close_date, INTERVAL 1 DAY))::DATE AS day FROM periods)
+FROM (
+    SELECT *, unnest(generate_series(posted_date, close_date, INTERVAL 1 DAY))::DATE AS day
+    FROM periods)
 WHERE day <= (SELECT max(posted_date) FROM periods) GROUP BY ALL
 """
 

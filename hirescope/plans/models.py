@@ -94,7 +94,9 @@ def _fitted(tables: Tables) -> tuple[DataFrame, TfidfModel]:
     return stored, TfidfModel.fit(stored, "description", tables.stop_words())
 
 
-def _stored_with_report(predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _stored_with_report(
+    predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     with Store.temporary(predictions.sparkSession, "model").update() as draft:
         stored = draft.replace("predictions", predictions)
         _log_report(draft.replace("held_out_report", assess(stored)))

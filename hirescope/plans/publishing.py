@@ -53,7 +53,8 @@ def build_jobs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_JOBS_TABLE_SQL = f"""
 SELECT * EXCLUDE (last_processed_time, day), day AS last_processed_time
 FROM (
-    SELECT *, {sql.job_group("job_title")} AS job_group, {sql.iso_date("last_processed_time")} AS day
+    SELECT *, {sql.job_group("job_title")} AS job_group,
+        {sql.iso_date("last_processed_time")} AS day
     FROM job_postings) listings
 WHERE day IS NOT NULL OR listings.last_processed_time IS NULL
 """
@@ -83,10 +84,13 @@ _FLAGS_SQL = ", ".join(
     for rank in range(1, _TOP_SKILLS + 1)
 )
 BUILD_SKILLS_TABLE_SQL = f"""
-WITH counts AS (SELECT skill, count(*) AS n FROM ({sql.MENTIONS}) GROUP BY ALL ORDER BY n DESC, skill LIMIT 10)
-SELECT posting_id, job_skills, coalesce(array_to_string(items, ','), '') AS job_skills_list, {_FLAGS_SQL}
+WITH counts AS (
+    SELECT skill, count(*) AS n FROM ({sql.MENTIONS}) GROUP BY ALL ORDER BY n DESC, skill LIMIT 10)
+SELECT posting_id, job_skills, coalesce(array_to_string(items, ','), '') AS job_skills_list,
+    {_FLAGS_SQL}
 FROM (
-    SELECT *, {sql.SKILL_ITEMS} AS items, (SELECT list(skill ORDER BY n DESC, skill) FROM counts) AS best
+    SELECT *, {sql.SKILL_ITEMS} AS items,
+        (SELECT list(skill ORDER BY n DESC, skill) FROM counts) AS best
     FROM job_skills)
 """
 
@@ -159,7 +163,8 @@ WITH numbered AS (
     SELECT row_number() OVER (ORDER BY posting_id, job_skills NULLS FIRST) - 1 AS row_id,
         posting_id, {sql.SKILL_ITEMS} AS items
     FROM job_skills)
-SELECT row_id, (generate_subscripts(items, 1) - 1)::INT AS item_pos, posting_id, unnest(items) AS skill
+SELECT row_id, (generate_subscripts(items, 1) - 1)::INT AS item_pos, posting_id,
+    unnest(items) AS skill
 FROM numbered
 UNION ALL
 SELECT row_id, NULL, posting_id, NULL FROM numbered WHERE len(items) = 0
@@ -176,7 +181,8 @@ def join_postings_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_POSTINGS_SKILLS_SQL = """
-SELECT p.posting_id, job_title, company, seniority, region, job_skills, s.posting_id IS NOT NULL AS matched
+SELECT p.posting_id, job_title, company, seniority, region, job_skills,
+    s.posting_id IS NOT NULL AS matched
 FROM job_postings p LEFT JOIN job_skills s ON p.posting_id = s.posting_id
 """
 
@@ -184,7 +190,8 @@ FROM job_postings p LEFT JOIN job_skills s ON p.posting_id = s.posting_id
 def combine_posting_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack both sources under common column names and role groups, for reports across them."""
     tables = Tables(spark, data_dir)
-    return both_sources(tables.read("stored_postings"), tables.read("job_postings"), tables.title_rules())
+    stored, listing_rows = tables.read("stored_postings"), tables.read("job_postings")
+    return both_sources(stored, listing_rows, tables.title_rules())
 
 
 COMBINE_POSTING_SOURCES_SQL = f"""
@@ -192,6 +199,7 @@ SELECT 'search' AS source, stored_id AS source_id, title, {sql.job_group("title"
     NULL AS company, NULL AS seniority, city, state, posted_date, employment_type
 FROM stored_postings
 UNION ALL
-SELECT 'board', posting_id, job_title, job_group, company, seniority, job_location, NULL, first_seen, NULL
+SELECT 'board', posting_id, job_title, job_group,
+    company, seniority, job_location, NULL, first_seen, NULL
 FROM ({sql.LISTINGS})
 """

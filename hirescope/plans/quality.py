@@ -18,7 +18,8 @@ def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROFILE_EXTRACT_SQL = f"""
 WITH stages AS (
-    SELECT 'raw' AS stage, count(*) AS row_count, count(COLUMNS(* EXCLUDE ({sql.POSITION}, fetched_at)))
+    SELECT 'raw' AS stage, count(*) AS row_count,
+        count(COLUMNS(* EXCLUDE ({sql.POSITION}, fetched_at)))
     FROM raw_postings
     UNION ALL
     SELECT 'deduplicated', count(*), count(COLUMNS(* EXCLUDE ({sql.POSITION}, fetched_at)))
@@ -46,8 +47,8 @@ cells AS (
     WINDOW everywhere AS (PARTITION BY column_name))
 SELECT run_id, column_name, gaps / n AS null_ratio,
     (all_gaps - gaps) / nullif(all_n - n, 0) AS usual_ratio,
-    (null_ratio - usual_ratio) / nullif(sqrt(
-        all_gaps / all_n * (1 - all_gaps / all_n) * (1 / n + 1 / nullif(all_n - n, 0))), 0) AS z_score,
+    (null_ratio - usual_ratio) / nullif(sqrt(all_gaps / all_n * (1 - all_gaps / all_n)
+        * (1 / n + 1 / nullif(all_n - n, 0))), 0) AS z_score,
     coalesce(abs(z_score) > 4, false) AS unusual
 FROM cells
 """
@@ -59,7 +60,8 @@ def preview_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PREVIEW_EXTRACTS_SQL = """
-SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY term_pos, page, item_pos)::INT AS row_no,
+SELECT run_id,
+    row_number() OVER (PARTITION BY run_id ORDER BY term_pos, page, item_pos)::INT AS row_no,
     role, title, location, posted_date
 FROM (SELECT DISTINCT * FROM raw_postings) QUALIFY row_no <= 5
 """
@@ -97,7 +99,8 @@ FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (stored_id)) INTO NAME problem VALUE
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each run's rows from delivery to the keys that it adds to the postings table."""
     tables = Tables(spark, data_dir)
-    return audits.funnel(tables.read("raw_postings"), tables.read("stored_postings"), tables.states())
+    staged, stored = tables.read("raw_postings"), tables.read("stored_postings")
+    return audits.funnel(staged, stored, tables.states())
 
 
 LOAD_FUNNEL_SQL = f"""
@@ -107,7 +110,8 @@ delivery AS (
         count(DISTINCT row({sql.RAW_KEY})) AS deduplicated
     FROM raw_postings GROUP BY run_id),
 kept AS (
-    SELECT run_id, count(*) AS n, count(DISTINCT row({sql.MERGE_KEY})) AS keys FROM clean GROUP BY run_id),
+    SELECT run_id, count(*) AS n, count(DISTINCT row({sql.MERGE_KEY})) AS keys
+    FROM clean GROUP BY run_id),
 added AS (
     SELECT run_id, count(*) AS n FROM (
         SELECT min(run_id) AS run_id
@@ -135,7 +139,8 @@ SELECT location,
         ELSE 'unknown_state' END AS reason,
     results, runs
 FROM (
-    SELECT location, {sql.WRITTEN_STATE} AS written, count(*) AS results, count(DISTINCT run_id) AS runs
+    SELECT location, {sql.WRITTEN_STATE} AS written, count(*) AS results,
+        count(DISTINCT run_id) AS runs
     FROM (SELECT DISTINCT * FROM raw_postings) GROUP BY location)
 ANTI JOIN us_states ON written = state
 """
@@ -157,14 +162,15 @@ FROM finds a JOIN finds b ON a.result = b.result AND a.role <> b.role GROUP BY A
 
 
 def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover how deadline, salary and remote flag changed between runs; the merge keeps the last."""
+    """Recover the changes of deadline, salary and remote flag that each merge overwrites."""
     return audits.version_history(Tables(spark, data_dir).read("raw_postings"))
 
 
 POSTING_VERSION_HISTORY_SQL = f"""
 WITH marked AS (
     SELECT *, row(close_date, salary_min, salary_max, is_remote) AS tracked,
-        tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY {sql.RAW_KEY} ORDER BY run_id) AS starts
+        tracked IS DISTINCT FROM lag(tracked) OVER (
+            PARTITION BY {sql.RAW_KEY} ORDER BY run_id) AS starts
     FROM ({sql.first_sightings("raw_postings")})),
 numbered AS (
     SELECT *, sum(starts::INT) OVER (PARTITION BY {sql.RAW_KEY} ORDER BY run_id)::INT AS version
@@ -191,7 +197,8 @@ skilled AS (
     GROUP BY ALL)
 SELECT posting_id,
     CASE WHEN listed.n IS NULL THEN 'no_listing' WHEN skilled.n IS NULL THEN 'no_skill_row'
-        WHEN longest = 0 THEN 'empty_list' WHEN variants > 1 THEN 'conflicting_lists' END AS problem,
+        WHEN longest = 0 THEN 'empty_list'
+        WHEN variants > 1 THEN 'conflicting_lists' END AS problem,
     coalesce(listed.n, 0) AS posting_rows, coalesce(skilled.n, 0) AS skill_rows
 FROM listed FULL JOIN skilled USING (posting_id) WHERE problem IS NOT NULL
 """

@@ -10,8 +10,8 @@ from hirescope.sources.tables import Tables
 
 _PAYS_SQL = f"SELECT *, {sql.PAY} AS pay FROM stored_postings"
 _SUMMARY_SQL = """count(stored_id) AS postings, count(pay) AS with_pay, min(pay) AS min_pay,
-    quantile_cont(pay, 0.25) AS q1_pay, median(pay) AS median_pay, quantile_cont(pay, 0.75) AS q3_pay,
-    max(pay) AS max_pay, avg(pay) AS mean_pay"""
+    quantile_cont(pay, 0.25) AS q1_pay, median(pay) AS median_pay,
+    quantile_cont(pay, 0.75) AS q3_pay, max(pay) AS max_pay, avg(pay) AS mean_pay"""
 
 
 def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per role and day, then count distinct postings from the sketches only."""
+    """Store a small sketch per role and day, then count distinct postings from those alone."""
     daily = estimates.daily_posting_sketches(Tables(spark, data_dir).read("raw_postings"))
     with Store.temporary(spark, "sketches").update() as draft:
         return estimates.distinct_postings(draft.replace("daily_posting_sketches", daily))

@@ -110,7 +110,8 @@ sizes AS (SELECT quarter, count(*) AS size FROM dated GROUP BY quarter),
 counts AS (
     SELECT skill, quarter, count(*) AS postings
     FROM dated JOIN ({sql.SKILL_SETS}) USING (posting_id) GROUP BY ALL)
-SELECT c.*, c.postings / sizes.size AS share, coalesce(p.postings, 0) / earlier.size AS previous_share
+SELECT c.*, c.postings / sizes.size AS share,
+    coalesce(p.postings, 0) / earlier.size AS previous_share
 FROM counts c JOIN sizes ON sizes.quarter = c.quarter
 LEFT JOIN sizes earlier ON earlier.quarter + INTERVAL 3 MONTH = c.quarter
 LEFT JOIN counts p ON p.skill = c.skill AND p.quarter = earlier.quarter
@@ -136,7 +137,7 @@ listed AS (
 SELECT skill, coalesce(searched.n, 0) AS search_postings,
     search_postings / (SELECT nullif(count(*), 0) FROM stored_postings) AS search_share,
     coalesce(listed.n, 0) AS board_postings,
-    coalesce(listed.n, 0) / (SELECT nullif(count(DISTINCT posting_id), 0) FROM job_postings) AS board_share
+    board_postings / (SELECT nullif(count(DISTINCT posting_id), 0) FROM job_postings) AS board_share
 FROM skill_dictionary LEFT JOIN searched USING (skill) LEFT JOIN listed USING (skill)
 """
 
@@ -152,8 +153,8 @@ def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SLICE_METRICS_SQL = f"""
-SELECT grouping(seniority, region, skill_cluster)::INT AS rolled_up, seniority, region, skill_cluster,
-    count(DISTINCT posting_id) AS postings
+SELECT grouping(seniority, region, skill_cluster)::INT AS rolled_up,
+    seniority, region, skill_cluster, count(DISTINCT posting_id) AS postings
 FROM job_postings
 LEFT JOIN (SELECT * FROM ({sql.SKILL_SETS}) JOIN skill_dictionary USING (skill)) USING (posting_id)
 GROUP BY CUBE (seniority, region, skill_cluster) HAVING postings > 0
@@ -167,7 +168,8 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _LINKS_SQL = f"""
 WITH members AS (SELECT *, count(*) OVER (PARTITION BY skill) AS n FROM ({sql.SKILL_SETS}))
-SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS together, a.n AS postings_a, b.n AS postings_b
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS together,
+    a.n AS postings_a, b.n AS postings_b
 FROM members a JOIN members b ON a.posting_id = b.posting_id AND a.skill <> b.skill GROUP BY ALL
 """
 _LISTING_COUNT_SQL = "(SELECT count(DISTINCT posting_id) FROM job_skills)"
@@ -185,7 +187,8 @@ def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_SKILL_SETS_SQL = f"""
 WITH RECURSIVE needed AS (SELECT greatest(5, {_LISTING_COUNT_SQL} / 100) AS n),
 members AS MATERIALIZED (
-    SELECT * FROM ({sql.SKILL_SETS}) QUALIFY count(*) OVER (PARTITION BY skill) >= (SELECT n FROM needed)),
+    SELECT * FROM ({sql.SKILL_SETS})
+    QUALIFY count(*) OVER (PARTITION BY skill) >= (SELECT n FROM needed)),
 grown AS (
     SELECT posting_id, skill AS skills, skill AS last_skill, 1 AS set_size FROM members
     UNION ALL

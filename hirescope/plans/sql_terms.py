@@ -26,7 +26,7 @@ def amount(text: str) -> str:
 
 
 def names_skill(text: str, skill: str) -> str:
-    # The skill is swapped for a capital, which lower-cased text lacks, to keep the pattern constant.
+    # Swapping the skill for a capital, which lower-cased text lacks, keeps the pattern constant.
     return f"""coalesce(regexp_matches(replace(lower({text}), {skill}, 'X'),
         '(^|{NOT_WORD})X($|{NOT_WORD})'), false)"""
 
@@ -85,11 +85,13 @@ COUNTED_PAGES = """SELECT DISTINCT run_id, term_pos, page, role, fetched_at,
     END::BIGINT AS items FROM search_pages"""
 
 SKILL_ITEMS = f"""list_filter(
-    list_transform(string_split(coalesce(job_skills, ''), ','), lambda item: lower({stripped("item")})),
+    list_transform(string_split(coalesce(job_skills, ''), ','),
+        lambda item: lower({stripped("item")})),
     lambda item: item <> '')"""
 MENTIONS = f"SELECT posting_id, unnest({SKILL_ITEMS}) AS skill FROM job_skills"
 SKILL_SETS = f"SELECT DISTINCT * FROM ({MENTIONS})"
-LISTINGS = f"SELECT *, {job_group('job_title')} AS job_group FROM (SELECT DISTINCT * FROM job_postings)"
+LISTINGS = f"""SELECT *, {job_group("job_title")} AS job_group
+    FROM (SELECT DISTINCT * FROM job_postings)"""
 
 NAMED_SKILLS = f"""SELECT stored_id, skill, skill_pos FROM stored_postings JOIN skill_dictionary
     ON {names_skill("description", "skill")}"""

@@ -19,7 +19,8 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge result pages into the postings table as they land; the newest run always prevails."""
     tables = Tables(spark, data_dir)
     target = postings_table.working_copy(tables.read("stored_postings"))
-    search_feed.ingest_pages(tables.stream("search_pages"), target, tables.states()).awaitTermination()
+    pages = tables.stream("search_pages")
+    search_feed.ingest_pages(pages, target, tables.states()).awaitTermination()
     return postings_table.read_postings(target.latest())
 
 

@@ -21,10 +21,10 @@ def description_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _term_counts_sql(key: str, table: str) -> str:
-    return rf"""
+    words = r"regexp_extract_all(lower(description), '[\p{L}\p{N}_]{2,}')"
+    return f"""
     SELECT {key}, term, count(*) AS occurrences
-    FROM (SELECT {key}, unnest(regexp_extract_all(lower(description), '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
-        FROM {table})
+    FROM (SELECT {key}, unnest({words}) AS term FROM {table})
     WHERE term NOT IN (SELECT word FROM stop_words) GROUP BY ALL"""
 
 
@@ -34,11 +34,13 @@ DESCRIPTION_TERM_COUNTS_SQL = _term_counts_sql("stored_id", "stored_postings")
 def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary: the thousand most used terms, with their index and idf."""
     tables = Tables(spark, data_dir)
-    return build_vocabulary(tables.read_spread("stored_postings"), "description", tables.stop_words())
+    stored = tables.read_spread("stored_postings")
+    return build_vocabulary(stored, "description", tables.stop_words())
 
 
 DESCRIPTION_VOCABULARY_SQL = f"""
-SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index, total AS occurrences, documents,
+SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index,
+    total AS occurrences, documents,
     ln((1 + (SELECT count(*) FROM stored_postings)) / (1 + documents)) + 1 AS idf
 FROM (
     SELECT term, sum(occurrences)::BIGINT AS total, count(*) AS documents
@@ -54,10 +56,11 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weights_sql(key: str, table: str) -> str:
     return f"""
-    SELECT *, weight * if(term IN (SELECT skill FROM skill_dictionary WHERE boosted), 3, 1) AS boosted_weight
+    SELECT *, weight * if(term IN (SELECT skill FROM skill_dictionary WHERE boosted), 3, 1)
+        AS boosted_weight
     FROM (
-        SELECT {key}, term,
-            c.occurrences * idf / sqrt(sum(pow(c.occurrences * idf, 2)) OVER (PARTITION BY {key})) AS weight
+        SELECT {key}, term, c.occurrences * idf
+            / sqrt(sum(pow(c.occurrences * idf, 2)) OVER (PARTITION BY {key})) AS weight
         FROM ({_term_counts_sql(key, table)}) c JOIN ({DESCRIPTION_VOCABULARY_SQL}) USING (term))"""
 
 
@@ -112,7 +115,8 @@ def keywords_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEYWORDS_BY_ROLE_SQL = f"""
-SELECT role, row_number() OVER (PARTITION BY role ORDER BY round(mean_weight, 9) DESC, term)::INT AS term_rank,
+SELECT role, row_number() OVER (
+        PARTITION BY role ORDER BY round(mean_weight, 9) DESC, term)::INT AS term_rank,
     term, mean_weight, postings
 FROM (
     SELECT role, term, sum(boosted_weight) / min(size) AS mean_weight, count(*) AS postings
@@ -143,7 +147,8 @@ FROM stored_postings LEFT JOIN ({sql.NAMED_SKILLS}) USING (stored_id) GROUP BY s
 def description_skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a 0/1 feature from each description for each of the four headline skills."""
     stored = Tables(spark, data_dir).read("stored_postings")
-    return keywords.with_skill_flags(stored.select("stored_id", "role", "description")).drop("description")
+    flagged = keywords.with_skill_flags(stored.select("stored_id", "role", "description"))
+    return flagged.drop("description")
 
 
 DESCRIPTION_SKILL_FLAGS_SQL = f"""

@@ -43,7 +43,7 @@ def term_weights(postings: DataFrame, model: TfidfModel, *kept: str) -> DataFram
 
 
 def by_role(postings: DataFrame, model: TfidfModel, k: int = 10) -> DataFrame:
-    """Per searched role, the `k` terms with the highest boosted weight averaged over its postings."""
+    """Per searched role, the `k` terms with the highest mean boosted weight in its postings."""
     terms = (
         term_weights(postings, model, "role")
         .groupBy("role", "term")

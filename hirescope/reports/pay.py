@@ -24,12 +24,12 @@ def with_pay(postings: DataFrame) -> DataFrame:
 
 
 def distribution(postings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: its postings, those with pay, and the five-number summary and mean of their pay."""
+    """Per group: its postings, those with pay, and the range, quartiles and mean of their pay."""
     return _summary(postings.withColumn("pay", advertised_pay()), by)
 
 
 def distribution_by_skill(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
-    """The `distribution` over the postings whose description names each skill, even if none does."""
+    """The `distribution` over the postings that name each skill, even if there are none."""
     naming = postings.withColumn("pay", advertised_pay()).select(
         "pay", F.explode(match_skills(F.col("description"), skills)).alias("skill")
     )
@@ -39,7 +39,7 @@ def distribution_by_skill(postings: DataFrame, skills: Sequence[str]) -> DataFra
 
 
 def skill_premium(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
-    """Per role and skill, the median pay of postings that name the skill and of those that don't."""
+    """Per role and skill, the median pay of the postings that do and do not name the skill."""
     sides = (
         with_pay(postings)
         .select("role", "pay", match_skills(F.col("description"), skills).alias("named"))
@@ -79,7 +79,7 @@ def quarterly_trend(postings: DataFrame, regions: Mapping[str, str]) -> DataFram
 
 
 def standing(postings: DataFrame) -> DataFrame:
-    """For each posting with pay, the fraction of its peers that pay no more, nationally and locally.
+    """For each posting with pay, the fraction of its role that pays no more, overall and by state.
 
     The fractions are worked out per distinct pay. The postings only look theirs up, and are not
     shuffled at all while the distinct pays are few enough to broadcast.

@@ -11,7 +11,7 @@ from hirescope.functions.expressions import lookup
 from hirescope.functions.text import digest
 from hirescope.operators.dedup import group_by_wide_key
 from hirescope.operators.frames import union_by_name
-from hirescope.operators.joins import with_share, with_total
+from hirescope.operators.joins import with_share
 from hirescope.operators.titles import with_job_group
 from hirescope.settings import TITLE_RULES, TitleRule
 
@@ -45,7 +45,8 @@ def role_concentration(postings: DataFrame, rules: Sequence[TitleRule] = TITLE_R
     shares = title_groups(postings, "state", rules).withColumnRenamed("share", "state_share")
     sizes = shares.groupBy("job_group").agg(F.sum("postings").alias("size"))
     # One row per role group.
-    national = sizes.withColumn("national", F.col("size") / F.sum("size").over(Window.partitionBy()))
+    everywhere = F.sum("size").over(Window.partitionBy())
+    national = sizes.withColumn("national", F.col("size") / everywhere)
     return shares.join(F.broadcast(national), "job_group").select(
         *shares.columns, (F.col("state_share") / F.col("national")).alias("concentration")
     )
@@ -54,15 +55,18 @@ def role_concentration(postings: DataFrame, rules: Sequence[TitleRule] = TITLE_R
 def work_terms(postings: DataFrame, regions: Mapping[str, str]) -> DataFrame:
     """Per region, role and employment type: its share, remote work and the days to apply."""
     days_open = F.datediff("close_date", "posted_date")
-    types = postings.groupBy(
-        lookup(F.col("state"), regions).alias("region"), "role", "employment_type"
-    ).agg(
-        F.count("*").alias("postings"),
-        (F.count_if("is_remote") / F.count("*")).alias("remote_share"),
-        F.avg(F.when(days_open >= 0, days_open)).alias("mean_days_open"),
+    market = ["region", "role"]
+    types = (
+        postings.withColumn("region", lookup(F.col("state"), regions))
+        .groupBy(*market, "employment_type")
+        .agg(
+            F.count("*").alias("postings"),
+            (F.count_if("is_remote") / F.count("*")).alias("remote_share"),
+            F.avg(F.when(days_open >= 0, days_open)).alias("mean_days_open"),
+        )
     )
-    return with_share(types, "postings", ["region", "role"], "type_share").select(
-        "region", "role", "employment_type", "postings", "type_share", "remote_share", "mean_days_open"
+    return with_share(types, "postings", market, "type_share").select(
+        *market, "employment_type", "postings", "type_share", "remote_share", "mean_days_open"
     )
 
 
@@ -147,7 +151,8 @@ def cross_posts(postings: DataFrame) -> DataFrame:
         F.sum("cities").alias("cities"),
         F.count("*").alias("states"),
     )
-    return jobs.where("cities > 1").select("first_stored_id", "title", "postings", "cities", "states")
+    widespread = jobs.where(F.col("cities") > 1)
+    return widespread.select("first_stored_id", "title", "postings", "cities", "states")
 
 
 def both_sources(

@@ -35,7 +35,7 @@ def market_share(listings: DataFrame) -> DataFrame:
 
 
 def monthly_postings(listings: DataFrame) -> DataFrame:
-    """Each group's `postings` in every `month` from the first listing to the last, zeros included."""
+    """Each group's `postings` in every `month` from the first listing to the last, even if 0."""
     counts = (
         listings.where(F.isnotnull("first_seen"))
         .groupBy("job_group", F.trunc("first_seen", "month").alias("month"))
@@ -108,7 +108,9 @@ def leading_employers(listings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def hiring_concentration(listings: DataFrame, by: Sequence[str] = ("job_group", "region")) -> DataFrame:
+def hiring_concentration(
+    listings: DataFrame, by: Sequence[str] = ("job_group", "region")
+) -> DataFrame:
     """Per market, its employers, the largest one's share of the listings and the Herfindahl index.
 
     The index is the sum of the squared shares: 1 for a sole employer, 1/n for n equal ones.

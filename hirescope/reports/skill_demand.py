@@ -109,11 +109,9 @@ def quarterly_trend(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
     )
     quarter_before = F.add_months("quarter", -3)
     # One row per calendar quarter.
-    quarters = F.broadcast(
-        dated.groupBy("quarter")
-        .agg(F.count("*").alias("size"))
-        .withColumn("comparable", F.lag("quarter").over(Window.orderBy("quarter")) == quarter_before)
-    )
+    follows_on = F.lag("quarter").over(Window.orderBy("quarter")) == quarter_before
+    sizes = dated.groupBy("quarter").agg(F.count("*").alias("size"))
+    quarters = F.broadcast(sizes.withColumn("comparable", follows_on))
     pairs = SkillSets.of(skill_rows).join(dated).pairs()
     shares = (
         pairs.groupBy("skill", "quarter")

@@ -24,7 +24,9 @@ def pairs_with_lift(skill_rows: DataFrame, min_together: int = 5) -> DataFrame:
     return pairs.withColumn("lift", F.col("together") / by_chance)
 
 
-def frequent_sets(skill_rows: DataFrame, min_postings: int = 5, min_percent: float = 1) -> DataFrame:
+def frequent_sets(
+    skill_rows: DataFrame, min_postings: int = 5, min_percent: float = 1
+) -> DataFrame:
     """All sets of two or more skills that reach both thresholds."""
     listings = _count_listings(skill_rows)
     needed = max(min_postings, math.ceil(listings * min_percent / 100))

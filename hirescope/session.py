@@ -53,7 +53,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         set_default("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     # Spark would start a task for every folder it lists, which is slow for many small deliveries.
-    set_default("spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(spark))
+    listing_tasks = shuffle_partitions(spark)
+    set_default("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
     return spark
 
 

@@ -107,7 +107,7 @@ class LiveService:
             "Fields": "full",
         }
         url = f"{self.url}?{urllib.parse.urlencode(query)}"
-        headers = {name: os.environ[source].strip() for name, source in CREDENTIAL_VARIABLES.items()}
+        headers = {name: os.environ[key].strip() for name, key in CREDENTIAL_VARIABLES.items()}
         status = body = items = None
         for attempt in range(self.attempts):
             if attempt:

@@ -121,7 +121,8 @@ class Draft(Version):
         part = uuid.uuid4().hex
         for table, names in columns.items():
             schema = StructType([rows.schema[name] for name in names])
-            self._register(table, schema, {part: written[table]} if table in written else {}, append)
+            parts = {part: written[table]} if table in written else {}
+            self._register(table, schema, parts, keep=append)
         return {table: self.read(table, [part]) for table in columns}
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:

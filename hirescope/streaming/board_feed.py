@@ -153,8 +153,9 @@ def count_skills_by_role(
 
         def remember(table: str, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
             """The rows known before this batch, and the rows that it adds."""
-            known = draft.read(table) if table in draft else empty_frame(draft.spark, arrived.schema)
-            known = known.where(F.col("posting_id").between(low, high))
+            known = empty_frame(draft.spark, arrived.schema)
+            if table in draft:
+                known = draft.read(table).where(F.col("posting_id").between(low, high))
             new = arrived.distinct().join(known, arrived.columns, "left_anti")
             return known, draft.append(table, new)
 

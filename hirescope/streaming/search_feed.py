@@ -26,7 +26,10 @@ SIGHTINGS = "sightings"
 
 
 def ingest_pages(
-    pages: DataFrame, target: Store, states: Collection[str] = US_STATES, interval: str | None = None
+    pages: DataFrame,
+    target: Store,
+    states: Collection[str] = US_STATES,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Stage, clean and merge pages into the postings table as they land.
 
@@ -47,8 +50,10 @@ def ingest_pages(
     return keep_current(pages, target, "ingest", load, interval)
 
 
-def watch_fetch_health(pages: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep `FETCH_HEALTH`: the pages, failures, empty pages and items of each day and search term."""
+def watch_fetch_health(
+    pages: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `FETCH_HEALTH`: pages, failures, empty pages and items per day and search term."""
     judged = with_item_count(pages).select(
         *PAGE_KEY, F.col("fetched_at").cast("date").alias("day"), "role", "items"
     )

@@ -61,7 +61,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def add_to_totals(draft: Draft, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_to_totals(
+    draft: Draft, table: str, increments: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Add every column other than `keys` to a table of running sums, and return the new sums."""
     rows = increments.unionByName(draft.read(table)) if table in draft else increments
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)

@@ -227,12 +227,13 @@ def awkward_tables() -> dict[str, list]:
         "job_skills": with_copies([(posting_id, skill_list()) for posting_id in skill_ids]),
         "csv_drops": [
             (1, "postings", '﻿ Job_Title ,POSTING_ID,extra\r\n"a, ""b""\r\nc",7,x\r\n\r\n,8\r\n'),
-            (2, "postings", 'posting_id,first_seen\n1,2024-02-30\n2,2024-02-29\n3,"NA"\n4,,\n x,\n'),
+            (2, "postings", 'posting_id,first_seen\n1,2024-02-30\n2,2024-02-29\n3,"NA"\n4,,\n x,'),
             (3, "postings", "\n\nposting_id,job_title,last_processed_time\n5,Data Analyst,soon\n5"),
             (4, "postings", "job_title\nData Analyst\n"),
             (5, "postings", "posting_id\n"),
             (6, "postings", ""),
-            (-7, "skills", 'job_skills,posting_id\n"SQL, a.b",1\nposting_id,0012\nNaN,1234567890123456789\n'),
+            (-7, "skills", 'job_skills,posting_id\n"SQL, a.b",1\nposting_id,0012\nNaN,3\n'),
+            (7, "skills", "job_skills,posting_id\nSQL,1234567890123456789\n"),
             (8, "other", "posting_id\n1\n"),
         ],
     }

@@ -39,7 +39,9 @@ def body(*descriptors) -> str:
     return json.dumps({"SearchResult": {"SearchResultItems": items}})
 
 
-def page(run_id: int, term_pos: int, number: int, text: str | None, status: int | None = 200) -> dict:
+def page(
+    run_id: int, term_pos: int, number: int, text: str | None, status: int | None = 200
+) -> dict:
     return {
         "run_id": run_id,
         "term_pos": term_pos,

@@ -83,7 +83,8 @@ def physical_plan(df: DataFrame, mode: str = "simple") -> str:
 
 def failing(df: DataFrame, column: str, when: Column) -> DataFrame:
     """The same rows, except that reading `column` where the condition holds fails the job."""
-    return df.withColumn(column, F.when(when, F.raise_error("disk on fire")).otherwise(F.col(column)))
+    fault = F.raise_error("disk on fire")
+    return df.withColumn(column, F.when(when, fault).otherwise(F.col(column)))
 
 
 def _sort_key(row: Sequence) -> tuple:

@@ -36,4 +36,5 @@ def test_adopting_loading_and_exporting(spark, tmp_path):
     land(frame(spark, [page(2, 0, 1, body(descriptor("Newer")))], SEARCH_PAGES), pages)
     main(["stream-pages", pages, store])
     main(["export", store, "postings", "--csv", out])
-    assert_rows(read_csv(spark, out).select("title", "run_id"), [("Old", None), ("New", 1), ("Newer", 2)])
+    exported = read_csv(spark, out).select("title", "run_id")
+    assert_rows(exported, [("Old", None), ("New", 1), ("Newer", 2)])

@@ -90,7 +90,8 @@ def test_refused_records_are_kept_with_their_reason(spark, store, tmp_path):
     refused = store.read("skills_quarantine")
     assert all(row.source_file.endswith("/monday.csv") for row in refused.collect())
     assert_rows(
-        refused.drop("source_file"), [(2, "too_many_fields", "2,a,b"), (3, "bad_posting_id", 'x,"c\nd"')]
+        refused.drop("source_file"),
+        [(2, "too_many_fields", "2,a,b"), (3, "bad_posting_id", 'x,"c\nd"')],
     )
 
 

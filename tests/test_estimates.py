@@ -9,7 +9,8 @@ from tests.support import run_sql, tuples
 
 
 def test_quartiles_are_within_a_hundredth_in_rank(spark, data_dir):
-    statement = f"""SELECT role, state, list(pay) FROM (SELECT *, {sql.PAY} AS pay FROM stored_postings)
+    statement = f"""SELECT role, state, list(pay)
+        FROM (SELECT *, {sql.PAY} AS pay FROM stored_postings)
         WHERE pay IS NOT NULL GROUP BY ROLLUP (role, state) HAVING count(*) > 0"""
     exact = {(role, state): pays for role, state, pays in tuples(run_sql(statement, data_dir))}
     found = tuples(sketches.approx_salary_quartiles(spark, data_dir))
@@ -28,7 +29,8 @@ def test_employers_per_skill(spark, data_dir):
         FROM job_postings JOIN ({sql.SKILL_SETS}) USING (posting_id) GROUP BY skill"""
     exact = sorted(tuples(run_sql(statement, data_dir)))
     assert sorted(tuples(sketches.approx_employers_per_skill(spark, data_dir))) == [
-        (skill, postings, pytest.approx(employers, rel=0.03)) for skill, postings, employers in exact
+        (skill, postings, pytest.approx(employers, rel=0.03))
+        for skill, postings, employers in exact
     ]
 
 
@@ -42,7 +44,8 @@ def test_distinct_postings_from_daily_sketches(spark, data_dir):
 
 
 def test_frequent_skills(spark, data_dir):
-    exact = dict(tuples(run_sql(f"SELECT skill, count(*) FROM ({sql.MENTIONS}) GROUP BY 1", data_dir)))
+    statement = f"SELECT skill, count(*) FROM ({sql.MENTIONS}) GROUP BY skill"
+    exact = dict(tuples(run_sql(statement, data_dir)))
     total = sum(exact.values())
     found = tuples(sketches.approx_frequent_skills(spark, data_dir))
     assert {skill for skill, _, _ in found} >= {s for s, n in exact.items() if n >= 0.005 * total}
@@ -54,4 +57,5 @@ def test_frequent_skills(spark, data_dir):
 def test_frequent_skills_stand_out_from_a_tail_longer_than_the_sketch(spark):
     skill = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 400 = 1 THEN 'out' ELSE string(id) END"
     rows = spark.range(400_000).selectExpr("id AS posting_id", f"{skill} AS job_skills")
-    assert tuples(estimates.frequent_skills(rows)) == [("in", pytest.approx(2000, abs=400), 400_000)]
+    found = tuples(estimates.frequent_skills(rows))
+    assert found == [("in", pytest.approx(2000, abs=400), 400_000)]

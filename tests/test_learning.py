@@ -153,7 +153,8 @@ def test_skills_hidden_from_the_examples_are_rediscovered(spark, sample_dir):
     hidden = {"tableau", "databricks", "regression", "machine learning", "etl"}
     known = [skill for skill in tables.skill_names() if skill not in hidden]
     no_board = frame(spark, [], JOB_SKILLS)
-    found = skill_phrases.discover(tables.read("stored_postings"), no_board, known, tables.stop_words())
+    postings = tables.read("stored_postings")
+    found = skill_phrases.discover(postings, no_board, known, tables.stop_words())
     new = {row.phrase for row in found.collect() if not row.in_dictionary}
     assert hidden <= new and len(new) <= 2 * len(hidden)
 
@@ -193,7 +194,8 @@ def test_proposed_rules_group_titles_by_their_skills_and_can_be_applied(spark):
         ("Records Clerk, Nights", "typing, filing"),
         ("Data Analyst", "sql, power bi, excel"),
     ] * 4
-    listing_rows = frame(spark, (listing(n, title) for n, (title, _) in enumerate(jobs)), JOB_POSTINGS)
+    listings = [listing(n, title) for n, (title, _) in enumerate(jobs)]
+    listing_rows = frame(spark, listings, JOB_POSTINGS)
     skill_rows = frame(spark, ((n, wanted) for n, (_, wanted) in enumerate(jobs)), JOB_SKILLS)
     proposals = title_groups.propose_rules(listing_rows, skill_rows, TITLE_RULES)
     assert_rows(

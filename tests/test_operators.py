@@ -27,7 +27,8 @@ def test_upsert_names_what_happened_to_each_key(spark):
     schema = "key string, run int, value string"
     existing = [("same", 1, None), ("new value", 1, "a"), ("alone", 1, "a"), ("newer", 9, "a")]
     incoming = [("same", 2, None), ("new value", 1, None), (None, 2, "b"), ("newer", 2, "b")]
-    merged = dedup.upsert(frame(spark, existing, schema), frame(spark, incoming, schema), ["key"], ["run"])
+    sides = frame(spark, existing, schema), frame(spark, incoming, schema)
+    merged = dedup.upsert(*sides, ["key"], ["run"])
     assert_rows(
         merged,
         [
@@ -47,7 +48,8 @@ def test_conform_matches_untidy_names_and_fills_gaps(spark):
 
 def test_row_index_follows_the_order_without_gaps(spark, many_partitions):
     heavy = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id"))
-    numbered = ranking.with_row_index(spark.range(0, 4000, 1, 8).select(heavy.alias("v")), ["v"], "n")
+    df = spark.range(0, 4000, 1, 8).select(heavy.alias("v"))
+    numbered = ranking.with_row_index(df, ["v"], "n")
     rows = sorted(tuples(numbered.select("n", "v")))
     assert [n for n, _ in rows] == list(range(1, 4001))
     assert [v for _, v in rows] == sorted(v for _, v in rows)
@@ -84,7 +86,8 @@ def test_quantiles_equal_numpy_whatever_the_bands(spark, band_width):
         (name, len(values), *map(float, np.quantile(values, list(fractions.values()))))
         for name, values in groups.items()
     ]
-    assert_rows(found.select("name", "valued_rows", *fractions), [*expected, ("none", 0, *[None] * 4)])
+    expected.append(("none", 0, None, None, None, None))
+    assert_rows(found.select("name", "valued_rows", *fractions), expected)
 
 
 def test_heavy_keys_are_set_apart_whole(spark, monkeypatch):
@@ -100,15 +103,19 @@ def test_heavy_keys_are_set_apart_whole(spark, monkeypatch):
 
 def test_shares_count_null_as_a_group(spark):
     df = frame(spark, [(None, 1), (None, 3), ("a", 4)], "name string, n long")
-    assert_rows(joins.with_share(df, "n", ["name"]), [(None, 1, 0.25), (None, 3, 0.75), ("a", 4, 1.0)])
+    shares = joins.with_share(df, "n", ["name"])
+    assert_rows(shares, [(None, 1, 0.25), (None, 3, 0.75), ("a", 4, 1.0)])
 
 
 def test_the_earliest_rule_decides_wherever_it_matches(spark):
     titles = ["Data Analyst / Data Engineer", "SENIOR DATA ANALYST", "MLOps Engineer", None]
     df = frame(spark, zip(titles), "job_title string")
-    assert_rows(with_job_group(df), zip(titles, ["Data Engineer", "Data Analyst", "Other", "Other"]))
+    groups = ["Data Engineer", "Data Analyst", "Other", "Other"]
+    assert_rows(with_job_group(df), zip(titles, groups))
+
     narrow_first = [TitleRule(2, "analyst", "Wide"), TitleRule(1, "senior data analyst", "Narrow")]
-    assert_rows(with_job_group(df, rules=narrow_first), zip(titles, ["Wide", "Narrow", "Other", "Other"]))
+    groups = ["Wide", "Narrow", "Other", "Other"]
+    assert_rows(with_job_group(df, rules=narrow_first), zip(titles, groups))
 
 
 def test_one_hot_refuses_a_clash_unless_given_a_prefix(spark):
@@ -123,7 +130,8 @@ def test_one_hot_refuses_a_clash_unless_given_a_prefix(spark):
 def test_labels_work_beyond_one_machine_word(spark):
     labels = {f"s{number}": f"label {number:03}" for number in range(130)}
     skill_rows = frame(spark, [(1, "s0, s63"), (1, "S64,s129,other"), (3, "s1")], JOB_SKILLS)
-    labelled = skill_lists.with_skill_labels(frame(spark, [(1,), (2,)], "posting_id long"), skill_rows, labels)
+    listings = frame(spark, [(1,), (2,)], "posting_id long")
+    labelled = skill_lists.with_skill_labels(listings, skill_rows, labels)
     assert_rows(labelled, [(1, ["label 000", "label 063", "label 064", "label 129"]), (2, [])])
 
 

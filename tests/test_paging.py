@@ -54,7 +54,8 @@ def fetch(spark, tmp_path, monkeypatch):
         monkeypatch.setitem(spark.sparkContext.environment, variable, CREDENTIALS[header])
 
     def land(transport, *terms):
-        service = LiveService("https://search.example/api", attempts=3, first_pause=0, transport=transport)
+        url = "https://search.example/api"
+        service = LiveService(url, attempts=3, first_pause=0, transport=transport)
         searches = paging.plan_searches(frame(spark, [(1,)], "run_id long"), dict(enumerate(terms)))
         report = paging.land_pages(searches, service, str(tmp_path / "landing"))
         return report.drop("run_id", "term_pos")
@@ -67,7 +68,8 @@ def test_requests_are_complete_and_secrets_stay_out_of_the_results(spark, fetch,
     report = fetch(transport, "a b")
     assert_rows(report, [("a b", 2, "complete", 2)])
     asked = {"PositionTitle": "a b", "ResultsPerPage": "100", "Fields": "full", "timeout": 30.0}
-    assert transport.requests("a b") == [{**asked, **CREDENTIALS, "Page": number} for number in "12"]
+    expected = [{**asked, **CREDENTIALS, "Page": number} for number in "12"]
+    assert transport.requests("a b") == expected
     landed = read_landed(spark, str(tmp_path / "landing"), SEARCH_PAGES).collect()
     assert "made-up-key" not in physical_plan(report, "extended") + repr(landed)
 

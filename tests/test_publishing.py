@@ -65,7 +65,8 @@ def test_publishing_again_replaces_both_tables(store, tmp_path):
         (tmp_path / "postings" / "all.csv").write_text(f"posting_id,job_title\n1,{title}\n")
         (tmp_path / "skills" / "all.csv").write_text(f"posting_id,job_skills\n1,{skill}\n")
         published = analysis_tables.publish(f"{tmp_path}/postings", f"{tmp_path}/skills", store)
-        assert_rows(analysis_tables.summary(published), [("jobs", title, 1, 1), ("skills", skill, 1, 1)])
+        expected = [("jobs", title, 1, 1), ("skills", skill, 1, 1)]
+        assert_rows(analysis_tables.summary(published), expected)
 
 
 def test_the_warehouse_takes_each_load_once_and_whole(store, listing_rows, skill_rows):
@@ -74,8 +75,9 @@ def test_the_warehouse_takes_each_load_once_and_whole(store, listing_rows, skill
 
     assert warehouse.bulk_load(store, "monday", listing_rows, skill_rows)
     assert not warehouse.bulk_load(store, "monday", listing_rows, skill_rows)
+    too_wide = skill_rows.withColumn("surprise", F.lit(1))
     with pytest.raises(SchemaMismatch, match="surprise is not expected"):
-        warehouse.bulk_load(store, "tuesday", listing_rows, skill_rows.withColumn("surprise", F.lit(1)))
+        warehouse.bulk_load(store, "tuesday", listing_rows, too_wide)
     broken = failing(skill_rows, "job_skills", F.col("posting_id") == 1)
     with pytest.raises(Exception, match="disk on fire"):
         warehouse.bulk_load(store, "tuesday", listing_rows, broken)
