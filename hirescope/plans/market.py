@@ -44,7 +44,7 @@ FROM ({TITLE_COUNTS_SQL}) QUALIFY title_rank <= 20
 
 def posting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each role group month by month: listings, market share and change."""
-    return roles.monthly_trend(Tables(spark, data_dir).classified_listings("first_seen"))
+    return roles.trend(Tables(spark, data_dir).classified_listings("first_seen"))
 
 
 POSTING_TREND_SQL = f"""
@@ -241,12 +241,13 @@ GROUP BY title, city, state, description HAVING times_posted > 1
 
 
 def cross_posted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the jobs advertised word for word in several cities, which a map counts in each."""
+    """Find the jobs copied to several cities, which a map of postings counts once in each."""
     return postings.cross_posts(Tables(spark, data_dir).read("stored_postings"))
 
 
 CROSS_POSTED_JOBS_SQL = """
 SELECT min(stored_id) AS first_stored_id, title, count(*) AS postings,
     count(DISTINCT row(city, state)) AS cities, count(DISTINCT state) AS states
-FROM stored_postings WHERE description <> '' GROUP BY title, description HAVING cities > 1
+FROM stored_postings WHERE description <> ''
+GROUP BY title, replace(description, city, '') HAVING cities > 1
 """

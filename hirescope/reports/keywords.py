@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import at_nine_decimals
 from hirescope.functions.skills import flag_name, match_skills
+from hirescope.operators.frames import small_frame
 from hirescope.operators.joins import join_nulls_equal
-from hirescope.operators.profiling import tally
 from hirescope.operators.ranking import top_k
 from hirescope.operators.tfidf import TfidfModel, without_words
 from hirescope.settings import HEADLINE_SKILLS
@@ -71,11 +71,14 @@ def with_skill_flags(postings: DataFrame, skills: Sequence[str] = HEADLINE_SKILL
 
 def agreement(postings: DataFrame, model: TfidfModel, skills: Sequence[str]) -> DataFrame:
     """Per skill, how many descriptions name it and how many have it among their keywords."""
-
-    def postings_with(rows: DataFrame, column: str, name: str) -> DataFrame:
-        counts = tally(rows, {skill: F.array_contains(column, skill) for skill in skills})
-        return counts.select(F.col("name").alias("skill"), F.col("rows").alias(name))
-
-    named = postings_with(with_skills_found(postings, skills), "skills_found", "named")
-    ranked = postings_with(with_keywords(postings, model), "top_keywords", "as_keyword")
-    return named.join(ranked, "skill").withColumn("recall", F.try_divide("as_keyword", "named"))
+    # A keyword is a whole word of the text, so only the named skills need looking at.
+    named = with_keywords(postings, model).select(
+        "top_keywords", F.explode(match_skills(F.col(_TEXT), skills)).alias("skill")
+    )
+    counts = named.groupBy("skill").agg(
+        F.count("*").alias("named"),
+        F.count_if(F.array_contains("top_keywords", F.col("skill"))).alias("as_keyword"),
+    )
+    every_skill = small_frame(postings.sparkSession, zip(skills), "skill string")
+    complete = every_skill.join(counts, "skill", "left").fillna(0)
+    return complete.withColumn("recall", F.try_divide("as_keyword", "named"))

@@ -133,11 +133,11 @@ def reposts(postings: DataFrame) -> DataFrame:
 
 
 def cross_posts(postings: DataFrame) -> DataFrame:
-    """The jobs whose title and text appear in more than one city, with their reach."""
+    """The jobs advertised in more than one city with the same title and text, city name aside."""
     job = ["title", "text_key"]
     described = postings.where(F.col("description") != "")
     in_states = (
-        described.withColumn("text_key", digest(F.col("description")))
+        described.withColumn("text_key", digest(F.replace("description", "city")))
         .groupBy(*job, "state")
         .agg(
             F.min("stored_id").alias("first_stored_id"),

@@ -18,6 +18,8 @@ from hirescope.operators.ranking import top_k, value_counts
 from hirescope.operators.titles import classified_listings, with_matching_rules
 from hirescope.settings import UNCLASSIFIED, TitleRule
 
+PERIODS = {"week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}
+
 
 def frequent_titles(listing_rows: DataFrame, k: int = 20) -> DataFrame:
     """The `k` titles on the most rows, exactly as written."""
@@ -34,40 +36,43 @@ def market_share(listings: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("postings") / total)
 
 
-def monthly_postings(listings: DataFrame) -> DataFrame:
-    """Each group's `postings` in every `month` from the first listing to the last, even if 0."""
+def postings_per_period(listings: DataFrame, period: str = "month") -> DataFrame:
+    """Each group's `postings` in every period from the first listing to the last, even if 0.
+
+    `period` is a key of `PERIODS` and names the column with the period's first day. `period_no`
+    counts the periods from 0.
+    """
     counts = (
         listings.where(F.isnotnull("first_seen"))
-        .groupBy("job_group", F.trunc("first_seen", "month").alias("month"))
+        .groupBy("job_group", F.trunc("first_seen", period).alias(period))
         .agg(F.count("*").alias("postings"))
     )
     # From here on the size is fixed by the rules and the calendar.
     series = counts.groupBy("job_group").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "postings"))).alias("series"),
-        F.min("month").alias("first"),
-        F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct(period, "postings"))).alias("series"),
+        F.min(period).alias("first"),
+        F.max(period).alias("last"),
     )
     overall = Window.partitionBy()
-    spans = series.withColumns(
-        {"first": F.min("first").over(overall), "last": F.max("last").over(overall)}
-    )
-    steps = F.sequence(F.lit(0), F.months_between("last", "first").cast("int"))
-    month = F.add_months("first", F.col("month_no"))
-    postings = F.coalesce(F.try_element_at("series", month), F.lit(0))
-    return spans.withColumn("month_no", F.explode(steps)).select(
-        "job_group", "month_no", month.alias("month"), postings.alias("postings")
+    step = F.expr(f"INTERVAL {PERIODS[period]}")
+    calendar = F.sequence(F.min("first").over(overall), F.max("last").over(overall), step)
+    postings = F.coalesce(F.try_element_at("series", F.col(period)), F.lit(0))
+    return (
+        series.withColumn("calendar", calendar)
+        .select("job_group", "series", F.posexplode("calendar").alias("period_no", period))
+        .select("job_group", "period_no", period, postings.alias("postings"))
     )
 
 
-def monthly_trend(listings: DataFrame) -> DataFrame:
-    """Monthly postings per group, with the `share` of the month and the `change` since the last."""
+def trend(listings: DataFrame, period: str = "month") -> DataFrame:
+    """Postings per group and period, with their `share` of it and the `change` since the last."""
     postings = F.col("postings")
-    previous = F.lag(postings).over(Window.partitionBy("job_group").orderBy("month"))
-    return monthly_postings(listings).select(
+    previous = F.lag(postings).over(Window.partitionBy("job_group").orderBy(period))
+    return postings_per_period(listings, period).select(
         "job_group",
-        "month",
+        period,
         "postings",
-        F.try_divide(postings, F.sum(postings).over(Window.partitionBy("month"))).alias("share"),
+        F.try_divide(postings, F.sum(postings).over(Window.partitionBy(period))).alias("share"),
         (postings - previous).alias("change"),
     )
 
@@ -75,12 +80,12 @@ def monthly_trend(listings: DataFrame) -> DataFrame:
 def demand_forecast(listings: DataFrame, months_ahead: int = 3) -> DataFrame:
     """Each group's least-squares line through its monthly postings, extended and floored at 0."""
     lines = (
-        monthly_postings(listings)
+        postings_per_period(listings, "month")
         .groupBy("job_group")
         .agg(
-            F.coalesce(F.regr_slope("postings", "month_no"), F.lit(0.0)).alias("slope"),
+            F.coalesce(F.regr_slope("postings", "period_no"), F.lit(0.0)).alias("slope"),
             F.avg("postings").alias("mean"),
-            (F.max("month_no") - F.avg("month_no")).alias("since_middle"),
+            (F.max("period_no") - F.avg("period_no")).alias("since_middle"),
             F.max("month").alias("last"),
         )
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))

@@ -16,7 +16,8 @@ from hirescope.sources.files import Location
 # What spreadsheets and export tools write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan")
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Unless the escape's own escape is set too, the reader takes NUL for it and drops that character.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 _INFERRED_TYPES = ("bigint", "double")
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirescope.sources.store import Draft, Store
+from hirescope.operators.frames import empty_frame
+from hirescope.sources.store import Draft, Store, UnreadableStore
 
 
 def keep_current(
@@ -24,21 +25,26 @@ def keep_current(
     landed and ends. Starting it again under the same `name` resumes it. The batch number is
     committed together with the tables, so a batch that Spark replays after a crash is recognised.
     """
-    note = f"{name}_last_batch"
+    note, checkpoint = f"{name}_last_batch", store.root / f"streams/{name}"
+    if note in store.latest().notes and not checkpoint.exists():
+        raise UnreadableStore(f"{checkpoint} is gone, so it is unknown which files were loaded")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if store.latest().notes.get(note, -1) >= number:
             # The stream's own state only advances if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
+        # A stateful stream's own session has adaptive execution off. The union moves the batch to
+        # the store's session, which can split heavy keys and even out file sizes.
+        rows = empty_frame(store.spark, batch.schema).union(batch)
         with store.update() as draft:
-            apply_batch(draft, batch)
+            apply_batch(draft, rows)
             draft.notes[note] = number
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", str(store.root / f"streams/{name}"))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .foreachBatch(on_batch)
         .start()

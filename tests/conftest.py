@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Many small plans: keep their generated code and give each task little memory.
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.executorEnv.PYTHONPATH": str(ROOT),

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -76,9 +74,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: Path | str) ->
 
 
 def physical_plan(df: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """What `df.explain(mode)` would print."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def failing(df: DataFrame, column: str, when: Column) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 import re
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,8 @@ from hirescope.schemas import JOB_POSTINGS
 from hirescope.sources import csv_files
 from tests.support import assert_rows, frame, read_rows, run_sql, tuples, write_tables
 
-CELLS = st.text('ab ,"\\\r\n\t#é\U0001f600', max_size=8)
+AWKWARD = 'ab ,"\\\r\n\t\x00\ufeff#é\U0001f600'
+CELLS = st.text(AWKWARD, max_size=8)
 
 
 def records_of(drop: dict) -> tuple[list[dict], int]:
@@ -111,10 +113,10 @@ def test_a_cell_with_a_great_many_quotes_does_not_overflow_the_stack(spark):
     assert tuples(csv_files.split_records(files, ["a"]).select("a"))[1] == ('x"' * 200_000,)
 
 
-@settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.tuples(CELLS, CELLS | st.none()), min_size=40, max_size=60))
-def test_exports_survive_both_readers(spark, tmp_path_factory, rows):
-    folder = tmp_path_factory.mktemp("export") / "rows"
+def test_every_short_awkward_text_survives_an_export_and_both_readers(spark, tmp_path):
+    texts = ["".join(chars) for length in range(5) for chars in product(AWKWARD, repeat=length)]
+    rows = [*zip(texts, texts), ("N/A", None), ("", None)]
+    folder = tmp_path / "export"
     df = frame(spark, rows, "a string, b string")
     csv_files.write_csv(df, str(folder))
     read_back = csv_files.read_export(spark, str(folder), df.schema)

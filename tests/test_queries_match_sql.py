@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hirescope.plans import catalog
@@ -8,10 +10,24 @@ from tests.support import assert_matches_sql, physical_plan
 STATED = {name: query for name, query in catalog.all_queries().items() if catalog.sql_of(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
+def compare(spark, data_dir: str, name: str) -> None:
     result = STATED[name](spark, data_dir)
     plan = physical_plan(result)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert costly not in plan
     assert_matches_sql(result, catalog.sql_of(STATED[name]), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The selected comparisons, run a few at a time because small queries leave most cores idle."""
+    items = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

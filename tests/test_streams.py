@@ -13,7 +13,7 @@ from hirescope.etl import postings_table, staging, warehouse
 from hirescope.plans import streams
 from hirescope.schemas import JOB_SKILLS, SEARCH_PAGES, TABLE_SCHEMAS
 from hirescope.sources.files import land, stream_landed
-from hirescope.sources.store import Store
+from hirescope.sources.store import Store, UnreadableStore
 from hirescope.streaming import board_feed, search_feed
 from tests.awkward_tables import awkward_tables
 from tests.rows import SETTINGS, body, descriptor, page
@@ -131,6 +131,13 @@ def test_a_batch_of_nothing_but_unreadable_pages_is_reported(spark, store, tmp_p
     assert_rows(store.read(staging.PAGE_PROBLEMS).select("problem"), [("unreadable_page",)])
 
 
+def test_a_stream_refuses_to_start_over_on_tables_that_it_has_filled(spark, store, tmp_path):
+    with store.update() as draft:
+        draft.notes[f"{board_feed.TOP_SKILLS}_last_batch"] = 3
+    with pytest.raises(UnreadableStore, match="is gone"):
+        board_feed.rank_skills(stream_landed(spark, str(tmp_path), JOB_SKILLS), store)
+
+
 def test_a_running_stream_finds_a_leader_that_never_led_a_batch(spark, store, tmp_path):
     landing = str(tmp_path / "skills")
     land(frame(spark, [(1, "a,a,a,steady,steady")], JOB_SKILLS), landing)
