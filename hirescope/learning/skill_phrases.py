@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import WORD_CHARS
+from hirescope.operators.partitioning import lookup_side
 from hirescope.operators.skill_lists import mention_counts
 from hirescope.scratch import freeze
 from hirescope.sources.csv_files import MISSING_TOKENS
@@ -64,7 +65,7 @@ def discover(
     )
     worth = (F.col("all_known") - F.col("known")) / (F.col("all_mentions") - mentions + _SCEPTICISM)
     phrases = (
-        sightings.join(records.where("all_known > 0"), ["kind", "clue"], "left")
+        sightings.join(lookup_side(records.where("all_known > 0")), ["kind", "clue"], "left")
         .groupBy("phrase", "kind")
         .agg(F.sum(mentions * worth).alias("points"), F.sum("mentions").alias("mentions"))
         .fillna(0, ["points"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.operators.partitioning import broadcast_if_small
+from hirescope.operators.partitioning import broadcast_if_small, join_back
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
 
@@ -78,18 +78,16 @@ def cooccurrence_pagerank(sets: SkillSets, steps: int = 20, damping: float = 0.8
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest, F.col("low") == F.col("node"), "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    attached = join_back(links, lowest, "low", "left")
+    return attached.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low"))
-    return attached.distinct()
+    return join_back(links, lowest, "high").select(moved, "lowest").toDF("high", "low").distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -30,6 +30,15 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return broadcast_if_small(frozen, frozen.count())
 
 
+def join_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate to rows, in such a way that Spark can split a heavy key.
+
+    It does that only when both sides come straight from the join's own shuffles, so the aggregate
+    first gives up the partitioning that it already has.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 def split_heavy_keys(df: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into a part with at most `max_rows` per key, and the rest (None if empty).
 

@@ -53,6 +53,7 @@ class SkillSets:
 
     def pairs(self) -> DataFrame:
         """One row per listing and `skill`, with any columns attached by `join`."""
+        # Before a plain explode Spark would parse each list once more, to filter out empty ones.
         pairs = self.gathered.withColumn("skill", F.explode_outer("skills")).drop("skills")
         pairs = pairs.where(F.col("skill").isNotNull())
         return pairs if self.scattered is None else pairs.unionByName(self.scattered)

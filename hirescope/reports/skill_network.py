@@ -11,6 +11,7 @@ from hirescope.operators.cooccurrence import frequent_pairs, neighbour_counts
 from hirescope.operators.frames import small_frame
 from hirescope.operators.graph import connected_components, cooccurrence_pagerank
 from hirescope.operators.itemsets import frequent_itemsets
+from hirescope.operators.partitioning import join_back
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
 from hirescope.session import run_together
@@ -48,7 +49,7 @@ def clusters(skill_rows: DataFrame, min_together: int = 3, min_overlap: float =
         .groupBy("skill")
         .agg(F.count("*").alias("links"))
     )
-    described = members.join(degrees, "skill").join(sizes, "cluster")
+    described = join_back(members.join(degrees, "skill"), sizes, "cluster")
     return described.select("skill", "cluster", "cluster_size", "links")
 
 

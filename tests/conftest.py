@@ -72,14 +72,21 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Run as on large data: shuffles stay divided, and nothing is broadcast unless asked for."""
-    changed = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in changed.items():
+def configure(spark):
+    """Changes a Spark setting for the length of a test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
         spark.conf.set(key, value)
-    yield
+
+    yield change
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Run as on large data: shuffles stay divided, and nothing is broadcast unless asked for."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from hirescope.etl.staging import flatten_pages
+from hirescope.operators.joins import left_join_flagged, with_total
+from hirescope.operators.partitioning import join_back
 from hirescope.plans import extraction, market, quality, text
 from hirescope.sources import tables
 from tests.support import physical_plan
@@ -58,3 +60,23 @@ def test_filters_reach_the_scan(spark, sample_dir):
 @pytest.mark.parametrize("query", [market.top_employers_by_role, quality.preview_extracts])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir)))
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda heavy, even: left_join_flagged(heavy, even, "key", "matched"),
+        lambda heavy, even: left_join_flagged(even, heavy, "key", "matched"),
+        lambda heavy, _: join_back(heavy, heavy.groupBy("key").count(), "key"),
+        lambda heavy, _: with_total(heavy, "id", ["key"], "total"),
+    ],
+    ids=["heavy left", "heavy right", "join back", "totals"],
+)
+def test_a_key_with_a_third_of_the_rows_is_split_in_joins(spark, configure, join):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    ids = spark.range(0, 60_000, 1, 8)
+    joined = join(ids.selectExpr("id", "if(id % 3 = 0, 0, id) AS key"), ids.toDF("key"))
+    joined.collect()
+    assert "skew=true" in physical_plan(joined)
