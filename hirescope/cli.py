@@ -17,6 +17,7 @@ from hirescope.etl import analysis_tables, dashboard, loads, paging, postings_ta
 from hirescope.etl.cleaning import clean
 from hirescope.operators.frames import small_frame
 from hirescope.plans import catalog
+from hirescope.scratch import KEEP_SETTING
 from hirescope.session import build_session
 from hirescope.settings import SEARCH_TERMS, TITLE_RULES, US_STATES, TitleRule
 from hirescope.sources import search_service
@@ -50,6 +51,7 @@ _ARGUMENTS = {
     "--prefix": {"help": "prefix for a skill that has the name of another column"},
     "--strict": {"action": "store_true", "help": "fail on an invalid time, not quarantine it"},
     "--interval": {"help": "keep running and look for new files this often, e.g. '5 minutes'"},
+    "--keep": {"action": "store_true", "help": "keep the tables that the query writes on its way"},
     "--parquet": {"help": "write the rows to this new Parquet folder"},
     "--csv": {"help": "write the rows to this CSV folder"},
     "--append-to": {"help": "append the rows to this table of the configured database"},
@@ -80,12 +82,14 @@ def _command(*arguments: str) -> Callable[[_Command], _Command]:
     return register
 
 
-@_command("name", "data_dir", *_OUTPUTS)
+@_command("name", "data_dir", "--keep", *_OUTPUTS)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
     queries = catalog.all_queries()
     if args.name not in queries:
         raise SystemExit(f"There is no query {args.name}; see `hirescope list`.")
+    if args.keep:
+        spark.conf.set(KEEP_SETTING, "true")
     _deliver(queries[args.name](spark, args.data_dir), args)
 
 

@@ -243,8 +243,8 @@ def listing_mismatches(listing_rows: DataFrame, skill_rows: DataFrame) -> DataFr
         .when(F.col("highest") == "", "empty_list")
         .when(F.col("lowest") != F.col("highest"), "conflicting_lists")
     )
-    judged = ids.select("posting_id", problem.alias("problem"), "posting_rows", "skill_rows")
-    return judged.where(F.isnotnull("problem"))
+    checked = ids.select("posting_id", problem.alias("problem"), "posting_rows", "skill_rows")
+    return checked.where(F.isnotnull("problem"))
 
 
 def _with_digest(postings: DataFrame) -> DataFrame:

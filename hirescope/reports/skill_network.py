@@ -69,7 +69,7 @@ def learning_order(skill_rows: DataFrame, steps: int = 10) -> DataFrame:
     listings = _count_listings(skill_rows)
     sets = SkillSets.of(skill_rows).frozen()
     chosen: list[str] = []
-    order, reached = [], 0
+    order, reached, held = [], 0, listings
     for step in range(1, steps + 1):
         gains = sets.lacking(chosen).pairs().groupBy("skill").agg(F.count("*").alias("gained"))
         best = gains.orderBy(F.desc("gained"), "skill").first()
@@ -78,6 +78,9 @@ def learning_order(skill_rows: DataFrame, steps: int = 10) -> DataFrame:
         chosen.append(best.skill)
         reached += best.gained
         order.append((step, best.skill, best.gained, reached, reached / listings))
+        if 4 * (listings - reached) < held:
+            # Most of the stored sets are reached by now, so later steps need not read them.
+            sets, held = sets.lacking(chosen).frozen(), listings - reached
     schema = "step int, skill string, gained bigint, reached bigint, share double"
     return small_frame(skill_rows.sparkSession, order, schema)
 

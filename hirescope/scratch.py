@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hirescope.session import is_local
 from hirescope.sources.files import Location
 
+log = logging.getLogger(__name__)
+
+KEEP_SETTING = "spark.hirescope.keepWorkingFiles"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; a local session may do without the setting."""
@@ -25,9 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in the shared space. It is removed when the application ends."""
+    """Make a new, empty folder in the shared space.
+
+    It is removed when the application ends, unless the session sets `KEEP_SETTING` to true.
+    """
     folder = Location(spark, shared_folder(spark)) / f"hirescope-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
+    if spark.conf.get(KEEP_SETTING, "false") == "true":
+        log.info("Keeping %s", folder)
+        folder.make_folder()
+    else:
+        folder.make_temporary_folder()
     return str(folder)
 
 

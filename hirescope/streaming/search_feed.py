@@ -54,7 +54,7 @@ def watch_fetch_health(
     pages: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `FETCH_HEALTH`: pages, failures, empty pages and items per day and search term."""
-    judged = with_item_count(pages).select(
+    counted = with_item_count(pages).select(
         *PAGE_KEY, F.col("fetched_at").cast("date").alias("day"), "role", "items"
     )
 
@@ -69,7 +69,7 @@ def watch_fetch_health(
         )
         add_to_totals(draft, FETCH_HEALTH, increments, ["day", "role"])
 
-    return keep_current(first_arrivals(judged), store, FETCH_HEALTH, count, interval)
+    return keep_current(first_arrivals(counted), store, FETCH_HEALTH, count, interval)
 
 
 def track_sightings(staged: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -1,13 +1,16 @@
 """The command line, from arguments to stored tables."""
 
+from pathlib import Path
+
 import pytest
 
 from hirescope.cli import main
 from hirescope.plans import catalog
-from hirescope.schemas import SEARCH_PAGES, STORED_POSTINGS
+from hirescope.schemas import JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS, SEARCH_PAGES, STORED_POSTINGS
+from hirescope.sources import database, search_service
 from hirescope.sources.csv_files import read_csv
 from hirescope.sources.files import land
-from tests.rows import body, descriptor, page, stored
+from tests.rows import body, descriptor, listing, page, staged, stored
 from tests.support import assert_rows, frame
 
 
@@ -38,3 +41,56 @@ def test_adopting_loading_and_exporting(spark, tmp_path):
     main(["export", store, "postings", "--csv", out])
     exported = read_csv(spark, out).select("title", "run_id")
     assert_rows(exported, [("Old", None), ("New", 1), ("Newer", 2)])
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory) -> Path:
+    """A folder with a single row of every kind that a job can read."""
+    folder = tmp_path_factory.mktemp("inputs")
+    land(frame(spark, [page(1, 0, 1, body())], SEARCH_PAGES), f"{folder}/pages")
+    land(frame(spark, [staged()], RAW_POSTINGS), f"{folder}/staged")
+    frame(spark, [listing(1)], JOB_POSTINGS).write.parquet(f"{folder}/listings")
+    frame(spark, [(1, "sql")], JOB_SKILLS).write.parquet(f"{folder}/skills")
+    for name in ("postings_csv", "skills_csv"):
+        (folder / name).mkdir()
+        (folder / name / "1.csv").write_text("posting_id\n1\n")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("backfill staged", "postings", 1),
+        ("publish --strict postings_csv skills_csv", "jobs", 1),
+        ("load-warehouse monday listings skills", "JOB_SKILLS", 1),
+        ("refresh-dashboard listings skills", "skills_by_role", 1),
+        ("stream-health pages", "fetch_health", 1),
+        ("stream-sightings staged", "sightings", 1),
+        ("stream-deliveries postings_csv skills_csv", "load_log", 2),
+        ("stream-top-skills skills", "top_skills", 1),
+        ("stream-role-share listings", "weekly_role_share", 7),
+        ("stream-role-skills listings skills", "role_skills", 1),
+    ],
+)
+def test_each_job_fills_its_table(store, inputs, command, table, rows):
+    words = [str(inputs / word) if (inputs / word).exists() else word for word in command.split()]
+    assert main([*words, str(store.root)]) == 0
+    assert store.read(table).count() == rows
+
+
+def test_the_database_is_the_one_named_in_the_environment(spark, inputs, monkeypatch):
+    with database.embedded_database(spark) as embedded:
+        monkeypatch.setenv(database.URL_VARIABLE, embedded.url)
+        assert main(["load-database", f"{inputs}/staged", "postings"]) == 0
+        assert embedded.read("postings").count() == 1
+
+
+@pytest.mark.parametrize(("answered_terms", "status"), [(3, 0), (2, 1)])
+def test_a_failed_search_shows_in_the_exit_status(
+    spark, empty_dir, tmp_path, monkeypatch, answered_terms, status
+):
+    pages = [page(4, term, 1, body()) for term in range(answered_terms)]
+    recorded = search_service.RecordedService(frame(spark, pages, SEARCH_PAGES))
+    monkeypatch.setenv(search_service.URL_VARIABLE, "https://search.example/api")
+    monkeypatch.setattr(search_service, "LiveService", lambda url: recorded)
+    assert main(["fetch", "4", str(tmp_path), "--settings", empty_dir]) == status

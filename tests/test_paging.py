@@ -1,8 +1,10 @@
 """Paging through the live and the recorded search service."""
 
+import io
 import json
 from dataclasses import dataclass
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -10,7 +12,12 @@ import pytest
 from hirescope.etl import paging
 from hirescope.schemas import SEARCH_PAGES
 from hirescope.sources.files import read_landed
-from hirescope.sources.search_service import CREDENTIAL_VARIABLES, LiveService, RecordedService
+from hirescope.sources.search_service import (
+    CREDENTIAL_VARIABLES,
+    LiveService,
+    RecordedService,
+    http_get,
+)
 from tests.rows import body, descriptor, page
 from tests.support import assert_rows, frame, physical_plan
 
@@ -107,3 +114,12 @@ def test_searches_longer_than_a_wave_are_followed_to_their_end(spark, tmp_path):
     report = paging.land_pages(searches, RecordedService(recorded), str(tmp_path), pages_per_wave=2)
     assert_rows(report, [(1, 0, "long", 7, "complete", 12), (1, 1, "gap", 3, "failed", 4)])
     assert read_landed(spark, str(tmp_path), SEARCH_PAGES).count() == 8
+
+
+def test_an_http_error_is_an_answer_and_credentials_do_not_follow_redirects(monkeypatch):
+    def refuse(request, timeout):
+        assert not request.headers and "made-up-key" in request.unredirected_hdrs.values()
+        raise HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get("https://search.example/api", CREDENTIALS, 1.0) == (429, "slow down")
