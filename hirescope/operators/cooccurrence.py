@@ -1,21 +1,25 @@
 """Exact counts of the skills that listings ask for together.
 
-Pairing every skill of every listing would let one enormous skill set swamp the job. Four things
-prevent that, and none of them changes a count:
-
-* Skills too rare to reach the threshold are removed first, and so are partners too unequal in
-  frequency to reach the required overlap.
-* A pair that needs `t` listings must occur outside the `t - 1` longest. Those are not paired at
-  all; each skill carries one bit for each of them, which completes the counts afterwards.
-* Any other long set is cut into tiles, and its tiles are paired in different tasks.
-* Pairs are integer ids that go straight into a partial aggregation, in the task that forms them.
+The counts are the product of the listing-by-skill matrix with itself. Each task multiplies its own
+listings and passes on the sums as one stripe per skill (Lin and Dyer, "Data-Intensive Text
+Processing with MapReduce", 2010), so a pair becomes a row only if it qualifies for the result.
+
+Three measures keep very long skill sets in check, and none of them changes a count:
+
+* Skills too rare to reach the threshold are removed first.
+* A pair that needs `t` listings must also occur outside the `t - 1` longest sets. Those are spared
+  the product; each skill carries one bit for each of them, which completes the counts afterwards.
+* Any other long set is cut into tiles, which are multiplied in different tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.operators import stripe_kernels
 from hirescope.operators.partitioning import broadcast_if_small
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
@@ -32,9 +36,12 @@ def frequent_pairs(
     `min_overlap` is the least fraction of the listings with either skill that must have both.
     `sets` is read several times and should be frozen.
     """
-    skills, links = _links(sets, min_together, min_together - 1, min_overlap, tile_size)
-    together = F.col("listings") + F.bit_count("spared")
-    frequent = links.withColumn("together", together).where(F.col("together") >= min_together)
+    spare = min(min_together - 1, stripe_kernels.SPARED_BITS)
+    skills, stripes = _stripes(sets, min_together, spare, min_overlap, tile_size)
+    frequent = stripes.mapInArrow(
+        partial(stripe_kernels.strong_links, min_together=min_together),
+        "a long, b long, together long",
+    )
     skills = broadcast_if_small(skills, skills.count())
     for end in ("a", "b"):
         details = F.struct("skill", "postings").alias(f"details_{end}")
@@ -53,14 +60,13 @@ def frequent_pairs(
 def neighbour_counts(sets: SkillSets, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each `skill` that shares a listing with another, and its number of such `neighbours`.
 
-    The longest set is not paired: its members are all each other's neighbours.
+    The longest set is spared, since its members are simply all each other's neighbours.
     """
-    skills, links = _links(sets, 1, 1, 0.0, tile_size)
+    skills, stripes = _stripes(sets, min_postings=1, spare=1, min_ratio=0.0, tile_size=tile_size)
     elsewhere = (
-        links.where(F.col("spared") == 0)
-        .select(F.explode(F.array("a", "b")).alias("id"))
+        stripes.mapInArrow(stripe_kernels.link_counts, "id long, links long")
         .groupBy("id")
-        .agg(F.count("*").alias("elsewhere"))
+        .agg(F.sum("links").alias("elsewhere"))
     )
     in_longest = F.col("spared") * (skills.agg(F.sum("spared")).scalar() - 1)
     neighbours = F.coalesce("elsewhere", F.lit(0)) + in_longest
@@ -68,79 +74,60 @@ def neighbour_counts(sets: SkillSets, tile_size: int = TILE_SIZE) -> DataFrame:
     return counted.where(F.col("neighbours") > 0)
 
 
-def _links(
+def _stripes(
     sets: SkillSets, min_postings: int, spare: int, min_ratio: float, tile_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Number the skills and count their pairs outside the `spare` longest sets.
+    """The skills (`skill`, `postings`, `spared`, `id`) and their stripes, brought together by id.
 
-    Returns skills (`skill`, `id`, `postings`, `spared`) and links (`a`, `b`, `listings`, `spared`).
-    `spared` has a bit for each unpaired set that holds the skill, or both skills.
+    Up to `spare` sets that are longer than a tile stay out; `spared` has a bit for each.
     """
     long_sets = sets.sizes().where(F.col("size") > tile_size)
-    spare = min(spare, 62)
     longest = long_sets.orderBy(F.desc("size"), "posting_id").limit(spare + 1).collect()
     bits = (
         F.when(F.col("posting_id") == row.posting_id, 1 << place)
         for place, row in enumerate(longest[:spare])
     )
     members = sets.pairs().withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long"))
+    serial = F.shiftleft(F.monotonically_increasing_id(), stripe_kernels.SPARED_BITS)
     skills = freeze(
         members.groupBy("skill")
         .agg(F.count("*").alias("postings"), F.bit_or("bit").alias("spared"))
         .where(F.col("postings") >= min_postings)
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("id", serial + F.col("spared"))
     )
-    paired = members.where(F.col("bit") == 0)
-    coded = paired.join(broadcast_if_small(skills, skills.count()), "skill")
+    coded = members.where("bit = 0").join(broadcast_if_small(skills, skills.count()), "skill")
+    blocks = _blocks(coded, long_sets if len(longest) > spare else None, tile_size)
+    stripes = blocks.mapInArrow(
+        partial(stripe_kernels.multiply, min_ratio=min_ratio),
+        "id long, partners array<long>, counts array<int>",
+    )
+    return skills, stripes.repartition("id").sortWithinPartitions("id")
+
 
-    needs_tiles = len(longest) > spare
+def _blocks(members: DataFrame, long_sets: DataFrame | None, tile_size: int) -> DataFrame:
+    """The factors `left` and `right`: a whole set twice, or two tiles of one of the `long_sets`."""
+    partitions = shuffle_partitions(members.sparkSession)
     tile_count = F.lit(1)
-    if needs_tiles:
-        coded = coded.join(long_sets, "posting_id", "left")
+    if long_sets is not None:
+        members = members.join(long_sets, "posting_id", "left")
         tile_count = F.coalesce(F.ceil(F.col("size") / tile_size), tile_count)
-    partitions = shuffle_partitions(members.sparkSession)
     tiles = (
-        coded.withColumn("tiles", tile_count)
+        members.withColumn("tiles", tile_count)
         .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
         .repartition(partitions, "posting_id", "tile")
         .groupBy("posting_id", "tile", "tiles")
-        .agg(F.collect_list(F.struct("id", "postings", "spared")).alias("members"))
-    )
-    candidates = _within_tiles(tiles)
-    if needs_tiles:
-        candidates = candidates.unionByName(_across_tiles(tiles.where("tiles > 1"), partitions))
-
-    def ends(field: str) -> tuple[Column, Column]:
-        return F.col("one")[field], F.col("other")[field]
-
-    links = (
-        candidates.where(F.least(*ends("postings")) >= min_ratio * F.greatest(*ends("postings")))
-        .groupBy(
-            F.least(*ends("id")).alias("a"),
-            F.greatest(*ends("id")).alias("b"),
-            F.col("one.spared").bitwiseAND(F.col("other.spared")).alias("spared"),
-        )
-        .agg(F.count("*").alias("listings"))
+        .agg(F.collect_list(F.struct("id", "postings")).alias("members"))
     )
-    return skills, links
-
-
-def _within_tiles(tiles: DataFrame) -> DataFrame:
-    earlier = F.slice("members", 1, F.col("place"))
-    placed = tiles.select("members", F.posexplode("members").alias("place", "one"))
-    return placed.select("one", F.explode(earlier).alias("other"))
-
-
-def _across_tiles(tiles: DataFrame, partitions: int) -> DataFrame:
-    visitors = tiles.where("tile > 0").select(
+    whole = tiles.where("tiles = 1").select("members", "members").toDF("left", "right")
+    if long_sets is None:
+        return whole
+    cut = tiles.where("tiles > 1")
+    visitors = cut.select(
         "posting_id",
         F.col("tile").alias("origin"),
         F.col("members").alias("visitors"),
-        F.explode(F.sequence(F.lit(0), F.col("tile") - 1)).alias("tile"),
-    )
-    return (
-        visitors.join(tiles, ["posting_id", "tile"])
-        .repartition(partitions, "posting_id", "origin", "tile")
-        .select("members", F.explode("visitors").alias("one"))
-        .select("one", F.explode("members").alias("other"))
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
     )
+    meetings = visitors.join(cut, ["posting_id", "tile"])
+    spread_out = meetings.repartition(partitions, "posting_id", "origin", "tile")
+    return whole.union(spread_out.select("visitors", "members"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +18,16 @@ _STEPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each `node` that has an edge to another, with the lowest node of its `component`.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten long chains geometrically.
+    Each partition first settles what it can by itself. The large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), then join the pieces and
+    shorten long chains geometrically.
     """
     ends = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = ends.where("high != low")
-    while True:
+    links = freeze(_stars_within_partitions(ends.hint("rebalance")))
+    while not _forms_stars(links):
         links = freeze(_small_star(_large_star(links)))
-        if _forms_stars(links):
-            roots = links.select("low", "low").distinct()
-            return links.union(roots).toDF("node", "component")
+    roots = links.select("low", "low").distinct()
+    return links.union(roots).toDF("node", "component")
 
 
 def cooccurrence_pagerank(sets: SkillSets, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -34,46 +37,72 @@ def cooccurrence_pagerank(sets: SkillSets, steps: int = 20, damping: float = 0.8
     listing, so what a skill receives from a listing is the sum over the listing less its own part.
     A step thus costs one pass over the listings' skills, not one over their pairs.
     """
-    gathered = SkillSets(sets.gathered).pairs().repartition("posting_id")
-    gathered = gathered.sortWithinPartitions("posting_id").persist()
-
-    def exchange(skills: DataFrame | None) -> DataFrame:
-        """Every membership with what it `received`; without `skills`, each member sends 1."""
-
-        def sending(members: DataFrame) -> DataFrame:
-            if skills is None:
-                return members.withColumn("sent", F.lit(1.0))
-            return members.join(skills, "skill").withColumn("sent", F.expr("score / strength"))
-
-        pooled = sending(gathered).withColumn(
-            "pool", F.sum("sent").over(Window.partitionBy("posting_id"))
-        )
-        if sets.scattered is not None:
-            scattered = sending(sets.scattered)
-            pools = scattered.groupBy("posting_id").agg(F.sum("sent").alias("pool"))
-            pooled = pooled.unionByName(scattered.join(pools, "posting_id"))
-        return pooled.withColumn("received", F.col("pool") - F.col("sent"))
-
+    linked = sets.with_sizes().where("size > 1")
+    skills = freeze(
+        linked.pairs()
+        .groupBy("skill")
+        .agg(F.sum(F.col("size") - 1).alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    count = max(skills.count(), 1)
+
+    def coded(pairs: DataFrame) -> DataFrame:
+        return pairs.join(broadcast_if_small(skills, count), "skill").select("posting_id", "id")
+
+    gathered = coded(SkillSets(linked.gathered).pairs())
+    gathered = gathered.repartition("posting_id").sortWithinPartitions("posting_id").persist()
+    scattered = None if linked.scattered is None else freeze(coded(linked.scattered))
+    scores = skills.select("id", "strength", F.lit(1 / count).alias("score"))
     try:
-        strengths = exchange(None).groupBy("skill").agg(F.sum("received").alias("strength"))
-        skills = freeze(strengths.where("strength > 0"))
-        count = max(skills.count(), 1)
-        skills = skills.withColumn("score", F.lit(1 / count))
         for step in range(1, steps + 1):
-            skills = (
-                exchange(broadcast_if_small(skills, count))
-                .groupBy("skill")
-                .agg(
-                    F.max("strength").alias("strength"),
-                    ((1 - damping) / count + damping * F.sum("received")).alias("score"),
-                )
-            )
+            received = _received(broadcast_if_small(scores, count), gathered, scattered)
+            score = (1 - damping) / count + damping * F.col("received")
+            scores = received.select("id", "strength", score.alias("score"))
             # With scattered sets a step reads the scores three times, so the plan must not pile up.
-            if sets.scattered is not None or (steps - step) % _STEPS_PER_CHECKPOINT == 0:
-                skills = freeze(skills)
-        return skills.select("skill", "score")
+            if scattered is not None or (steps - step) % _STEPS_PER_CHECKPOINT == 0:
+                scores = freeze(scores)
     finally:
         gathered.unpersist()
+    return scores.join(skills, "id").select("skill", "score")
+
+
+def _received(scores: DataFrame, gathered: DataFrame, scattered: DataFrame | None) -> DataFrame:
+    """What each skill has `received` once all have shared out their scores."""
+
+    def sending(members: DataFrame) -> DataFrame:
+        return members.join(scores, "id").withColumn("sent", F.col("score") / F.col("strength"))
+
+    listing = Window.partitionBy("posting_id")
+    pooled = sending(gathered).withColumn("pool", F.sum("sent").over(listing))
+    if scattered is not None:
+        senders = sending(scattered)
+        pools = senders.groupBy("posting_id").agg(F.sum("sent").alias("pool"))
+        pooled = pooled.unionByName(join_back(senders, pools, "posting_id"))
+    return pooled.groupBy("id").agg(
+        F.max("strength").alias("strength"), F.sum(F.col("pool") - F.col("sent")).alias("received")
+    )
+
+
+def _stars_within_partitions(links: DataFrame) -> DataFrame:
+    """Replace the links of each partition by stars that connect the same nodes."""
+
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent = {}
+
+        def root(node):
+            while node in parent:
+                parent[node] = parent.get(parent[node], parent[node])
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for ends in zip(batch["high"], batch["low"]):
+                low, high = sorted(map(root, ends))
+                if low != high:
+                    parent[high] = low
+        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["high", "low"])
+
+    return links.mapInPandas(to_stars, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import array_literal, lookup
 from hirescope.functions.skills import parse_skill_list
-from hirescope.operators.partitioning import split_heavy_keys
+from hirescope.operators.partitioning import join_back, split_heavy_keys
 from hirescope.operators.ranking import with_row_index
 from hirescope.scratch import freeze
 from hirescope.session import shuffle_partitions
@@ -52,7 +52,7 @@ class SkillSets:
         return cls(gathered, None if heavy is None else mentions(heavy).distinct())
 
     def pairs(self) -> DataFrame:
-        """One row per listing and `skill`, with any columns attached by `join`."""
+        """One row per listing and `skill`, with any attached columns."""
         # Before a plain explode Spark would parse each list once more, to filter out empty ones.
         pairs = self.gathered.withColumn("skill", F.explode_outer("skills")).drop("skills")
         pairs = pairs.where(F.col("skill").isNotNull())
@@ -65,6 +65,18 @@ class SkillSets:
             return sizes
         return sizes.union(self.scattered.groupBy("posting_id").count())
 
+    def with_sizes(self) -> SkillSets:
+        """The same sets, each carrying its `size`."""
+        gathered = self.gathered.withColumn("size", F.size("skills").cast("long"))
+        if self.scattered is None:
+            return SkillSets(gathered)
+        sizes = self.scattered.groupBy("posting_id").agg(F.count("*").alias("size"))
+        return SkillSets(gathered, join_back(self.scattered, sizes, "posting_id"))
+
+    def where(self, condition: Column | str) -> SkillSets:
+        """The sets whose attached columns meet the condition."""
+        return self._each(lambda part: part.where(condition))
+
     def join(self, listings: DataFrame) -> SkillSets:
         """Keep the sets of `listings`, which has one row per `posting_id`, and add its columns."""
         return self._each(lambda part: part.join(listings, "posting_id"))

@@ -1,0 +1,109 @@
+"""NumPy steps of co-occurrence counting, each run by a task on a bounded piece of its partition.
+
+A *stripe* is part of one row of the co-occurrence matrix: a skill's `id`, the `partners` that it
+was seen with and their `counts`. The low `SPARED_BITS` of an id tell which of the sets that were
+kept out of the product hold the skill.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Sent along with each task, so that executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SPARED_BITS = 8
+
+_SPARED_MASK = (1 << SPARED_BITS) - 1
+_PRODUCTS_AT_ONCE = 2_000_000
+
+_Batches = Iterator[pa.RecordBatch]
+
+
+def multiply(batches: _Batches, min_ratio: float) -> _Batches:
+    """Add up the outer products of the `left` and `right` skills of each row, as stripes.
+
+    A stripe lists only more common partners, and none whose `postings` the skill has less than
+    `min_ratio` of. The most common skills thus have the shortest stripes.
+    """
+    for batch in batches:
+        work = _lengths(batch["left"]) * _lengths(batch["right"])
+        starts = _run_starts(work.cumsum() // _PRODUCTS_AT_ONCE)
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            yield _stripes(batch.slice(start, stop - start), min_ratio)
+
+
+def strong_links(stripes: _Batches, min_together: int) -> _Batches:
+    """From stripes sorted by id, the skills `a` and `b` that are `together` often enough."""
+    for a, b, counts in _complete_rows(stripes):
+        together = counts + np.bitwise_count(a & b & _SPARED_MASK)
+        strong = together >= min_together
+        yield pa.record_batch({"a": a[strong], "b": b[strong], "together": together[strong]})
+
+
+def link_counts(stripes: _Batches) -> _Batches:
+    """From stripes sorted by id, partial counts of each skill's `links` outside the spared sets."""
+    for a, b, _ in _complete_rows(stripes):
+        outside = a & b & _SPARED_MASK == 0
+        ids, links = np.unique([a[outside], b[outside]], return_counts=True)
+        yield pa.record_batch({"id": ids, "links": links})
+
+
+def _stripes(blocks: pa.RecordBatch, min_ratio: float) -> pa.RecordBatch:
+    left, right = pc.list_flatten(blocks["left"]), pc.list_flatten(blocks["right"])
+    members = pa.concat_arrays([left, right])
+    ids, first, codes = np.unique(members.field("id"), return_index=True, return_inverse=True)
+    postings = members.field("postings").to_numpy()[first]
+
+    # Number the skills of this piece from the rarest up; a skill's partners are then a range.
+    by_rarity = np.argsort(postings, kind="stable")
+    ids, postings, codes = ids[by_rarity], postings[by_rarity], np.argsort(by_rarity)[codes]
+    reach = np.searchsorted(min_ratio * postings, postings, side="right")
+
+    widths, heights = _lengths(blocks["right"]), _lengths(blocks["left"])
+    spans, ends = widths.repeat(heights), len(left) + widths.cumsum().repeat(heights)
+    rows = codes[: len(left)].repeat(spans)
+    columns = codes[np.arange(len(rows)) + (ends - spans.cumsum()).repeat(spans)]
+    wanted = (rows < columns) & (columns < reach[rows])
+    cells, counts = np.unique((rows * len(ids) + columns)[wanted], return_counts=True)
+
+    rows, columns = np.divmod(cells, len(ids))
+    starts = _run_starts(rows)
+    offsets = np.append(starts, len(rows)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "id": ids[rows[starts]],
+            "partners": pa.ListArray.from_arrays(offsets, ids[columns]),
+            "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+        }
+    )
+
+
+def _complete_rows(stripes: _Batches) -> Iterator[np.ndarray]:
+    """Yield skills, partners and total counts, holding a skill back until its last stripe is in."""
+    held = np.empty((3, 0), np.int64)
+    for batch in stripes:
+        skills = batch["id"].to_numpy().repeat(_lengths(batch["partners"]))
+        arrived = [skills, pc.list_flatten(batch["partners"]), pc.list_flatten(batch["counts"])]
+        cells = np.hstack([held, np.stack(arrived)])
+        a, b, counts = cells[:, np.lexsort((cells[1], cells[0]))]
+        starts = _run_starts(a, b)
+        totals = np.stack([a[starts], b[starts], np.add.reduceat(counts, starts)])
+        finished, held = np.hsplit(totals, [np.searchsorted(totals[0], skills[-1])])
+        yield finished
+    yield held
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The places at which any of the non-negative keys changes, the first place included."""
+    return np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))

@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from hirescope.operators import cooccurrence, graph, itemsets, partitioning
+from hirescope.operators import cooccurrence, graph, itemsets, partitioning, stripe_kernels
 from hirescope.operators.skill_lists import MAX_GATHERED_ROWS, SkillSets
 from hirescope.plans import skills
 from hirescope.schemas import JOB_SKILLS
@@ -58,11 +58,18 @@ def lopsided_sets(spark, lopsided) -> SkillSets:
     return sets
 
 
+@pytest.fixture
+def tiny_batches(configure, monkeypatch):
+    """Make every skill's stripes straddle several batches."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(stripe_kernels, "_PRODUCTS_AT_ONCE", 50)
+
+
 @pytest.mark.parametrize(
     ("min_together", "min_overlap", "tile_size"), [(1, 0, 6), (3, 0.25, 6), (5, 0, 6), (4, 0, 28)]
 )
 def test_pairs_are_exact_with_spared_and_tiled_sets(
-    lopsided, lopsided_sets, min_together, min_overlap, tile_size
+    lopsided, lopsided_sets, tiny_batches, min_together, min_overlap, tile_size
 ):
     sets = sets_of(lopsided)
     each = Counter(skill for members in sets for skill in members)
@@ -77,7 +84,7 @@ def test_pairs_are_exact_with_spared_and_tiled_sets(
     assert_rows(found, expected)
 
 
-def test_neighbours_are_exact_without_pairing_the_longest_set(lopsided, lopsided_sets):
+def test_neighbours_are_exact_with_the_longest_set_spared(lopsided, lopsided_sets, tiny_batches):
     expected = [(skill, len(others)) for skill, others in links_of(sets_of(lopsided)).items()]
     assert_rows(cooccurrence.neighbour_counts(lopsided_sets, tile_size=6), expected)
 
@@ -105,7 +112,7 @@ def test_both_ways_of_mining_find_every_frequent_set(lopsided, lopsided_sets, ma
     assert_rows(itemsets.frequent_itemsets(lopsided_sets, 5, max_candidates), expected)
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+def test_components_follow_long_chains_and_hubs_across_partitions(spark, many_partitions):
     chain = random.Random(5).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 300)), (7, 7), (900, 900)]
     expected = [(node, 0) for node in chain] + [(node, 200) for node in [500, *range(200, 300)]]
