@@ -1,17 +1,12 @@
-"""NumPy steps of itemset counting, each run by a task on one bounded batch of baskets."""
+"""Counting itemsets in baskets that are packed into bitmaps."""
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Sent along with each task, so that executors need only NumPy and Arrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CANDIDATES_AT_ONCE = 4_096
 

@@ -1,4 +1,4 @@
-"""NumPy steps of co-occurrence counting, each run by a task on a bounded piece of its partition.
+"""Counting co-occurrences in stripes.
 
 A *stripe* is part of one row of the co-occurrence matrix: a skill's `id`, the `partners` that it
 was seen with and their `counts`. The low `SPARED_BITS` of an id tell which of the sets that were
@@ -7,16 +7,11 @@ kept out of the product hold the skill.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Sent along with each task, so that executors need only NumPy and Arrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPARED_BITS = 8
 

@@ -1,20 +1,15 @@
-"""NumPy steps of the similarity search, each run by a task on one bounded batch of sparse vectors.
+"""Hashing and comparing sparse unit vectors.
 
 A batch has the columns `id`, `term_ids` and `weights`, and no empty vector.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Sent along with each task, so that executors need only NumPy and Arrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 

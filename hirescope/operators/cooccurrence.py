@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators import stripe_kernels
+from hirescope.kernels.stripes import SPARED_BITS, link_counts, multiply, strong_links
 from hirescope.operators.partitioning import broadcast_if_small
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
@@ -36,10 +36,10 @@ def frequent_pairs(
     `min_overlap` is the least fraction of the listings with either skill that must have both.
     `sets` is read several times and should be frozen.
     """
-    spare = min(min_together - 1, stripe_kernels.SPARED_BITS)
+    spare = min(min_together - 1, SPARED_BITS)
     skills, stripes = _stripes(sets, min_together, spare, min_overlap, tile_size)
     frequent = stripes.mapInArrow(
-        partial(stripe_kernels.strong_links, min_together=min_together),
+        partial(strong_links, min_together=min_together),
         "a long, b long, together long",
     )
     skills = broadcast_if_small(skills, skills.count())
@@ -64,7 +64,7 @@ def neighbour_counts(sets: SkillSets, tile_size: int = TILE_SIZE) -> DataFrame:
     """
     skills, stripes = _stripes(sets, min_postings=1, spare=1, min_ratio=0.0, tile_size=tile_size)
     elsewhere = (
-        stripes.mapInArrow(stripe_kernels.link_counts, "id long, links long")
+        stripes.mapInArrow(link_counts, "id long, links long")
         .groupBy("id")
         .agg(F.sum("links").alias("elsewhere"))
     )
@@ -88,7 +88,7 @@ def _stripes(
         for place, row in enumerate(longest[:spare])
     )
     members = sets.pairs().withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long"))
-    serial = F.shiftleft(F.monotonically_increasing_id(), stripe_kernels.SPARED_BITS)
+    serial = F.shiftleft(F.monotonically_increasing_id(), SPARED_BITS)
     skills = freeze(
         members.groupBy("skill")
         .agg(F.count("*").alias("postings"), F.bit_or("bit").alias("spared"))
@@ -98,7 +98,7 @@ def _stripes(
     coded = members.where("bit = 0").join(broadcast_if_small(skills, skills.count()), "skill")
     blocks = _blocks(coded, long_sets if len(longest) > spare else None, tile_size)
     stripes = blocks.mapInArrow(
-        partial(stripe_kernels.multiply, min_ratio=min_ratio),
+        partial(multiply, min_ratio=min_ratio),
         "id long, partners array<long>, counts array<int>",
     )
     return skills, stripes.repartition("id").sortWithinPartitions("id")

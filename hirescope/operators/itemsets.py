@@ -17,7 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators import bitmap_kernels
+from hirescope.kernels.bitmaps import count_candidates, to_bitmaps
 from hirescope.operators.frames import small_frame
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
@@ -61,11 +61,9 @@ def _level_by_level(
         if allowance < 0:
             return None
         if bitmaps is None:
-            pack = partial(bitmap_kernels.to_bitmaps, items=items)
+            pack = partial(to_bitmaps, items=items)
             bitmaps = freeze(baskets.mapInArrow(pack, "bitmaps binary"))
-        count = partial(
-            bitmap_kernels.count_candidates, item_count=len(items), candidates=np.array(candidates)
-        )
+        count = partial(count_candidates, item_count=len(items), candidates=np.array(candidates))
         totals = (
             bitmaps.mapInArrow(count, "candidate long, baskets long")
             .groupBy("candidate")

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators import vector_kernels
+from hirescope.kernels.vectors import add_band_keys, best_partners
 from hirescope.operators.partitioning import broadcast_if_small
 from hirescope.scratch import freeze
 from hirescope.session import shuffle_partitions
@@ -58,7 +58,7 @@ def close_partners(
             rows.repartition(partitions, *group)
             .groupBy(*group)
             .applyInArrow(
-                lambda tile: vector_kernels.best_partners(tile, threshold),
+                lambda tile: best_partners(tile, threshold),
                 "id long, partner long, similarity double",
             )
         )
@@ -81,9 +81,7 @@ def _hash_into_cells(
     # Two vectors agree in a MinHash value about as often as their squared dot product says.
     miss = 1 - min(threshold ** (2 * band_length), recall)
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if cells > 1 else 1
-    add_keys = partial(
-        vector_kernels.add_band_keys, dimensions=dimensions, bands=bands, band_length=band_length
-    )
+    add_keys = partial(add_band_keys, dimensions=dimensions, bands=bands, band_length=band_length)
     keyed = vectors.select("id", "term_ids", "weights").mapInArrow(
         add_keys, "id long, term_ids array<int>, weights array<double>, band_keys array<long>"
     )

@@ -6,7 +6,8 @@ from itertools import combinations, permutations
 
 import pytest
 
-from hirescope.operators import cooccurrence, graph, itemsets, partitioning, stripe_kernels
+from hirescope.kernels import stripes
+from hirescope.operators import cooccurrence, graph, itemsets, partitioning
 from hirescope.operators.skill_lists import MAX_GATHERED_ROWS, SkillSets
 from hirescope.plans import skills
 from hirescope.schemas import JOB_SKILLS
@@ -62,7 +63,7 @@ def lopsided_sets(spark, lopsided) -> SkillSets:
 def tiny_batches(configure, monkeypatch):
     """Make every skill's stripes straddle several batches."""
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    monkeypatch.setattr(stripe_kernels, "_PRODUCTS_AT_ONCE", 50)
+    monkeypatch.setattr(stripes, "_PRODUCTS_AT_ONCE", 50)
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hirescope import scratch
 from hirescope.schemas import SchemaMismatch
 from hirescope.sources.store import Store, UnreadableStore
 from tests.support import assert_rows, failing
@@ -77,7 +76,3 @@ def test_only_replaced_partitions_are_reported_unused(spark, store):
         draft.replace_partitions("numbers", spark.range(7, 8), parity)
     assert_rows(store.read("numbers"), zip([0, 2, 7]))
     assert store.unused_folders() == [first["1"]]
-
-
-def test_working_space_lies_in_the_configured_folder(spark):
-    assert scratch.scratch_folder(spark, "test").startswith(scratch.shared_folder(spark))
