@@ -51,6 +51,7 @@ _ARGUMENTS = {
     "--prefix": {"help": "prefix for a skill that has the name of another column"},
     "--strict": {"action": "store_true", "help": "fail on an invalid time, not quarantine it"},
     "--interval": {"help": "keep running and look for new files this often, e.g. '5 minutes'"},
+    "--sort-by": {"nargs": "+", "default": (), "help": "columns to order the new files by"},
     "--keep": {"action": "store_true", "help": "keep the tables that the query writes on its way"},
     "--parquet": {"help": "write the rows to this new Parquet folder"},
     "--csv": {"help": "write the rows to this CSV folder"},
@@ -99,6 +100,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
     _deliver(Store(spark, args.store).read(args.table), args)
 
 
+@_command("store", "table", "--sort-by")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of an appended table. Run it while no other job writes to the store."""
+    Store(spark, args.store).compact(args.table, args.sort_by)
+
+
 @_command("run_id", "pages", "--settings")
 def fetch(spark: SparkSession, args: Namespace) -> int:
     """Land one run of searches from the live service. Exits with 1 if a search failed."""

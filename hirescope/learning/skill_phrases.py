@@ -52,10 +52,28 @@ def discover(
     common = board.orderBy(F.desc("mentions"), "skill").limit(_BOARD_EXAMPLES).collect()
     examples = sorted({*dictionary, *(row.skill for row in common)})
 
+    phrases = (
+        _weigh_clues(_candidates(postings, examples, stop_words), examples)
+        .where(F.col("mentions") >= min_mentions)
+        .join(board.toDF("phrase", "board_mentions"), "phrase", "left")
+        .fillna(0, ["board_mentions"])
+    )
+    best, second = F.col("worths")[0], F.col("worths")[1]
+    deciding = F.when(F.col("board_mentions") >= min_mentions, best).otherwise(second)
+    return phrases.where(deciding >= min_score).select(
+        "phrase",
+        "mentions",
+        second.alias("score"),
+        F.col("phrase").isin(list(dictionary)).alias("in_dictionary"),
+        "board_mentions",
+    )
+
+
+def _weigh_clues(candidates: DataFrame, examples: Sequence[str]) -> DataFrame:
+    """Each `phrase` with its `mentions` and the mean `worths` of its kinds of clue, best first."""
     mentions = F.col("mentions")
     sightings = freeze(
-        _candidates(postings, examples, stop_words)
-        .select("phrase", "copies", F.posexplode(F.array(*_CLUES)).alias("kind", "clue"))
+        candidates.select("phrase", "copies", F.posexplode(F.array(*_CLUES)).alias("kind", "clue"))
         .groupBy("phrase", "kind", "clue")
         .agg(F.sum("copies").alias("mentions"))
         .withColumn("known", F.when(F.col("phrase").isin(examples), mentions).otherwise(0))
@@ -64,25 +82,13 @@ def discover(
         F.sum("mentions").alias("all_mentions"), F.sum("known").alias("all_known")
     )
     worth = (F.col("all_known") - F.col("known")) / (F.col("all_mentions") - mentions + _SCEPTICISM)
-    phrases = (
+    return (
         sightings.join(lookup_side(records.where("all_known > 0")), ["kind", "clue"], "left")
         .groupBy("phrase", "kind")
         .agg(F.sum(mentions * worth).alias("points"), F.sum("mentions").alias("mentions"))
         .fillna(0, ["points"])
         .groupBy("phrase", "mentions")
         .agg(F.sort_array(F.collect_list(F.col("points") / mentions), asc=False).alias("worths"))
-        .where(mentions >= min_mentions)
-        .join(board.toDF("phrase", "board_mentions"), "phrase", "left")
-        .fillna(0, ["board_mentions"])
-    )
-    best, second = F.col("worths")[0], F.col("worths")[1]
-    deciding = F.when(F.col("board_mentions") >= min_mentions, best).otherwise(second)
-    return phrases.where(deciding >= min_score).select(
-        "phrase",
-        "mentions",
-        second.alias("score"),
-        F.col("phrase").isin(list(dictionary)).alias("in_dictionary"),
-        "board_mentions",
     )
 
 

@@ -83,7 +83,7 @@ def canonical_skills(skill_rows: DataFrame) -> DataFrame:
 def _letters(skill: Column) -> Column:
     """The skill without separators and accents. `c++`, `c#`, `.net` and `3.1` keep their marks."""
     plain = F.translate(skill, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    separators = r"[^\p{L}\p{M}\p{N}+#.]|[̀-ͯ]|(?<=\p{L})\."
+    separators = r"[^\p{L}\p{M}\p{N}+#.]|[\u0300-\u036f]|(?<=\p{L})\."
     return F.coalesce(F.nullif(F.regexp_replace(plain, separators, ""), F.lit("")), skill)
 
 

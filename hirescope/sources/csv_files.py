@@ -81,7 +81,7 @@ def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     file. The result has `source_file`, `record_no`, the raw `record`, `too_wide` and the columns
     as text. Every file has a record 0, its header, even if it is empty.
     """
-    content = F.regexp_replace("content", r"\A﻿", "")
+    content = F.regexp_replace("content", r"\A\ufeff", "")
     records = files.select(
         "source_file", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records")
     )

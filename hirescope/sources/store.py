@@ -52,6 +52,9 @@ class Version:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def is_partitioned(self, table: str) -> bool:
+        return table in self and self._tables[table]["partitioned"]
+
     def folders(self, table: str) -> dict[str, str]:
         """The folder of each part of a table. A part is one partition or one appended batch."""
         parts = self._tables[table]["parts"] if table in self else {}
@@ -102,7 +105,7 @@ class Draft(Version):
         """
         balanced = rows.withColumn(_PART, partition).hint("rebalance", _PART)
         written = self._write_parts(table, balanced)
-        self._register(table, schema or rows.schema, written, keep=True)
+        self._register(table, schema or rows.schema, written, keep=True, partitioned=True)
         folders = self.folders(table)
         return self._scan([folders[part] for part in written], rows.schema)
 
@@ -135,12 +138,22 @@ class Draft(Version):
         found = [entry for entry in (self._root / folder).names() if entry.startswith(_PART)]
         return {entry.removeprefix(f"{_PART}="): f"{folder}/{entry}" for entry in found}
 
-    def _register(self, table: str, schema: StructType, parts: dict[str, str], keep: bool) -> None:
+    def _register(
+        self,
+        table: str,
+        schema: StructType,
+        parts: dict[str, str],
+        keep: bool,
+        partitioned: bool = False,
+    ) -> None:
+        if table in self and self.is_partitioned(table) != partitioned:
+            raise ValueError(f"{table} has to be written by partition either always or never")
         if keep and table in self:
             require_columns(schema, self._schema(table), f"Rows for {table}", exact=True)
             self._tables[table]["parts"].update(parts)
         else:
-            self._tables[table] = {"schema": schema.jsonValue(), "parts": dict(parts)}
+            layout = {"schema": schema.jsonValue(), "partitioned": partitioned}
+            self._tables[table] = {**layout, "parts": dict(parts)}
 
 
 class Store:
@@ -174,6 +187,17 @@ class Store:
         yield draft
         self._version_file(draft.number).create_text(json.dumps({"tables": tables, "notes": notes}))
 
+    def compact(self, table: str, sort_by: Sequence[str] = ()) -> None:
+        """Rewrite a table that has grown by many small appends into files of even size.
+
+        Sorting by the id that a stream looks rows up by lets it go on skipping most of the files.
+        """
+        if self.latest().is_partitioned(table):
+            raise ValueError(f"{table} needs no compacting: its partitions are rewritten whole")
+        with self.update() as draft:
+            rows = draft.read(table)
+            draft.replace(table, rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed updates. Ask only while no job is writing."""
         _, tables, _ = self._load()

@@ -16,6 +16,7 @@ TITLES = [
     "MLOps Engineer",
     " mlops  engineer\n",
     "Data  Analyst",
+    "Data\xa0Analyst",
     'Chargé de "données"',
     "\t",
     "",
@@ -25,6 +26,8 @@ LOCATIONS = [
     "Austin, Texas",
     "Austin,Texas",
     "  Austin\x1f,\tTexas\n",
+    "\xa0Austin\N{EM SPACE},\x85Texas\N{IDEOGRAPHIC SPACE}",
+    "Austin, Texas\N{ZERO WIDTH SPACE}",
     "Multiple Locations, Ohio",
     ", Ohio",
     "Albany, New York",
@@ -107,6 +110,7 @@ SKILLS = [
     " sql ",
     "Python",
     " python\n",
+    "\xa0Python\N{EM SPACE}",
     "NoSQL",
     "AWS",
     "Machine Learning",
@@ -117,7 +121,7 @@ SKILLS = [
     "job_skills",
     "Études",
     "\U0001d400",
-    "ａ",
+    "\uff41",
     "",
     " ",
 ]
@@ -226,7 +230,7 @@ def awkward_tables() -> dict[str, list]:
         "job_postings": with_copies(listings) + listings[5:6] * 40,
         "job_skills": with_copies([(posting_id, skill_list()) for posting_id in skill_ids]),
         "csv_drops": [
-            (1, "postings", '﻿ Job_Title ,POSTING_ID,extra\r\n"a, ""b""\r\nc",7,x\r\n\r\n,8\r\n'),
+            (1, "postings", '\ufeff Job_Title ,POSTING_ID,x\r\n"a, ""b""\r\nc",7,x\r\n\r\n,8\r\n'),
             (2, "postings", 'posting_id,first_seen\n1,2024-02-30\n2,2024-02-29\n3,"NA"\n4,,\n x,'),
             (3, "postings", "\n\nposting_id,job_title,last_processed_time\n5,Data Analyst,soon\n5"),
             (4, "postings", "job_title\nData Analyst\n"),

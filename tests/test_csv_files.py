@@ -23,7 +23,7 @@ CELLS = st.text(AWKWARD, max_size=8)
 
 def records_of(drop: dict) -> tuple[list[dict], int]:
     """A delivered file's accepted records and its number of refused ones."""
-    lines = csv.reader(io.StringIO(drop["content"].removeprefix("﻿"), newline=""))
+    lines = csv.reader(io.StringIO(drop["content"].removeprefix("\ufeff"), newline=""))
     header, *records = [line for line in lines if line] or [[]]
     accepted = []
     for cells in records:

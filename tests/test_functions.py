@@ -100,7 +100,7 @@ def test_tokens_keep_accents_and_need_two_characters(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text("aBÉΣİ.,,​" + text.WHITESPACE), min_size=50, max_size=80))
+@given(st.lists(st.text("aBÉΣİ.,,\u200b" + text.WHITESPACE), min_size=50, max_size=80))
 def test_white_space_and_case_agree_with_python(spark, texts):
     def parts(value):
         return F.struct(text.strip(value), text.squeeze(value), skills.parse_skill_list(value))

@@ -76,3 +76,23 @@ def test_only_replaced_partitions_are_reported_unused(spark, store):
         draft.replace_partitions("numbers", spark.range(7, 8), parity)
     assert_rows(store.read("numbers"), zip([0, 2, 7]))
     assert store.unused_folders() == [first["1"]]
+
+
+def test_a_partitioned_table_cannot_be_appended_to_or_compacted(spark, store):
+    with store.update() as draft:
+        draft.replace_partitions("numbers", spark.range(2), F.lit("only"))
+        with pytest.raises(ValueError, match="by partition"):
+            draft.append("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="needs no compacting"):
+        store.compact("numbers")
+
+
+@pytest.mark.parametrize("sort_by", [(), ("id",)])
+def test_compacting_keeps_the_rows_and_the_notes(spark, store, sort_by):
+    for batch in range(3):
+        with store.update() as draft:
+            draft.append("numbers", spark.range(2))
+            draft.notes["batch"] = batch
+    store.compact("numbers", sort_by)
+    assert_rows(store.read("numbers"), zip([0, 1] * 3))
+    assert (len(store.read("numbers").inputFiles()), store.latest().notes) == (1, {"batch": 2})
