@@ -34,8 +34,8 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*(name.strip().lower() for name in df.columns))
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, matched by normalised name; those that are absent are null."""
-    return union_by_name(empty_frame(df.sparkSession, schema), normalize_column_names(df)).select(
-        *(F.col(field.name).cast(field.dataType) for field in schema)
-    )
+def conform(df: DataFrame, schema: StructType, keep_others: bool = False) -> DataFrame:
+    """The schema's columns in its order and types, matched by normalised name; null if absent."""
+    complete = union_by_name(empty_frame(df.sparkSession, schema), normalize_column_names(df))
+    others = [name for name in complete.columns if keep_others and name not in schema.names]
+    return complete.select(*(F.col(field.name).cast(field.dataType) for field in schema), *others)

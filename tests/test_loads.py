@@ -129,6 +129,14 @@ def test_a_missing_sql_table_is_created_and_a_repeat_changes_nothing(spark, data
     assert_rows(database.read("postings"), first)
 
 
+def test_an_sql_table_from_another_system_keeps_its_own_columns(spark, database):
+    history = frame(spark, [stored(1), stored(2, title="Old")], STORED_POSTINGS).drop("stored_id")
+    database.append("postings", history.withColumn("Hand Note", F.lit("seen")))
+    loads.merge_into_database(clean(frame(spark, [staged()], RAW_POSTINGS)), database, "postings")
+    merged = database.read("postings").select("stored_id", "title", "hand note")
+    assert_rows(merged, [(1, "Old", "seen"), (2, "Data Analyst", None)])
+
+
 def test_a_failed_write_keeps_the_old_sql_rows(spark, database):
     database.append("numbers", spark.range(2))
     database.append("numbers", spark.range(2, 3))
