@@ -56,7 +56,6 @@ def describe(
     by: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    weight: str | None = None,
     band_width: float = BAND_WIDTH,
 ) -> DataFrame:
     """Per group: `rows`, `valued_rows`, `minimum`, `maximum`, `mean` and the named quantiles.
@@ -73,7 +72,7 @@ def describe(
         return lower + F.max(place - F.floor(place)) * (upper - lower)
 
     return (
-        cumulative_counts(df, by, value, weight, band_width)
+        cumulative_counts(df, by, value, band_width=band_width)
         .groupBy(*by)
         .agg(
             F.sum("rows").alias("rows"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirescope.operators.joins import join_nulls_equal
 from hirescope.operators.partitioning import broadcast_if_small
 from hirescope.scratch import freeze
+from hirescope.session import shuffle_partitions
 
 
 def value_counts(df: DataFrame, column: str, name: str = "row_count") -> DataFrame:
@@ -40,7 +41,7 @@ def with_row_index(
     """
     ranged = freeze(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_origin")
+        .repartitionByRange(shuffle_partitions(df.sparkSession), *by, *order, "_origin")
         .sortWithinPartitions(*by, *order)
         .drop("_origin")
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

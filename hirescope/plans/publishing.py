@@ -144,7 +144,7 @@ FROM ({sql.LISTINGS}) LEFT JOIN ({sql.SKILL_SETS}) USING (posting_id) GROUP BY A
 
 def number_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the listing rows from 1, in id order and without gaps."""
-    rows = Tables(spark, data_dir).read("job_postings").select("posting_id", "job_title")
+    rows = Tables(spark, data_dir).read_spread("job_postings").select("posting_id", "job_title")
     return with_row_index(rows, ["posting_id"], "row_index").select("row_index", *rows.columns)
 
 
@@ -155,7 +155,7 @@ SELECT row_number() OVER (ORDER BY posting_id) AS row_index, posting_id, job_tit
 
 def explode_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the skills lists into one row per mention, each pointing back to its row."""
-    return long_form(Tables(spark, data_dir).read("job_skills"))
+    return long_form(Tables(spark, data_dir).read_spread("job_skills"))
 
 
 EXPLODE_SKILLS_SQL = f"""

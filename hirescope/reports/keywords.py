@@ -13,7 +13,7 @@ from hirescope.operators.frames import small_frame
 from hirescope.operators.joins import join_nulls_equal
 from hirescope.operators.ranking import top_k
 from hirescope.operators.tfidf import TfidfModel, without_words
-from hirescope.settings import HEADLINE_SKILLS
+from hirescope.settings import HEADLINE_SKILLS, SKILL_NAMES
 
 _TEXT = "description"
 
@@ -58,7 +58,7 @@ def by_role(postings: DataFrame, model: TfidfModel, k: int = 10) -> DataFrame:
     return best.select("role", "term_rank", "term", "mean_weight", "postings")
 
 
-def with_skills_found(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
+def with_skills_found(postings: DataFrame, skills: Sequence[str] = SKILL_NAMES) -> DataFrame:
     """Add the array `skills_found`: those of `skills` that the description names."""
     return postings.withColumn("skills_found", match_skills(F.col(_TEXT), skills))
 

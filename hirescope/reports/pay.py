@@ -14,6 +14,7 @@ from hirescope.operators.frames import small_frame
 from hirescope.operators.joins import join_nulls_equal
 from hirescope.operators.partitioning import lookup_side
 from hirescope.operators.quantiles import cumulative_counts, describe
+from hirescope.settings import SKILL_NAMES
 
 QUARTILES = {"q1_pay": 0.25, "median_pay": 0.5, "q3_pay": 0.75}
 
@@ -28,7 +29,7 @@ def distribution(postings: DataFrame, by: Sequence[str]) -> DataFrame:
     return _summary(postings.withColumn("pay", advertised_pay()), by)
 
 
-def distribution_by_skill(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
+def distribution_by_skill(postings: DataFrame, skills: Sequence[str] = SKILL_NAMES) -> DataFrame:
     """The `distribution` over the postings that name each skill, even if there are none."""
     naming = postings.withColumn("pay", advertised_pay()).select(
         "pay", F.explode(match_skills(F.col("description"), skills)).alias("skill")
@@ -38,7 +39,7 @@ def distribution_by_skill(postings: DataFrame, skills: Sequence[str]) -> DataFra
     return summaries.fillna(0, ["postings", "with_pay"])
 
 
-def skill_premium(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
+def skill_premium(postings: DataFrame, skills: Sequence[str] = SKILL_NAMES) -> DataFrame:
     """Per role and skill, the median pay of the postings that do and do not name the skill."""
     sides = (
         with_pay(postings)

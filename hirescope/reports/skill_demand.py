@@ -18,7 +18,7 @@ from hirescope.operators.joins import with_total
 from hirescope.operators.profiling import tally
 from hirescope.operators.ranking import top_k, value_counts, with_row_index
 from hirescope.operators.skill_lists import SkillSets, mention_counts, with_skill_labels
-from hirescope.settings import Skill
+from hirescope.settings import SKILL_DICTIONARY, Skill
 
 
 def ranked_mentions(skill_rows: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def by_source(
 def slices(
     listings: DataFrame,
     skill_rows: DataFrame,
-    dictionary: Sequence[Skill],
+    dictionary: Sequence[Skill] = SKILL_DICTIONARY,
     dimensions: Sequence[str] = ("seniority", "region"),
 ) -> DataFrame:
     """Distinct listings for every subset of `dimensions` and `skill_cluster`.

@@ -127,6 +127,7 @@ SKILL_DICTIONARY = (
     Skill("reporting", "business"),
     Skill("etl", "business"),
 )
+SKILL_NAMES = tuple(skill.name for skill in SKILL_DICTIONARY)
 
 # The skills that get a column of their own in feature and dashboard tables.
 HEADLINE_SKILLS = ("python", "sql", "aws", "machine learning")

@@ -75,7 +75,9 @@ class Version:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        # Whatever the session says: a merge that skipped a damaged file would lose its rows.
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.schema(schema).parquet(*folders)
 
 
 class Draft(Version):

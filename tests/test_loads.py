@@ -66,7 +66,8 @@ def test_months_without_incoming_rows_keep_their_files(spark, history):
     )
 
 
-def test_an_unreadable_month_fails_the_load_instead_of_losing_history(spark, history):
+def test_an_unreadable_month_fails_the_load_instead_of_losing_history(spark, history, configure):
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
     for part in Path(history.latest().folders(postings_table.TABLE)["2024-03"]).glob("*.parquet"):
         part.write_bytes(b"damaged on purpose for the test")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
