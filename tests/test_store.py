@@ -96,3 +96,12 @@ def test_compacting_keeps_the_rows_and_the_notes(spark, store, sort_by):
     store.compact("numbers", sort_by)
     assert_rows(store.read("numbers"), zip([0, 1] * 3))
     assert (len(store.read("numbers").inputFiles()), store.latest().notes) == (1, {"batch": 2})
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, store, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    size = F.when(F.col("id") < 10, "small").otherwise("large")
+    with store.update() as draft:
+        draft.replace_partitions("numbers", spark.range(0, 200_000, 1, 8), size)
+    assert len(draft.read("numbers", ["small"]).inputFiles()) == 1
+    assert len(draft.read("numbers", ["large"]).inputFiles()) > 4
