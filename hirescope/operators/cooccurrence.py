@@ -42,7 +42,7 @@ def frequent_pairs(
         partial(strong_links, min_together=min_together),
         "a long, b long, together long",
     )
-    skills = broadcast_if_small(skills, skills.count())
+    skills = broadcast_if_small(skills)
     for end in ("a", "b"):
         details = F.struct("skill", "postings").alias(f"details_{end}")
         frequent = frequent.join(skills.select(F.col("id").alias(end), details), end)
@@ -95,7 +95,7 @@ def _stripes(
         .where(F.col("postings") >= min_postings)
         .withColumn("id", serial + F.col("spared"))
     )
-    coded = members.where("bit = 0").join(broadcast_if_small(skills, skills.count()), "skill")
+    coded = members.where("bit = 0").join(broadcast_if_small(skills), "skill")
     blocks = _blocks(coded, long_sets if len(longest) > spare else None, tile_size)
     stripes = blocks.mapInArrow(
         partial(multiply, min_ratio=min_ratio),

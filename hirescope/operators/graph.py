@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.operators.partitioning import broadcast_if_small, join_back
+from hirescope.operators.partitioning import join_back, join_hint
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
 
@@ -44,10 +44,10 @@ def cooccurrence_pagerank(sets: SkillSets, steps: int = 20, damping: float = 0.8
         .agg(F.sum(F.col("size") - 1).alias("strength"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    count = max(skills.count(), 1)
+    count, per_skill = max(skills.count(), 1), join_hint(skills)
 
     def coded(pairs: DataFrame) -> DataFrame:
-        return pairs.join(broadcast_if_small(skills, count), "skill").select("posting_id", "id")
+        return pairs.join(skills.hint(per_skill), "skill").select("posting_id", "id")
 
     gathered = coded(SkillSets(linked.gathered).pairs())
     gathered = gathered.repartition("posting_id").sortWithinPartitions("posting_id").persist()
@@ -55,7 +55,7 @@ def cooccurrence_pagerank(sets: SkillSets, steps: int = 20, damping: float = 0.8
     scores = skills.select("id", "strength", F.lit(1 / count).alias("score"))
     try:
         for step in range(1, steps + 1):
-            received = _received(broadcast_if_small(scores, count), gathered, scattered)
+            received = _received(scores.hint(per_skill), gathered, scattered)
             score = (1 - damping) / count + damping * F.col("received")
             scores = received.select("id", "strength", score.alias("score"))
             # With scattered sets a step reads the scores three times, so the plan must not pile up.

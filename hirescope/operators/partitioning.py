@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hirescope.scratch import freeze
 
-# The most narrow rows that are copied to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# The most that is copied to every executor, as `measured_bytes` counts it.
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _MAX_LISTED_KEYS = 1_000
 
@@ -19,15 +20,25 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a frame of `rows` rows for broadcast, or else for a shuffled, skew-aware join."""
-    return df.hint("broadcast" if rows <= MAX_BROADCAST_ROWS else "merge")
+def measured_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take: eight bytes a value, plus texts and nested values."""
+    rows = df.select(F.struct("*").alias("row"))
+    return rows.agg(F.sum(_bytes_of(F.col("row"), df.schema))).first()[0] or 0
+
+
+def join_hint(df: DataFrame) -> str:
+    """Broadcast for a frame that is measured to be small, or else a shuffled, skew-aware join."""
+    return "broadcast" if measured_bytes(df) <= MAX_BROADCAST_BYTES else "merge"
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a frame that is cheap to read again with the kind of join that suits its size."""
+    return df.hint(join_hint(df))
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and choose the kind of join by its actual size."""
-    frozen = freeze(df)
-    return broadcast_if_small(frozen, frozen.count())
+    return broadcast_if_small(freeze(df))
 
 
 def join_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -54,3 +65,19 @@ def split_heavy_keys(df: DataFrame, key: str, max_rows: int) -> tuple[DataFrame,
         return df.limit(0), df
     is_heavy = F.col(key).isin(heavy)
     return df.where(~is_heavy), df.where(is_heavy)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, slot, lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content += _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return slot
+    return slot + F.coalesce(content, F.lit(0))

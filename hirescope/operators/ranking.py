@@ -54,7 +54,7 @@ def with_row_index(
         .select(*by, "_range", shift.alias("_shift"))
     )
     # Without groups there is one row per range; with them the number has to be measured.
-    shifts = broadcast_if_small(shifts, shifts.count()) if by else F.broadcast(shifts)
+    shifts = broadcast_if_small(shifts) if by else F.broadcast(shifts)
     return (
         join_nulls_equal(ranged, shifts, [*by, "_range"])
         .withColumn(name, F.col("_place") + F.col("_shift"))

@@ -48,7 +48,7 @@ def close_partners(
     )
     crowded_count = crowded.count()
     members = (
-        cells.join(broadcast_if_small(crowded, crowded_count), "cell", "left")
+        cells.join(broadcast_if_small(crowded), "cell", "left")
         .fillna(1, ["tiles"])
         .withColumn("tile", F.pmod(F.xxhash64("id", "cell"), "tiles"))
     )

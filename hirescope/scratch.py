@@ -47,3 +47,10 @@ def freeze(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared space and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def freeze_as_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Like `freeze`, for bulky rows: they are compressed, and readers skip what they don't need."""
+    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -93,7 +93,7 @@ def test_neighbours_are_exact_with_the_longest_set_spared(lopsided, lopsided_set
 def test_pagerank_is_the_same_when_scores_are_too_many_to_broadcast(
     lopsided, lopsided_sets, many_partitions, monkeypatch
 ):
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
     expected = pagerank(links_of(sets_of(lopsided)), steps=3)
     assert_rows(graph.cooccurrence_pagerank(lopsided_sets, steps=3), expected.items())
 
