@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.kernels.components import as_stars
 from hirescope.operators.partitioning import join_back, join_hint
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
@@ -23,7 +21,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     shorten long chains geometrically.
     """
     ends = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = freeze(_stars_within_partitions(ends.hint("rebalance")))
+    links = freeze(ends.hint("rebalance").mapInArrow(as_stars, ends.schema))
     while not _forms_stars(links):
         links = freeze(_small_star(_large_star(links)))
     roots = links.select("low", "low").distinct()
@@ -83,28 +81,6 @@ def _received(scores: DataFrame, gathered: DataFrame, scattered: DataFrame | Non
     )
 
 
-def _stars_within_partitions(links: DataFrame) -> DataFrame:
-    """Replace the links of each partition by stars that connect the same nodes."""
-
-    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while node in parent:
-                parent[node] = parent.get(parent[node], parent[node])
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["high"], batch["low"]):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parent[high] = low
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["high", "low"])
-
-    return links.mapInPandas(to_stars, links.schema)
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
