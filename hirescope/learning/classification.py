@@ -7,20 +7,17 @@ single fit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import at_nine_decimals
+from hirescope.functions.expressions import array_literal, at_nine_decimals
 from hirescope.functions.text import WORD_CHARS, normalize_text
-from hirescope.operators.partitioning import lookup_side
+from hirescope.operators.partitioning import broadcast_if_small, lookup_side
 from hirescope.operators.ranking import value_counts
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
 from hirescope.settings import UNCLASSIFIED
 
-# Only the most common labels are ever predicted; each takes a column in the model.
-MAX_LABELS = 100
-
 # A feature needs about this many listings before its own counts outweigh the overall shares.
 _SMOOTHING = 20.0
 
@@ -71,34 +68,26 @@ def predict_held_out(features: DataFrame) -> DataFrame:
     `features` has one row per listing and `feature`, with the listing's `label` (null if unknown)
     and the `weight` of the feature's evidence.
     """
-    label_counts = value_counts(features.select("posting_id", "label").distinct(), "label")
-    sizes = dict(label_counts.orderBy(F.desc("row_count"), "label").limit(MAX_LABELS).collect())
-    if not sizes:
-        unknown = F.lit(None).cast("string").alias("predicted")
-        return features.select("posting_id", "label", unknown).distinct()
-
-    def own(label: str) -> Column:
-        return F.col("label").eqNullSafe(label).cast("int")
-
-    def prior(label: str) -> Column:
-        is_labelled = F.col("label").isin(*sizes).eqNullSafe(True).cast("int")
-        return F.try_divide(sizes[label] - own(label), sum(sizes.values()) - is_labelled)
-
-    def candidate(index: int, label: str) -> Column:
-        """Null for a label that no other listing has."""
-        support = F.try_divide(F.col("counts")[index] - own(label), prior(label))
-        score = F.ln(prior(label)) + F.sum(F.col("weight") * F.ln(support + _SMOOTHING))
-        ranked = F.struct(at_nine_decimals(score).alias("score"), F.lit(label).alias("label"))
-        return F.when(score.isNotNull(), ranked)
-
-    counts = F.array(*(F.count_if(F.col("label") == label) for label in sizes))
-    model = lookup_side(features.groupBy("feature").agg(counts.alias("counts")))
-    candidates = F.array(*(candidate(index, label) for index, label in enumerate(sizes)))
-    return (
-        features.join(model, "feature")
-        .groupBy("posting_id", "label")
-        .agg(F.array_max(candidates)["label"].alias("predicted"))
-    )
+    listings = freeze(features.select("posting_id", "label").distinct())
+    sizes = freeze(value_counts(listings, "label").toDF("candidate", "size"))
+    counts = features.groupBy("feature", F.col("label").alias("candidate")).count()
+    model = lookup_side(counts.join(broadcast_if_small(sizes), "candidate"))
+
+    own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
+    labelled = sizes.agg(F.sum("size")).first()[0] or 0
+    prior = F.try_divide(F.col("size") - own, labelled - F.isnotnull("label").cast("int"))
+    gain = F.col("weight") * F.log1p(F.try_divide(F.col("count") - own, prior) / _SMOOTHING)
+    option = ["posting_id", "label", "candidate", "size"]
+    evidence = features.join(model, "feature").select(*option, gain.alias("gain"))
+
+    # A label that shares no feature with a listing gains nothing, so it can win only by being the
+    # most common one, or the next if the listing itself made the difference.
+    commonest = [row.asDict() for row in sizes.sort(F.desc("size"), F.desc("candidate")).take(2)]
+    defaults = F.inline_outer(array_literal(commonest, "struct<candidate: string, size: bigint>"))
+    options = evidence.union(listings.select("*", defaults, F.lit(0.0)))
+    scores = options.groupBy(*option).agg((F.ln(prior) + F.sum("gain")).alias("score"))
+    ranked = F.when(F.isnotnull("score"), F.struct(at_nine_decimals(F.col("score")), "candidate"))
+    return scores.groupBy("posting_id", "label").agg(F.max(ranked)["candidate"].alias("predicted"))
 
 
 def accuracy_report(predictions: DataFrame, label: str, predicted: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from hirescope.functions.pay import advertised_pay
 from hirescope.functions.text import tokenize
 from hirescope.operators.frames import union_by_name
-from hirescope.operators.ranking import value_counts
 from hirescope.scratch import freeze
 from hirescope.session import run_together
 
@@ -20,44 +20,53 @@ from hirescope.session import run_together
 MIN_YEARLY_PAY = 1_000
 
 _CATEGORIES = ("role", "state", "city", "job_grade", "employment_type", "is_remote")
-_MAX_FEATURES = 1_000
-_LASSO_PENALTY = 0.003
-# With fewer examples than this, their mean is a better guess than any regression.
-_MIN_EXAMPLES = 20
 
+# A trait is used once its effect on the logarithm of pay, times the root of the number of postings
+# that have it, exceeds this. How rare it is among all postings does not matter.
+_MIN_EVIDENCE = 0.2
+_SOLVER_STEPS = 30
 
-def estimate_pay(postings: DataFrame, folds: int = 3) -> DataFrame:
+
+def estimate_pay(postings: DataFrame, folds: int = 3, buckets: int = 2**17) -> DataFrame:
     """`stored_id`, the stated `pay` and a `predicted_pay` that never drew on it.
 
-    A lasso regression on the logarithm of pay is fitted once per fold, on all the other folds.
-    Each fit takes one pass over the rows, which adds up their normal equations.
+    In logarithms, the estimate is the mean pay of all other postings plus the effect of the
+    posting's traits. Every trait counts, hashed into `buckets`. Their effects come from a lasso
+    regression that is fitted once per fold, on all the other folds.
     """
     pay = F.col("pay")
+    hasher = HashingTF(numFeatures=buckets, binary=True, inputCol="traits", outputCol="features")
     examples = freeze(
-        _with_features(postings.withColumn("pay", advertised_pay())).select(
-            "stored_id",
-            "pay",
-            "features",
-            F.when(pay >= MIN_YEARLY_PAY, F.ln(pay)).alias("label"),
-            F.pmod(F.xxhash64("stored_id"), F.lit(folds)).alias("fold"),
-        )
+        hasher.transform(postings.withColumns({"pay": advertised_pay(), "traits": _traits()}))
+        .withColumn("label", F.when(pay >= MIN_YEARLY_PAY, F.ln(pay)))
+        .withColumn("fold", F.pmod(F.xxhash64("stored_id"), F.lit(folds)))
+        .select("stored_id", "pay", "features", "label", "fold")
     )
     labelled = examples.where(F.isnotnull("label"))
     totals = labelled.groupBy("fold").agg(F.count("*").alias("rows"), F.sum("label").alias("sum"))
     per_fold = totals.collect()
 
-    def predict(fold: int) -> DataFrame:
+    def with_effect(fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)
-        if sum(other.rows for other in per_fold if other.fold != fold) >= _MIN_EXAMPLES:
-            lasso = LinearRegression(solver="normal", regParam=_LASSO_PENALTY, elasticNetParam=1)
-            return lasso.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
-        others = sum(row.rows for row in per_fold) - F.isnotnull("label").cast("int")
-        their_sum = sum(row.sum for row in per_fold) - F.coalesce("label", F.lit(0.0))
-        return held_out.withColumn("prediction", F.try_divide(their_sum, others))
+        rows = sum(other.rows for other in per_fold if other.fold != fold)
+        if not rows:
+            return held_out.withColumn("effect", F.lit(0.0))
+        mean = sum(other.sum for other in per_fold if other.fold != fold) / rows
+        lasso = LinearRegression(
+            solver="l-bfgs",
+            maxIter=_SOLVER_STEPS,
+            regParam=_MIN_EVIDENCE / math.sqrt(rows),
+            elasticNetParam=1,
+        )
+        fitted = lasso.fit(labelled.where(F.col("fold") != fold))
+        return fitted.transform(held_out).withColumn("effect", F.col("prediction") - mean)
 
-    parts = run_together(postings.sparkSession, *(partial(predict, fold) for fold in range(folds)))
-    predicted_pay = F.exp("prediction").alias("predicted_pay")
-    return union_by_name(*parts).select("stored_id", "pay", predicted_pay)
+    fits = (partial(with_effect, fold) for fold in range(folds))
+    others = sum(row.rows for row in per_fold) - F.isnotnull("label").cast("int")
+    their_sum = sum(row.sum for row in per_fold) - F.coalesce("label", F.lit(0.0))
+    predicted_pay = F.exp(F.try_divide(their_sum, others) + F.col("effect")).alias("predicted_pay")
+    estimates = union_by_name(*run_together(postings.sparkSession, *fits))
+    return estimates.select("stored_id", "pay", predicted_pay)
 
 
 def error_report(estimates: DataFrame) -> DataFrame:
@@ -70,16 +79,6 @@ def error_report(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(postings: DataFrame) -> DataFrame:
-    """Add `features`, a 0/1 vector over the most common traits. Pay plays no part in the choice."""
-    described = postings.withColumn("traits", _traits())
-    counts = value_counts(postings.select(F.explode(_traits()).alias("trait")), "trait")
-    common = counts.orderBy(F.desc("row_count"), "trait").limit(_MAX_FEATURES).collect()
-    vocabulary = [row.trait for row in common] or [""]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-    return encoder.transform(described)
-
-
 def _traits() -> Column:
     def tagged(name: str, value: Column) -> Column:
         return F.concat_ws("=", F.lit(name), value.cast("string"))

@@ -3,25 +3,23 @@
 Keyword ranking finds rare words, most of which are not skills, and the dictionary finds only what
 is already in it. But a skill gives itself away by three clues: the words before it ("experience
 with"), the words after it ("and" and another skill) and the way it is written ("NoSQL"). What each
-clue is worth is learnt from examples: the dictionary and the job board's most common skills.
+clue is worth is learnt from examples: the dictionary and all skills that the job board lists.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import WORD_CHARS
-from hirescope.operators.partitioning import lookup_side
+from hirescope.operators.frames import small_frame
+from hirescope.operators.partitioning import broadcast_if_small, lookup_side
 from hirescope.operators.skill_lists import mention_counts
 from hirescope.scratch import freeze
 from hirescope.sources.csv_files import MISSING_TOKENS
 
-_MAX_WORDS = 3
-_BOARD_EXAMPLES = 200
 _CLUES = ("before", "after", "shape")
 
 # A word may be like node.js, PL/SQL or C++. Marks end a phrase, and some tokens join list items.
@@ -49,8 +47,9 @@ def discover(
     """
     placeholders = [token.lower() for token in MISSING_TOKENS]
     board = freeze(mention_counts(skill_rows).where(~F.col("skill").isin(placeholders)))
-    common = board.orderBy(F.desc("mentions"), "skill").limit(_BOARD_EXAMPLES).collect()
-    examples = sorted({*dictionary, *(row.skill for row in common)})
+    listed = board.where(F.col("mentions") >= min_mentions).select("skill")
+    examples = small_frame(postings.sparkSession, zip(dictionary), "phrase string").union(listed)
+    examples = freeze(examples.where(~F.col("phrase").isin(list(stop_words))).distinct())
 
     phrases = (
         _weigh_clues(_candidates(postings, examples, stop_words), examples)
@@ -69,14 +68,15 @@ def discover(
     )
 
 
-def _weigh_clues(candidates: DataFrame, examples: Sequence[str]) -> DataFrame:
+def _weigh_clues(candidates: DataFrame, examples: DataFrame) -> DataFrame:
     """Each `phrase` with its `mentions` and the mean `worths` of its kinds of clue, best first."""
     mentions = F.col("mentions")
     sightings = freeze(
         candidates.select("phrase", "copies", F.posexplode(F.array(*_CLUES)).alias("kind", "clue"))
         .groupBy("phrase", "kind", "clue")
         .agg(F.sum("copies").alias("mentions"))
-        .withColumn("known", F.when(F.col("phrase").isin(examples), mentions).otherwise(0))
+        .join(broadcast_if_small(examples.withColumn("known", F.lit(True))), "phrase", "left")
+        .withColumn("known", F.when(F.col("known"), mentions).otherwise(0))
     )
     records = sightings.groupBy("kind", "clue").agg(
         F.sum("mentions").alias("all_mentions"), F.sum("known").alias("all_known")
@@ -92,25 +92,22 @@ def _weigh_clues(candidates: DataFrame, examples: Sequence[str]) -> DataFrame:
     )
 
 
-def _candidates(
-    postings: DataFrame, examples: Sequence[str], stop_words: Collection[str]
-) -> DataFrame:
-    """The last one, two and three words of every run of content words, with their three clues.
+def _candidates(postings: DataFrame, examples: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The endings of every run of content words, up to the longest example, with their three clues.
 
     Stock sentences are read once, and `copies` says how often they occur.
     """
-    sentences = (
+    sentences = freeze(
         postings.select(F.explode(F.split("description", r"(?<=[.!?])\s+|\n")).alias("sentence"))
         .groupBy("sentence")
         .agg(F.count("*").alias("copies"))
-    )
-    # A known skill of several words is one token, so that its parts are not taken for skills.
-    phrases = sorted((skill for skill in examples if " " in skill), key=len, reverse=True)
-    known = "".join(f"(?iu:{re.escape(phrase)})(?![{WORD_CHARS}])|" for phrase in phrases)
-    tokens = F.regexp_extract_all("sentence", F.lit(f"{known}{_WORD}|[{_MARKS}]"), 0)
-    places = sentences.select("copies", tokens.alias("tokens")).select(
+        .withColumn("tokens", F.regexp_extract_all("sentence", F.lit(f"{_WORD}|[{_MARKS}]"), 0))
+        .withColumn("sentence", F.monotonically_increasing_id())
+    ).where(F.size("tokens") > 0)
+    places = _mark_examples(sentences, examples).select(
         "*", F.posexplode_outer("tokens").alias("end", "last")
     )
+    longest = examples.agg(F.max(F.size(F.split("phrase", " ")))).first()[0] or 1
 
     def token(place: Column) -> Column:
         return F.get("tokens", place)
@@ -119,19 +116,18 @@ def _candidates(
         return word.isNull() | F.lower(word).isin([*stop_words, *_MARKS])
 
     def context(first: Column) -> Column:
-        words = (F.lower(token(first)), F.lower(token(first + 1)))
         masked = (
-            F.when(word.isin(examples), "SKILL").when(word.isin(*_JOINERS), "AND").otherwise(word)
-            for word in words
+            F.when(F.get("is_example", place), "SKILL")
+            .when(F.lower(token(place)).isin(*_JOINERS), "AND")
+            .otherwise(F.lower(token(place)))
+            for place in (first, first + 1)
         )
         return F.concat_ws(" ", *masked)
 
     end, last, written = F.col("end"), F.col("last"), F.col("written")
     ends_run = ~is_break(last) & (is_break(token(end + 1)) | (last != F.lower(last)))
-    reach = F.coalesce(
-        *(F.when(is_break(token(end - back)), back) for back in range(1, _MAX_WORDS)),
-        F.lit(_MAX_WORDS),
-    )
+    breaks = F.filter(F.sequence(F.lit(1), F.lit(longest)), lambda n: is_break(token(end - n)))
+    reach = F.coalesce(F.get(breaks, 0), F.lit(longest))
     start = end - F.col("length") + 1
     return (
         places.where(ends_run)
@@ -147,6 +143,34 @@ def _candidates(
     )
 
 
+def _mark_examples(sentences: DataFrame, examples: DataFrame) -> DataFrame:
+    """Make one token of each example, so that its parts are not taken for skills, and flag it."""
+    words, at, size = F.split("phrase", " "), F.col("at"), F.col("size")
+    openings = examples.select(words[0].alias("word"), F.size(words).alias("size")).distinct()
+    lowered = F.posexplode(F.transform("tokens", lambda word: F.lower(word))).alias("at", "word")
+    later = F.slice(F.sequence(at, at + size), 2, size - 1)
+    found = (
+        sentences.select("sentence", "tokens", lowered)
+        .join(lookup_side(openings), "word")
+        .withColumn("phrase", F.lower(F.concat_ws(" ", F.slice("tokens", at + 1, size))))
+        .join(broadcast_if_small(examples), "phrase")
+        .groupBy("sentence")
+        .agg(F.collect_set(at).alias("opening"), F.flatten(F.collect_list(later)).alias("inner"))
+    )
+
+    def joined(start: Column, number: Column) -> Column:
+        stop = F.coalesce(F.get("starts", number + 1), F.size("tokens"))
+        return F.concat_ws(" ", F.slice("tokens", start + 1, stop - start))
+
+    every = F.sequence(F.lit(0), F.size("tokens") - 1)
+    marked = sentences.join(found, "sentence", "left")
+    return marked.withColumn("starts", F.coalesce(F.array_except(every, "inner"), every)).select(
+        "copies",
+        F.transform("starts", joined).alias("tokens"),
+        F.transform("starts", lambda start: F.array_contains("opening", start)).alias("is_example"),
+    )
+
+
 def _shape(written: Column) -> Column:
     return (
         F.when(written == F.lower(written), "lower")

@@ -3,8 +3,8 @@
 A skill is merged into a more common one for one of three reasons:
 
 * `formatting`: they differ only in spacing, punctuation or accents (`powerbi`, `node js`).
-* `typo`: they are one slip of the keyboard apart, and the rare one has a run of letters that no
-  other skill has (`pyhton`). That spares real names that merely look alike (`mssql`, `mysql`).
+* `typo`: it is far rarer, and differs by about one slip of the keyboard in eight letters at most
+  (`pyhton`).
 * `abbreviation`: one is the initials of the other (`ml`).
 
 The last two are only guesses from the letters, so the listings have to bear them out: both
@@ -19,10 +19,11 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import array_literal
+from hirescope.functions.skills import parse_skill_list
 from hirescope.operators.frames import union_by_name
+from hirescope.operators.partitioning import join_back, lookup_side
 from hirescope.operators.skill_lists import SkillSets
-from hirescope.operators.skill_profiles import cosine, skill_profiles
+from hirescope.operators.skill_profiles import with_cosine, with_unit_weights
 from hirescope.scratch import freeze
 
 # Latin letters with diacritics, each with the plain letter under it.
@@ -32,9 +33,9 @@ _PLAIN_LETTERS = {
     if letter.islower() and len(unicodedata.normalize("NFD", letter)) > 1
 }
 
-_TYPO_LENGTHS = (5, 40)
+_LETTERS_PER_SLIP = 8
+_KEY_LETTERS = 12
 _TYPO_RARITY = 10
-_PROFILE_SKILLS = 30
 _MIN_COMPANY = 0.7
 _MAX_LISTED_TOGETHER = 0.05
 
@@ -56,7 +57,7 @@ def canonical_skills(skill_rows: DataFrame) -> DataFrame:
         )
     )
     guesses = freeze(union_by_name(_typos(forms), _abbreviations(forms)))
-    merges = guesses if guesses.isEmpty() else _borne_out(guesses, skills, pairs, skill_rows)
+    merges = guesses if guesses.isEmpty() else _borne_out(guesses, skill_rows)
 
     reformatted = F.when(F.col("form") != F.col("skill"), "formatting")
     mapping = freeze(
@@ -92,33 +93,26 @@ def _most_common(value: Column | str) -> Column:
 
 
 def _typos(forms: DataFrame) -> DataFrame:
-    letters, length = F.col("letters"), F.length("letters")
-    trigrams = F.transform(
-        F.sequence(F.lit(1), length - 2), lambda at: F.substr(letters, at, F.lit(3))
-    )
-    owners = (
-        forms.where(length >= 3)
-        .select("letters", F.explode(F.array_distinct(trigrams)).alias("trigram"))
-        .groupBy("trigram")
-        .agg(F.count("*").alias("forms"), F.max(F.xxhash64("letters")).alias("owner"))
-    )
-    unusual = F.xxhash64("letters") == F.col("owner")
+    letters = F.col("letters")
+    slips = F.bround(F.length(letters) / _LETTERS_PER_SLIP)
 
-    # Two words are one slip apart if dropping at most one letter from each makes them equal.
-    shortened = F.transform(
-        F.sequence(F.lit(1), length + 1), lambda at: F.overlay(letters, F.lit(""), at, 1)
-    )
-    keyed = forms.where(length.between(*_TYPO_LENGTHS)).withColumn("key", F.explode(shortened))
+    def shortened(end: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(end) + 1)
+        return F.transform(places, lambda at: F.overlay(end, F.lit(""), at, 1))
+
+    # Two words meet if dropping at most one letter from each makes their starts or ends equal.
+    ends = (shortened(side(letters, F.lit(_KEY_LETTERS))) for side in (F.left, F.right))
+    keyed = forms.where(slips > 0).withColumn("key", F.explode(F.array_union(*ends)))
     leaders = (
         keyed.where(F.col("postings") >= _TYPO_RARITY)
         .groupBy("key")
-        .agg(_most_common(F.struct("skill", "postings")).alias("leader"))
+        .agg(_most_common(F.struct("skill", "postings", "letters")).alias("leader"))
     )
     return (
-        keyed.join(owners.where("forms = 1"), unusual, "left_semi")
-        .where(~letters.rlike("[0-9+#]"))
-        .join(leaders, "key")
+        join_back(keyed.where(~letters.rlike("[0-9+#]")), leaders, "key")
         .where(F.col("leader.postings") >= _TYPO_RARITY * F.col("postings"))
+        # Swapping two letters is one slip but two edits.
+        .where(F.levenshtein(letters, "leader.letters") <= slips + 1)
         .select(*_guess(F.col("skill"), F.col("leader.skill"), "typo"))
         .distinct()
     )
@@ -142,40 +136,29 @@ def _guess(variant: Column, target: Column, reason: str) -> list[Column]:
     return [variant.alias("variant"), target.alias("target"), F.lit(reason).alias("reason")]
 
 
-def _borne_out(
-    guesses: DataFrame, skills: DataFrame, pairs: DataFrame, skill_rows: DataFrame
-) -> DataFrame:
+def _borne_out(guesses: DataFrame, skill_rows: DataFrame) -> DataFrame:
     """The best confirmed guess for each variant whose target is not itself a variant."""
-    common = skills.orderBy(F.desc("postings"), "skill").limit(_PROFILE_SKILLS).collect()
-    landmarks = [row.skill for row in common]
-    involved = guesses.select(F.explode(F.array("variant", "target")).alias("skill")).distinct()
-    members = freeze(pairs.join(involved, "skill"))
-    profiles = freeze(skill_profiles(members, skill_rows, "skill", landmarks))
-    together = (
-        guesses.join(members.withColumnRenamed("skill", "variant"), "variant")
-        .join(members.withColumnRenamed("skill", "target"), ["posting_id", "target"])
-        .groupBy("variant", "target")
-        .agg(F.count("*").alias("together"))
+    involved = guesses.select(F.explode(F.array("variant", "target")).alias("owner")).distinct()
+    items = F.array_distinct(parse_skill_list(F.col("job_skills")))
+    company = freeze(
+        skill_rows.distinct()
+        .select(items.alias("items"))
+        .withColumn("owner", F.explode_outer("items"))
+        .join(lookup_side(involved), "owner")
+        .select("owner", F.explode("items").alias("skill"))
+        .groupBy("owner", "skill")
+        .count()
     )
-
-    def company(profile: str) -> Column:
-        """The profile without the two spellings themselves."""
-        both = F.array("variant", "target")
-        return F.zip_with(
-            profile,
-            array_literal(landmarks),
-            lambda share, skill: F.when(F.array_contains(both, skill), 0.0).otherwise(share),
-        )
-
+    lists = company.where("owner = skill").drop("skill").toDF("variant", "lists")
+    profiles = freeze(with_unit_weights(company.where("owner != skill")))
     confirmed = freeze(
-        guesses.join(profiles.toDF("variant", "listings", "own"), "variant")
-        .join(profiles.drop("listings").toDF("target", "theirs"), "target")
-        .join(together, ["variant", "target"], "left")
-        .withColumn("company", cosine(company("own"), company("theirs")))
-        .where(F.col("company") >= _MIN_COMPANY)
-        .where(F.coalesce("together", F.lit(0)) <= _MAX_LISTED_TOGETHER * F.col("listings"))
+        with_cosine(guesses, "variant", "target", profiles)
+        .where(F.col("cosine") >= _MIN_COMPANY)
+        .join(lists, "variant")
+        .join(company.toDF("variant", "target", "together"), ["variant", "target"], "left")
+        .where(F.zeroifnull("together") <= _MAX_LISTED_TOGETHER * F.col("lists"))
         .groupBy("variant")
-        .agg(F.max(F.struct("company", "target", "reason")).alias("best"))
+        .agg(F.max(F.struct("cosine", "target", "reason")).alias("best"))
         .select("variant", "best.target", "best.reason")
     )
     return confirmed.join(confirmed.select(F.col("variant").alias("target")), "target", "left_anti")

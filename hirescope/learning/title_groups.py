@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.expressions import at_nine_decimals
 from hirescope.functions.text import squeeze
-from hirescope.operators.frames import small_frame
-from hirescope.operators.skill_lists import top_skills
-from hirescope.operators.skill_profiles import skill_profiles
-from hirescope.operators.titles import classified_listings, with_job_group
+from hirescope.operators.graph import connected_components
+from hirescope.operators.partitioning import join_back
+from hirescope.operators.ranking import top_k, with_row_index
+from hirescope.operators.skill_lists import SkillSets
+from hirescope.operators.skill_profiles import with_cosine, with_unit_weights
+from hirescope.operators.titles import classified_listings
 from hirescope.scratch import freeze
 from hirescope.settings import UNCLASSIFIED, TitleRule
 
@@ -27,55 +29,55 @@ _RANK_BEFORE = (
 )
 _RANK_AFTER = "i|ii|iii|iv|v|[1-5]|intern|trainee"
 
-_PROFILE_SKILLS = 100
-_TYPICAL_SKILLS = 3
-
-_SCHEMA = (
-    "rule_pos bigint, pattern string, job_group string, postings bigint, "
-    "typical_skills string, closest_group string, closeness double"
-)
+_SKILLS_SHOWN = 3
 
 
 def propose_rules(
     listing_rows: DataFrame,
     skill_rows: DataFrame,
     rules: Sequence[TitleRule],
-    min_share: float = 0.005,
+    min_listings: int = 3,
     min_similarity: float = 0.9,
 ) -> DataFrame:
     """New title rules, numbered to follow `rules`, which they never overrule.
 
-    Each comes with the `postings` it would classify, its group's `typical_skills`, and the existing
-    group whose skills are closest, in case the rule had better join that. A core needs `min_share`
-    of the unclassified listings to earn a rule, which also bounds how many profiles are clustered.
+    Every core of at least `min_listings` unclassified listings earns a rule. It comes with these
+    `postings`, its group's `typical_skills`, and the existing group whose skills are closest, in
+    case the rule had better join that. A group is named after its largest core.
     """
-    listings = freeze(classified_listings(listing_rows, rules, "job_title"))
-    names = _common_cores(listings.where(F.col("job_group") == UNCLASSIFIED), min_share)
+    is_open = F.col("job_group") == UNCLASSIFIED
+    listings = classified_listings(listing_rows, rules, "job_title")
+    listings = listings.withColumn("core", F.when(is_open, title_core(F.col("job_title"))))
+    listings = freeze(listings.drop("job_title"))
+    cores = freeze(_common_cores(listings.where(is_open), min_listings))
+    pairs = SkillSets.of(skill_rows).join(listings).pairs()
+    demand = freeze(pairs.groupBy("job_group", F.lower("core").alias("pattern"), "skill").count())
+    usual = demand.groupBy("skill").agg((F.sum("count") / listings.count()).alias("usual"))
+
+    def profiles(owned: DataFrame) -> DataFrame:
+        """The profile of each `owner` of patterns, with every skill's `excess` over the market."""
+        sizes = owned.groupBy("owner").agg(F.sum("postings").alias("postings"))
+        counts = demand.join(owned.select("pattern", "owner"), "pattern").groupBy("owner", "skill")
+        sized = with_unit_weights(counts.agg(F.sum("count").alias("count"))).join(sizes, "owner")
+        excess = at_nine_decimals(F.col("count") / F.col("postings") - F.col("usual"))
+        return freeze(join_back(sized, usual, "skill").withColumn("excess", excess))
+
+    links = _links(profiles(cores.withColumn("owner", F.col("pattern"))), min_similarity)
+    linked = connected_components(links, "owner", "leader").toDF("pattern", "owner")
+    grouped = cores.join(linked, "pattern", "left")
+    grouped = freeze(grouped.withColumn("owner", F.coalesce("owner", "pattern")))
+    name = F.min_by("name", F.struct(-F.col("postings"), "pattern")).alias("job_group")
+    groups = grouped.groupBy("owner").agg(name)
+    groups = groups.join(_described(profiles(grouped), demand.where(~is_open)), "owner", "left")
+
     # Longer patterns go first, so that none is hidden by a part of itself.
-    patterns = sorted(names, key=lambda pattern: (-len(pattern), pattern))
+    order = [F.length("pattern").desc(), "pattern"]
     first_free = max((rule.rule_pos for rule in rules), default=-1) + 1
-    trial = [TitleRule(place, text, text) for place, text in enumerate(patterns, first_free)]
-
-    skills = top_skills(skill_rows, _PROFILE_SKILLS)
-    members = with_job_group(listings, "job_title", [*rules, *trial]).drop("job_title")
-    profiles = skill_profiles(members, skill_rows, "job_group", skills).collect()
-    existing = sorted(row for row in profiles if row.job_group not in (*names, UNCLASSIFIED))
-    overall = _pooled(profiles)
-
-    proposals = []
-    for cluster in _cluster([row for row in profiles if row.job_group in names], min_similarity):
-        profile = _pooled(cluster)
-        excess = profile - overall
-        typical = [skills[at] for at in np.argsort(-excess)[:_TYPICAL_SKILLS] if excess[at] > 0]
-        likeness = ((_cosine(profile, row.profile), row.job_group) for row in existing)
-        closeness, closest = max(likeness, default=(None, None))
-        group = names[cluster[0].job_group]
-        for row in cluster:
-            place = first_free + patterns.index(row.job_group)
-            proposals.append(
-                (place, row.job_group, group, row.listings, ",".join(typical), closest, closeness)
-            )
-    return small_frame(listing_rows.sparkSession, sorted(proposals), _SCHEMA)
+    numbered = with_row_index(grouped, order, "rule_pos", first_free)
+    proposals = join_back(numbered, groups, "owner").fillna("", ["typical_skills"])
+    return proposals.select(
+        *TitleRule._fields, "postings", "typical_skills", "closest_group", "closeness"
+    )
 
 
 def title_core(title: Column) -> Column:
@@ -85,36 +87,45 @@ def title_core(title: Column) -> Column:
     return F.regexp_replace(F.trim(main_part), rf"(?i) (?:{_RANK_AFTER})\z", "")
 
 
-def _common_cores(unclassified: DataFrame, min_share: float) -> dict[str, str]:
-    """Each common core in lower case, with the way it is usually written."""
-    needed = max(2, min_share * unclassified.count())
-    spellings = unclassified.groupBy(title_core(F.col("job_title")).alias("core")).count()
+def _common_cores(unclassified: DataFrame, min_listings: int) -> DataFrame:
+    """Each common core as a lower-case `pattern`, with its usual `name` and its `postings`."""
+    spellings = unclassified.groupBy("core").count()
     cores = spellings.groupBy(F.lower("core").alias("pattern")).agg(
         F.min_by("core", F.struct(-F.col("count"), "core")).alias("name"),
-        F.sum("count").alias("listings"),
+        F.sum("count").alias("postings"),
     )
     # A pattern of a few letters would match inside unrelated words.
-    common = cores.where((F.col("listings") >= needed) & (F.octet_length("pattern") > 4))
-    return {row.pattern: row.name for row in common.collect()}
-
+    return cores.where((F.col("postings") >= min_listings) & (F.octet_length("pattern") > 4))
 
-def _cluster(profiles: Sequence[Row], min_similarity: float) -> list[list[Row]]:
-    """Taken from the most common down, each profile joins the closest cluster or starts its own."""
-    clusters: list[list[Row]] = []
-    for row in sorted(profiles, key=lambda row: (-row.listings, row.job_group)):
-        similarities = [_cosine(_pooled(cluster), row.profile) for cluster in clusters]
-        if similarities and max(similarities) >= min_similarity:
-            clusters[np.argmax(similarities)].append(row)
-        else:
-            clusters.append([row])
-    return clusters
 
+def _links(profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Link each core to the most similar `leader` of the skills that mark it, if similar enough.
 
-def _pooled(profiles: Sequence[Row]) -> np.ndarray:
-    sizes = np.array([row.listings for row in profiles])
-    return sizes @ np.array([row.profile for row in profiles]) / max(sizes.sum(), 1)
-
-
-def _cosine(one: Sequence[float], other: Sequence[float]) -> float:
-    lengths = np.linalg.norm(one) * np.linalg.norm(other)
-    return float(np.dot(one, other) / lengths) if lengths else 0.0
+    A skill marks the cores in which it stands out at least half as much as any other, and the
+    largest of them leads it. So cores meet through their skills, and never all with all.
+    """
+    peaks = profiles.groupBy("owner").agg(F.max("excess").alias("peak"))
+    marks = join_back(profiles, peaks, "owner").where("excess >= least(peak, peak / 2)")
+    leader = F.min_by("owner", F.struct(-F.col("postings"), "owner")).alias("leader")
+    met = join_back(marks, marks.groupBy("skill").agg(leader), "skill").where("owner != leader")
+    alike = with_cosine(met.select("owner", "leader"), "owner", "leader", profiles)
+    best = F.max_by("leader", F.struct(at_nine_decimals(F.col("cosine")), "leader"))
+    return alike.where(F.col("cosine") >= min_similarity).groupBy("owner").agg(best.alias("leader"))
+
+
+def _described(profiles: DataFrame, classified_demand: DataFrame) -> DataFrame:
+    standing_out = profiles.where(F.col("excess") > 0)
+    shown = top_k(standing_out, [F.desc("excess"), "skill"], _SKILLS_SHOWN, "place", by=["owner"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"]
+    typical = shown.groupBy("owner").agg(F.array_join(in_order, ",").alias("typical_skills"))
+
+    existing = classified_demand.groupBy(F.col("job_group").alias("owner"), "skill")
+    existing = with_unit_weights(existing.agg(F.sum("count").alias("count"))).drop("count")
+    closest = (
+        profiles.join(existing.toDF("closest_group", "skill", "their_weight"), "skill")
+        .groupBy("owner", "closest_group")
+        .agg(F.sum(F.col("weight") * F.col("their_weight")).alias("closeness"))
+        .groupBy("owner")
+        .agg(F.max(F.struct("closeness", "closest_group")).alias("best"))
+    )
+    return typical.join(closest.select("owner", "best.*"), "owner", "full")

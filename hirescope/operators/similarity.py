@@ -1,9 +1,11 @@
 """Finding a close partner for each sparse unit vector by locality-sensitive hashing.
 
-Vectors are hashed into cells once per band and compared only with their cell mates. A comparison
-yields one best partner per vector, never a list of pairs. A crowded cell is cut into tiles, and
-only the vectors still without a partner go on to visit its other tiles, so no candidate is lost
-and a mass of near copies costs linear time.
+Vectors are hashed into cells once per band and compared only with their cell mates, a tile at a
+time. A comparison yields one best partner per vector, never a list of pairs, so a mass of near
+copies is settled in linear time.
+
+Boilerplate crowds a cell with vectors that are alike but not close. Where members of such a cell
+are still without a partner, it is hashed again on the terms that few of them share.
 """
 
 from __future__ import annotations
@@ -11,19 +13,25 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.kernels.vectors import add_band_keys, best_partners
-from hirescope.operators.partitioning import broadcast_if_small
+from hirescope.operators.frames import union_by_name
+from hirescope.operators.partitioning import join_back
+from hirescope.operators.ranking import top_k
 from hirescope.scratch import freeze
 from hirescope.session import shuffle_partitions
 
 TILE_SIZE = 2_048
 
-_CELL_SIZE = 256
+# Small cells are compared together, in packs of this fraction of a tile.
+_PACKS_PER_TILE = 8
 # Roughly how often two unrelated descriptions agree in one MinHash value.
 _CHANCE_AGREEMENT = 0.1
+# A term is common in a cell if more than this share of its members have it.
+_COMMON_SHARE = 1 / 16
+_BANDS_WITHIN_CELL = 8
 
 
 def close_partners(
@@ -35,77 +43,130 @@ def close_partners(
 ) -> DataFrame:
     """At most one row per `id`: a `partner` whose exact dot product, `similarity`, is high enough.
 
-    `vectors` has a unique `id`, `term_ids` and `weights`; it is read twice and should be frozen.
+    `vectors` has a unique `id`, `term_ids` and `weights`; it is read often and should be frozen.
     A pair right at the threshold is found with a chance of about `recall`, and closer ones more
     often.
     """
-    partitions = shuffle_partitions(vectors.sparkSession)
-    cells = _hash_into_cells(vectors, dimensions, threshold, recall)
-    crowded = freeze(
-        cells.groupBy("cell")
-        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-        .where("tiles > 1")
-    )
-    crowded_count = crowded.count()
-    members = (
-        cells.join(broadcast_if_small(crowded), "cell", "left")
-        .fillna(1, ["tiles"])
-        .withColumn("tile", F.pmod(F.xxhash64("id", "cell"), "tiles"))
-    )
+    vectors = vectors.select("id", "term_ids", "weights")
+    seats = _hash_into_cells(vectors, dimensions, threshold, recall)
+    pack_size, found = max(tile_size // _PACKS_PER_TILE, 2), []
+    while True:
+        # Only ids travel until it is known which cells hold anything to compare.
+        sizes = seats.groupBy("cell").agg(F.count("*").alias("size"), F.max("seeks").alias("open"))
+        sizes = freeze(sizes.where("size > 1 AND open").drop("open"))
+        total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+        members = seats.join(sizes, "cell").join(vectors, "id")
+        members = members.withColumn("tiles", F.ceil(F.col("size") / tile_size))
+        pack = F.pmod("cell", F.lit(total // pack_size + 1))
+        meeting = F.when(F.col("size") < pack_size, pack).otherwise(F.xxhash64("cell", _own_tile()))
+        found.append(_compare(_attending(members, meeting, F.col("seeks"), True), threshold))
+        if largest <= tile_size:
+            break
+        found = [freeze(union_by_name(*found))]
+        crowded = _split_terms(members.where("tiles > 1"), found[0])
+        found.append(_compare(_visits(crowded, tile_size, pack_size), threshold))
+        seats = freeze(_hash_on_rare_terms(crowded))
 
-    def compare(rows: DataFrame, *group: str) -> DataFrame:
-        return (
-            rows.repartition(partitions, *group)
-            .groupBy(*group)
-            .applyInArrow(
-                lambda tile: best_partners(tile, threshold),
-                "id long, partner long, similarity double",
-            )
-        )
-
-    found = compare(_taking_part(members, seeks=True, offered=True), "cell", "tile")
-    if crowded_count:
-        found = freeze(found)
-        meetings = _visits(members.where("tiles > 1"), found, tile_size)
-        found = found.union(compare(meetings, "cell", "tile", "party"))
     best = F.max(F.struct("similarity", "partner")).alias("best")
-    return found.groupBy("id").agg(best).select("id", "best.partner", "best.similarity")
+    partners = union_by_name(*found).groupBy("id").agg(best)
+    return partners.select("id", "best.partner", "best.similarity")
 
 
 def _hash_into_cells(
     vectors: DataFrame, dimensions: int, threshold: float, recall: float
 ) -> DataFrame:
-    """Each vector once per band, with its `cell`. Bands lengthen as the collection grows."""
-    cells = max(1, vectors.count() // _CELL_SIZE)
-    band_length = max(3, math.ceil(math.log(cells) / -math.log(_CHANCE_AGREEMENT)))
-    # Two vectors agree in a MinHash value about as often as their squared dot product says.
-    miss = 1 - min(threshold ** (2 * band_length), recall)
-    bands = math.ceil(math.log(1 - recall) / math.log(miss)) if cells > 1 else 1
+    """Each `id` once per band, with its `cell`. Bands lengthen as the collection grows."""
+    packs = vectors.count() * _PACKS_PER_TILE // TILE_SIZE
+    bands, band_length = 1, 0
+    if packs > 1:
+        band_length = max(3, math.ceil(math.log(packs) / -math.log(_CHANCE_AGREEMENT)))
+        # Two vectors agree in a MinHash value about as often as their squared dot product says.
+        miss = 1 - min(threshold ** (2 * band_length), recall)
+        bands = math.ceil(math.log(1 - recall) / math.log(miss))
     add_keys = partial(add_band_keys, dimensions=dimensions, bands=bands, band_length=band_length)
-    keyed = vectors.select("id", "term_ids", "weights").mapInArrow(
-        add_keys, "id long, term_ids array<int>, weights array<double>, band_keys array<long>"
+    keyed = freeze(vectors.mapInArrow(add_keys, "id long, band_keys array<long>"))
+    banded = keyed.select("id", F.posexplode("band_keys").alias("band", "key"))
+    return banded.select("id", F.xxhash64("band", "key").alias("cell"), F.lit(True).alias("seeks"))
+
+
+def _split_terms(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Add to the members of unsettled cells their `rare` terms and how `central` the others are."""
+    matched = found.select("id", F.lit(False).alias("seeks")).distinct()
+    members = members.drop("seeks").join(matched, "id", "left").fillna(True, ["seeks"])
+    unsettled = members.where("seeks").select("cell").distinct()
+    members = freeze(join_back(members, unsettled, "cell"))
+
+    entries = F.arrays_zip(F.col("term_ids").alias("term"), F.col("weights").alias("weight"))
+    common = (
+        members.select("cell", "size", F.inline(entries))
+        .groupBy("cell", "size", "term")
+        .agg(F.count("*").alias("holders"), F.round(F.sum("weight"), 3).alias("weight"))
+        .where(F.col("holders") > F.greatest(_COMMON_SHARE * F.col("size"), F.lit(2)))
+        .groupBy("cell")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("common"))
     )
-    cell = F.col("band").cast("long") * cells + F.pmod(F.xxhash64("key"), F.lit(cells))
-    banded = freeze(keyed).select("*", F.posexplode("band_keys").alias("band", "key"))
-    return banded.select("id", "term_ids", "weights", cell.alias("cell"))
-
-
-def _visits(members: DataFrame, found: DataFrame, tile_size: int) -> DataFrame:
-    """Bring the unmatched members of each cell, in parties of bounded size, to all of its tiles."""
-    unmatched = members.join(found.select("id"), "id", "left_anti")
-    parties = unmatched.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parties"))
-    guests = (
-        unmatched.join(parties, "cell")
-        .withColumn("party", F.pmod(F.xxhash64("id"), "parties"))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    )
-    hosts = members.join(parties, "cell").withColumn(
-        "party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+
+    def in_centre(entry: Column) -> Column:
+        return F.try_element_at("common", entry["term"]) * entry["weight"]
+
+    central = F.aggregate(entries, F.lit(0.0), lambda total, e: total + F.zeroifnull(in_centre(e)))
+    rare = F.filter(entries, lambda entry: in_centre(entry).isNull())
+    described = join_back(members, common, "cell", "left")
+    return freeze(described.withColumns({"central": central, "rare": rare}).drop("common"))
+
+
+def _hash_on_rare_terms(crowded: DataFrame) -> DataFrame:
+    """New cells, each named by a rare term and therefore a small part of the old one."""
+
+    def cell_in(band: Column) -> Column:
+        def arrival(entry: Column) -> Column:
+            draw = F.xxhash64("cell", band, entry["term"])
+            return F.struct(-F.log(draw / 2.0**64 + 0.5) / F.pow(entry["weight"], 2), entry["term"])
+
+        return F.xxhash64("cell", F.array_min(F.transform("rare", arrival))["term"])
+
+    cells = F.transform(F.sequence(F.lit(1), F.lit(_BANDS_WITHIN_CELL)), cell_in)
+    return crowded.where(F.size("rare") > 0).select(
+        "id", F.explode(F.array_distinct(cells)).alias("cell"), "seeks"
     )
-    return _taking_part(guests, seeks=True, offered=False).unionByName(
-        _taking_part(hosts, seeks=False, offered=True)
+
+
+def _visits(crowded: DataFrame, tile_size: int, hubs: int) -> DataFrame:
+    """Meetings for what rare terms cannot find: partners that are close by common terms alone.
+
+    Every seeker meets the most central members, and one without any rare term meets all tiles.
+    """
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    seekers = crowded.where("seeks").withColumn("tile", _own_tile())
+    central = top_k(crowded, [F.desc("central"), "id"], hubs, "place", by=["cell"])
+
+    plain = seekers.where(F.size("rare") == 0)
+    parties = plain.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parties"))
+    guests = join_back(plain, parties, "cell").withColumn("tile", every_tile)
+    guests = guests.withColumn("party", F.pmod(F.xxhash64("id"), "parties"))
+    hosts = join_back(crowded, parties, "cell").withColumn("tile", _own_tile())
+    hosts = hosts.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+
+    in_tile, in_party = F.xxhash64("cell", "tile"), F.xxhash64("cell", "tile", "party")
+    return union_by_name(
+        _attending(seekers, in_tile, seeks=True, offered=False),
+        _attending(central.withColumn("tile", every_tile), in_tile, seeks=False, offered=True),
+        _attending(guests, in_party, seeks=True, offered=False),
+        _attending(hosts, in_party, seeks=False, offered=True),
     )
 
 
-def _taking_part(rows: DataFrame, seeks: bool, offered: bool) -> DataFrame:
-    return rows.withColumns({"seeks": F.lit(seeks), "offered": F.lit(offered)})
+def _own_tile() -> Column:
+    return F.pmod(F.xxhash64("id", "cell"), "tiles")
+
+
+def _attending(rows: DataFrame, meeting: Column, seeks: Column | bool, offered: bool) -> DataFrame:
+    roles = {"meeting": meeting, "seeks": F.lit(seeks), "offered": F.lit(offered)}
+    return rows.withColumns(roles).select("id", "term_ids", "weights", *roles)
+
+
+def _compare(attendees: DataFrame, threshold: float) -> DataFrame:
+    meetings = attendees.repartition(shuffle_partitions(attendees.sparkSession), "meeting")
+    return meetings.groupBy("meeting").applyInArrow(
+        lambda tile: best_partners(tile, threshold), "id long, partner long, similarity double"
+    )

@@ -1,34 +1,29 @@
-"""Describing any set of listings by how often they ask for the most common skills."""
+"""Describing sets of listings by how often they ask for each skill, and comparing them.
 
-from __future__ import annotations
+Profiles are sparse: a table of `owner`, `skill` and `count`, with no row for a count of zero.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators.skill_lists import with_skill_labels
-
+from hirescope.operators.partitioning import join_back
 
-def skill_profiles(
-    members: DataFrame, skill_rows: DataFrame, by: str, skills: Sequence[str]
-) -> DataFrame:
-    """Per value of `by`: its `listings`, and a `profile` with the share that has each of `skills`.
 
-    `members` has one row per `posting_id` and value of `by`.
-    """
-    labelled = with_skill_labels(members, skill_rows, {skill: skill for skill in skills})
-    shares = (F.count_if(F.array_contains("labels", skill)) / F.count("*") for skill in skills)
-    return labelled.groupBy(by).agg(
-        F.count("*").alias("listings"), F.array(*shares).cast("array<double>").alias("profile")
-    )
+def with_unit_weights(profiles: DataFrame) -> DataFrame:
+    """Add `weight`: the counts, scaled to length 1 for each owner."""
+    lengths = profiles.groupBy("owner").agg(F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
+    weight = F.col("count") / F.col("length")
+    return join_back(profiles, lengths, "owner").select(*profiles.columns, weight.alias("weight"))
 
 
-def cosine(one: Column, other: Column) -> Column:
-    """The cosine of two profiles; null if either is all zeros."""
+def with_cosine(pairs: DataFrame, one: str, other: str, profiles: DataFrame) -> DataFrame:
+    """The distinct pairs of owners that share a skill, with the `cosine` of their unit profiles."""
 
-    def dot(left: Column, right: Column) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    def side(owner: str) -> DataFrame:
+        return profiles.select("owner", "skill", "weight").toDF(owner, "skill", f"{owner}_weight")
 
-    return F.try_divide(dot(one, other), F.sqrt(dot(one, one) * dot(other, other)))
+    shared = pairs.distinct().join(side(one), one).join(side(other), [other, "skill"])
+    product = F.col(f"{one}_weight") * F.col(f"{other}_weight")
+    return shared.groupBy(*pairs.columns).agg(F.sum(product).alias("cosine"))

@@ -105,5 +105,5 @@ def _stored_with_report(
 
 def _log_report(report: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
-        for row in report.take(classification.MAX_LABELS + 1):
+        for row in report.toLocalIterator():
             log.info("%s", row.asDict())

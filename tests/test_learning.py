@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.learning import classification, salary, skill_phrases, spellings, title_groups
 from hirescope.operators import similarity
@@ -13,6 +14,7 @@ from hirescope.operators.titles import with_job_group
 from hirescope.plans import models
 from hirescope.plans.text import TFIDF_WEIGHTS_SQL
 from hirescope.schemas import JOB_POSTINGS, JOB_SKILLS, STORED_POSTINGS
+from hirescope.scratch import freeze
 from hirescope.settings import TITLE_RULES, TitleRule
 from hirescope.sources.tables import Tables
 from tests.rows import listing, stored
@@ -93,6 +95,20 @@ def test_leaving_out_equals_fitting_without_the_label(spark):
     assert all(predictions(hidden)[hidden] == left_out[hidden] for hidden in range(4))
 
 
+def test_each_of_many_labels_can_be_predicted(spark):
+    rows = [(n, f"label {n % 120}", f"sign {n % 120}", 1.0) for n in range(1_200)]
+    found = classification.predict_held_out(frame(spark, rows, FEATURES))
+    assert_rows(found, [(number, label, label) for number, label, _, _ in rows])
+
+
+def test_a_rare_city_with_a_premium_moves_its_estimate(spark):
+    rows = [stored(number, city=f"Town {number % 1_100}") for number in range(11_000)]
+    rich = {"city": "Goldvale", "salary_min": "160000", "salary_max": "160000"}
+    rows += [stored(-number, **rich) for number in range(1, 10)]
+    estimates = salary.estimate_pay(frame(spark, rows, STORED_POSTINGS).repartition(2)).toPandas()
+    assert (estimates.predicted_pay / estimates.pay).between(0.85, 1.15).all()
+
+
 def test_pay_estimates_beat_the_median(spark, sample_dir):
     rows = models.learn_salary(spark, sample_dir).toPandas()
     assert np.isfinite(rows.predicted_pay).all() and (rows.predicted_pay > 0).all()
@@ -148,6 +164,50 @@ def test_partners_in_other_tiles_of_a_crowded_cell_are_found(spark):
     assert_rows(found, [(number, number ^ 1, 1.0) for number in range(120)])
 
 
+def with_boilerplate(spark, count: int):
+    """Vectors with a cosine of about 0.7, of which every tenth is nearly the same as the next."""
+    pick, rows, own = random.Random(count), [], []
+    for number in range(count):
+        fresh = [term for term in pick.sample(range(2, 1_000), 20) if term not in own]
+        own = own[:8] + fresh[:2] if number % 10 == 1 else fresh[:10]
+        rows.append((number, [0, 1, *own], [math.sqrt(0.35)] * 2 + [math.sqrt(0.03)] * 10))
+    return frame(spark, rows, "id long, term_ids array<int>, weights array<double>")
+
+
+def test_comparisons_grow_in_proportion_to_the_rows_that_share_boilerplate(spark, monkeypatch):
+    compare, comparisons = similarity._compare, {}
+
+    def counting(attendees, threshold):
+        meetings = attendees.groupBy("meeting").agg(F.count_if("seeks") * F.count("*"))
+        comparisons[count] += sum(pairs for _, pairs in tuples(meetings))
+        return compare(attendees, threshold)
+
+    monkeypatch.setattr(similarity, "_compare", counting)
+    for count in (1_000, 4_000):
+        comparisons[count] = 0
+        vectors = freeze(with_boilerplate(spark, count))
+        found = similarity.close_partners(vectors, 1_000, 0.8, tile_size=128)
+        assert found.where("id % 10 < 2").count() >= 0.95 * count / 5
+    assert comparisons[4_000] < 5.5 * comparisons[1_000]
+
+
+def test_the_bare_boilerplate_is_found_as_the_partner_of_all_who_share_it(spark):
+    vectors = with_boilerplate(spark, 1_000)
+    vectors = vectors.union(frame(spark, [(-1, [0, 1], [math.sqrt(0.5)] * 2)], vectors.schema))
+    assert similarity.close_partners(freeze(vectors), 1_000, 0.8, tile_size=128).count() >= 950
+
+
+def test_a_rare_board_skill_is_an_example_and_sets_the_length_of_phrases(spark):
+    common = ", ".join(f"skill{number}" for number in range(250))
+    board = enumerate([common] * 5 + ["finite element stress analysis"] * 3)
+    texts = ["Versed in Finite element stress analysis.", "Versed in Gas turbine blade design."]
+    postings = [stored(number, description=texts[number < 9]) for number in range(30)]
+    found = skill_phrases.discover(
+        frame(spark, postings, STORED_POSTINGS), frame(spark, board, JOB_SKILLS), [], ["in"]
+    )
+    assert_rows(found.select("phrase", "mentions"), [("gas turbine blade design", 9)])
+
+
 def test_skills_hidden_from_the_examples_are_rediscovered(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     hidden = {"tableau", "databricks", "regression", "machine learning", "etl"}
@@ -186,6 +246,35 @@ def test_spellings_merge_only_where_the_listings_bear_it_out(spark):
     )
 
 
+def test_typos_merge_beside_lookalikes_in_niches_and_at_any_length(spark):
+    long = "computational fluid dynamics for turbomachinery design"
+    slipped = long.replace("tional", "toinal").replace("dynamics", "dinamics")
+    lists = {
+        ", ".join(f"skill{number}" for number in range(40)): 50,
+        "python, sql": 30,
+        "pyhton, sql": 2,
+        "pyhton scripting": 1,
+        f"{long}, meshing": 10,
+        f"{slipped}, meshing": 1,
+    }
+    rows = enumerate(text for text, copies in lists.items() for _ in range(copies))
+    mapping = spellings.canonical_skills(frame(spark, rows, JOB_SKILLS))
+    merged = mapping.where("skill != canonical").select("skill", "canonical")
+    assert_rows(merged, [("pyhton", "python"), (slipped, long)])
+
+
+def test_hundreds_of_cores_are_grouped_by_skills_that_are_all_rare(spark):
+    copies = {"Fitter": 4, "Mechanic": 3}
+    jobs = [(trade, kind) for trade in range(130) for kind in copies for _ in range(copies[kind])]
+    listings = [listing(n, f"T{trade} {kind}") for n, (trade, kind) in enumerate(jobs)]
+    wanted = [(n, f"tool {trade}, method {trade}, safety") for n, (trade, _) in enumerate(jobs)]
+    proposals = title_groups.propose_rules(
+        frame(spark, listings, JOB_POSTINGS), frame(spark, wanted, JOB_SKILLS), TITLE_RULES
+    )
+    expected = [(f"t{trade} {kind.lower()}", f"T{trade} Fitter") for trade, kind in set(jobs)]
+    assert_rows(proposals.select("pattern", "job_group"), expected)
+
+
 def test_proposed_rules_group_titles_by_their_skills_and_can_be_applied(spark):
     jobs = [
         ("Sr. BI Developer II (remote)", "sql, power bi"),
