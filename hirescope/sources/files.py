@@ -1,10 +1,15 @@
-"""Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
+"""Paths on whichever file system Spark is configured for.
+
+Deliveries, exports and commits appear by being renamed, which has to be atomic: as on a local disk,
+HDFS or a store with a hierarchical namespace, but not in a plain object store.
+"""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 MAX_BATCH_BYTES = 64 * 2**30

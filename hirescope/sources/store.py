@@ -30,9 +30,10 @@ from hirescope.schemas import require_columns
 from hirescope.scratch import scratch_folder
 from hirescope.sources.files import Location
 
+PART_COLUMN = "store_part"
+
 _OWN_FOLDERS = {"data", "versions", "streams"}
 _VERSION_FILE = re.compile(r"([0-9]+)\.json")
-_PART = "store_part"
 
 
 class UnreadableStore(RuntimeError):
@@ -89,7 +90,7 @@ class Draft(Version):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole of the table."""
-        self._register(table, rows.schema, {"all": self._write(table, rows)}, keep=False)
+        self._register(table, rows.schema, {uuid.uuid4().hex: self._write(table, rows)}, keep=False)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ class Draft(Version):
 
         If `schema` is given, readers of the table see only those columns.
         """
-        balanced = rows.withColumn(_PART, partition).hint("rebalance", _PART)
+        balanced = rows.withColumn(PART_COLUMN, partition).hint("rebalance", PART_COLUMN)
         written = self._write_parts(table, balanced)
         self._register(table, schema or rows.schema, written, keep=True, partitioned=True)
         folders = self.folders(table)
@@ -122,7 +123,7 @@ class Draft(Version):
 
         `columns` gives the columns of each table that `table_of_row` can name.
         """
-        written = self._write_parts("routed", rows.withColumn(_PART, table_of_row))
+        written = self._write_parts("routed", rows.withColumn(PART_COLUMN, table_of_row))
         part = uuid.uuid4().hex
         for table, names in columns.items():
             schema = StructType([rows.schema[name] for name in names])
@@ -136,9 +137,9 @@ class Draft(Version):
         return folder
 
     def _write_parts(self, name: str, rows: DataFrame) -> dict[str, str]:
-        folder = self._write(name, rows, _PART)
-        found = [entry for entry in (self._root / folder).names() if entry.startswith(_PART)]
-        return {entry.removeprefix(f"{_PART}="): f"{folder}/{entry}" for entry in found}
+        folder = self._write(name, rows, PART_COLUMN)
+        found = [entry for entry in (self._root / folder).names() if entry.startswith(PART_COLUMN)]
+        return {entry.removeprefix(f"{PART_COLUMN}="): f"{folder}/{entry}" for entry in found}
 
     def _register(
         self,
@@ -164,6 +165,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> Store:
@@ -218,9 +220,17 @@ class Store:
     def _version_file(self, number: int) -> Location:
         return self.root / f"versions/{number:08d}.json"
 
+    def _latest_number(self) -> int:
+        """List the versions once, and from then on only look for the next."""
+        if not self._last_seen:
+            matches = map(_VERSION_FILE.fullmatch, (self.root / "versions").names())
+            self._last_seen = max((int(match[1]) for match in matches if match), default=0)
+        while self._version_file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
+
     def _load(self) -> tuple[int, dict, dict]:
-        matches = map(_VERSION_FILE.fullmatch, (self.root / "versions").names())
-        number = max((int(match[1]) for match in matches if match), default=0)
+        number = self._latest_number()
         if number == 0:
             foreign = sorted(set(self.root.names()) - _OWN_FOLDERS)
             if foreign:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope.schemas import SchemaMismatch
+from hirescope.sources.files import Location
 from hirescope.sources.store import Store, UnreadableStore
 from tests.support import assert_rows, failing
 
@@ -39,6 +40,18 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert store.read("numbers").count() == 2
 
 
+def test_later_versions_are_found_without_listing_them_all(spark, store, monkeypatch):
+    other = Store(spark, str(store.root))
+    with other.update():
+        pass
+    assert store.latest().number == other.latest().number == 1
+    monkeypatch.delattr(Location, "names")
+    for number in (2, 3):
+        with other.update() as draft:
+            draft.notes["written"] = number
+    assert store.latest().notes == {"written": 3}
+
+
 def test_appended_rows_must_fit(spark, store):
     with store.update() as draft:
         draft.append("numbers", spark.range(1))
