@@ -13,8 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope import schemas
-from hirescope.etl import analysis_tables, dashboard, loads, paging, postings_table, warehouse
+from hirescope.etl import (
+    analysis_tables,
+    dashboard,
+    loads,
+    paging,
+    plain_csv,
+    postings_table,
+    warehouse,
+)
 from hirescope.etl.cleaning import clean
+from hirescope.functions.dates import ISO_ONLY, DateLayout
 from hirescope.operators.frames import small_frame
 from hirescope.plans import catalog
 from hirescope.scratch import KEEP_SETTING
@@ -47,6 +56,13 @@ _ARGUMENTS = {
     "run_id": {"type": int, "help": "number of this extract run; later runs need higher ones"},
     "load_id": {"help": "name of this load; a name that was loaded before is skipped"},
     "--settings": {"help": "folder of settings tables to use in place of the built-in values"},
+    "--date-layouts": {
+        "nargs": "+",
+        "type": DateLayout.named,
+        "default": ISO_ONLY,
+        "help": "layouts to try in turn: iso, us, or a pattern such as DD.MM.YYYY",
+    },
+    "--keywords": {"action": "store_true", "help": "also store the postings' keywords and skills"},
     "--runs-per-load": {"type": int, "default": 10, "help": "runs to commit at a time"},
     "--prefix": {"help": "prefix for a skill that has the name of another column"},
     "--strict": {"action": "store_true", "help": "fail on an invalid time, not quarantine it"},
@@ -67,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, named_query in catalog.all_queries().items():
-            print(f"{name:28}{catalog.summary_of(named_query)}")
+            print(f"{name:28} {catalog.summary_of(named_query)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("hirescope").setLevel(logging.INFO)
@@ -97,13 +113,19 @@ def query(spark: SparkSession, args: Namespace) -> None:
 @_command("store", "table", *_OUTPUTS)
 def export(spark: SparkSession, args: Namespace) -> None:
     """Show or copy out a table that one of the jobs keeps."""
-    _deliver(Store(spark, args.store).read(args.table), args)
+    store = Store(spark, args.store)
+    is_log = args.table == search_feed.SIGHTINGS
+    _deliver(search_feed.read_sightings(store) if is_log else store.read(args.table), args)
 
 
 @_command("store", "table", "--sort-by")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of an appended table. Run it while no other job writes to the store."""
-    Store(spark, args.store).compact(args.table, args.sort_by)
+    store = Store(spark, args.store)
+    if args.table == search_feed.SIGHTINGS:
+        search_feed.compact_sightings(store)
+    else:
+        store.compact(args.table, args.sort_by)
 
 
 @_command("run_id", "pages", "--settings")
@@ -128,11 +150,12 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
         postings_table.adopt_history(draft, spark.read.parquet(args.history))
 
 
-@_command("pages", "extract", "store", "--settings")
+@_command("pages", "extract", "store", "--keywords", "--date-layouts", "--settings")
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Clean landed pages, export them as CSV and merge them into the postings table."""
-    pages = read_landed(spark, args.pages, schemas.SEARCH_PAGES)
-    loads.run_etl(pages, args.extract, Store(spark, args.store), _states(spark, args))
+    """Clean newly landed pages, export them as CSV and merge them into the postings table."""
+    target, states = Store(spark, args.store), _states(spark, args)
+    tagger = _tagger(spark, args) if args.keywords else None
+    loads.load_new_pages(args.pages, args.extract, target, states, args.date_layouts, tagger)
 
 
 @_command("staged", "table", "--settings")
@@ -158,6 +181,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command("postings_csv", "skills_csv", "store", "--date-layouts", "--settings")
+def analyze(spark: SparkSession, args: Namespace) -> None:
+    """Publish the jobs and skills tables from any CSV files, keeping all of their columns."""
+    output, rules = Store(spark, args.store), _rules(spark, args)
+    plain_csv.analyze(args.postings_csv, args.skills_csv, output, rules, args.date_layouts)
+
+
 @_command("load_id", "listings", "skills", "store")
 def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Append one export of the job board to the warehouse tables."""
@@ -202,6 +232,14 @@ def stream_deliveries(spark: SparkSession, args: Namespace) -> None:
     board_feed.load_deliveries(folders, Store(spark, args.store), args.interval).awaitTermination()
 
 
+@_command("postings_csv", "skills_csv", "store", "--interval", "--settings")
+def stream_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Load newly delivered CSV files into the warehouse and update the dashboard's figures."""
+    folders = {"postings": args.postings_csv, "skills": args.skills_csv}
+    store, rules = Store(spark, args.store), _rules(spark, args)
+    board_feed.feed_dashboard(folders, store, rules, args.interval).awaitTermination()
+
+
 @_command("skills", "store", "--interval")
 def stream_top_skills(spark: SparkSession, args: Namespace) -> None:
     """Update the ten most mentioned skills."""
@@ -257,5 +295,12 @@ def _states(spark: SparkSession, args: Namespace) -> Sequence[str]:
     return Tables(spark, args.settings).states() if args.settings else US_STATES
 
 
+def _tagger(spark: SparkSession, args: Namespace) -> loads.Tagger:
+    if not args.settings:
+        return loads.Tagger()
+    tables = Tables(spark, args.settings)
+    return loads.Tagger(tables.skill_dictionary(), tables.stop_words())
+
+
 def _rules(spark: SparkSession, args: Namespace) -> Sequence[TitleRule]:
     return Tables(spark, args.settings).title_rules() if args.settings else TITLE_RULES

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.etl.deliveries import load_folder
-from hirescope.functions.dates import to_date_or_null, to_date_strict
+from hirescope.functions.dates import ISO_ONLY, DateLayout, to_date_or_null, to_date_strict
 from hirescope.functions.expressions import array_literal, column_named
 from hirescope.functions.skills import parse_skill_list
 from hirescope.operators.joins import with_total
@@ -31,22 +31,19 @@ def write_jobs(
     listing_rows: DataFrame,
     rules: Sequence[TitleRule] = TITLE_RULES,
     strict: bool = False,
+    layouts: Sequence[DateLayout] = ISO_ONLY,
 ) -> DataFrame:
     """Store and return the listings with their `job_group` and, last, the day of processing.
 
     A row whose time cannot be read goes to the table `INVALID_TIMES`, or fails the job if `strict`.
     """
     unchanged = [name for name in listing_rows.columns if name != _TIME]
-    to_date = to_date_strict if strict else to_date_or_null
-    rows = (
-        with_job_group(listing_rows, "job_title", rules)
-        .withColumn("day", to_date(F.col(_TIME)))
-        .select(
-            *unchanged,
-            "job_group",
-            F.when(F.isnull("day"), F.col(_TIME)).alias("invalid_time"),
-            F.col("day").alias(_TIME),
-        )
+    day = (to_date_strict if strict else to_date_or_null)(F.col(_TIME), layouts)
+    rows = with_job_group(listing_rows, "job_title", rules).select(
+        *map(column_named, unchanged),
+        "job_group",
+        F.when(day.isNull(), F.col(_TIME)).alias("invalid_time"),
+        day.alias(_TIME),
     )
     written = draft.route(
         rows,
@@ -57,7 +54,11 @@ def write_jobs(
 
 
 def write_skills(
-    draft: Draft, skill_rows: DataFrame, k: int = 10, prefix: str | None = None
+    draft: Draft,
+    skill_rows: DataFrame,
+    k: int = 10,
+    prefix: str | None = None,
+    prefix_all: bool = False,
 ) -> DataFrame:
     """Store and return the skills rows with `job_skills_list` and a flag for each top skill.
 
@@ -65,8 +66,8 @@ def write_skills(
     """
     skills = top_skills(skill_rows, k)
     listed = skill_rows.withColumn("job_skills_list", parse_skill_list(F.col("job_skills")))
-    flagged = one_hot(listed, "job_skills_list", skills, prefix)
-    draft.notes[_FLAGS_NOTE] = dict(zip(skills, flagged.columns[len(listed.columns) :]))
+    flagged = one_hot(listed, "job_skills_list", skills, prefix, prefix_all)
+    draft.notes[_FLAGS_NOTE] = dict(zip(skills, flagged.columns[-len(skills) :]))
     return draft.replace(SKILLS, flagged)
 
 

@@ -5,13 +5,13 @@ Where descriptions are only compared and not shown, the shuffles carry their dig
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.etl.cleaning import first_sightings, with_city_and_state
-from hirescope.functions.dates import to_date_or_null
+from hirescope.functions.dates import ISO_ONLY, DateLayout, layout_of, to_date_or_null
 from hirescope.functions.locations import written_state
 from hirescope.functions.pay import cents
 from hirescope.functions.skills import parse_skill_list
@@ -48,15 +48,19 @@ def extract_profile(staged: DataFrame) -> DataFrame:
 
 
 def missing_value_drift(staged: DataFrame, alarm: float = 4.0) -> DataFrame:
-    """Per run and column, the share of nulls beside that of all other runs.
+    """Per run and column, the share of missing values beside that of all other runs.
 
     `z_score` is the two-proportion test statistic, null if it is undefined. A run is `unusual` if
-    that exceeds `alarm` either way, as it does when the service renames or drops a field.
+    that exceeds `alarm` either way, as it does when the service renames or drops a field. Empty
+    text is missing too, since that is what an absent description becomes. Repeated rows count once.
     """
     columns = [name for name in staged.columns if name not in _ALWAYS_FILLED]
-    nulls = (F.count_if(F.isnull(name)).alias(name) for name in columns)
+    gaps = ((F.isnull(name) | (F.col(name) == "")).alias(name) for name in columns)
+    nulls = (F.count_if(name).alias(name) for name in columns)
     counts = (
-        staged.groupBy("run_id")
+        staged.select(*POSITION, *gaps)
+        .distinct()
+        .groupBy("run_id")
         .agg(F.count("*").alias("rows"), *nulls)
         .unpivot(["run_id", "rows"], columns, "column_name", "nulls")
     )
@@ -80,6 +84,16 @@ def missing_value_drift(staged: DataFrame, alarm: float = 4.0) -> DataFrame:
     )
 
 
+def date_readings(staged: DataFrame, layouts: Sequence[DateLayout] = ISO_ONLY) -> DataFrame:
+    """Both dates of each staged result as cleaning with `layouts` reads them, and by which one."""
+    readings = []
+    for kind in ("posted", "close"):
+        text = F.col(f"{kind}_date")
+        readings.append(to_date_or_null(text, layouts).alias(f"{kind}_date"))
+        readings.append(layout_of(text, layouts).alias(f"{kind}_layout"))
+    return staged.select(*POSITION, *readings).distinct()
+
+
 def first_results(staged: DataFrame, n: int = 5) -> DataFrame:
     """The first `n` results of each run."""
     shown = ["role", "title", "location", "posted_date"]

@@ -2,63 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField
 
 from hirescope.functions.dates import plain_date
+from hirescope.operators.frames import union_by_name
+from hirescope.operators.partitioning import broadcast_if_small
 from hirescope.schemas import JOB_POSTINGS, JOB_SKILLS
+from hirescope.scratch import freeze, scratch_folder
 from hirescope.session import shuffle_partitions
-from hirescope.sources.csv_files import split_records, whole_files
-from hirescope.sources.files import Location
+from hirescope.sources.csv_files import file_lines, join_records, pick_cells
 from hirescope.sources.store import Draft
 
 DATASETS = {"postings": JOB_POSTINGS, "skills": JOB_SKILLS}
 QUARANTINE_COLUMNS = ("source_file", "record_no", "reason", "record")
 
 
-def unpack_drops(drops: DataFrame, folder: str) -> dict[str, str]:
-    """Write a table of `file_id`, `dataset` and `content` out as files under a new folder.
+class Drops:
+    """A table of `file_id`, `dataset` and `content`, written out as files in the working space.
 
-    Returns the folder of each known dataset. `file_id_of` recovers the id from a file's path.
+    Each dataset has one of the `folders`. The natural order of its file names is that of the ids.
     """
-    known = drops.where(F.col("dataset").isin(*DATASETS)).select("dataset", "file_id", "content")
-    known.write.partitionBy("dataset", "file_id").text(folder)
-    folders = {dataset: f"{folder}/dataset={dataset}" for dataset in DATASETS}
-    for path in folders.values():
-        Location(drops.sparkSession, path).make_folder()
-    return folders
-
-
-def file_id_of(source_file: Column) -> Column:
-    """The id of a file that `unpack_drops` wrote."""
-    return F.regexp_extract(source_file, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("long")
-
 
-def parse_files(files: DataFrame, dataset: str) -> DataFrame:
-    """The typed records of a dataset's files, with the `QUARANTINE_COLUMNS` in front.
+    def __init__(self, drops: DataFrame, datasets: Iterable[str] = DATASETS):
+        spark, self.folders, ids = drops.sparkSession, {}, []
+        root = scratch_folder(spark, "drops")
+        for dataset in datasets:
+            files = freeze(
+                drops.where(F.col("dataset") == dataset)
+                .repartitionByRange(shuffle_partitions(spark), "file_id")
+                .sortWithinPartitions("file_id")
+                .withColumn("place", F.monotonically_increasing_id())
+            )
+            self.folders[dataset] = f"{root}/{dataset}"
+            files.select("content").write.option("maxRecordsPerFile", 1).text(self.folders[dataset])
+            ids.append(files.select("dataset", "place", "file_id"))
+        self._ids = union_by_name(*ids).toDF("_dataset", "_place", "file_id")
+
+    def with_file_id(self, rows: DataFrame) -> DataFrame:
+        """Add the id of each row's `source_file`, whose name tells its task and its row there."""
+        name = r"/([^/]+)/part-([0-9]+)-[^/]+-c([0-9]+)\.txt\z"
+        dataset, task, row = (F.regexp_extract("source_file", name, group) for group in (1, 2, 3))
+        key = {"_dataset": dataset, "_place": F.shiftleft(task.cast("long"), 33) + row.cast("long")}
+        return rows.withColumns(key).join(broadcast_if_small(self._ids), list(key)).drop(*key)
+
+
+def parse_records(records: DataFrame, dataset: str) -> DataFrame:
+    """The `join_records` of a dataset's files, typed, with the `QUARANTINE_COLUMNS` in front.
 
     `reason` says why a record is refused and is null for an accepted one. Record 0 of each file is
     its header. Only headers and refused records keep their raw text.
     """
-    schema = DATASETS[dataset]
+    typed = {
+        field.name: _typed(F.col("cells")[place], field)
+        for place, field in enumerate(DATASETS[dataset])
+    }
     reason = (
         F.when(F.col("record_no") == 0, "header")
         .when(F.col("too_wide"), "too_many_fields")
-        .when(_typed(schema["posting_id"]).isNull(), "bad_posting_id")
+        .when(F.isnull("posting_id"), "bad_posting_id")
     )
-    # Spark gives a task only a few small files, and each task would write small files of its own.
-    bundled = files.coalesce(shuffle_partitions(files.sparkSession))
     return (
-        split_records(bundled, schema.names)
+        pick_cells(records, list(typed))
+        .withColumns(typed)
         .withColumn("reason", reason)
         .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
-        .select(*QUARANTINE_COLUMNS, *(_typed(field).alias(field.name) for field in schema))
+        .select(*QUARANTINE_COLUMNS, *typed)
     )
 
 
 def destination(accepted: Column | str, quarantine: str, headers: str) -> Column:
-    """The table that a row of `parse_files` belongs in."""
+    """The table that a row of `parse_records` belongs in."""
     reason = F.col("reason")
     return F.when(reason.isNull(), accepted).when(reason == "header", headers).otherwise(quarantine)
 
@@ -72,7 +89,7 @@ def load_folder(draft: Draft, folder: str, dataset: str) -> DataFrame:
         f"{dataset}_{kind}" for kind in ("records", "quarantine", "headers")
     )
     written = draft.route(
-        parse_files(whole_files(draft.spark.read, folder), dataset),
+        parse_records(join_records(file_lines(draft.spark.read, folder)), dataset),
         destination(accepted, quarantine, headers),
         {
             accepted: ["source_file", *DATASETS[dataset].names],
@@ -83,8 +100,7 @@ def load_folder(draft: Draft, folder: str, dataset: str) -> DataFrame:
     return written[accepted]
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
+def _typed(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, LongType):
         return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
     if isinstance(field.dataType, DateType):

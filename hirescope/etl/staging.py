@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hirescope.functions.expressions import let
 from hirescope.functions.json_values import as_json, as_text, first_or_self, parse_document
 from hirescope.functions.text import is_true_text
-from hirescope.schemas import PAGE_KEY, POSITION, RAW_POSTINGS
+from hirescope.operators.partitioning import within_ranges_of
+from hirescope.schemas import PAGE_KEY, PAY_PERIOD, POSITION, RAW_POSTINGS
 from hirescope.sources.store import Draft
 
 STAGED = "staged_postings"
@@ -25,7 +26,8 @@ _ITEM_SCHEMA = """struct<MatchedObjectDescriptor: struct<
     PublicationStartDate: string,
     ApplicationCloseDate: string,
     JobGrade: variant,
-    PositionRemuneration: array<struct<MinimumRange: variant, MaximumRange: variant>>,
+    PositionRemuneration: array<struct<
+        MinimumRange: variant, MaximumRange: variant, RateIntervalCode: string>>,
     PositionSchedule: variant,
     RemoteIndicator: string
 >>"""
@@ -43,7 +45,7 @@ def with_item_count(pages: DataFrame) -> DataFrame:
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """The `RAW_POSTINGS` columns of every result, with the page's `status` and a `problem`.
+    """Every result's `RAW_POSTINGS` columns and pay period, its page's `status` and a `problem`.
 
     `problem` is null for a posting. An item without a descriptor, an unreadable page and an error
     response each leave a row that names their problem instead.
@@ -76,7 +78,7 @@ def stage_pages(draft: Draft, pages: DataFrame, append: bool = False) -> DataFra
         flatten_pages(pages),
         F.when(F.isnull("problem"), STAGED).otherwise(PAGE_PROBLEMS),
         {
-            STAGED: RAW_POSTINGS.names,
+            STAGED: [*RAW_POSTINGS.names, PAY_PERIOD],
             PAGE_PROBLEMS: [*POSITION, "role", "fetched_at", "status", "problem"],
         },
         append,
@@ -84,6 +86,19 @@ def stage_pages(draft: Draft, pages: DataFrame, append: bool = False) -> DataFra
     return written[STAGED]
 
 
+def stage_more_pages(draft: Draft, pages: DataFrame) -> DataFrame:
+    """Append to the staging table, and return all that it now holds of these pages' runs.
+
+    Repeats are resolved within a run, so a run that lands in pieces has to be cleaned as a whole.
+    """
+    earlier = draft.read(STAGED) if STAGED in draft else None
+    staged = stage_pages(draft, pages, append=True)
+    if earlier is None:
+        return staged
+    nearby = earlier.where(within_ranges_of(staged, "run_id"))
+    return staged.unionByName(nearby.join(staged.select("run_id").distinct(), "run_id", "semi"))
+
+
 def _posting_fields(posting: Column) -> list[Column]:
     summary = posting["UserArea"]["Details"]["JobSummary"]
     pay = F.get(posting["PositionRemuneration"], 0)
@@ -96,6 +111,7 @@ def _posting_fields(posting: Column) -> list[Column]:
         as_json(posting["JobGrade"]).alias("job_grade"),
         as_text(pay["MinimumRange"]).alias("salary_min"),
         as_text(pay["MaximumRange"]).alias("salary_max"),
+        pay["RateIntervalCode"].alias(PAY_PERIOD),
         let(first_or_self(posting["PositionSchedule"]), as_json).alias("employment_type"),
         is_true_text(posting["RemoteIndicator"]).alias("is_remote"),
     ]

@@ -1,25 +1,40 @@
-"""Bulk loads of the job board's exports into the two warehouse tables."""
+"""The two warehouse tables, and bulk loads of the job board's exports into them.
+
+Delivered CSV files go into the same tables. Their rows say where they came from; in bulk rows these
+`PROVENANCE` columns are null.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirescope import schemas
-from hirescope.operators.frames import union_by_name
+from hirescope.operators.frames import conform, empty_frame, union_by_name
 from hirescope.session import run_together
 from hirescope.sources.store import Draft, Store, Version
 
 LISTINGS = "JOB_POSTINGS"
 SKILLS = "JOB_SKILLS"
 
-_SCHEMAS = {LISTINGS: schemas.JOB_POSTINGS, SKILLS: schemas.JOB_SKILLS}
+_EXPORTS = {LISTINGS: schemas.JOB_POSTINGS, SKILLS: schemas.JOB_SKILLS}
+SCHEMAS = {table: StructType([*own, *schemas.PROVENANCE]) for table, own in _EXPORTS.items()}
+
 _MAIN_TEXT = {LISTINGS: "job_title", SKILLS: "job_skills"}
 _LOADS_NOTE = "loads"
 
 
+def read_table(warehouse: Version, table: str, parts: Collection[str] | None = None) -> DataFrame:
+    """A warehouse table or some of its parts; empty before anything has been loaded."""
+    if table not in warehouse:
+        return empty_frame(warehouse.spark, SCHEMAS[table])
+    return warehouse.read(table, parts)
+
+
 def bulk_load(
     warehouse: Store, load_id: str, listing_rows: DataFrame, skill_rows: DataFrame
 ) -> bool:
@@ -28,7 +43,7 @@ def bulk_load(
         return False
     sources = {LISTINGS: listing_rows, SKILLS: skill_rows}
     for table, rows in sources.items():
-        schemas.require_columns(rows.schema, _SCHEMAS[table], f"Rows for {table}", exact=True)
+        schemas.require_columns(rows.schema, _EXPORTS[table], f"Rows for {table}", exact=True)
     with warehouse.update() as draft:
         appends = (partial(_append_counted, draft, table, rows) for table, rows in sources.items())
         counts = run_together(warehouse.spark, *appends)
@@ -68,7 +83,7 @@ def control_totals(warehouse: Version) -> DataFrame:
 
 
 def _append_counted(draft: Draft, table: str, rows: DataFrame) -> int:
-    arrived = draft.append(table, rows.select(*_SCHEMAS[table].names)).count()
+    arrived = draft.append(table, conform(rows, SCHEMAS[table])).count()
     sent = rows.count()
     if arrived != sent:
         raise RuntimeError(f"{table} received {arrived} of {sent} rows; nothing was loaded")

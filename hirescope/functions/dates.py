@@ -1,4 +1,4 @@
-"""Calendar dates from ISO 8601 text.
+"""Calendar dates from text in ISO 8601 or in layouts that the user names.
 
 Spark's own casts would move a late-evening time to the next day and accept trailing junk, so the
 text is checked as a whole and then only its date part is read.
@@ -6,6 +6,10 @@ text is checked as a whole and then only its date part is read.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,21 +17,68 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
 _ZONE = "(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)"
 
+# What the letters of a layout stand for. The time of day is checked but not read.
+_FIELDS = {
+    "YYYY": "((?!0000)[0-9]{4})",
+    "MM": "([0-9]{2})",
+    "M": "([0-9]{1,2})",
+    "DD": "([0-9]{2})",
+    "D": "([0-9]{1,2})",
+    "hh": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
+
+class DateLayout(NamedTuple):
+    """A way of writing dates, such as `DD.MM.YYYY hh:mm`. Without a pattern it is ISO 8601."""
+
+    name: str
+    pattern: str | None = None
+
+    @classmethod
+    def named(cls, text: str) -> DateLayout:
+        """The layout `iso` or `us`, or else a pattern that is its own name."""
+        return {ISO.name: ISO, US.name: US}.get(text, cls(text, text))
+
+    def read(self, text: Column) -> Column:
+        """The day as written, if the whole text fits and the day exists; otherwise null."""
+        if self.pattern is None:
+            return _date_if(text, f"{_DATE}(?:[T ]{_TIME}{_ZONE}?)?")
+        parts = re.split(f"({'|'.join(_FIELDS)})", self.pattern)
+        groups = [field[0] for field in parts[1::2] if field.isupper()]
+        if sorted(groups) != ["D", "M", "Y"]:
+            raise ValueError(f"The layout {self.pattern} needs a year, a month and a day")
+        whole = r"\A" + "".join(_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
+        iso = "-".join(f"${groups.index(field) + 1}" for field in "YMD")
+        return F.when(text.rlike(whole), F.regexp_replace(text, whole, iso).try_cast("date"))
+
+
+ISO = DateLayout("iso")
+US = DateLayout("us", "MM/DD/YYYY")
+ISO_ONLY = (ISO,)
+
 
 def plain_date(text: Column) -> Column:
     """The date in `YYYY-MM-DD` text; null for anything else."""
     return _date_if(text, _DATE)
 
 
-def to_date_or_null(text: Column) -> Column:
-    """The day written in an ISO date or timestamp, whatever its zone; null for anything else."""
-    return _date_if(text, f"{_DATE}(?:[T ]{_TIME}{_ZONE}?)?")
+def to_date_or_null(text: Column, layouts: Sequence[DateLayout] = ISO_ONLY) -> Column:
+    """The day as the first layout that fits reads it, whatever its zone; null if none fits."""
+    return F.coalesce(*(layout.read(text) for layout in layouts))
 
 
-def to_date_strict(text: Column) -> Column:
+def to_date_strict(text: Column, layouts: Sequence[DateLayout] = ISO_ONLY) -> Column:
     """Like `to_date_or_null`, but text that is not a date fails the job."""
     complaint = F.raise_error(F.concat(F.lit("Not a valid date or time: "), text))
-    return F.when(text.isNotNull(), F.coalesce(to_date_or_null(text), complaint))
+    return F.when(text.isNotNull(), F.coalesce(to_date_or_null(text, layouts), complaint))
+
+
+def layout_of(text: Column, layouts: Sequence[DateLayout] = ISO_ONLY) -> Column:
+    """The name of the first layout that fits; without one, `missing` or `unreadable`."""
+    fitting = (F.when(layout.read(text).isNotNull(), layout.name) for layout in layouts)
+    return F.coalesce(*fitting, F.when(text != "", "unreadable").otherwise("missing"))
 
 
 def month_label(day: Column) -> Column:

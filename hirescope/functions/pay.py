@@ -1,7 +1,7 @@
 """Pay from the salary texts of a posting.
 
-The source does not say which period an amount covers, so hourly and yearly amounts are both taken
-as written.
+Most sources do not say which period an amount covers, so hourly and yearly amounts are both taken
+as written. Only `yearly_pay` converts them, where the period is known.
 """
 
 from __future__ import annotations
@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirescope.functions.expressions import lookup
+from hirescope.schemas import PAY_PERIOD
+from hirescope.settings import PERIODS_PER_YEAR
+
 _AMOUNT = r"\A[0-9]{1,12}(?:\.[0-9]{1,2})?\z"
 
 
@@ -20,3 +24,8 @@ def cents(text: Column) -> Column:
 def advertised_pay(low: str = "salary_min", high: str = "salary_max") -> Column:
     """The middle of the salary range, added up in cents so that equal middles compare equal."""
     return (cents(F.col(low)) + cents(F.col(high))) / 200
+
+
+def yearly_pay() -> Column:
+    """The advertised pay for a year; null for an unknown period, which is never guessed."""
+    return advertised_pay() * lookup(F.col(PAY_PERIOD), PERIODS_PER_YEAR, "int")

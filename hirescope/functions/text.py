@@ -43,6 +43,12 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(normalize_text(text), F.lit(f"[{WORD_CHARS}]{{2,}}"), 0)
 
 
+def natural_order(name: Column) -> Column:
+    """A sort key under which numbers in a name go by value, so that `day9` is before `day10`."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * 20 + "$0")
+    return F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
+
+
 def digest(text: Column) -> Column:
     """A short stand-in for long text that is only ever compared. Null stays null."""
     return F.sha2(text, 256)

@@ -33,13 +33,19 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def upsert(
-    existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]
+    existing: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lasting: Sequence[str] = (),
 ) -> DataFrame:
     """Merge two tables into one row per key, in a single shuffle, and add what happened to it.
 
     Columns are matched by name and are null on a side that lacks them. The row that is highest in
     `order` wins whole; nulls rank lowest and an incoming row wins a tie. `action` is `inserted`,
     `updated`, `unchanged` (replaced by equal values, `order` aside) or `kept`.
+
+    `lasting` names columns of `order`, such as an id, in which an existing key keeps its value.
     """
     both = union_by_name(
         existing.withColumn("_incoming", F.lit(False)),
@@ -57,8 +63,9 @@ def upsert(
         .when(F.col("_winner._values") == F.col("_before._values"), "unchanged")
         .otherwise("updated")
     )
-    unpacked = merged.select(*keys, "_winner.*", "_winner._values.*", action.alias("action"))
-    return unpacked.select(*columns, "action")
+    inherited = {name: F.coalesce(F.col("_before")[name], name) for name in lasting}
+    unpacked = merged.withColumn("action", action).select("*", "_winner.*", "_winner._values.*")
+    return unpacked.withColumns(inherited).select(*columns, "action")
 
 
 def _keep(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -12,6 +15,8 @@ from hirescope.scratch import freeze
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _MAX_LISTED_KEYS = 1_000
+_KEY_BANDS = 4_096
+_KEY_RANGES = 32
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -67,6 +72,28 @@ def split_heavy_keys(df: DataFrame, key: str, max_rows: int) -> tuple[DataFrame,
     return df.where(~is_heavy), df.where(is_heavy)
 
 
+def in_order_of(df: DataFrame, key: str) -> DataFrame:
+    """Arrange rows so that each file written from them holds its own range of the key, sorted."""
+    return df.repartitionByRange(key).sortWithinPartitions(key)
+
+
+def within_ranges_of(df: DataFrame, key: str) -> Column:
+    """A condition, made of a few ranges, that holds for every value of the integer `key` in `df`.
+
+    The widest gaps between the values are left out, so one stray value adds little. Parquet skips
+    the rest of a table that was written `in_order_of` the key.
+    """
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    band = F.shiftright(key, ((high - low) // _KEY_BANDS).bit_length())
+    bands = sorted(row[1:] for row in df.groupBy(band).agg(F.min(key), F.max(key)).collect())
+    gaps = [(below[1], above[0]) for below, above in zip(bands, bands[1:])]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _KEY_RANGES - 1])
+    ends = [low, *(end for gap in widest for end in gap), high]
+    return reduce(operator.or_, map(F.col(key).between, ends[::2], ends[1::2]))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("long")
     if isinstance(kind, (StringType, BinaryType)):

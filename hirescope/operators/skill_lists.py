@@ -106,7 +106,8 @@ def mentions(skill_rows: DataFrame) -> DataFrame:
 
 def mention_counts(skill_rows: DataFrame) -> DataFrame:
     """Each `skill` with its number of `mentions`."""
-    return mentions(skill_rows).groupBy("skill").agg(F.count("*").alias("mentions"))
+    items = skill_rows.select(F.explode(parse_skill_list(F.col("job_skills"))).alias("skill"))
+    return items.groupBy("skill").agg(F.count("*").alias("mentions"))
 
 
 def top_skills(skill_rows: DataFrame, k: int = 10) -> list[str]:
@@ -123,15 +124,24 @@ def long_form(skill_rows: DataFrame) -> DataFrame:
 
 
 def one_hot(
-    df: DataFrame, column: str, skills: Sequence[str], prefix: str | None = None
+    df: DataFrame,
+    column: str,
+    skills: Sequence[str],
+    prefix: str | None = None,
+    prefix_all: bool = False,
 ) -> DataFrame:
     """Add a 0/1 column named after each skill, telling whether the array `column` holds it.
 
     A skill with the name of an existing column gets `prefix` in front; without one it is refused.
+    With `prefix_all` every flag has the prefix, and replaces any column of that name.
     """
+    if prefix_all:
+        df = df.drop(*(prefix + skill for skill in skills))
     existing = {name.lower() for name in df.columns}
 
     def flag_column(skill: str) -> str:
+        if prefix_all:
+            return prefix + skill
         if skill.lower() not in existing:
             return skill
         if not prefix or (prefix + skill).lower() in existing.union(skills):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +20,11 @@ MAX_TERMS = 1_000
 BOOST_FACTOR = 3.0
 
 
+def english_stop_words() -> list[str]:
+    """Spark's own list, for jobs that are given no other."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def without_words(tokens: Column, stop_words: Collection[str]) -> Column:
     """The tokens that are not stop words, with their repeats."""
     return F.filter(tokens, lambda token: ~token.isin(list(stop_words)))

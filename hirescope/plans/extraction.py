@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.etl import cleaning, paging, staging
+from hirescope.etl import audits, cleaning, paging, staging
+from hirescope.functions.dates import ISO, US
 from hirescope.plans import sql_terms as sql
-from hirescope.schemas import PAGE_KEY, POSITION, POSTING_COLUMNS, POSTINGS
+from hirescope.schemas import PAGE_KEY, PAY_PERIOD, POSITION, POSTING_COLUMNS, POSTINGS
 from hirescope.scratch import scratch_folder
 from hirescope.sources.csv_files import read_export, write_csv
 from hirescope.sources.search_service import RecordedService
@@ -45,10 +46,10 @@ def flatten_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one flat row for each posting on the result pages, setting damaged pages aside."""
     pages = Tables(spark, data_dir).read("search_pages").dropDuplicates(list(PAGE_KEY))
     with Store.temporary(spark, "staging").update() as draft:
-        return staging.stage_pages(draft, pages).drop("fetched_at")
+        return staging.stage_pages(draft, pages).drop("fetched_at", PAY_PERIOD)
 
 
-FLATTEN_SEARCH_PAGES_SQL = f"""
+STAGED_PAGES_SQL = f"""
 WITH lists AS (
     SELECT *, json_extract(try_cast(body AS JSON), '$.SearchResult.SearchResultItems[*]') AS items
     FROM (SELECT DISTINCT * FROM search_pages)),
@@ -66,12 +67,14 @@ SELECT {sql.POSITION}, role,
     nullif(json_extract(d, '$.JobGrade')::VARCHAR, 'null') AS job_grade,
     d ->> '$.PositionRemuneration[0].MinimumRange' AS salary_min,
     d ->> '$.PositionRemuneration[0].MaximumRange' AS salary_max,
+    d ->> '$.PositionRemuneration[0].RateIntervalCode' AS pay_period,
     nullif(CASE json_type(d, '$.PositionSchedule')
         WHEN 'ARRAY' THEN json_extract(d, '$.PositionSchedule[0]')
         ELSE json_extract(d, '$.PositionSchedule') END::VARCHAR, 'null') AS employment_type,
     coalesce(lower(d ->> 'RemoteIndicator') = 'true', false) AS is_remote
 FROM descriptors WHERE json_type(d) = 'OBJECT'
 """
+FLATTEN_SEARCH_PAGES_SQL = f"SELECT * EXCLUDE (pay_period) FROM ({STAGED_PAGES_SQL})"
 
 
 def decode_posting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +89,26 @@ SELECT DISTINCT {sql.POSITION}, {sql.DECODED_FIELDS} FROM raw_postings
 """
 
 
+def recover_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the staged dates as ISO or else as MM/DD/YYYY, and tell which stay unreadable."""
+    return audits.date_readings(Tables(spark, data_dir).read("raw_postings"), [ISO, US])
+
+
+def _reading_sql(kind: str) -> str:
+    text = f"raw.{kind}_date"
+    us_date = rf"""CASE WHEN regexp_full_match({text}, '\d\d/\d\d/\d\d\d\d')
+        THEN try_strptime({text}, '%m/%d/%Y')::DATE END"""
+    return f"""coalesce({sql.iso_date(text)}, {us_date}) AS {kind}_date,
+        CASE WHEN {sql.iso_date(text)} IS NOT NULL THEN 'iso' WHEN {us_date} IS NOT NULL THEN 'us'
+            WHEN {text} <> '' THEN 'unreadable' ELSE 'missing' END AS {kind}_layout"""
+
+
+RECOVER_POSTING_DATES_SQL = f"""
+SELECT DISTINCT {sql.POSITION}, {_reading_sql("posted")}, {_reading_sql("close")}
+FROM raw_postings raw
+"""
+
+
 def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the city and state of each staged result and whether the state filter lets it pass."""
     tables = Tables(spark, data_dir)

@@ -133,6 +133,23 @@ GROUP BY ALL
 """
 
 
+def reclassify_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the listings that the proposed title rules would move between role groups."""
+    tables = Tables(spark, data_dir)
+    current, proposed = tables.title_rules(), tables.title_rules("proposed_title_rules")
+    return roles.moves_between_groups(tables.read("job_postings"), current, proposed)
+
+
+RECLASSIFY_AFTER_RULE_CHANGE_SQL = f"""
+SELECT from_group, to_group, from_group <> to_group AS moved, count(*) AS postings,
+    count(*) / sum(count(*)) OVER (PARTITION BY from_group) AS share
+FROM (
+    SELECT job_group AS from_group, {sql.job_group("job_title", "proposed_title_rules")} AS to_group
+    FROM ({sql.LISTINGS}))
+GROUP BY from_group, to_group
+"""
+
+
 def unclassified_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twenty commonest titles that still need a rule."""
     tables = Tables(spark, data_dir)
@@ -246,8 +263,18 @@ def cross_posted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CROSS_POSTED_JOBS_SQL = """
+WITH RECURSIVE described AS (
+    SELECT *, dense_rank() OVER (ORDER BY title, description) AS text_no,
+        dense_rank() OVER (ORDER BY title, replace(description, city, chr(1))) AS template_no
+    FROM stored_postings WHERE description <> ''),
+links AS (
+    SELECT DISTINCT one.text_no, other.text_no AS job
+    FROM described one JOIN described other USING (template_no)),
+reached AS (
+    SELECT * FROM links
+    UNION SELECT reached.text_no, links.job FROM reached JOIN links ON reached.job = links.text_no)
 SELECT min(stored_id) AS first_stored_id, title, count(*) AS postings,
     count(DISTINCT row(city, state)) AS cities, count(DISTINCT state) AS states
-FROM stored_postings WHERE description <> ''
-GROUP BY title, replace(description, city, '') HAVING cities > 1
+FROM described JOIN (SELECT text_no, min(job) AS job FROM reached GROUP BY ALL) USING (text_no)
+GROUP BY title, job HAVING cities > 1
 """

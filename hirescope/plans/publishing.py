@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.etl import analysis_tables, dashboard, deliveries, warehouse
+from hirescope.etl import analysis_tables, dashboard, deliveries, plain_csv, warehouse
 from hirescope.functions.expressions import column_named
 from hirescope.operators.joins import left_join_flagged
 from hirescope.operators.ranking import with_row_index
@@ -13,7 +13,6 @@ from hirescope.operators.skill_lists import long_form
 from hirescope.plans import sql_terms as sql
 from hirescope.reports.postings import both_sources
 from hirescope.schemas import JOB_POSTINGS
-from hirescope.scratch import scratch_folder
 from hirescope.sources.store import Store
 from hirescope.sources.tables import Tables
 
@@ -23,19 +22,16 @@ _CLASH_PREFIX = "skill_"
 
 def read_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered postings files into one typed table and quarantine what does not fit."""
-    drops = Tables(spark, data_dir).read_spread("csv_drops").where(F.col("dataset") == "postings")
-    folders = deliveries.unpack_drops(drops, f"{scratch_folder(spark, 'drops')}/files")
+    drops = deliveries.Drops(Tables(spark, data_dir).read("csv_drops"), ["postings"])
     with Store.temporary(spark, "records").update() as draft:
-        records = deliveries.load_folder(draft, folders["postings"], "postings")
-    file_id = deliveries.file_id_of(F.col("source_file")).alias("file_id")
-    return records.select(file_id, *JOB_POSTINGS.names)
+        records = deliveries.load_folder(draft, drops.folders["postings"], "postings")
+    return drops.with_file_id(records).select("file_id", *JOB_POSTINGS.names)
 
 
 def publish_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the jobs and skills tables from the delivered files and summarise what they hold."""
     tables = Tables(spark, data_dir)
-    landing = f"{scratch_folder(spark, 'drops')}/files"
-    folders = deliveries.unpack_drops(tables.read_spread("csv_drops"), landing)
+    folders = deliveries.Drops(tables.read("csv_drops")).folders
     output = Store.temporary(spark, "analysis")
     published = analysis_tables.publish(
         folders["postings"], folders["skills"], output, tables.title_rules(), _CLASH_PREFIX
@@ -43,6 +39,17 @@ def publish_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis_tables.summary(published)
 
 
+def analyze_plain_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the jobs and skills tables with every column of the files, and list their cells."""
+    tables = Tables(spark, data_dir)
+    drops, output = deliveries.Drops(tables.read("csv_drops")), Store.temporary(spark, "analysis")
+    published = plain_csv.analyze(
+        drops.folders["postings"], drops.folders["skills"], output, tables.title_rules()
+    )
+    cells = drops.with_file_id(plain_csv.cells(published))
+    return cells.select("table_name", "file_id", "record_no", "column_name", "value")
+
+
 def build_jobs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings with their role group and processing day, quarantining invalid times."""
     tables = Tables(spark, data_dir)

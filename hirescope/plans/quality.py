@@ -38,8 +38,8 @@ def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 EXTRACT_DRIFT_SQL = f"""
 WITH runs AS (
     SELECT run_id, count(*) AS n,
-        count(COLUMNS(* EXCLUDE ({sql.POSITION}, fetched_at, role, is_remote)))
-    FROM raw_postings GROUP BY run_id),
+        count(nullif(COLUMNS(* EXCLUDE ({sql.POSITION}, fetched_at, role, is_remote)), ''))
+    FROM (SELECT DISTINCT * FROM raw_postings) GROUP BY run_id),
 cells AS (
     SELECT *, n - filled AS gaps, sum(n) OVER everywhere AS all_n,
         sum(n - filled) OVER everywhere AS all_gaps

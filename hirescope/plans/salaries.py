@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirescope.etl import loads
 from hirescope.plans import sql_terms as sql
+from hirescope.plans.extraction import STAGED_PAGES_SQL
+from hirescope.plans.loading import MERGED_PAGES_SQL
 from hirescope.reports import pay
+from hirescope.scratch import scratch_folder
+from hirescope.sources.store import Store
 from hirescope.sources.tables import Tables
 
 _PAYS_SQL = f"SELECT *, {sql.PAY} AS pay FROM stored_postings"
-_SUMMARY_SQL = """count(stored_id) AS postings, count(pay) AS with_pay, min(pay) AS min_pay,
-    quantile_cont(pay, 0.25) AS q1_pay, median(pay) AS median_pay,
-    quantile_cont(pay, 0.75) AS q3_pay, max(pay) AS max_pay, avg(pay) AS mean_pay"""
+_AMOUNTS_SQL = """min(pay) AS min_pay, quantile_cont(pay, 0.25) AS q1_pay,
+    median(pay) AS median_pay, quantile_cont(pay, 0.75) AS q3_pay, max(pay) AS max_pay,
+    avg(pay) AS mean_pay"""
+_SUMMARY_SQL = f"count(stored_id) AS postings, count(pay) AS with_pay, {_AMOUNTS_SQL}"
 
 
 def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +28,28 @@ def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 SALARY_BY_ROLE_SQL = f"SELECT role, {_SUMMARY_SQL} FROM ({_PAYS_SQL}) GROUP BY role"
 
 
+def yearly_pay_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pages with their pay periods, and summarise what each searched role pays a year."""
+    tables = Tables(spark, data_dir)
+    extract = f"{scratch_folder(spark, 'extract')}/postings"
+    target = Store.temporary(spark, "postings")
+    postings = loads.run_etl(tables.read_spread("search_pages"), extract, target, tables.states())
+    return pay.yearly_distribution(postings, ["role"])
+
+
+YEARLY_PAY_BY_ROLE_SQL = f"""
+SELECT role, count(*) AS postings, count(pay) AS with_pay,
+    count(pay) FILTER (pay_period = 'PH') AS hourly, count(stated) - count(pay) AS unknown_period,
+    {_AMOUNTS_SQL}
+FROM (
+    SELECT role, pay_period, {sql.PAY} AS stated,
+        stated * CASE pay_period WHEN 'PA' THEN 1 WHEN 'PH' THEN 2080 END AS pay
+    FROM ({MERGED_PAGES_SQL})
+    JOIN (SELECT {sql.POSITION}, pay_period FROM ({STAGED_PAGES_SQL})) USING ({sql.POSITION}))
+GROUP BY role
+"""
+
+
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise what the postings that name each dictionary skill pay."""
     tables = Tables(spark, data_dir)

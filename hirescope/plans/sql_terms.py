@@ -31,8 +31,8 @@ def names_skill(text: str, skill: str) -> str:
         '(^|{NOT_WORD})X($|{NOT_WORD})'), false)"""
 
 
-def job_group(title: str) -> str:
-    return f"""coalesce((SELECT arg_min(rules.job_group, rule_pos) FROM title_rules rules
+def job_group(title: str, rules: str = "title_rules") -> str:
+    return f"""coalesce((SELECT arg_min(rules.job_group, rule_pos) FROM {rules} rules
         WHERE contains(lower({title}), pattern)), 'Other')"""
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hirescope.etl import deliveries, postings_table
+from hirescope.etl import deliveries, live_figures, postings_table, warehouse
 from hirescope.plans import sql_terms as sql
 from hirescope.plans.loading import MERGED_PAGES_SQL
 from hirescope.plans.skills import SKILL_MENTION_COUNTS_SQL, SKILLS_BY_ROLE_SQL
-from hirescope.scratch import scratch_folder
+from hirescope.schemas import POSTING_COLUMNS
 from hirescope.sources.store import Store
 from hirescope.sources.tables import Tables
 from hirescope.streaming import board_feed, search_feed
@@ -21,7 +20,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     target = postings_table.working_copy(tables.read("stored_postings"))
     pages = tables.stream("search_pages")
     search_feed.ingest_pages(pages, target, tables.states()).awaitTermination()
-    return postings_table.read_postings(target.latest())
+    return postings_table.read_postings(target.latest()).select(*POSTING_COLUMNS, "run_id")
 
 
 STREAM_INGEST_PAGES_SQL = f"SELECT {sql.POSTING_COLUMNS}, run_id FROM ({MERGED_PAGES_SQL})"
@@ -47,7 +46,7 @@ def stream_posting_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = Tables(spark, data_dir).stream("raw_postings")
     store = Store.temporary(spark, "sightings")
     search_feed.track_sightings(staged, store).awaitTermination()
-    return store.read(search_feed.SIGHTINGS)
+    return search_feed.read_sightings(store)
 
 
 STREAM_POSTING_SIGHTINGS_SQL = f"""
@@ -59,12 +58,21 @@ FROM raw_postings GROUP BY ALL
 
 def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered CSV file into the warehouse once, and return the log of the loads."""
-    drops = Tables(spark, data_dir).read_spread("csv_drops")
-    folders = deliveries.unpack_drops(drops, f"{scratch_folder(spark, 'drops')}/files")
+    drops = deliveries.Drops(Tables(spark, data_dir).read("csv_drops"))
     store = Store.temporary(spark, "warehouse")
-    board_feed.load_deliveries(folders, store).awaitTermination()
-    file_id = deliveries.file_id_of(F.col("source_file")).alias("file_id")
-    return board_feed.read_load_log(store).select(file_id, "dataset", "loaded", "rejected")
+    board_feed.load_deliveries(drops.folders, store).awaitTermination()
+    log = drops.with_file_id(board_feed.read_load_log(store))
+    return log.select("file_id", "dataset", "loaded", "rejected")
+
+
+def stream_warehouse_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a warehouse from the export, add the CSV deliveries and keep the dashboard current."""
+    tables = Tables(spark, data_dir)
+    store = Store.temporary(spark, "warehouse")
+    warehouse.bulk_load(store, "export", tables.read("job_postings"), tables.read("job_skills"))
+    folders = deliveries.Drops(tables.read("csv_drops")).folders
+    board_feed.feed_dashboard(folders, store, tables.title_rules()).awaitTermination()
+    return store.read(live_figures.FIGURES)
 
 
 def stream_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.etl import loads
 from hirescope.operators.tfidf import TfidfModel, build_vocabulary, term_counts
 from hirescope.plans import sql_terms as sql
+from hirescope.plans.loading import CLEAN_PAGES_SQL
 from hirescope.reports import keywords
-from hirescope.schemas import POSITION
+from hirescope.schemas import MERGE_KEY, POSITION
+from hirescope.scratch import scratch_folder
 from hirescope.sources.store import Store
 from hirescope.sources.tables import Tables
 
@@ -38,14 +41,17 @@ def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_vocabulary(stored, "description", tables.stop_words())
 
 
-DESCRIPTION_VOCABULARY_SQL = f"""
-SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index,
-    total AS occurrences, documents,
-    ln((1 + (SELECT count(*) FROM stored_postings)) / (1 + documents)) + 1 AS idf
-FROM (
-    SELECT term, sum(occurrences)::BIGINT AS total, count(*) AS documents
-    FROM ({DESCRIPTION_TERM_COUNTS_SQL}) GROUP BY term ORDER BY total DESC, term LIMIT 1000)
-"""
+def _vocabulary_sql(key: str, table: str) -> str:
+    return f"""
+    SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index,
+        total AS occurrences, documents,
+        ln((1 + (SELECT count(*) FROM {table})) / (1 + documents)) + 1 AS idf
+    FROM (
+        SELECT term, sum(occurrences)::BIGINT AS total, count(*) AS documents
+        FROM ({_term_counts_sql(key, table)}) GROUP BY term ORDER BY total DESC, term LIMIT 1000)"""
+
+
+DESCRIPTION_VOCABULARY_SQL = _vocabulary_sql("stored_id", "stored_postings")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +60,14 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.term_weights(stored, model, "stored_id")
 
 
-def _weights_sql(key: str, table: str) -> str:
+def _weights_sql(key: str, table: str, vocabulary: str = DESCRIPTION_VOCABULARY_SQL) -> str:
     return f"""
     SELECT *, weight * if(term IN (SELECT skill FROM skill_dictionary WHERE boosted), 3, 1)
         AS boosted_weight
     FROM (
         SELECT {key}, term, c.occurrences * idf
             / sqrt(sum(pow(c.occurrences * idf, 2)) OVER (PARTITION BY {key})) AS weight
-        FROM ({_term_counts_sql(key, table)}) c JOIN ({DESCRIPTION_VOCABULARY_SQL}) USING (term))"""
+        FROM ({_term_counts_sql(key, table)}) c JOIN ({vocabulary}) USING (term))"""
 
 
 TFIDF_WEIGHTS_SQL = _weights_sql("stored_id", "stored_postings")
@@ -109,6 +115,42 @@ FROM {_STAGED_SQL} LEFT JOIN best USING ({sql.POSITION}) LEFT JOIN missed USING
 """
 
 
+def load_postings_with_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pages under stable ids, and give the loaded postings their keywords and skills."""
+    tables = Tables(spark, data_dir)
+    merged = loads.load_with_keywords(
+        tables.read_spread("search_pages"),
+        f"{scratch_folder(spark, 'extract')}/postings",
+        Store.temporary(spark, "postings"),
+        tables.states(),
+        loads.Tagger(tables.skill_dictionary(), tables.stop_words()),
+        history=tables.read("stored_postings"),
+    )
+    lists = (F.array_join(name, ",").alias(name) for name in ("top_keywords", "skills_found"))
+    return merged.select("stored_id", "role", *MERGE_KEY, "origin", *lists)
+
+
+# Which id a new key gets is not fixed, so here it has none.
+LOADED_POSTINGS_SQL = f"""
+WITH incoming AS ({CLEAN_PAGES_SQL}),
+best AS (
+    SELECT {sql.POSITION}, {_BEST_TERMS_SQL} AS terms
+    FROM ({_weights_sql(sql.POSITION, "incoming", _vocabulary_sql(sql.POSITION, "incoming"))})
+    GROUP BY {sql.POSITION}),
+named AS (
+    SELECT {sql.POSITION}, string_agg(skill, ',' ORDER BY skill_pos) AS skills
+    FROM incoming JOIN skill_dictionary ON {sql.names_skill("description", "skill")} GROUP BY ALL),
+ids AS (SELECT row({sql.MERGE_KEY}) AS key, max(stored_id) AS id FROM stored_postings GROUP BY ALL)
+SELECT id AS stored_id, role, {sql.MERGE_KEY},
+    CASE WHEN run_id IS NULL THEN 'stored' WHEN id IS NULL THEN 'new' ELSE 'both' END AS origin,
+    if(run_id IS NULL, NULL, coalesce(array_to_string(terms, ','), '')) AS top_keywords,
+    if(run_id IS NULL, NULL, coalesce(skills, '')) AS skills_found
+FROM ({sql.merged("SELECT * FROM incoming")})
+LEFT JOIN best USING ({sql.POSITION}) LEFT JOIN named USING ({sql.POSITION})
+LEFT JOIN ids ON key IS NOT DISTINCT FROM row({sql.MERGE_KEY})
+"""
+
+
 def keywords_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each searched role by the ten terms that weigh most across its postings."""
     return keywords.by_role(*_fitted(Tables(spark, data_dir)))

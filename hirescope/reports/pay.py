@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import array_literal, lookup
-from hirescope.functions.pay import advertised_pay
+from hirescope.functions.pay import advertised_pay, yearly_pay
 from hirescope.functions.skills import match_skills
 from hirescope.operators.frames import small_frame
 from hirescope.operators.joins import join_nulls_equal
 from hirescope.operators.partitioning import lookup_side
 from hirescope.operators.quantiles import cumulative_counts, describe
+from hirescope.schemas import PAY_PERIOD
 from hirescope.settings import SKILL_NAMES
 
 QUARTILES = {"q1_pay": 0.25, "median_pay": 0.5, "q3_pay": 0.75}
@@ -29,6 +30,18 @@ def distribution(postings: DataFrame, by: Sequence[str]) -> DataFrame:
     return _summary(postings.withColumn("pay", advertised_pay()), by)
 
 
+def yearly_distribution(postings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `distribution` of yearly pay, with how many pays were `hourly` or of `unknown_period`."""
+    pays = postings.withColumn("pay", yearly_pay())
+    periods = pays.groupBy(*by).agg(
+        F.count_if(F.isnotnull("pay") & (F.col(PAY_PERIOD) == "PH")).alias("hourly"),
+        F.count_if(F.isnull("pay") & advertised_pay().isNotNull()).alias("unknown_period"),
+    )
+    counts = ["postings", "with_pay", "hourly", "unknown_period"]
+    amounts = ["min_pay", *QUARTILES, "max_pay", "mean_pay"]
+    return join_nulls_equal(_summary(pays, by), periods, by).select(*by, *counts, *amounts)
+
+
 def distribution_by_skill(postings: DataFrame, skills: Sequence[str] = SKILL_NAMES) -> DataFrame:
     """The `distribution` over the postings that name each skill, even if there are none."""
     naming = postings.withColumn("pay", advertised_pay()).select(

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import lookup
 from hirescope.functions.text import digest
 from hirescope.operators.dedup import group_by_wide_key
 from hirescope.operators.frames import union_by_name
+from hirescope.operators.graph import connected_components
 from hirescope.operators.joins import with_share
+from hirescope.operators.partitioning import join_back
 from hirescope.operators.titles import with_job_group
 from hirescope.settings import TITLE_RULES, TitleRule
 
+_ANY_CITY = "\x01"
+
 
 def by_location(postings: DataFrame) -> DataFrame:
     """Postings per state, as a share of all, and per city, as a share of its state."""
@@ -133,11 +137,22 @@ def reposts(postings: DataFrame) -> DataFrame:
 
 
 def cross_posts(postings: DataFrame) -> DataFrame:
-    """The jobs advertised in more than one city with the same title and text, city name aside."""
-    job = ["title", "text_key"]
-    described = postings.where(F.col("description") != "")
+    """The jobs advertised in more than one city with the same title and text.
+
+    Identical texts are always one job. Texts that differ only in naming their own cities are too.
+    """
+
+    def key(text: Column) -> Column:
+        return digest(F.to_json(F.array("title", text)))
+
+    job, text = ["title", "job"], F.col("description")
+    described = postings.where(text != "").withColumn("node", key(text))
+    localised = described.where((F.col("city") != "") & text.contains(F.col("city")))
+    template = key(F.replace(text, "city", F.lit(_ANY_CITY))).alias("template")
+    linked = connected_components(localised.select("node", template).distinct(), "node", "template")
     in_states = (
-        described.withColumn("text_key", digest(F.replace("description", "city")))
+        join_back(described, linked, "node", "left")
+        .withColumn("job", F.coalesce("component", "node"))
         .groupBy(*job, "state")
         .agg(
             F.min("stored_id").alias("first_stored_id"),

@@ -15,7 +15,7 @@ from hirescope.functions.expressions import lookup
 from hirescope.functions.text import name_key, squeeze
 from hirescope.operators.frames import small_frame
 from hirescope.operators.ranking import top_k, value_counts
-from hirescope.operators.titles import classified_listings, with_matching_rules
+from hirescope.operators.titles import classified_listings, with_job_group, with_matching_rules
 from hirescope.settings import UNCLASSIFIED, TitleRule
 
 PERIODS = {"week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}
@@ -159,6 +159,23 @@ def rule_coverage(listing_rows: DataFrame, rules: Sequence[TitleRule]) -> DataFr
     return all_rules.join(counts, "rule_pos", "left").fillna(0)
 
 
+def moves_between_groups(
+    listing_rows: DataFrame, current: Sequence[TitleRule], proposed: Sequence[TitleRule]
+) -> DataFrame:
+    """Where the listings of each current group would go under the proposed rules."""
+    now = with_job_group(listing_rows, rules=current).withColumnRenamed("job_group", "from_group")
+    pairs = (
+        classified_listings(now, proposed, "from_group")
+        .groupBy("from_group", F.col("job_group").alias("to_group"))
+        .agg(F.count("*").alias("postings"))
+    )
+    moved = F.col("from_group") != F.col("to_group")
+    share = F.col("postings") / F.sum("postings").over(Window.partitionBy("from_group"))
+    return pairs.select(
+        "from_group", "to_group", moved.alias("moved"), "postings", share.alias("share")
+    )
+
+
 def unmatched_titles(listing_rows: DataFrame, rules: Sequence[TitleRule], k: int = 20) -> DataFrame:
     """The `k` most common titles that no rule matches, ignoring case and spacing."""
     spellings = (

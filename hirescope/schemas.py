@@ -74,7 +74,10 @@ POSTINGS = _schema(
 POSTING_COLUMNS = tuple(POSTINGS.names)
 CLEAN_POSTINGS = StructType([*(RAW_POSTINGS[name] for name in POSITION), *POSTINGS])
 STORED_POSTINGS = StructType([StructField("stored_id", _LONG), *POSTINGS])
-MERGED_POSTINGS = StructType([*POSTINGS, StructField("run_id", _LONG)])
+
+# The service's code for what a salary covers. Only postings loaded from its pages have one.
+PAY_PERIOD = "pay_period"
+MERGED_POSTINGS = StructType([*STORED_POSTINGS, *_schema(pay_period=_TEXT, run_id=_LONG)])
 
 JOB_POSTINGS = _schema(
     posting_id=_LONG,
@@ -89,6 +92,11 @@ JOB_POSTINGS = _schema(
 )
 JOB_SKILLS = _schema(posting_id=_LONG, job_skills=_TEXT)
 
+# Where a row of a CSV file came from; records are counted from 1.
+PROVENANCE = _schema(source_file=_TEXT, record_no=_LONG)
+
+_TITLE_RULES = _schema(rule_pos=_LONG, pattern=_TEXT, job_group=_TEXT)
+
 TABLE_SCHEMAS = {
     "search_pages": SEARCH_PAGES,
     "raw_postings": RAW_POSTINGS,
@@ -98,7 +106,8 @@ TABLE_SCHEMAS = {
     "csv_drops": _schema(file_id=_LONG, dataset=_TEXT, content=_TEXT),
     "search_terms": _schema(term_pos=_LONG, role=_TEXT),
     "us_states": _schema(state=_TEXT, region=_TEXT),
-    "title_rules": _schema(rule_pos=_LONG, pattern=_TEXT, job_group=_TEXT),
+    "title_rules": _TITLE_RULES,
+    "proposed_title_rules": _TITLE_RULES,
     "skill_dictionary": _schema(skill=_TEXT, skill_pos=_LONG, skill_cluster=_TEXT, boosted=_FLAG),
     "stop_words": _schema(word=_TEXT),
 }

@@ -49,6 +49,9 @@ EMPLOYMENT_TYPES = {
     "6": "On-Call",
 }
 
+# The search service's codes for pay per year and per hour, with how many make a working year.
+PERIODS_PER_YEAR = {"PA": 1, "PH": 2_080}
+
 # The places whose postings are kept: the fifty states and the federal district.
 US_STATES = (
     "Alabama",

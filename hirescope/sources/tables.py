@@ -60,8 +60,8 @@ class Tables:
     def states(self) -> list[str]:
         return list(self.state_regions())
 
-    def title_rules(self) -> list[TitleRule]:
-        return sorted(TitleRule(*row) for row in self._setting("title_rules"))
+    def title_rules(self, table: str = "title_rules") -> list[TitleRule]:
+        return sorted(TitleRule(*row) for row in self._setting(table))
 
     def skill_dictionary(self) -> list[Skill]:
         rows = sorted(self._setting("skill_dictionary"), key=lambda row: (row.skill_pos, row.skill))

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hirescope.etl import warehouse
-from hirescope.etl.deliveries import DATASETS, QUARANTINE_COLUMNS, destination, parse_files
+from hirescope.etl import live_figures, warehouse
+from hirescope.etl.deliveries import QUARANTINE_COLUMNS, destination, parse_records
 from hirescope.functions.expressions import lookup
 from hirescope.operators.frames import empty_frame, union_by_name
+from hirescope.operators.partitioning import in_order_of, within_ranges_of
 from hirescope.operators.ranking import top_k
 from hirescope.operators.skill_lists import mention_counts, mentions
 from hirescope.operators.titles import with_job_group
 from hirescope.session import run_together
 from hirescope.settings import TITLE_RULES, TitleRule
-from hirescope.sources.csv_files import whole_files
+from hirescope.sources.csv_files import file_lines, join_records
 from hirescope.sources.files import stream_reader
 from hirescope.sources.store import Draft, Store
 from hirescope.streaming.upkeep import add_to_totals, first_arrivals, keep_current
@@ -37,29 +39,33 @@ _SEEN_SKILLS = "seen_skills"
 
 
 def load_deliveries(
-    folders: Mapping[str, str], store: Store, interval: str | None = None
+    folders: Mapping[str, str],
+    store: Store,
+    interval: str | None = None,
+    before_commit: Callable[[Draft], None] = lambda draft: None,
 ) -> StreamingQuery:
     """Append the records of each new CSV file to its warehouse table or to the `QUARANTINE`.
 
     `folders` gives the landing folder of `postings` and of `skills`. A file's rows and its line in
     the `LOAD_LOG` are committed together, and the log is counted from the rows as written.
     """
-    files = union_by_name(
+    lines = union_by_name(
         *(
-            whole_files(stream_reader(store.spark), folder).withColumn("dataset", F.lit(dataset))
+            file_lines(stream_reader(store.spark), folder).withColumn("dataset", F.lit(dataset))
             for dataset, folder in sorted(folders.items())
         )
     )
     columns = {
-        **{_WAREHOUSE_TABLES[name]: ["source_file", *DATASETS[name].names] for name in folders},
+        **{table: warehouse.SCHEMAS[table].names for table in map(_WAREHOUSE_TABLES.get, folders)},
         QUARANTINE: ["dataset", *QUARANTINE_COLUMNS],
         _HEADERS: ["dataset", "source_file", "record"],
     }
 
     def load(draft: Draft, batch: DataFrame) -> None:
+        raw = join_records(batch)
         records = union_by_name(
             *(
-                parse_files(batch.where(F.col("dataset") == name), name).withColumn(
+                parse_records(raw.where(F.col("dataset") == name), name).withColumn(
                     "dataset", F.lit(name)
                 )
                 for name in folders
@@ -73,8 +79,21 @@ def load_deliveries(
             F.count("reason").alias("rejected"),
         )
         draft.append(LOAD_LOG, log)
+        before_commit(draft)
+
+    return keep_current(lines, store, "deliveries", load, interval)
+
 
-    return keep_current(files, store, "deliveries", load, interval)
+def feed_dashboard(
+    folders: Mapping[str, str],
+    store: Store,
+    rules: Sequence[TitleRule] = TITLE_RULES,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Publish a warehouse's dashboard figures, then `load_deliveries` and keep them true."""
+    with store.update() as draft:
+        live_figures.catch_up(draft, rules)
+    return load_deliveries(folders, store, interval, partial(live_figures.catch_up, rules=rules))
 
 
 def read_load_log(store: Store) -> DataFrame:
@@ -144,20 +163,20 @@ def count_skills_by_role(
 
     Either side may come first by any delay, so nothing can ever be forgotten. Both sides are
     therefore remembered in append-only tables, not in join state, where a heavy id could not be
-    split. A batch reads only the id range that it covers and adds the matches that it completes.
+    split. A batch reads only the id ranges that it touches and adds the matches that it completes.
     """
     listings = with_job_group(listing_rows, "job_title", rules).select("posting_id", "job_group")
 
     def count(draft: Draft, batch: DataFrame) -> None:
-        low, high = batch.agg(F.min("posting_id"), F.max("posting_id")).first()
+        touched = within_ranges_of(batch, "posting_id") if _SEEN_LISTINGS in draft else None
 
         def remember(table: str, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
             """The rows known before this batch, and the rows that it adds."""
             known = empty_frame(draft.spark, arrived.schema)
             if table in draft:
-                known = draft.read(table).where(F.col("posting_id").between(low, high))
+                known = draft.read(table).where(touched)
             new = arrived.distinct().join(known, arrived.columns, "left_anti")
-            return known, draft.append(table, new)
+            return known, draft.append(table, in_order_of(new, "posting_id"))
 
         arrived_listings = batch.where(F.isnotnull("job_group")).select(*listings.columns)
         (old_listings, new_listings), (old_skills, new_skills) = run_together(

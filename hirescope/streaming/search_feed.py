@@ -10,13 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirescope.etl import postings_table
 from hirescope.etl.cleaning import clean
-from hirescope.etl.staging import STAGED, stage_pages, with_item_count
-from hirescope.functions.dates import month_label, to_date_or_null
+from hirescope.etl.staging import stage_more_pages, with_item_count
 from hirescope.operators.dedup import group_by_wide_key
-from hirescope.operators.joins import join_nulls_equal
 from hirescope.operators.partitioning import spread
 from hirescope.schemas import PAGE_KEY, POSITION, RAW_KEY
-from hirescope.scratch import freeze
 from hirescope.settings import US_STATES
 from hirescope.sources.store import Draft, Store
 from hirescope.streaming.upkeep import add_to_totals, first_arrivals, keep_current
@@ -38,14 +35,7 @@ def ingest_pages(
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        earlier = draft.read(STAGED) if STAGED in draft else None
-        staged = stage_pages(draft, spread(batch), append=True)
-        if earlier is not None:
-            runs = staged.select("run_id").distinct()
-            low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
-            in_range = earlier.where(F.col("run_id").between(low, high))
-            staged = staged.unionByName(in_range.join(runs, "run_id", "left_semi"))
-        postings_table.merge(draft, freeze(clean(staged, states)))
+        postings_table.merge(draft, clean(stage_more_pages(draft, spread(batch)), states))
 
     return keep_current(pages, target, "ingest", load, interval)
 
@@ -73,26 +63,47 @@ def watch_fetch_health(
 
 
 def track_sightings(staged: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep `SIGHTINGS`: when each posting was first and last fetched, and in how many runs.
+    """Keep what `read_sightings` returns.
 
-    The state of a posting grows by one number per run that returns it, not with its rows. The
-    table is partitioned by month of posting, and a batch rewrites only the months it touches.
+    A batch appends one summary per posting to `SIGHTINGS`, and reading merges a posting's
+    summaries. So the stream holds no state, and neither reads nor rewrites any history.
     """
     day = F.col("fetched_at").cast("date")
-    sightings = group_by_wide_key(staged, RAW_KEY).agg(
-        F.min(day).alias("first_seen"),
-        F.max(day).alias("last_seen"),
-        F.size(F.collect_set("run_id")).cast("long").alias("runs"),
-        F.min_by("role", F.struct(*POSITION)).alias("first_role"),
+
+    def record(draft: Draft, batch: DataFrame) -> None:
+        summaries = group_by_wide_key(batch, RAW_KEY).agg(
+            F.min(day).alias("first_seen"),
+            F.max(day).alias("last_seen"),
+            F.collect_set("run_id").alias("run_ids"),
+            F.min(F.struct(*POSITION, "role")).alias("first"),
+        )
+        draft.append(SIGHTINGS, summaries.drop("_hash"))
+
+    return keep_current(staged, store, SIGHTINGS, record, interval)
+
+
+def read_sightings(store: Store) -> DataFrame:
+    """When each posting was first and last fetched, in how many runs, and first for which role."""
+    return _merged(store.read(SIGHTINGS)).select(
+        *RAW_KEY,
+        "first_seen",
+        "last_seen",
+        F.size("run_ids").cast("long").alias("runs"),
+        F.col("first.role").alias("first_role"),
     )
-    month = month_label(to_date_or_null(F.col("posted_date")))
 
-    def record(draft: Draft, updated: DataFrame) -> None:
-        if SIGHTINGS in draft:
-            updated = freeze(updated)
-            touched = {label for (label,) in updated.select(month).distinct().collect()}
-            others = join_nulls_equal(draft.read(SIGHTINGS, touched), updated, RAW_KEY, "left_anti")
-            updated = updated.unionByName(others)
-        draft.replace_partitions(SIGHTINGS, updated, month)
 
-    return keep_current(sightings.drop("_hash"), store, SIGHTINGS, record, interval)
+def compact_sightings(store: Store) -> None:
+    """Leave one summary per posting, which makes reading cheaper and changes no result."""
+    with store.update() as draft:
+        draft.replace(SIGHTINGS, _merged(draft.read(SIGHTINGS)))
+
+
+def _merged(summaries: DataFrame) -> DataFrame:
+    merged = group_by_wide_key(summaries, RAW_KEY).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.array_distinct(F.flatten(F.collect_set("run_ids"))).alias("run_ids"),
+        F.min("first").alias("first"),
+    )
+    return merged.drop("_hash")

@@ -11,6 +11,12 @@ SETTINGS = {
     "search_terms": list(enumerate(SEARCH_TERMS[:3])),
     "us_states": [("Texas", "South"), ("Ohio", "Midwest"), ("New York", "Northeast")],
     "title_rules": TITLE_RULES[::-1],
+    "proposed_title_rules": [
+        (2, "data analyst", "Data Analyst"),
+        (1, "engineer", "Engineer"),
+        (0, "lead", "Other"),
+        (3, '"données"', "Data Analyst"),
+    ],
     "skill_dictionary": [
         (skill.name, place, skill.cluster, skill.boosted)
         for place, skill in enumerate(SKILL_DICTIONARY)

@@ -1,5 +1,6 @@
 """The command line, from arguments to stored tables."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,26 @@ def test_adopting_loading_and_exporting(spark, tmp_path):
     assert_rows(exported, [("Old", None), ("New", 1), ("Newer", 2)])
 
 
+def test_analysing_files_with_other_columns_us_dates_and_no_ids(store, tmp_path):
+    postings, skills = tmp_path / "postings.csv", tmp_path / "skills.csv"
+    postings.write_text(
+        "Job_Title,Day,pay.eur,record_no,last_processed_time\n"
+        "Data Analyst,Mon,007,x,03/04/2025\n"
+        "Data Analyst,Tue,,,13/04/2025\n"
+        "too,many,fields,in,this,one\n"
+    )
+    skills.write_text('link,job_skills\nabc,"SQL, Node.js"\n')
+    main(["analyze", str(postings), str(skills), str(store.root), "--date-layouts", "iso", "us"])
+
+    jobs, flagged = (store.read(name).drop("source_file") for name in ("jobs", "skills"))
+    assert jobs.columns[:5] == ["record_no", "job_title", "day", "pay.eur", "record_no_in_file"]
+    assert_rows(jobs, [(1, "Data Analyst", "Mon", "007", "x", "Data Analyst", date(2025, 3, 4))])
+    assert flagged.columns[-2:] == ["skill_node.js", "skill_sql"]
+    assert_rows(flagged, [(1, "abc", "SQL, Node.js", ["sql", "node.js"], 1, 1)])
+    assert_rows(store.read("jobs_invalid_times").select("record_no"), [(2,)])
+    assert_rows(store.read("jobs_quarantine").select("reason"), [("too_many_fields",)])
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory) -> Path:
     """A folder with a single row of every kind that a job can read."""
@@ -67,6 +88,7 @@ def inputs(spark, tmp_path_factory) -> Path:
         ("stream-health pages", "fetch_health", 1),
         ("stream-sightings staged", "sightings", 1),
         ("stream-deliveries postings_csv skills_csv", "load_log", 2),
+        ("stream-dashboard postings_csv skills_csv", "dashboard_figures", 1),
         ("stream-top-skills skills", "top_skills", 1),
         ("stream-role-share listings", "weekly_role_share", 7),
         ("stream-role-skills listings skills", "role_skills", 1),

@@ -2,10 +2,12 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from datetime import date
 from itertools import product
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -15,20 +17,38 @@ from hirescope.etl import deliveries
 from hirescope.plans import publishing, streams
 from hirescope.schemas import JOB_POSTINGS
 from hirescope.sources import csv_files
+from hirescope.sources.tables import Tables
 from tests.support import assert_rows, frame, read_rows, run_sql, tuples, write_tables
 
 AWKWARD = 'ab ,"\\\r\n\t\x00\ufeff#é\U0001f600'
 CELLS = st.text(AWKWARD, max_size=8)
 
 
+def lines_of(drop: dict) -> list[list[str]]:
+    lines = csv.reader(io.StringIO(drop["content"].removeprefix("\ufeff"), newline=""))
+    return [line for line in lines if line] or [[]]
+
+
+def named_cells(header: list[str], cells: list[str]) -> dict[str, str]:
+    named = zip((name.strip().lower() for name in header), cells)
+    return {name: cell for name, cell in named if cell not in csv_files.MISSING_TOKENS}
+
+
+def items_of(row: dict) -> list[str]:
+    return [item.strip().lower() for item in row.get("job_skills", "").split(",") if item.strip()]
+
+
+def top_ten(lists) -> list[str]:
+    mentions = Counter(item for items in lists for item in items)
+    return sorted(mentions, key=lambda skill: (-mentions[skill], skill))[:10]
+
+
 def records_of(drop: dict) -> tuple[list[dict], int]:
     """A delivered file's accepted records and its number of refused ones."""
-    lines = csv.reader(io.StringIO(drop["content"].removeprefix("\ufeff"), newline=""))
-    header, *records = [line for line in lines if line] or [[]]
+    header, *records = lines_of(drop)
     accepted = []
     for cells in records:
-        named = zip((name.strip().lower() for name in header), cells)
-        row = {name: cell for name, cell in named if cell not in csv_files.MISSING_TOKENS}
+        row = named_cells(header, cells)
         if len(cells) <= len(header) and re.fullmatch("[0-9]{1,18}", row.get("posting_id", "")):
             first_seen = real_date(row.get("first_seen", ""))
             accepted.append({**row, "posting_id": int(row["posting_id"]), "first_seen": first_seen})
@@ -70,12 +90,8 @@ def test_published_tables_agree_with_the_accepted_records(spark, data_dir, tmp_p
     rules = read_rows(data_dir, "title_rules")
     parsed = write_tables(tmp_path, job_postings=accepted("postings"), title_rules=rules)
     groups = run_sql(publishing.BUILD_JOBS_TABLE_SQL, parsed)["job_group"].to_pylist()
-    lists = [
-        [item.strip().lower() for item in row.get("job_skills", "").split(",")]
-        for row in accepted("skills")
-    ]
-    mentions = Counter(item for items in lists for item in items if item)
-    top = sorted(mentions, key=lambda skill: (-mentions[skill], skill))[:10]
+    lists = [items_of(row) for row in accepted("skills")]
+    top = top_ten(lists)
     assert_rows(
         publishing.publish_analysis_tables(spark, data_dir),
         [("jobs", group, count, len(groups)) for group, count in Counter(groups).items()]
@@ -97,20 +113,76 @@ def test_refused_records_are_kept_with_their_reason(spark, store, tmp_path):
     )
 
 
+def cells_read(spark, file: Path, content: str, columns: list[str]) -> list[tuple]:
+    file.write_bytes(content.encode())
+    records = csv_files.join_records(csv_files.file_lines(spark.read, str(file)))
+    picked = csv_files.pick_cells(records, columns).where("record_no > 0")
+    return sorted(tuples(picked.select("record_no", "cells")))
+
+
 @settings(max_examples=4, deadline=None, database=None)
 @given(st.lists(st.tuples(CELLS, CELLS), min_size=40, max_size=60))
-def test_records_split_back_into_the_cells_written(spark, rows):
+def test_records_split_back_into_the_cells_written(spark, tmp_path_factory, rows):
     content = io.StringIO(newline="")
     csv.writer(content).writerows([("B", "a"), *rows])
-    files = frame(spark, [("file", content.getvalue())], "source_file string, content string")
-    records = csv_files.split_records(files, ["a", "b"]).where("record_no > 0")
-    assert_rows(records.select("b", "a"), [(b or None, a or None) for b, a in rows])
+    file = tmp_path_factory.mktemp("csv") / "file.csv"
+    expected = [(number, [a or None, b or None]) for number, (b, a) in enumerate(rows, 1)]
+    assert cells_read(spark, file, content.getvalue(), ["a", "b"]) == expected
 
 
-def test_a_cell_with_a_great_many_quotes_does_not_overflow_the_stack(spark):
+def test_one_file_is_read_by_many_tasks_though_records_span_them(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    pick, content = random.Random(1), io.StringIO(newline="")
+    rows = [["x" + "".join(pick.choices(AWKWARD, k=size))] for size in [3, 20, 700] * 20]
+    csv.writer(content).writerows([["a"], *rows])
+    file = tmp_path / "large.csv"
+    assert cells_read(spark, file, content.getvalue(), ["a"]) == list(enumerate(rows, 1))
+    assert csv_files.file_lines(spark.read, str(file)).select("block").distinct().count() > 40
+
+
+def test_a_cell_with_a_great_many_quotes_does_not_overflow_the_stack(spark, tmp_path):
     content = 'a\n"' + 'x""' * 200_000 + '"\n'
-    files = frame(spark, [("file", content)], "source_file string, content string")
-    assert tuples(csv_files.split_records(files, ["a"]).select("a"))[1] == ('x"' * 200_000,)
+    assert cells_read(spark, tmp_path / "file.csv", content, ["a"]) == [(1, ['x"' * 200_000])]
+
+
+def test_all_files_of_a_dataset_land_in_one_folder(spark, awkward_dir):
+    drops = deliveries.Drops(Tables(spark, awkward_dir).read("csv_drops"))
+    files = spark.read.text(drops.folders["postings"], recursiveFileLookup=True).inputFiles()
+    assert len(files) == 6 and len({file.rpartition("/")[0] for file in files}) == 1
+
+
+def test_the_plain_analysis_returns_every_cell_that_python_reads(spark, data_dir, tmp_path):
+    def numbered(dataset: str) -> dict[tuple, dict]:
+        rows = {}
+        for drop in drops_of(data_dir, dataset):
+            header, *records = lines_of(drop)
+            for number, cells in enumerate(records, 1):
+                if len(cells) <= len(header):
+                    rows[drop["file_id"], number] = named_cells(header, cells)
+        return rows
+
+    jobs, skills = numbered("postings"), numbered("skills")
+    listings = [{**row, "posting_id": n, "first_seen": None} for n, row in enumerate(jobs.values())]
+    rules, places, tables = read_rows(data_dir, "title_rules"), list(jobs), []
+    parsed = write_tables(tmp_path, job_postings=listings, title_rules=rules)
+    for built in run_sql(publishing.BUILD_JOBS_TABLE_SQL, parsed).to_pylist():
+        place = places[built["posting_id"]]
+        added = {name: built[name] for name in ("job_group", "last_processed_time")}
+        tables.append(("jobs", place, jobs[place] | added))
+
+    lists = {place: items_of(row) for place, row in skills.items()}
+    top = top_ten(lists.values())
+    for place, items in lists.items():
+        flags = {f"skill_{skill}": int(skill in items) for skill in top}
+        added = {"job_skills_list": ",".join(items), **flags}
+        tables.append(("skills", place, skills[place] | added))
+    expected = [
+        (table, *place, name, str(value))
+        for table, place, row in tables
+        for name, value in row.items()
+        if value is not None
+    ]
+    assert_rows(publishing.analyze_plain_csv(spark, data_dir), expected)
 
 
 def test_every_short_awkward_text_survives_an_export_and_both_readers(spark, tmp_path):

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from hirescope.etl import audits, loads, postings_table, staging
 from hirescope.etl.cleaning import clean
+from hirescope.functions.dates import ISO, US
+from hirescope.plans import loading, text
 from hirescope.schemas import POSTINGS, RAW_POSTINGS, SEARCH_PAGES, STORED_POSTINGS, SchemaMismatch
 from hirescope.sources import database as databases
 from hirescope.sources.csv_files import read_export
+from hirescope.sources.files import land
 from hirescope.sources.store import Store
 from tests.rows import body, descriptor, page, staged, stored
-from tests.support import assert_rows, failing, frame, tuples
+from tests.support import assert_matches_sql, assert_rows, failing, frame, read_rows, tuples
 
 
 def table(store: Store, *columns: str):
@@ -38,6 +41,42 @@ def test_a_second_run_changes_nothing_and_the_extract_holds_one_load(spark, hist
     assert_rows(read_export(spark, extract, POSTINGS).select("title"), zip(["Data Analyst", "New"]))
 
 
+def test_a_load_takes_only_new_deliveries_from_pages_to_keywords(spark, history, tmp_path):
+    landing, extract = str(tmp_path / "pages"), str(tmp_path / "extract")
+
+    def load(run_id: int, *descriptors: dict) -> dict[str, int]:
+        land(frame(spark, [page(run_id, 0, 1, body(*descriptors))], SEARCH_PAGES), landing)
+        options = {"layouts": [ISO, US], "tagger": loads.Tagger()}
+        assert loads.load_new_pages(landing, extract, history, **options) == 1
+        return dict(tuples(table(history, "title", "stored_id")))
+
+    first = load(1, descriptor(), descriptor("New"))
+    second = load(2, descriptor("Newer"), descriptor("New", PublicationStartDate="03/01/2024"))
+    assert loads.load_new_pages(landing, extract, history) == 0
+    assert_rows(read_export(spark, extract, POSTINGS).select("title"), zip(["New", "Newer"]))
+    assert second == {"Data Analyst": 1, "Old": 2, "New": first["New"], "Newer": second["Newer"]}
+    assert 2 < second["New"] < second["Newer"] and table(history, "title").count() == 4
+    tags = ["python", "sql", "required"], ["python", "sql"]
+    expected = [(second[title], *tags) for title in ("Data Analyst", "New", "Newer")]
+    assert_rows(history.read(loads.KEYWORDS).drop("posted_date"), expected)
+
+
+def test_loaded_postings_match_their_sql_and_new_ids_are_unused(spark, data_dir):
+    loaded = text.load_postings_with_keywords(spark, data_dir)
+    fixed = loaded.withColumn("stored_id", F.when(F.col("origin") != "new", F.col("stored_id")))
+    assert_matches_sql(fixed, text.LOADED_POSTINGS_SQL, data_dir)
+    new = [row.stored_id for row in loaded.where("origin = 'new'").collect()]
+    old = {row["stored_id"] for row in read_rows(data_dir, "stored_postings")}
+    assert len(set(new) - old - {None}) == len(new)
+
+
+def test_a_history_without_ids_is_numbered(spark, store):
+    rows = frame(spark, [stored(7), stored(None, title="Unnumbered")], STORED_POSTINGS)
+    with store.update() as draft:
+        postings_table.adopt_history(draft, rows)
+    assert_rows(table(store, "stored_id", "title"), [(7, "Data Analyst"), (8, "Unnumbered")])
+
+
 def test_damaged_pages_are_reported_and_do_not_stop_the_load(spark, store, tmp_path):
     pages = [
         page(1, 0, 1, body(None, descriptor())),
@@ -138,6 +177,21 @@ def test_an_sql_table_from_another_system_keeps_its_own_columns(spark, database)
     assert_rows(merged, [(1, "Old", "seen"), (2, "Data Analyst", None)])
 
 
+def test_sql_rows_keep_their_ids_and_only_new_ones_are_numbered(spark, database):
+    database.append("postings", frame(spark, [stored(40), stored(7, title="Old")], STORED_POSTINGS))
+    cleaned = clean(frame(spark, [staged(title="New"), staged(item_pos=1)], RAW_POSTINGS))
+    loads.merge_into_database(cleaned, database, "postings")
+    merged = database.read("postings").select("stored_id", "title")
+    assert_rows(merged, [(7, "Old"), (40, "Data Analyst"), (41, "New")])
+
+
+def test_a_trial_merge_leaves_no_table_behind(spark, database, awkward_dir, monkeypatch):
+    monkeypatch.setenv(databases.URL_VARIABLE, database.url)
+    assert loading.upsert_sql_table(spark, awkward_dir).count() > 0
+    catalogue = spark.read.jdbc(database.url, "SYS.SYSTABLES").collect()
+    assert [row.TABLENAME for row in catalogue if row.TABLETYPE == "T"] == []
+
+
 def test_a_failed_write_keeps_the_old_sql_rows(spark, database):
     database.append("numbers", spark.range(2))
     database.append("numbers", spark.range(2, 3))

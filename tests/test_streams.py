@@ -9,15 +9,26 @@ from typing import NamedTuple
 
 import pytest
 
-from hirescope.etl import postings_table, staging, warehouse
+from hirescope.etl import live_figures, postings_table, staging, warehouse
+from hirescope.operators.partitioning import within_ranges_of
 from hirescope.plans import streams
-from hirescope.schemas import JOB_SKILLS, SEARCH_PAGES, TABLE_SCHEMAS
+from hirescope.plans.publishing import BUILD_DASHBOARD_LAYER_SQL
+from hirescope.schemas import JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS, SEARCH_PAGES, TABLE_SCHEMAS
 from hirescope.sources.files import land, stream_landed
 from hirescope.sources.store import Store, UnreadableStore
 from hirescope.streaming import board_feed, search_feed
 from tests.awkward_tables import awkward_tables
-from tests.rows import SETTINGS, body, descriptor, page
-from tests.support import assert_matches_sql, assert_rows, frame, write_tables
+from tests.rows import SETTINGS, body, descriptor, listing, page, staged
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    read_rows,
+    tuples,
+    write_tables,
+)
+from tests.test_csv_files import drops_of, records_of
 
 STATES = [state for state, _ in SETTINGS["us_states"]]
 
@@ -25,7 +36,7 @@ STATES = [state for state, _ in SETTINGS["us_states"]]
 class Job(NamedTuple):
     inputs: list[str]
     start: Callable
-    table: str
+    read: Callable
     statement: str
 
 
@@ -33,34 +44,37 @@ JOBS = {
     "ingest": Job(
         ["search_pages"],
         lambda pages, store: search_feed.ingest_pages(pages, store, STATES),
-        postings_table.TABLE,
+        lambda store: store.read(postings_table.TABLE).drop("stored_id", "pay_period"),
         streams.STREAM_INGEST_PAGES_SQL,
     ),
     "health": Job(
         ["search_pages"],
         search_feed.watch_fetch_health,
-        search_feed.FETCH_HEALTH,
+        lambda store: store.read(search_feed.FETCH_HEALTH),
         streams.STREAM_FETCH_HEALTH_SQL,
     ),
     "sightings": Job(
         ["raw_postings"],
         search_feed.track_sightings,
-        search_feed.SIGHTINGS,
+        search_feed.read_sightings,
         streams.STREAM_POSTING_SIGHTINGS_SQL,
     ),
     "top skills": Job(
-        ["job_skills"], board_feed.rank_skills, board_feed.TOP_SKILLS, streams.STREAM_TOP_SKILLS_SQL
+        ["job_skills"],
+        board_feed.rank_skills,
+        lambda store: store.read(board_feed.TOP_SKILLS),
+        streams.STREAM_TOP_SKILLS_SQL,
     ),
     "role share": Job(
         ["job_postings"],
         board_feed.follow_role_share,
-        board_feed.WEEKLY_ROLE_SHARE,
+        lambda store: store.read(board_feed.WEEKLY_ROLE_SHARE),
         streams.STREAM_WEEKLY_ROLE_SHARE_SQL,
     ),
     "role skills": Job(
         ["job_postings", "job_skills"],
         board_feed.count_skills_by_role,
-        board_feed.ROLE_SKILLS,
+        lambda store: store.read(board_feed.ROLE_SKILLS),
         streams.STREAM_SKILLS_BY_ROLE_SQL,
     ),
 }
@@ -93,7 +107,7 @@ def test_the_table_is_current_after_every_delivery(spark, store, tmp_path, name)
             sources.append(stream_landed(spark, str(tmp_path / table), schema))
         job.start(*sources, store).awaitTermination()
         so_far = write_tables(tmp_path / f"after-{step}", **SETTINGS, **arrived)
-        assert_matches_sql(store.read(job.table), job.statement, so_far)
+        assert_matches_sql(job.read(store), job.statement, so_far)
         if step == 1:
             crash_before_checkpointing(store)
 
@@ -115,6 +129,73 @@ def test_csv_files_are_loaded_once_each(store, tmp_path):
     assert_rows(store.read(board_feed.QUARANTINE).select("record"), [("x",)])
 
 
+def test_the_dashboard_equals_one_built_from_each_listings_last_row(spark, data_dir, tmp_path):
+    def in_order(table: str, dataset: str) -> list[dict]:
+        files = sorted(drops_of(data_dir, dataset), key=lambda drop: drop["file_id"])
+        return read_rows(data_dir, table) + [row for drop in files for row in records_of(drop)[0]]
+
+    latest = {row["posting_id"]: row for row in in_order("job_postings", "postings")}
+    combined = write_tables(
+        tmp_path,
+        job_postings=latest.values(),
+        job_skills=in_order("job_skills", "skills"),
+        title_rules=read_rows(data_dir, "title_rules"),
+    )
+    figures = rf"""
+        SELECT job_group, seniority, region, count(*) AS postings,
+            count(*) / sum(count(*)) OVER () AS share, sum(COLUMNS('has_(.*)'))::BIGINT AS "with_\1"
+        FROM ({BUILD_DASHBOARD_LAYER_SQL}) GROUP BY job_group, seniority, region"""
+    assert_matches_sql(streams.stream_warehouse_dashboard(spark, data_dir), figures, combined)
+
+
+def test_csv_files_update_the_figures_of_a_bulk_loaded_warehouse(spark, store, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("postings", "skills")}
+    for folder in folders.values():
+        Path(folder).mkdir()
+    listings = frame(spark, [listing(1), listing(2)], JOB_POSTINGS)
+    warehouse.bulk_load(store, "export", listings, frame(spark, [(3, "SQL")], JOB_SKILLS))
+
+    def figures_after(files: dict[str, str]):
+        for name, content in files.items():
+            (tmp_path / name).write_text(content)
+        board_feed.feed_dashboard(folders, store).awaitTermination()
+        return store.read(live_figures.FIGURES).select("region", "postings", "share", "with_sql")
+
+    assert_rows(figures_after({}), [("Europe", 2, 1.0, 0)])
+    moved = figures_after({"postings/10.csv": "posting_id,region\n1,x\n1,Asia\n2,\n3,Asia\n4,Asia"})
+    assert_rows(moved, [("Asia", 3, 0.75, 1), (None, 1, 0.25, 0)])
+    crash_before_checkpointing(store)
+    store.compact(warehouse.LISTINGS)
+    late = {"postings/9.csv": "posting_id\n1\n", "skills/1.csv": "posting_id,job_skills\n2,sql\n"}
+    assert_rows(figures_after(late), [("Asia", 3, 0.75, 1), (None, 1, 0.25, 1)])
+    assert store.read(warehouse.LISTINGS).count() == 8
+
+
+def test_a_late_row_does_not_make_a_batch_read_the_ids_in_between(spark, store):
+    with store.update() as draft:
+        history = draft.append("seen", spark.range(100_000))
+    batch = spark.range(99_900, 100_100).union(spark.range(5, 6))
+    read = history.where(within_ranges_of(batch, "id"))
+    assert read.count() == 101
+    assert "PushedFilters: [Or(" in physical_plan(read, "formatted")
+
+
+def test_a_batch_of_sightings_writes_only_its_own_postings(spark, store, tmp_path):
+    landing, written = str(tmp_path / "staged"), []
+    for rows in [staged(5, 0, n, title=str(n)) for n in range(50)], [staged(2, title="7")]:
+        land(frame(spark, rows, RAW_POSTINGS), landing)
+        stream = stream_landed(spark, landing, RAW_POSTINGS)
+        search_feed.track_sightings(stream, store).awaitTermination()
+        written.append(set(store.latest().folders(search_feed.SIGHTINGS)))
+    assert written[0] < written[1]
+    assert store.latest().read(search_feed.SIGHTINGS, written[1] - written[0]).count() == 1
+
+    before = tuples(search_feed.read_sightings(store))
+    search_feed.compact_sightings(store)
+    assert store.read(search_feed.SIGHTINGS).count() == 50
+    assert_rows(search_feed.read_sightings(store), before)
+
+
 def test_a_run_that_lands_in_pieces_still_credits_its_first_term(spark, store, tmp_path):
     landing = str(tmp_path / "pages")
     for term in (0, 1):
