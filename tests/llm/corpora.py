@@ -5,11 +5,20 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.support import frame
+from tests.support import arrow_table, frame
+
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+}
 
 # Made-up texts, deliberately odd: missing, blank, without letters, in other scripts or very long.
 ODD_TEXTS = [
@@ -26,6 +35,14 @@ ODD_TEXTS = [
 ]
 
 
+def write_corpus(folder: Path, **tables: Iterable) -> str:
+    """A folder with every table of a corpus; those not given are empty."""
+    for name, columns in TABLES.items():
+        rows = arrow_table(tables.get(name, []), StructType.fromDDL(columns))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return documents(spark, enumerate(texts))
 
