@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from hirescope.llm.arrays import offsets_of, owners, ranges, run_starts
+from hirescope.llm.arrays import owners, ranges, run_starts
 
 _NEVER = np.iinfo(np.int32).max
 

@@ -177,7 +177,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that are linked by a similarity of 0.85 in their 4-word shingles."""
-    return jaccard_join(_texts(spark, sf_dir), words=4, threshold=0.85)
+    return jaccard_join(_texts(spark, sf_dir), words=4, threshold=0.85, count_links=False)
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

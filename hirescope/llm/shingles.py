@@ -16,8 +16,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirescope.llm.arrays import distinct, run_starts
+from hirescope.llm.arrays import distinct, ranges, run_starts
 from hirescope.llm.tasks import map_texts, share, sliced
 from hirescope.llm.words import ASCII_LOWERED, ngram_hashes, split_words
 from hirescope.operators.partitioning import join_back
@@ -26,6 +27,8 @@ _SKETCH_CELLS = 2**20
 # A task reports the shingles that it meets this often among so many.
 _FREQUENT, _AMONG = 4, 2**21
 
+_PREFIXES = pa.schema({"shingle": pa.int64(), "doc_id": pa.int64(), "place": pa.int64()})
+
 
 class Shingling(NamedTuple):
     """Shingles of so many `words`, and the Jaccard similarity from which two sets are linked."""
@@ -71,14 +74,19 @@ def describe_set(text: Column, shingling: Shingling) -> Column:
     return map_texts(descriptions, text, "n_shingles bigint, spare int, digest binary")
 
 
-def candidate_blocks(texts: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
+def candidate_blocks(
+    texts: DataFrame, sets: DataFrame, shingling: Shingling, sketch: np.ndarray
+) -> DataFrame:
     """The rows of `sets` that may have a partner, with the `blocks` in which to look for it.
 
     All documents with a shingle in their prefix meet in the block of the first of them, so near
     copies meet in few blocks although they share many shingles. Each document spends its spare
     shingles on the commonest ones, which keeps stock phrases from gathering strangers.
+
+    No partner has any shingle that comes before the first one found in another prefix. The number
+    of the others is given as `most_shared`.
     """
-    prefixes = _prefixes(texts, shingling)
+    prefixes = _prefixes(texts, shingling, sketch)
     shared = (
         prefixes.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("block"))
@@ -86,27 +94,13 @@ def candidate_blocks(texts: DataFrame, sets: DataFrame, shingling: Shingling) ->
     )
     rarest_first = F.sort_array(F.collect_set(F.struct("holders", "shingle", "block")))["block"]
     held = join_back(prefixes, shared, "shingle")
-    held = held.groupBy("doc_id").agg(rarest_first.alias("blocks"))
+    held = held.groupBy("doc_id").agg(rarest_first.alias("blocks"), F.min("place").alias("place"))
     needed = F.slice("blocks", 1, F.greatest(F.size("blocks") - F.col("spare"), F.lit(0)))
-    return sets.join(held, "doc_id").withColumn("blocks", F.array_distinct(needed))
-
-
-def _prefixes(texts: DataFrame, shingling: Shingling) -> DataFrame:
-    shared = share(texts.sparkSession, _frequency_sketch(texts, shingling))
-
-    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            prefixes = []
-            for shingles in shingling.sets(batch["text"]):
-                order = np.argsort(shared.value[shingles % _SKETCH_CELLS], kind="stable")
-                prefixes.append(shingles[order[: shingling.prefix(len(shingles))]].view(np.int64))
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(prefix) for prefix in prefixes])
-            yield pa.record_batch({"shingle": np.concatenate(prefixes), "doc_id": ids})
+    located = sets.join(held, "doc_id").withColumn("blocks", F.array_distinct(needed))
+    return located.withColumn("most_shared", F.col("n_shingles") - F.col("place")).drop("place")
 
-    return texts.mapInArrow(first_shingles, "shingle bigint, doc_id bigint")
 
-
-def _frequency_sketch(texts: DataFrame, shingling: Shingling) -> np.ndarray:
+def frequency_sketch(texts: DataFrame, shingling: Shingling) -> np.ndarray:
     """A table of fixed size with roughly the logarithm of how common its cells' shingles are."""
 
     def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -136,3 +130,19 @@ def _frequency_sketch(texts: DataFrame, shingling: Shingling) -> np.ndarray:
     sketch = np.zeros(_SKETCH_CELLS, np.int8)
     sketch[levels["cell"].to_numpy()] = levels["level"].to_numpy()
     return sketch
+
+
+def _prefixes(texts: DataFrame, shingling: Shingling, sketch: np.ndarray) -> DataFrame:
+    shared = share(texts.sparkSession, sketch)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            prefixes = []
+            for shingles in shingling.sets(batch["text"]):
+                order = np.argsort(shared.value[shingles % _SKETCH_CELLS], kind="stable")
+                prefixes.append(shingles[order[: shingling.prefix(len(shingles))]].view(np.int64))
+            lengths = np.array([len(prefix) for prefix in prefixes])
+            ids, places = np.repeat(batch["doc_id"].to_numpy(), lengths), ranges(0, lengths)
+            yield pa.record_batch([np.concatenate(prefixes), ids, places], _PREFIXES)
+
+    return texts.mapInArrow(first_shingles, from_arrow_schema(_PREFIXES))
