@@ -17,7 +17,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 def add_band_keys(
     batches: Iterator[pa.RecordBatch], dimensions: int, bands: int, band_length: int
 ) -> Iterator[pa.RecordBatch]:
-    """Give each `id` its `band_keys`: a hash per band of `band_length` weighted MinHash values.
+    """Replace each vector by `band_keys`: a hash per band of `band_length` weighted MinHash values.
 
     Each value is the term that wins a race of exponential clocks, run at the speed of its squared
     weight (Moulton and Jiang, "Maximally Consistent Sampling", 2018).
@@ -36,7 +36,7 @@ def add_band_keys(
             keys[band] = (keys[band] + winners) * _MIXER
         offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * bands
         listed = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
-        yield batch.select(["id"]).append_column("band_keys", listed)
+        yield batch.append_column("band_keys", listed).drop_columns(["term_ids", "weights"])
 
 
 def best_partners(tile: pa.Table, threshold: float) -> pa.Table:
