@@ -14,7 +14,7 @@ from hirescope.operators.partitioning import broadcast_if_small
 from hirescope.schemas import JOB_POSTINGS, JOB_SKILLS
 from hirescope.scratch import freeze, scratch_folder
 from hirescope.session import shuffle_partitions
-from hirescope.sources.csv_files import file_lines, join_records, pick_cells
+from hirescope.sources.csv_records import file_lines, join_records, pick_cells
 from hirescope.sources.store import Draft
 
 DATASETS = {"postings": JOB_POSTINGS, "skills": JOB_SKILLS}

@@ -15,7 +15,7 @@ from hirescope.operators.frames import union_by_name
 from hirescope.schemas import PROVENANCE
 from hirescope.session import run_together
 from hirescope.settings import TITLE_RULES, TitleRule
-from hirescope.sources.csv_files import file_lines, header_names, join_records, pick_cells
+from hirescope.sources.csv_records import file_lines, header_names, join_records, pick_cells
 from hirescope.sources.store import PART_COLUMN, Draft, Store, Version
 
 FLAG_PREFIX = "skill_"

@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import AtomicType, StructType
 
-from hirescope.functions.expressions import array_literal, column_named
-from hirescope.functions.text import strip
-from hirescope.operators.partitioning import broadcast_if_small, lookup_side
-from hirescope.scratch import freeze, freeze_as_table
-from hirescope.session import shuffle_partitions
+from hirescope.functions.expressions import column_named
 from hirescope.sources.files import Location
 
 # What spreadsheets and export tools write for a missing value.
@@ -22,7 +15,6 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None"
 # Unless the escape's own escape is set too, the reader takes NUL for it and drops that character.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 _INFERRED_TYPES = ("bigint", "double")
-_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -60,112 +52,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     Without a schema, a column is numeric if all its values are, and text otherwise.
     """
     text = spark.read.options(**_DIALECT).csv(path, multiLine=True)
-    cells = text.withColumns({name: _unless_missing(column_named(name)) for name in text.columns})
+    cells = text.withColumns({name: unless_missing(column_named(name)) for name in text.columns})
     types = {field.name: field.dataType for field in schema} if schema else _infer_types(cells)
     return cells.select(*(column_named(name).cast(kind) for name, kind in types.items()))
 
 
-def file_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Each `line` under a path, with its `source_file` and the `block` of it that a task read."""
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-
-
-def join_records(lines: DataFrame) -> DataFrame:
-    """Each raw `record` of `file_lines`, still in reading order, with its `record_no` in the file.
-
-    Spark's own reader gives a file with quoted line breaks to one task, and cannot tell an empty
-    last field from an absent one. But a line starts a record exactly if an even number of quotes
-    precede it. So each block counts its records for both cases, and a few totals per block then
-    settle which one holds. A file of any size is thus read in parallel, a line at a time.
-
-    Every file has a record 0, its header, even if that is empty. Other blank lines are skipped, and
-    further columns of the files are carried along.
-    """
-    line, odd, block = F.col("line"), F.col("odd"), ["source_file", "block"]
-    file = [name for name in lines.columns if name not in ("block", "line")]
-    so_far = Window.partitionBy(*block).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    filled = ~line.isin("", "\r")
-    counted = freeze_as_table(
-        lines.withColumns({"place": F.monotonically_increasing_id(), "quotes": quotes})
-        .repartition(shuffle_partitions(lines.sparkSession), *block)
-        .withColumn("odd", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
-        .withColumns(
-            {
-                "if_outside": F.count_if(filled & ~odd).over(so_far),
-                "if_inside": F.count_if(filled & odd).over(so_far),
-            }
-        ),
-        "lines",
-    )
-
-    before = Window.partitionBy("source_file").orderBy("block")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    started = F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    totals = (F.max(name).alias(name) for name in ("if_outside", "if_inside"))
-    blocks = freeze(
-        counted.groupBy(*file, "block")
-        .agg(F.sum("quotes").alias("quotes"), *totals)
-        .withColumn("inside", F.zeroifnull(F.sum("quotes").over(before)) % 2 == 1)
-        .withColumn("earlier", F.zeroifnull(F.sum(started).over(before)))
-        .withColumn("blank", F.sum(started).over(Window.partitionBy("source_file")) == 0)
-    )
-    numbered = counted.join(broadcast_if_small(blocks.select(*block, "inside", "earlier")), block)
-    numbered = numbered.withColumn("record_no", F.col("earlier") + started - 1)
-
-    is_part = (odd != F.col("inside")) | (F.col("quotes") % 2 == 1)
-    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
-    long = numbered.where(is_part).groupBy(*file, "record_no").agg(F.array_join(parts, "\n"))
-    records = numbered.where(filled & ~is_part).select(*file, "record_no", "line").union(long)
-    records = records.union(blocks.where("blank AND block = 0").select(*file, F.lit(0), F.lit("")))
-    return records.select(*file, "record_no", F.rtrim(line, F.lit("\r")).alias("record"))
-
-
-def header_names(records: DataFrame) -> list[str]:
-    """The trimmed, lower-case names in the headers of `join_records`, leftmost first."""
-    names = _headers(records).select(F.posexplode("header").alias("place", "name"))
-    firsts = names.groupBy("name").agg(F.min("place").alias("place")).select("place", "name")
-    return [name for _, name in sorted(firsts.collect())]
-
-
-def pick_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the `cells` under `columns`, by each file's own header, and if a record is `too_wide`."""
-    places = F.transform(array_literal(columns), lambda name: F.array_position("header", name) - 1)
-    layouts = _headers(records).select(
-        "source_file", places.cast("array<int>").alias("places"), F.size("header").alias("width")
-    )
-    # As a generator, the splitting is not repeated in every filter that Spark pushes down.
-    written = F.explode_outer(F.array(_cells(F.col("record"))))
-    cells = F.transform("places", lambda place: _unless_missing(F.get("written", place)))
-    return (
-        records.join(lookup_side(layouts), "source_file")
-        .withColumn("written", written)
-        .withColumns({"too_wide": F.size("written") > F.col("width"), "cells": cells})
-        .select(*records.columns, "too_wide", "cells")
-    )
-
-
-def _headers(records: DataFrame) -> DataFrame:
-    names = F.transform(_cells(F.col("record")), lambda name: F.lower(strip(name)))
-    return records.where(F.col("record_no") == 0).select("source_file", names.alias("header"))
-
-
-def _cells(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    unquoted = F.transform(written, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
-
-
-def _unquote(cell: Column) -> Column:
-    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell)
-
-
-def _unless_missing(cell: Column) -> Column:
+def unless_missing(cell: Column) -> Column:
+    """The cell, or null if it is one of the `MISSING_TOKENS`."""
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 

@@ -20,7 +20,7 @@ from hirescope.operators.skill_lists import mention_counts, mentions
 from hirescope.operators.titles import with_job_group
 from hirescope.session import run_together
 from hirescope.settings import TITLE_RULES, TitleRule
-from hirescope.sources.csv_files import file_lines, join_records
+from hirescope.sources.csv_records import file_lines, join_records
 from hirescope.sources.files import stream_reader
 from hirescope.sources.store import Draft, Store
 from hirescope.streaming.upkeep import add_to_totals, first_arrivals, keep_current

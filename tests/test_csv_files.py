@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from hirescope.etl import deliveries
 from hirescope.plans import publishing, streams
 from hirescope.schemas import JOB_POSTINGS
-from hirescope.sources import csv_files
+from hirescope.sources import csv_files, csv_records
 from hirescope.sources.tables import Tables
 from tests.support import assert_rows, frame, read_rows, run_sql, tuples, write_tables
 
@@ -115,8 +115,8 @@ def test_refused_records_are_kept_with_their_reason(spark, store, tmp_path):
 
 def cells_read(spark, file: Path, content: str, columns: list[str]) -> list[tuple]:
     file.write_bytes(content.encode())
-    records = csv_files.join_records(csv_files.file_lines(spark.read, str(file)))
-    picked = csv_files.pick_cells(records, columns).where("record_no > 0")
+    records = csv_records.join_records(csv_records.file_lines(spark.read, str(file)))
+    picked = csv_records.pick_cells(records, columns).where("record_no > 0")
     return sorted(tuples(picked.select("record_no", "cells")))
 
 
@@ -137,7 +137,14 @@ def test_one_file_is_read_by_many_tasks_though_records_span_them(spark, tmp_path
     csv.writer(content).writerows([["a"], *rows])
     file = tmp_path / "large.csv"
     assert cells_read(spark, file, content.getvalue(), ["a"]) == list(enumerate(rows, 1))
-    assert csv_files.file_lines(spark.read, str(file)).select("block").distinct().count() > 40
+    assert csv_records.file_lines(spark.read, str(file)).select("block").distinct().count() > 40
+
+
+def test_a_quote_inside_an_unquoted_cell_is_text(spark, tmp_path):
+    content = 'a,b\n27" screen,x\n5","two\nlines"\nlast,y\n'
+    expected = [['27" screen', "x"], ['5"', "two\nlines"], ["last", "y"]]
+    found = cells_read(spark, tmp_path / "file.csv", content, ["a", "b"])
+    assert found == list(enumerate(expected, 1))
 
 
 def test_a_cell_with_a_great_many_quotes_does_not_overflow_the_stack(spark, tmp_path):
