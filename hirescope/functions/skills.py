@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import let
+from hirescope.functions.expressions import array_literal, let, lookup
 from hirescope.functions.text import SPACE_CHARS, WORD_CHARS, normalize_text
 
 _LIST_ITEM = f"[^,{SPACE_CHARS}](?:[^,]*[^,{SPACE_CHARS}])?"
@@ -16,6 +18,9 @@ _LIST_ITEM = f"[^,{SPACE_CHARS}](?:[^,]*[^,{SPACE_CHARS}])?"
 # Java looks behind by whole code points only if the pattern itself has one beyond U+FFFF.
 _WORD_CHAR = f"[{WORD_CHARS}\U00010400]"
 
+# Up to this many skills, searching a text for each is quicker than looking up its words.
+_FEW_SKILLS = 64
+
 
 def parse_skill_list(text: Column) -> Column:
     """The stripped, lower-case, non-empty items of a list, in order and with repeats."""
@@ -28,6 +33,8 @@ def match_skills(text: Column, skills: Sequence[str]) -> Column:
     def matches(lowered: Column) -> Column:
         return F.array(*(F.when(_names(lowered, skill), skill) for skill in skills))
 
+    if len(skills) > _FEW_SKILLS:
+        return let(normalize_text(text), lambda lowered: _match_by_first_word(lowered, skills))
     return F.array_compact(let(normalize_text(text), matches).cast("array<string>"))
 
 
@@ -37,8 +44,26 @@ def flag_name(skill: str) -> str:
 
 
 def _names(lowered: Column, skill: str) -> Column:
-    # The byte search rules most texts out cheaply. With the literal first in the pattern, the
-    # matcher too skips ahead to it and tests the borders only there.
+    # The byte search rules most texts out cheaply.
+    return lowered.contains(skill) & lowered.rlike(_as_whole_words(skill))
+
+
+def _match_by_first_word(lowered: Column, skills: Sequence[str]) -> Column:
+    """Try only the skills whose first word the text has, and those that have no word."""
+    by_word = {}
+    for place, skill in enumerate(skills):
+        runs = groupby(skill, lambda char: char == "_" or unicodedata.category(char)[0] in "LN")
+        first_word = next(("".join(run) for is_word, run in runs if is_word), "")
+        by_word.setdefault(first_word, []).append(place)
+    words = F.array_union(F.regexp_extract_all(lowered, F.lit(f"[{WORD_CHARS}]+"), 0), F.lit([""]))
+    opening = F.filter(words, lambda word: word.isin(list(by_word)))
+    places = F.flatten(F.transform(opening, lambda word: lookup(word, by_word, "array<int>")))
+    patterns = array_literal(map(_as_whole_words, skills))
+    named = F.filter(F.sort_array(places), lambda place: F.rlike(lowered, patterns[place]))
+    return F.transform(named, lambda place: array_literal(skills)[place])
+
+
+def _as_whole_words(skill: str) -> str:
+    # With the literal first, the matcher skips ahead to it and tests the borders only there.
     literal = re.escape(skill)
-    whole_word = f"{literal}(?!{_WORD_CHAR})(?<!{_WORD_CHAR}{literal})"
-    return lowered.contains(skill) & lowered.rlike(whole_word)
+    return f"{literal}(?!{_WORD_CHAR})(?<!{_WORD_CHAR}{literal})"

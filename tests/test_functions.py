@@ -93,6 +93,10 @@ def test_skills_match_as_whole_words_in_dictionary_order(spark):
     dictionary = ["python", "r", "sql", "excel", "power bi", "c++"]
     check(spark, lambda value: skills.match_skills(value, dictionary), cases)
 
+    large = [*dictionary, ".net", "++", *(f"power tool {number}" for number in range(100))]
+    cases["Power tool 7, .NET ++ asp.net"] = [".net", "++", "power tool 7"]
+    check(spark, lambda value: skills.match_skills(value, large), cases)
+
 
 def test_tokens_keep_accents_and_need_two_characters(spark):
     cases = {"PL/SQL or R, Résumé_2 x": ["pl", "sql", "or", "résumé_2"], None: []}
