@@ -30,7 +30,7 @@ from hirescope.scratch import KEEP_SETTING
 from hirescope.session import build_session
 from hirescope.settings import SEARCH_TERMS, TITLE_RULES, US_STATES, TitleRule
 from hirescope.sources import search_service
-from hirescope.sources.csv_files import write_csv
+from hirescope.sources.csv_files import read_csv, write_csv
 from hirescope.sources.database import Database
 from hirescope.sources.files import read_landed, stream_landed
 from hirescope.sources.store import Store
@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "skills": {"help": "Parquet folder of the job board's skills rows"},
     "postings_csv": {"help": "folder of delivered postings files"},
     "skills_csv": {"help": "folder of delivered skills files"},
+    "csv_path": {"help": "CSV file, or folder of files that share one header"},
     "extract": {"help": "folder for this load's CSV extract"},
     "run_id": {"type": int, "help": "number of this extract run; later runs need higher ones"},
     "load_id": {"help": "name of this load; a name that was loaded before is skipped"},
@@ -118,6 +119,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
     _deliver(search_feed.read_sightings(store) if is_log else store.read(args.table), args)
 
 
+@_command("csv_path", *_OUTPUTS)
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Show or copy any CSV data, with missing values as null and numeric columns as numbers."""
+    _deliver(read_csv(spark, args.csv_path), args)
+
+
 @_command("store", "table", "--sort-by")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of an appended table. Run it while no other job writes to the store."""

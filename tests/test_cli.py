@@ -44,6 +44,12 @@ def test_adopting_loading_and_exporting(spark, tmp_path):
     assert_rows(exported, [("Old", None), ("New", 1), ("Newer", 2)])
 
 
+def test_a_csv_file_is_converted_with_its_types(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("title,pay\nClerk,NA\nChef,7.5\n")
+    main(["convert", f"{tmp_path}/in.csv", "--parquet", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("Clerk", None), ("Chef", 7.5)])
+
+
 def test_analysing_files_with_other_columns_us_dates_and_no_ids(store, tmp_path):
     postings, skills = tmp_path / "postings.csv", tmp_path / "skills.csv"
     postings.write_text(
