@@ -4,4 +4,4 @@ Two sources feed the library. A paged search service yields *postings*, which ar
 into a lasting table. A job board exports *listings* and the skills that each one asks for.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
