@@ -48,13 +48,15 @@ class Criteria(NamedTuple):
 
     A passage retrieves it by reaching `min_score` times the BM25 score that a piece of it gives
     itself. The overlap of its question or answer is the share of terms inside runs of `run_terms`
-    that the document has near that passage. Parts with `min_overlap` count as copied, and they must
-    come to `min_terms` terms or to the whole item: a short answer alone proves nothing.
+    that the document has near that passage. Either part needs `min_part_overlap`, or both together
+    `min_item_overlap`. And these terms must number `min_terms` or be the whole item, because a
+    short answer alone proves nothing.
     """
 
-    min_score: float = 0.45
+    min_score: float = 0.4
     run_terms: int = 4
-    min_overlap: float = 0.7
+    min_part_overlap: float = 0.7
+    min_item_overlap: float = 0.5
     min_terms: int = 8
 
 
@@ -76,7 +78,8 @@ def find_leaks(
 
     `items` has an integer `item_id`, a `question` and an `answer`. A part that is null or has no
     terms has a null overlap, and an item or a document without terms matches nothing. Repeated
-    items count once. `text_hash` tells apart documents whose ids are equal or null.
+    items count once. `text_hash` tells apart documents whose ids are equal or null. If either table
+    is empty, so is the result.
 
     The index is broadcast in shards of about `shard_terms` terms, each of which takes one scan of
     the corpus. The weights come from all items, so the result does not depend on the shards.
@@ -173,13 +176,13 @@ class _ItemIndex:
         parts = [self.items[name][item].values.to_numpy() for name in ("question", "answer")]
         length = sum(map(len, parts))
         nearby = hashes[max(start - length, 0) : start + 2 * PIECE_TERMS + length]
-        overlaps = [_overlap(part.view(np.uint64), nearby, criteria.run_terms) for part in parts]
-        copied = sum(
-            len(part)
-            for part, overlap in zip(parts, overlaps)
-            if len(part) and overlap >= criteria.min_overlap
+        copied = [_copied_terms(part.view(np.uint64), nearby, criteria.run_terms) for part in parts]
+        overlaps = [count / len(part) if len(part) else None for count, part in zip(copied, parts)]
+        is_leak = sum(copied) >= min(criteria.min_terms, length) and (
+            max(filter(None, overlaps), default=0) >= criteria.min_part_overlap
+            or sum(copied) >= criteria.min_item_overlap * length
         )
-        return overlaps if copied >= min(criteria.min_terms, length) else None
+        return overlaps if is_leak else None
 
 
 def _search(
@@ -200,13 +203,13 @@ def _search(
             yield pa.record_batch(list(zip(*leaks)), _LEAKS)
 
 
-def _overlap(part: np.ndarray, nearby: np.ndarray, run_terms: int) -> float | None:
+def _copied_terms(part: np.ndarray, nearby: np.ndarray, run_terms: int) -> int:
     if not len(part):
-        return None
+        return 0
     run = min(run_terms, len(part))
     present = set(ngram_hashes(nearby, run).tolist())
     found = [gram in present for gram in ngram_hashes(part, run).tolist()]
-    return float(np.mean(np.convolve(found, np.ones(run)) > 0))
+    return np.count_nonzero(np.convolve(found, np.ones(run)))
 
 
 def _term_hashes(name: str) -> Column:

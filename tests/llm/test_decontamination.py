@@ -69,10 +69,11 @@ def test_verification_tells_copies_from_texts_that_merely_share_words(spark):
     rng = random.Random(3)
     question, answer = prose(rng, 40), "yes indeed"
     leaked = [f"{question.upper().replace(' ', ', ')}? “Yes—indeed!”", edited(rng, question, 2)]
+    leaked.append(" ".join(words(question)[10:32]))
     harmless = [" ".join(rng.sample(words(question), 40)), answer, question[:60]]
     docs = corpus(spark, leaked + harmless)
     leaks = find_leaks(docs, frame(spark, [(7, question, answer)], ITEMS))
-    assert_rows(leaks.select("doc_id", "answer_overlap"), [(0, 1.0), (1, 0.0)])
+    assert_rows(leaks.select("doc_id", "answer_overlap"), [(0, 1.0), (1, 0.0), (2, 0.0)])
 
 
 def test_odd_rows_and_items_are_judged_one_by_one(spark):
