@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from hirescope.llm.arrays import offsets_of, portions, ranges
 from hirescope.llm.merges import Merges
 from hirescope.llm.pieces import Splitter, character_kinds
-from hirescope.llm.tasks import map_texts, share, tokenizer_file
+from hirescope.llm.tasks import map_texts, share, tokenizer_file, with_fields
 
 # A piece is encoded once per slice, so slices are larger than elsewhere.
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 _SLICE_TOKENS = 2**18
 
 
@@ -97,6 +97,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
     return encoded.withColumn("decoded", spelled("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
+    """`encode` and then `decode` in one step, so that a task needs one Python worker, not two."""
+    shared = share(docs.sparkSession, tokenizer or Tokenizer())
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    fields = "token_ids array<int>, decoded string"
+    return with_fields(docs, map_texts(both_ways, F.col("text"), fields, _SLICE_BYTES))
+
+
 def _sizes(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 

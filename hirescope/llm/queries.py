@@ -182,9 +182,8 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and digest both its token ids and the decoded text."""
-    tokenizer = bpe.Tokenizer()
     ids = F.col("token_ids")
-    return bpe.decode(bpe.encode(_texts(spark, sf_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(_texts(spark, sf_dir)).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),

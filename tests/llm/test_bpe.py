@@ -98,10 +98,11 @@ def test_only_words_with_a_failing_pair_are_merged(monkeypatch):
 def test_odd_and_repeated_rows_make_the_round_trip(spark, tokenizer, library):
     rows = [*enumerate(ODD_TEXTS), (None, "one<|endoftext|>two"), (3, "x")]
     docs = with_extra_columns(documents(spark, rows), "token_ids", "decoded")
-    result = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
     texts = [(doc_id, text or "") for doc_id, text in rows]
     expected = [(n, library.encode(text, add_special_tokens=False).ids, text) for n, text in texts]
-    assert_rows(result.select("doc_id", "token_ids", "decoded"), expected)
+    in_two_steps = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    for result in in_two_steps, bpe.round_trip(docs, tokenizer):
+        assert_rows(result.select("doc_id", "token_ids", "decoded"), expected)
     assert bpe.decode(bpe.encode(docs.limit(0), tokenizer), tokenizer).collect() == []
 
 
