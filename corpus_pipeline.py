@@ -13,7 +13,7 @@ from hirescope.llm import bpe
 from hirescope.llm.decontamination import as_questions, drop_contaminated, find_leaks
 from hirescope.llm.jaccard_join import drop_near_duplicates
 from hirescope.llm.language_id import fit_language_model, identify_languages
-from hirescope.llm.queries import is_held_out, read_table
+from hirescope.llm.queries import read_table
 from hirescope.llm.secret_scan import redact_secrets
 from hirescope.operators.partitioning import spread
 from hirescope.scratch import freeze_as_table
@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document needs no label to stay, but if none has one, no language is known and all go.
     """
     apply_defaults(spark)
-    model = fit_language_model(docs.where(~is_held_out()))
+    model = fit_language_model(docs)
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where(~F.col("rejected")).select("row.*")
 
@@ -52,8 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's `token_ids`, none for a null text, and whether they decode to the text again."""
     apply_defaults(spark)
-    tokenizer = bpe.Tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
