@@ -16,8 +16,6 @@ from hirescope.llm.merges import Merges
 from hirescope.llm.pieces import Splitter, character_kinds
 from hirescope.llm.tasks import map_texts, share, tokenizer_file, with_fields
 
-# A piece is encoded once per slice, so slices are larger than elsewhere.
-_SLICE_BYTES = 2**20
 _SLICE_TOKENS = 2**18
 
 
@@ -76,8 +74,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
     def token_ids(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    ids = map_texts(token_ids, F.col("text"), "array<int>", _SLICE_BYTES)
-    return docs.withColumn("token_ids", ids)
+    return docs.withColumn("token_ids", map_texts(token_ids, F.col("text"), "array<int>"))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
@@ -106,7 +103,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
 
     fields = "token_ids array<int>, decoded string"
-    return with_fields(docs, map_texts(both_ways, F.col("text"), fields, _SLICE_BYTES))
+    return with_fields(docs, map_texts(both_ways, F.col("text"), fields))
 
 
 def _sizes(lists: pa.ListArray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirescope.llm.arrays import count_cells, offsets_of, owners, ranges, run_starts
-from hirescope.llm.tasks import map_texts, share, sliced
+from hirescope.llm.tasks import share, sliced
 from hirescope.llm.wand import BlockMaxIndex
 from hirescope.llm.words import ngram_hashes, split_terms, words_of
 from hirescope.operators.partitioning import join_back, lookup_side
@@ -213,12 +213,14 @@ def _copied_terms(part: np.ndarray, nearby: np.ndarray, run_terms: int) -> int:
 
 
 def _term_hashes(name: str) -> Column:
+    # Spark gives plain functions like this one a single worker between them.
+    @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
         terms = split_terms(texts)
         offsets = terms.offsets.astype(np.int32)
         return pa.ListArray.from_arrays(offsets, terms.hashes().view(np.int64))
 
-    return map_texts(hashes, F.col(name), "array<bigint>")
+    return hashes(name)
 
 
 def _join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:

@@ -43,15 +43,13 @@ def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(zip(*some)), schema)
 
 
-def map_texts(
-    step: Callable[[pa.Array], pa.Array], text: Column, result_type: str, size: int = SLICE_BYTES
-) -> Column:
+def map_texts(step: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
     """Apply `step` to bounded slices of a text column, in which null has become the empty text."""
 
     @F.arrow_udf(result_type)
     def each_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts, size):
+            for rows in text_slices(texts):
                 yield step(texts[rows])
 
     return each_slice(F.coalesce(text, F.lit("")))
