@@ -15,7 +15,7 @@ SESSION_DEFAULTS = {
     # A megabyte of compressed text is already a lot of work, so merge only smaller partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Texts vary too much in length for a row count to bound what a Python worker holds.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # JSON that repeats a key is still valid; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept any lateness, so their state has to be able to outgrow the heap.
