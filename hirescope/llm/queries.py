@@ -87,9 +87,13 @@ WITH split AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD_PATTERN}')]
             AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS one,
+        unnest(words[2:]) AS two, unnest(words[3:]) AS three
+    FROM split
 ), triples AS (
-    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, words[place:place + 2]) AS times
-    FROM split, unnest(range(1, len(words) - 1)) AS places(place)
+    SELECT doc_id, place, count(three) OVER (PARTITION BY doc_id, one, two, three) AS times
+    FROM placed
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered
     FROM triples, unnest([0, 1, 2]) AS steps(step) WHERE times > 1 GROUP BY doc_id
