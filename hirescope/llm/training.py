@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.expressions import lookup
 from hirescope.scratch import freeze
 
 
@@ -18,21 +21,23 @@ def bounded_sample(
     part of both bounds. Rows with a null, and texts too long to fit on their own, are passed over.
     """
     drawn = examples.select("text", "label").dropna().withColumn("draw", F.xxhash64("*"))
-    pool = F.col("label") if balanced else F.lit("all")
+    pool = F.col("label").cast("string") if balanced else F.lit("all")
     tickets = freeze(
         drawn.select("draw", pool.alias("pool"), F.octet_length("text").alias("bytes")).distinct()
     )
-    pools = max(tickets.select("pool").distinct().count(), 1)
-    pool_rows, pool_bytes = max_rows // pools, max_bytes // pools
-    tickets = tickets.where(F.col("bytes") <= pool_bytes)
-
-    # Draws are uniform, so only the low end of their range has to be put in order.
-    sizes = tickets.groupBy("pool").agg(F.count("*").alias("tickets"))
-    quantile = F.col("draw") / 2.0**64 + 0.5
-    lowest = tickets.join(sizes.limit(max_rows).hint("broadcast"), "pool").where(
-        quantile * F.col("tickets") <= 2 * pool_rows + 100
-    )
-    so_far = Window.partitionBy("pool").orderBy("draw")
-    fits = (F.count("*").over(so_far) <= pool_rows) & (F.sum("bytes").over(so_far) <= pool_bytes)
-    winners = lowest.withColumn("fits", fits).where("fits").select("draw")
-    return drawn.join(F.broadcast(winners), "draw", "semi").distinct()
+    sizes = dict(tickets.groupBy("pool").count().take(max_rows + 1))
+    if len(sizes) > max_rows:
+        raise ValueError(f"A sample of {max_rows} rows cannot hold every label")
+    pool_rows, pool_bytes = (bound // max(len(sizes), 1) for bound in (max_rows, max_bytes))
+
+    # Draws are uniform, so only the low end of their range has to be looked at.
+    rank = (F.col("draw") / 2.0**64 + 0.5) * lookup(F.col("pool"), sizes, "bigint")
+    lowest = tickets.where((rank <= 2 * pool_rows + 20) & (F.col("bytes") <= pool_bytes))
+    rows, size, last_draws = Counter(), Counter(), {}
+    for draw, name, length in sorted(lowest.collect()):
+        rows[name] += 1
+        size[name] += length
+        if rows[name] <= pool_rows and size[name] <= pool_bytes:
+            last_draws[name] = draw
+    is_drawn = F.col("draw") <= lookup(pool, last_draws, "bigint")
+    return drawn.where(is_drawn & (F.octet_length("text") <= pool_bytes)).distinct()
