@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirescope.llm.arrays import count_cells, offsets_of, owners, ranges, run_starts
+from hirescope.llm.lookups import join_findings
 from hirescope.llm.tasks import share, sliced
 from hirescope.llm.wand import BlockMaxIndex
 from hirescope.llm.words import ngram_hashes, split_terms, words_of
-from hirescope.operators.partitioning import join_back, lookup_side
+from hirescope.operators.partitioning import join_back
 from hirescope.scratch import freeze
 
 # Items are indexed in pieces of at most this many terms. Passages are twice as long and start at
@@ -112,15 +113,14 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         *(F.max(name).alias(name) for name in overlaps),
     )
-    docs, found = docs.drop("contaminated", "n_items", *overlaps), lookup_side(found)
-    joined = _join_rows(docs, found, "left").drop(found["doc_id"], found["text_hash"])
+    joined = join_findings(docs, found, "left")
     filled = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", *overlaps)}
     return joined.withColumns(filled).withColumn("contaminated", F.col("n_items") > 0)
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of `docs` that are not among the `leaks`, unchanged."""
-    return _join_rows(docs, lookup_side(leaks.select("doc_id", "text_hash").distinct()), "anti")
+    return join_findings(docs, leaks.select("doc_id", "text_hash").distinct(), "anti")
 
 
 def bm25_postings(items: DataFrame) -> DataFrame:
@@ -221,8 +221,3 @@ def _term_hashes(name: str) -> Column:
         return pa.ListArray.from_arrays(offsets, terms.hashes().view(np.int64))
 
     return hashes(name)
-
-
-def _join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    same_id = docs["doc_id"].eqNullSafe(found["doc_id"])
-    return docs.join(found, same_id & (F.xxhash64(docs["text"]) == found["text_hash"]), how)

@@ -13,13 +13,14 @@ from hirescope.llm import bpe
 from hirescope.llm.decontamination import as_questions, find_leaks, flag_contaminated
 from hirescope.llm.jaccard_join import jaccard_join
 from hirescope.llm.language_id import fit_language_model, identify_languages
+from hirescope.llm.lookups import join_findings
 from hirescope.llm.quality_classifier import fit_grade_model, grade_quality
 from hirescope.llm.quality_rules import judge_quality
 from hirescope.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from hirescope.llm.sharding import assign_shards
 from hirescope.llm.substring_dedup import remove_repeats
 from hirescope.llm.words import WORD_PATTERN, words_of
-from hirescope.operators.partitioning import lookup_side, spread
+from hirescope.operators.partitioning import spread
 from hirescope.sources.tables import Tables
 
 SHARDS = 24
@@ -148,7 +149,7 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     grade = F.when(quality == 0, JUNK).when(quality == 1, sound)
     ratings = read_table(spark, sf_dir, "labels").select("doc_id", grade.alias("grade"))
     docs = _texts(spark, sf_dir)
-    model = fit_grade_model(docs.join(lookup_side(ratings), "doc_id"))
+    model = fit_grade_model(join_findings(docs, ratings.dropna()))
     return grade_quality(docs, model, min_grade=CLEAN).drop("text")
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from hirescope.llm.arrays import owners, portions, ranges, run_starts, true_runs
+from hirescope.llm.lookups import join_findings
 from hirescope.llm.suffix_automaton import SuffixAutomaton
 from hirescope.llm.tasks import as_batches, rows_of, share, sliced, with_fields
 from hirescope.llm.words import WORD_PATTERN, ngram_hashes, split_words
@@ -226,7 +227,7 @@ def _cut(passages: DataFrame, routes: DataFrame, window: int) -> DataFrame:
 
     listed = F.sort_array(F.collect_set(F.struct("start", "stop", "shard"))).alias("routes")
     by_doc = routes.groupBy("doc_id").agg(listed).withColumn("routes", _joined_up(F.col("routes")))
-    routed = passages.drop("shard").join(lookup_side(by_doc), "doc_id")
+    routed = join_findings(passages.drop("shard"), by_doc)
     return routed.mapInArrow(cut_passages, from_arrow_schema(_PASSAGES))
 
 
@@ -249,11 +250,11 @@ def _without_matches(docs: DataFrame, matches: DataFrame, window: int) -> DataFr
         rows = zip(texts.to_pylist(), matched.to_pylist())
         return pa.array([_removal(text, found or [], window) for text, found in rows], _REMOVAL)
 
-    listed = F.sort_array(F.collect_set(F.array("start", "stop"))).alias("matched")
-    found = lookup_side(matches.groupBy("doc_id", "text_hash").agg(listed))
-    same_row = (docs["doc_id"] == found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
-    joined = docs.join(found, same_row, "left")
-    return with_fields(joined, cut_out("text", found["matched"]), keep=docs)
+    # Longer than any name in `docs`, so that it replaces none of them.
+    matched = "matched" + "_" * max(map(len, docs.columns))
+    listed = F.sort_array(F.collect_set(F.array("start", "stop"))).alias(matched)
+    joined = join_findings(docs, matches.groupBy("doc_id", "text_hash").agg(listed), "left")
+    return with_fields(joined, cut_out("text", matched)).drop(matched)
 
 
 def _removal(text: str | None, matched: list[list[int]], window: int) -> tuple:

@@ -14,6 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.functions.expressions import column_named
 from hirescope.llm.arrays import portions
 
 # A step works on this much text at a time, or on one text if that is longer.
@@ -55,15 +56,10 @@ def map_texts(step: Callable[[pa.Array], pa.Array], text: Column, result_type: s
     return each_slice(F.coalesce(text, F.lit("")))
 
 
-def with_fields(df: DataFrame, record: Column, keep: DataFrame | None = None) -> DataFrame:
-    """Add the fields of a struct, which is computed once per row, as columns.
-
-    If `df` is a join, `keep` may name the side whose columns are to stay.
-    """
-    source = df if keep is None else keep
+def with_fields(df: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a struct, which is computed once per row, as columns."""
     names = df.select(record).schema[0].dataType.names
-    others = [source["`" + name.replace("`", "``") + "`"] for name in source.drop(*names).columns]
-    return df.select(*others, F.inline(F.array(record)))
+    return df.select(*map(column_named, df.drop(*names).columns), F.inline(F.array(record)))
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:

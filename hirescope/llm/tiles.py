@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirescope.kernels.components import lowest_connected
+from hirescope.llm.lookups import join_findings
 from hirescope.llm.shingles import Shingling
 from hirescope.llm.signature_tree import bitmaps_of, common_bits, similar_pairs
 from hirescope.llm.tasks import as_batches, sliced
-from hirescope.operators.partitioning import join_back, lookup_side
+from hirescope.operators.partitioning import join_back
 from hirescope.scratch import freeze
 from hirescope.session import shuffle_partitions
 
@@ -63,7 +64,7 @@ def join_blocks(
     others = F.sequence(F.lit(0), F.col("partners") - 1) if across_chunks else F.array("chunk")
     tile = {"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}
     tiles = (
-        texts.join(lookup_side(places), "doc_id")
+        join_findings(texts, places)
         .withColumn("other", F.explode(others))
         .withColumns(tile)
         .drop("other", "partners")
