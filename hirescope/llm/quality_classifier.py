@@ -24,8 +24,10 @@ _BUCKET_BITS = 18
 _STEPS = 150
 _WEIGHT_RATE = 2.0
 _THRESHOLD_RATE = 0.1
-_LASSO = 0.06
+_LASSO = 0.02
 _DAMPING = 1e-4
+# By how many standard deviations a feature's link with the grades must exceed chance.
+_MIN_EVIDENCE = 5
 
 # In a word's shape, all small letters look alike, as do all capitals and all digits.
 _SHAPES = bytes.maketrans(
@@ -51,7 +53,8 @@ def fit_grade_model(
     """Learn from the `text` and numeric `grade` of a uniform sample of the rated documents.
 
     The sample has at most `max_examples` whole texts of `max_bytes` in all. Rows with a null are
-    left out, and copies with the same grade count once.
+    left out, and copies with the same grade count once. Put lowest the grade that a single word can
+    earn: a middle grade is a band of scores, so more such words would overshoot it.
     """
     pairs = rated.select("text", F.col("grade").cast("double").alias("label"))
     fields = "columns array<int>, values array<float>"
@@ -68,7 +71,7 @@ def fit_grade_model(
         columns.flatten().to_numpy().astype(np.intp),
         values.flatten().to_numpy(),
     )
-    return GradeModel(grades, *_maximise_likelihood(features, levels))
+    return GradeModel(grades, *_maximise_likelihood(_screened(features, levels), levels))
 
 
 def grade_quality(
@@ -133,6 +136,24 @@ def _feature_lists(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
 
+def _screened(features: SparseRows, levels: np.ndarray) -> SparseRows:
+    """Leave out the features whose presence is unrelated to the grades, by a G-test.
+
+    They could only serve to memorise examples. Those in most texts stay, as their rates may tell.
+    """
+    example, shares = owners(np.diff(features.offsets)), np.bincount(levels) / len(levels)
+    holders = np.bincount(features.columns, minlength=2**_BUCKET_BITS)
+    cells = count_cells(features.columns, levels[example], len(holders))
+    feature = owners(np.diff(cells.offsets))
+    surprise = np.log(cells.values / (holders[feature] * shares[cells.columns]))
+    statistic = 2 * np.bincount(feature, cells.values * surprise, len(holders))
+    freedom = len(shares) - 1
+    related = statistic > freedom + _MIN_EVIDENCE * np.sqrt(2 * freedom)
+    kept = (related | (2 * holders > len(levels)))[features.columns]
+    sizes = np.bincount(example[kept], minlength=len(levels))
+    return SparseRows(offsets_of(sizes), features.columns[kept], features.values[kept])
+
+
 def _tails(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Column k is the probability of level k or higher: first 1, and past the last level 0."""
     margins = scores[:, None] - np.concatenate([[-np.inf], thresholds, [np.inf]])

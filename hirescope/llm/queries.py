@@ -26,7 +26,7 @@ from hirescope.sources.tables import Tables
 SHARDS = 24
 
 # The grades that the two labels amount to, from worst to best.
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -143,10 +143,10 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Grade every document from junk (0) over toxic (1) to clean (2), and keep the likely clean."""
+    """Grade every document from toxic (0) over junk (1) to clean (2), and keep the likely clean."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    sound = F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
-    grade = F.when(quality == 0, JUNK).when(quality == 1, sound)
+    is_clean = (quality == 1) & (toxic == 0)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when(is_clean, CLEAN)
     ratings = read_table(spark, sf_dir, "labels").select("doc_id", grade.alias("grade"))
     docs = _texts(spark, sf_dir)
     model = fit_grade_model(join_findings(docs, ratings.dropna()))

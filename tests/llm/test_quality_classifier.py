@@ -60,3 +60,22 @@ def test_every_text_with_words_gets_a_grade(spark, model):
 def test_fewer_than_two_grades_give_a_constant_model(spark, rows, expected):
     constant = fit_grade_model(frame(spark, rows, RATED))
     assert grade_quality(corpus(spark, ["any text"]), constant, 3).first()[2:] == expected
+
+
+def test_one_telling_word_outweighs_many_chance_words(spark):
+    def rated(rng, count):
+        for number in range(count):
+            grade = min(number % 8, 2)
+            mark = [f" rude{rng.randrange(5)}" * rng.choice([1, 1, 6]), " $$$" * 40, ""][grade]
+            yield prose(rng, 150, 50_000) + mark, grade
+
+    model = fit_grade_model(frame(spark, rated(random.Random(4), 800), RATED))
+    rows = grade_quality(frame(spark, rated(random.Random(5), 800), RATED), model, 2).toPandas()
+    rude, junk, clean = rows.groupby("grade").kept.mean()
+    assert rude < 0.05 and junk < 0.05 and clean > 0.98
+
+
+def test_examples_without_words_leave_the_shares_of_the_grades(spark):
+    blank = fit_grade_model(frame(spark, [("", 1), (" ", 2)], RATED))
+    graded = grade_quality(corpus(spark, ["any text"]), blank, 2).first()
+    assert graded.expected_grade == pytest.approx(1.5, abs=0.01)
