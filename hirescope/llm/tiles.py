@@ -41,7 +41,7 @@ def join_blocks(
 
     `members` has a row per `doc_id` and `block`, with the document's `earlier` blocks, its number
     of `copies` and the `places` that it takes in a chunk. Members that are `settled` get chunks of
-    their own, which are not joined to each other.
+    their own, which are not joined to each other. `texts` has one row per `doc_id`.
     """
 
     def chunks(chosen: Column) -> Column:
@@ -87,8 +87,7 @@ def _links_of_tiles(batches: Iterator[pa.RecordBatch], shingling: Shingling) ->
         )
     )
     for _, tile in groupby(rows, itemgetter("block", "low", "high")):
-        by_id = {row["doc_id"]: row for row in tile}
-        yield from _links_of_tile([by_id[doc_id] for doc_id in sorted(by_id)], shingling.threshold)
+        yield from _links_of_tile(sorted(tile, key=itemgetter("doc_id")), shingling.threshold)
 
 
 def _links_of_tile(rows: list[dict], threshold: Fraction) -> Iterator[tuple]:
