@@ -6,6 +6,9 @@ tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,11 @@ from hirescope.llm.language_id import fit_language_model, identify_languages
 from hirescope.llm.queries import read_table
 from hirescope.llm.secret_scan import redact_secrets
 from hirescope.operators.partitioning import spread
-from hirescope.scratch import freeze_as_table
-from hirescope.session import apply_defaults
+from hirescope.session import apply_defaults, build_session
+from hirescope.sources.store import Store
+from hirescope.sources.tables import Tables
+
+INPUT_TABLES = ("documents", "benchmark")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +77,47 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take `documents` through all stages, each of which is written to the shared working space."""
+    return build(Store.temporary(spark, "corpus"), sf_dir)
+
+
+def build(store: Store, sf_dir: str) -> DataFrame:
+    """Commit each stage's rows to the store as a table of its name, and return the last.
+
+    A run that was stopped goes on after its last finished stage. A store that was begun from other
+    input files is refused, as its tables would no longer follow from one another.
+    """
+    spark = store.spark
+    inputs = _fingerprint(spark, sf_dir)
+    if store.latest().notes.get("inputs", inputs) != inputs:
+        raise ValueError(f"{store.root} was built from other input files; use a new store")
     docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = freeze_as_table(stage(spark, docs, sf_dir), name)
+        if name not in store.latest():
+            with store.update() as draft:
+                draft.replace(name, stage(spark, docs, sf_dir))
+                draft.notes["inputs"] = inputs
+        docs = store.read(name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build or resume a corpus, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="folder for the tables of the stages")
+    args = parser.parse_args(argv)
+    store = Store(build_session(), args.store)
+    build(store, args.data_dir)
+    for name, _ in STAGES:
+        print(f"{name:16} {store.read(name).count()}")
+
+
+def _fingerprint(spark: SparkSession, sf_dir: str) -> int:
+    """A hash of the input files' paths, sizes and times. Their content is not read."""
+    paths = [Tables(spark, sf_dir).path(name) for name in INPUT_TABLES]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+if __name__ == "__main__":
+    main()
