@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from hirescope.scratch import freeze_as_table
+from hirescope.sources.store import Store
 from tests.llm.corpora import ODD_TEXTS, TABLES, with_extra_columns, words, write_corpus
 from tests.llm.test_jaccard_join import plainly_joined
 from tests.support import frame, read_rows
@@ -70,3 +71,46 @@ def test_each_stage_copes_with_odd_rows_and_with_none(spark, tmp_path, name, dro
     assert sorted(str(row.doc_id) for row in result.collect()) == sorted(map(str, expected))
     assert name == "bpe" or result.columns == docs.columns
     assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+@pytest.fixture
+def started(monkeypatch):
+    """Swap in three stages that each drop one id, and list their starts. The second start fails."""
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if len(calls) == 2:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"drop_{n}", dropping(n)) for n in range(3)])
+    return calls
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, started, capsys):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": n} for n in range(5)])
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(store, folder)
+    assert "drop_0" in store.latest() and "drop_1" not in store.latest()
+
+    corpus_pipeline.main([folder, str(store.root)])
+    assert capsys.readouterr().out.split() == ["drop_0", "4", "drop_1", "3", "drop_2", "2"]
+    assert sorted(row.doc_id for row in corpus_pipeline.build(store, folder).collect()) == [3, 4]
+    assert started == [0, 1, 1, 2]
+
+
+@pytest.mark.parametrize("table", corpus_pipeline.INPUT_TABLES)
+def test_a_run_is_not_resumed_after_an_input_has_changed(spark, tmp_path, started, table):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": 7}])
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(store, folder)
+
+    (tmp_path / f"{table}.parquet").touch()
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.build(store, folder)
