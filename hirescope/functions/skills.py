@@ -17,6 +17,7 @@ _LIST_ITEM = f"[^,{SPACE_CHARS}](?:[^,]*[^,{SPACE_CHARS}])?"
 
 # Java looks behind by whole code points only if the pattern itself has one beyond U+FFFF.
 _WORD_CHAR = f"[{WORD_CHARS}\U00010400]"
+_WORD_OR_SIGN = f"(?:[{WORD_CHARS}]++|[^{WORD_CHARS}])"
 
 # Up to this many skills, searching a text for each is quicker than looking up its words.
 _FEW_SKILLS = 64
@@ -38,6 +39,24 @@ def match_skills(text: Column, skills: Sequence[str]) -> Column:
     return F.array_compact(let(normalize_text(text), matches).cast("array<string>"))
 
 
+def phrase_length(phrase: Column) -> Column:
+    """The number of words in a phrase, plus that of the characters outside them."""
+    return F.regexp_count(phrase, F.lit(_WORD_OR_SIGN))
+
+
+def phrases_of(text: Column, lengths: Sequence[int]) -> Column:
+    """Every distinct phrase with one of these `phrase_length`s that the text names."""
+    # After an empty match Java may resume in the middle of a surrogate pair.
+    start = rf"(?<!{_WORD_CHAR})(?!\p{{Cs}})"
+    patterns = [f"{start}(?=({_WORD_OR_SIGN}{{{n}}})(?!{_WORD_CHAR}))" for n in lengths]
+
+    def phrases(lowered: Column) -> Column:
+        found = (F.regexp_extract_all(lowered, F.lit(pattern)) for pattern in patterns)
+        return F.array_distinct(F.concat(array_literal([]), *found))
+
+    return let(normalize_text(text), phrases)
+
+
 def flag_name(skill: str) -> str:
     """The name of a skill's 0/1 column, such as `has_machine_learning`."""
     return "has_" + skill.replace(" ", "_")

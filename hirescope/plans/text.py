@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.etl import loads
+from hirescope.operators.dictionary import skills_by_text
 from hirescope.operators.tfidf import TfidfModel, build_vocabulary, term_counts
 from hirescope.plans import sql_terms as sql
 from hirescope.plans.loading import CLEAN_PAGES_SQL
@@ -171,7 +172,11 @@ QUALIFY term_rank <= 10
 def match_dictionary_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dictionary skills that each description names as whole words."""
     tables = Tables(spark, data_dir)
-    found = keywords.with_skills_found(tables.read_spread("stored_postings"), tables.skill_names())
+    stored = tables.read_spread("stored_postings")
+    if tables.fits_in_plan("skill_dictionary"):
+        found = keywords.with_skills_found(stored, tables.skill_names())
+    else:
+        found = skills_by_text(stored, "stored_id", "description", tables.read("skill_dictionary"))
     return found.select(
         "stored_id",
         F.concat_ws(",", "skills_found").alias("skills_found"),

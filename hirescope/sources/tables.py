@@ -73,6 +73,10 @@ class Tables:
     def stop_words(self) -> list[str]:
         return sorted(row.word for row in self._setting("stop_words"))
 
+    def fits_in_plan(self, name: str) -> bool:
+        """Whether a settings table is small enough to be read as Python values."""
+        return len(self.read(name).take(MAX_SETTING_ROWS + 1)) <= MAX_SETTING_ROWS
+
     def _setting(self, name: str) -> list[Row]:
         rows = self.read(name).take(MAX_SETTING_ROWS + 1)
         if len(rows) > MAX_SETTING_ROWS:
