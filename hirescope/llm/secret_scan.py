@@ -55,14 +55,19 @@ _DIGEST = re.compile(
 _NAME_PART = re.compile(r"([A-Z]+|[a-z]*([A-Z][a-z]{2,})*)[0-9]*")
 _SEPARATORS = re.compile(r"[+/_=-]+")
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, match_start: bigint>>"
+_ARROW_SPANS = pa.list_(
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "match_start": pa.int64()}
+    )
+)
 
 
 class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 class Scanner:
@@ -98,7 +103,7 @@ class Scanner:
         for match in re.finditer(shape.pattern, text, re.ASCII):
             secret = match[shape.group]
             if len(secret) >= shape.shortest and (shape != RANDOM or self.looks_random(secret)):
-                yield Span(shape.kind, *match.span(shape.group))
+                yield Span(shape.kind, *match.span(shape.group), match.start())
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
@@ -106,6 +111,9 @@ def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
 
     They are ordered by start, then as in `KNOWN_SHAPES`, with "random" last. Spans of different
     kinds may overlap. A null or empty text has none, and each row is scanned on its own.
+
+    A span covers the secret alone. The whole match, which for an assignment includes the keyword
+    in front, begins at `match_start`.
     """
     shared = share(docs.sparkSession, scanner or Scanner())
 
