@@ -7,12 +7,13 @@ single fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import array_literal, at_nine_decimals
 from hirescope.functions.text import WORD_CHARS, normalize_text
-from hirescope.operators.partitioning import broadcast_if_small, lookup_side
+from hirescope.operators.frames import union_by_name
+from hirescope.operators.partitioning import MAX_BROADCAST_BYTES, broadcast_if_small, tasks_for
 from hirescope.operators.ranking import value_counts
 from hirescope.operators.skill_lists import SkillSets
 from hirescope.scratch import freeze
@@ -24,6 +25,11 @@ _SMOOTHING = 20.0
 # Skills mostly follow the role and repeat each other, so they say less about seniority than words.
 _SKILL_WEIGHT_FOR_SENIORITY = 0.5
 
+# A task scores about this many combinations of a listing, a feature and a label.
+_EVIDENCE_PER_TASK = 4_000_000
+# The counts of the commonest features are copied to every executor; all others are shuffled.
+_BROADCAST_FEATURES = 20_000
+
 
 def role_from_skills(listings: DataFrame, skill_rows: DataFrame) -> DataFrame:
     """Each classified or unclassified listing that has skills, with its `predicted_group`."""
@@ -71,21 +77,31 @@ def predict_held_out(features: DataFrame) -> DataFrame:
     listings = freeze(features.select("posting_id", "label").distinct())
     sizes = freeze(value_counts(listings, "label").toDF("candidate", "size"))
     counts = features.groupBy("feature", F.col("label").alias("candidate")).count()
-    model = lookup_side(counts.join(broadcast_if_small(sizes), "candidate"))
+    tally = F.when(F.isnotnull("candidate"), F.struct("candidate", "size", "count"))
+    model = freeze(
+        counts.join(broadcast_if_small(sizes), "candidate", "left")
+        .groupBy("feature")
+        .agg(F.sum("count").alias("uses"), F.collect_list(tally).alias("tallies"))
+    )
 
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     labelled = sizes.agg(F.sum("size")).first()[0] or 0
     prior = F.try_divide(F.col("size") - own, labelled - F.isnotnull("label").cast("int"))
     gain = F.col("weight") * F.log1p(F.try_divide(F.col("count") - own, prior) / _SMOOTHING)
-    option = ["posting_id", "label", "candidate", "size"]
-    evidence = features.join(model, "feature").select(*option, gain.alias("gain"))
 
     # A label that shares no feature with a listing gains nothing, so it can win only by being the
     # most common one, or the next if the listing itself made the difference.
-    commonest = [row.asDict() for row in sizes.sort(F.desc("size"), F.desc("candidate")).take(2)]
-    defaults = F.inline_outer(array_literal(commonest, "struct<candidate: string, size: bigint>"))
-    options = evidence.union(listings.select("*", defaults, F.lit(0.0)))
-    scores = options.groupBy(*option).agg((F.ln(prior) + F.sum("gain")).alias("score"))
+    commonest = sizes.sort(F.desc("size"), F.desc("candidate")).take(2)
+    tallies = array_literal(
+        (row.asDict() | {"count": row.size} for row in commonest),
+        "struct<candidate: string, size: bigint, count: bigint>",
+    )
+    defaults = listings.withColumns({"weight": F.lit(0.0), "tallies": tallies})
+    scores = (
+        _evidence(features, model, defaults)
+        .groupBy("posting_id", "label", "candidate", "size")
+        .agg((F.ln(prior) + F.sum(gain)).alias("score"))
+    )
     ranked = F.when(F.isnotnull("score"), F.struct(at_nine_decimals(F.col("score")), "candidate"))
     return scores.groupBy("posting_id", "label").agg(F.max(ranked)["candidate"].alias("predicted"))
 
@@ -97,3 +113,36 @@ def accuracy_report(predictions: DataFrame, label: str, predicted: str) -> DataF
     return labelled.rollup(label).agg(
         F.count("*").alias("listings"), F.avg("correct").alias("accuracy")
     )
+
+
+def _evidence(features: DataFrame, model: DataFrame, defaults: DataFrame) -> DataFrame:
+    """A row per tally of each listing's features and `defaults`, partitioned by listing.
+
+    The rows multiply by the labels only after the last shuffle. Common features are looked up
+    there too, so that their listings never gather in one task.
+    """
+    work = model.agg(F.sum(F.col("uses") * (F.size("tallies") + 1))).first()[0] or 0
+    tasks = tasks_for(features.sparkSession, work, _EVIDENCE_PER_TASK)
+    common = _common_features(model)
+    names = F.broadcast(common.select("feature"))
+    rare = features.join(names, "feature", "anti").repartition(tasks, "feature")
+    rare = rare.join(model.drop("uses").repartition(tasks, "feature").hint("merge"), "feature")
+    return (
+        union_by_name(features.join(names, "feature", "semi"), rare.drop("feature"), defaults)
+        .repartition(tasks, "posting_id")
+        .join(F.broadcast(common), "feature", "left")
+        .select("posting_id", "label", "weight", F.inline_outer(F.coalesce("tallies", "common")))
+    )
+
+
+def _common_features(model: DataFrame) -> DataFrame:
+    """The most used features, with their tallies as `common`, as far as they fit a broadcast."""
+    order = F.desc("uses"), "feature"
+    width = F.octet_length(F.to_json(F.struct("feature", "tallies")))
+    return freeze(
+        model.orderBy(*order)
+        .limit(_BROADCAST_FEATURES)
+        .withColumn("bytes", F.sum(width).over(Window.orderBy(*order)))
+        .where(F.col("bytes") <= MAX_BROADCAST_BYTES)
+        .select("feature", F.col("tallies").alias("common"))
+    )

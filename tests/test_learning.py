@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope.learning import classification, salary, skill_phrases, spellings, title_groups
-from hirescope.operators import similarity
+from hirescope.operators import partitioning, similarity
 from hirescope.operators.titles import with_job_group
 from hirescope.plans import models
 from hirescope.plans.text import TFIDF_WEIGHTS_SQL
@@ -101,6 +101,19 @@ def test_each_of_many_labels_can_be_predicted(spark):
     assert_rows(found, [(number, label, label) for number, label, _, _ in rows])
 
 
+def test_scoring_takes_more_tasks_for_more_listings_when_the_model_is_large(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(classification, "_BROADCAST_FEATURES", 3)
+    monkeypatch.setattr(classification, "_EVIDENCE_PER_TASK", 600)
+    for count in (1_000, 4_000):
+        labels = [(n, f"label {n % 3}") for n in range(count)]
+        rows = [(n, label, sign, 1.0) for n, label in labels for sign in ("all", f"sign {n % 30}")]
+        found = classification.predict_held_out(frame(spark, rows, FEATURES))
+        placed = found.withColumn("task", F.spark_partition_id()).toPandas()
+        assert sorted(zip(placed.posting_id, placed.predicted)) == labels
+        assert placed.task.value_counts().max() < 150
+
+
 def test_a_rare_city_with_a_premium_moves_its_estimate(spark):
     rows = [stored(number, city=f"Town {number % 1_100}") for number in range(11_000)]
     rich = {"city": "Goldvale", "salary_min": "160000", "salary_max": "160000"}
