@@ -5,13 +5,18 @@ A batch has the columns `id`, `term_ids` and `weights`, and no empty vector.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The most vectors that are multiplied with as many others in one go.
+BLOCK_SIZE = 2_048
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Keeps rounding errors in a bound from ruling out a pair that is right at the threshold.
+_SLACK = 1e-6
 
 
 def add_band_keys(
@@ -39,6 +44,34 @@ def add_band_keys(
         yield batch.append_column("band_keys", listed).drop_columns(["term_ids", "weights"])
 
 
+def find_partners(tile: pa.Table, threshold: float, idf: Sequence[float] | None = None) -> pa.Table:
+    """A partner for each row that `seeks` and is close enough to another that is `offered`.
+
+    Up to a block of rows it is the most similar one. In a larger tile a row stops looking once it
+    has one. With `idf`, the tile has `term_counts` in place of `weights`.
+    """
+    if idf is not None:
+        tile = _weighed(tile, np.array(idf))
+    if tile.num_rows <= BLOCK_SIZE:
+        return best_partners(tile, threshold)
+
+    vectors = tile.select(["id", "term_ids", "weights"]).combine_chunks()
+    ids, seeks, offered = (np.array(tile[name]) for name in ("id", "seeks", "offered"))
+    found = [pa.table({"id": ids[:0], "partner": ids[:0], "similarity": np.zeros(0)})]
+    for group, rest in _prefix_groups(vectors, threshold):
+        for start in range(0, len(group), BLOCK_SIZE):
+            hosts = group[start : start + BLOCK_SIZE]
+            hopeful = group[seeks[group] & (rest * rest[start] >= threshold - _SLACK)]
+            for first in range(0, len(hopeful), BLOCK_SIZE):
+                guests = hopeful[first : first + BLOCK_SIZE]
+                rows = np.union1d(guests, hosts)
+                block = vectors.take(rows).append_column("seeks", [np.isin(rows, guests)])
+                block = block.append_column("offered", [offered[rows]])
+                found.append(best_partners(block, threshold))
+                seeks[guests[np.isin(ids[guests], found[-1]["id"])]] = False
+    return pa.concat_tables(found)
+
+
 def best_partners(tile: pa.Table, threshold: float) -> pa.Table:
     """For each row that `seeks`, the most similar other row that is `offered`, if close enough."""
     rows, terms, weights = _entries(tile)
@@ -59,6 +92,33 @@ def best_partners(tile: pa.Table, threshold: float) -> pa.Table:
     )
 
 
+def _weighed(tile: pa.Table, idf: np.ndarray) -> pa.Table:
+    """Replace `term_counts` by TF-IDF `weights` of unit length."""
+    rows, terms, counts = _entries(tile.rename_columns({"term_counts": "weights"}))
+    raw = counts * idf[terms]
+    lengths = np.sqrt(np.bincount(rows, raw * raw))
+    offsets = np.searchsorted(rows, np.arange(tile.num_rows + 1))
+    weights = pa.LargeListArray.from_arrays(offsets, raw / lengths[rows])
+    return tile.drop_columns("term_counts").append_column("weights", weights)
+
+
+def _prefix_groups(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per term, the rows for which it can be the rarest one that they share with a partner.
+
+    Each comes with the length of its rest, from that term on to the commonest, longest first. A
+    dot product is at most the product of the two rests (Anastasiu and Karypis, "L2AP", 2014).
+    """
+    rows, terms, weights = _entries(tile)
+    order = np.lexsort((terms, -np.bincount(terms)[terms], rows))
+    terms, sums = terms[order], np.concatenate([[0], np.cumsum(weights[order] ** 2)])
+    rest = np.sqrt(sums[1:] - sums[np.searchsorted(rows, rows)])
+    prefix = np.flatnonzero(rest >= threshold - _SLACK)
+    prefix = prefix[np.lexsort((-rest[prefix], terms[prefix]))]
+    for group in np.split(prefix, np.flatnonzero(np.diff(terms[prefix])) + 1):
+        if len(group) > 1:
+            yield rows[group], rest[group]
+
+
 def _entries(batch: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, term and weight of every non-zero entry."""
     terms, weights = batch["term_ids"], batch["weights"]

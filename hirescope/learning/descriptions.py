@@ -32,10 +32,10 @@ def similar(postings: DataFrame, model: TfidfModel, threshold: float = 0.8) -> D
     texts = keep_first(keyed, ["text_key"], ["stored_id"])
     vectors = freeze(
         model.weigh(texts, _TEXT).select(
-            F.col("stored_id").alias("id"), "text_key", "term_ids", "weights"
+            F.col("stored_id").alias("id"), "text_key", "term_ids", "term_counts", "weights"
         )
     ).where(F.size("term_ids") > 0)
-    partners = close_partners(vectors, len(model.terms), threshold)
+    partners = close_partners(vectors, len(model.terms), threshold, idf=model.idf)
     matched = lookup_side(partners.join(vectors.select("id", "text_key"), "id"))
     return keyed.join(matched, "text_key").select(
         "stored_id", F.col("partner").alias("similar_id"), "similarity"

@@ -4,6 +4,9 @@ Vectors are hashed into cells once per band and compared only with their cell ma
 time. A comparison yields one best partner per vector, never a list of pairs, so a mass of near
 copies is settled in linear time.
 
+The number of bands, and so the number of times that a vector is shuffled, does not grow with the
+collection. The cells do, and a task narrows a large one down by itself without losing a partner.
+
 Boilerplate crowds a cell with vectors that are alike but not close. Where members of such a cell
 are still without a partner, it is hashed again on the terms that few of them share.
 """
@@ -11,24 +14,26 @@ are still without a partner, it is hashed again on the terms that few of them sh
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.kernels.vectors import add_band_keys, best_partners
+from hirescope.kernels.vectors import BLOCK_SIZE, add_band_keys, find_partners
 from hirescope.operators.frames import union_by_name
-from hirescope.operators.partitioning import join_back
+from hirescope.operators.partitioning import broadcast_if_small, join_back, tasks_for
 from hirescope.operators.ranking import top_k
 from hirescope.scratch import freeze
-from hirescope.session import shuffle_partitions
 
-TILE_SIZE = 2_048
+TILE_SIZE = 16 * BLOCK_SIZE
 
-# Small cells are compared together, in packs of this fraction of a tile.
-_PACKS_PER_TILE = 8
-# Roughly how often two unrelated descriptions agree in one MinHash value.
-_CHANCE_AGREEMENT = 0.1
+# Small cells are compared together, in packs of this fraction of a block.
+_PACKS_PER_BLOCK = 8
+_BAND_LENGTH = 3
+_VECTORS_PER_TASK = 500_000
 # A term is common in a cell if more than this share of its members have it.
 _COMMON_SHARE = 1 / 16
 _BANDS_WITHIN_CELL = 8
@@ -40,53 +45,87 @@ def close_partners(
     threshold: float,
     recall: float = 0.95,
     tile_size: int = TILE_SIZE,
+    idf: Sequence[float] | None = None,
 ) -> DataFrame:
     """At most one row per `id`: a `partner` whose exact dot product, `similarity`, is high enough.
 
     `vectors` has a unique `id`, `term_ids` and `weights`; it is read often and should be frozen.
     A pair right at the threshold is found with a chance of about `recall`, and closer ones more
     often.
+
+    TF-IDF vectors may bring their `term_counts` and the `idf`. The counts are then shuffled in
+    place of the weights, which take several times the space.
     """
-    vectors = vectors.select("id", "term_ids", "weights")
-    seats = _hash_into_cells(vectors, dimensions, threshold, recall)
-    pack_size, found = max(tile_size // _PACKS_PER_TILE, 2), []
+    counts = [] if idf is None else [F.col("term_counts").cast("array<int>")]
+    vectors = vectors.select("id", "term_ids", "weights", *counts)
+    hashed = _hash_into_cells(vectors, dimensions, threshold, recall)
+    find = partial(find_partners, threshold=threshold, idf=idf)
+    pack_size, found = max(min(tile_size, BLOCK_SIZE) // _PACKS_PER_BLOCK, 2), []
     while True:
-        # Only ids travel until it is known which cells hold anything to compare.
-        sizes = seats.groupBy("cell").agg(F.count("*").alias("size"), F.max("seeks").alias("open"))
-        sizes = freeze(sizes.where("size > 1 AND open").drop("open"))
-        total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
-        members = seats.join(sizes, "cell").join(vectors, "id")
+        members, total, largest = _members(hashed, vectors, pack_size)
         members = members.withColumn("tiles", F.ceil(F.col("size") / tile_size))
+        search = _Search(find, tasks_for(vectors.sparkSession, total, _VECTORS_PER_TASK))
         pack = F.pmod("cell", F.lit(total // pack_size + 1))
         meeting = F.when(F.col("size") < pack_size, pack).otherwise(F.xxhash64("cell", _own_tile()))
-        found.append(_compare(_attending(members, meeting, F.col("seeks"), True), threshold))
+        found.append(_compare(_attending(members, meeting, F.col("seeks"), True), search))
         if largest <= tile_size:
             break
         found = [freeze(union_by_name(*found))]
         crowded = _split_terms(members.where("tiles > 1"), found[0])
-        found.append(_compare(_visits(crowded, tile_size, pack_size), threshold))
-        seats = freeze(_hash_on_rare_terms(crowded))
+        found.append(_compare(_visits(crowded, tile_size, pack_size), search))
+        hashed = freeze(_hash_on_rare_terms(crowded))
 
     best = F.max(F.struct("similarity", "partner")).alias("best")
     partners = union_by_name(*found).groupBy("id").agg(best)
     return partners.select("id", "best.partner", "best.similarity")
 
 
+class _Search(NamedTuple):
+    """How to `find` partners in a meeting, and how many `tasks` share the meetings."""
+
+    find: Callable[[pa.Table], pa.Table]
+    tasks: int
+
+
 def _hash_into_cells(
     vectors: DataFrame, dimensions: int, threshold: float, recall: float
 ) -> DataFrame:
-    """Each `id` once per band, with its `cell`. Bands lengthen as the collection grows."""
-    packs = vectors.count() * _PACKS_PER_TILE // TILE_SIZE
+    """Each `id` with its `cells`, one per band. A small collection is a single cell."""
     bands, band_length = 1, 0
-    if packs > 1:
-        band_length = max(3, math.ceil(math.log(packs) / -math.log(_CHANCE_AGREEMENT)))
+    if vectors.count() * _PACKS_PER_BLOCK // BLOCK_SIZE > 1:
+        band_length = _BAND_LENGTH
         # Two vectors agree in a MinHash value about as often as their squared dot product says.
         miss = 1 - min(threshold ** (2 * band_length), recall)
         bands = math.ceil(math.log(1 - recall) / math.log(miss))
     add_keys = partial(add_band_keys, dimensions=dimensions, bands=bands, band_length=band_length)
-    keyed = freeze(vectors.mapInArrow(add_keys, "id long, band_keys array<long>"))
-    banded = keyed.select("id", F.posexplode("band_keys").alias("band", "key"))
-    return banded.select("id", F.xxhash64("band", "key").alias("cell"), F.lit(True).alias("seeks"))
+    weighed = vectors.select("id", "term_ids", "weights")
+    keyed = weighed.mapInArrow(add_keys, "id long, band_keys array<long>")
+    cells = F.transform("band_keys", lambda key, band: F.xxhash64(band, key))
+    return freeze(keyed.select("id", cells.alias("cells"))).withColumn("seeks", F.lit(True))
+
+
+def _members(hashed: DataFrame, vectors: DataFrame, pack_size: int) -> tuple[DataFrame, int, int]:
+    """The vectors to compare, each with a `cell` and its `size`; their number; the largest size.
+
+    A `size` below `pack_size` may be given as 1.
+    """
+    seats = _seats(hashed)
+    cells = seats.groupBy("cell").agg(F.count("*").alias("size"), F.max("seeks").alias("open"))
+    cells = freeze(cells.where("size > 1"))
+    sizes = cells.where("open").drop("open")
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    if total <= TILE_SIZE or 2 * total <= (everyone := seats.count()):
+        # Only ids travel until it is known which cells hold anything to compare.
+        return seats.join(sizes, "cell").join(vectors, "id"), total, largest
+
+    # Where most have a cell mate, sending the others along costs less than sorting them out.
+    large = broadcast_if_small(cells.where(F.col("size") >= pack_size))
+    members = _seats(hashed.join(vectors, "id")).join(large, "cell", "left")
+    return members.fillna({"size": 1, "open": True}).where("open").drop("open"), everyone, largest
+
+
+def _seats(hashed: DataFrame) -> DataFrame:
+    return hashed.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _split_terms(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -127,7 +166,7 @@ def _hash_on_rare_terms(crowded: DataFrame) -> DataFrame:
 
     cells = F.transform(F.sequence(F.lit(1), F.lit(_BANDS_WITHIN_CELL)), cell_in)
     return crowded.where(F.size("rare") > 0).select(
-        "id", F.explode(F.array_distinct(cells)).alias("cell"), "seeks"
+        "id", F.array_distinct(cells).alias("cells"), "seeks"
     )
 
 
@@ -162,11 +201,13 @@ def _own_tile() -> Column:
 
 def _attending(rows: DataFrame, meeting: Column, seeks: Column | bool, offered: bool) -> DataFrame:
     roles = {"meeting": meeting, "seeks": F.lit(seeks), "offered": F.lit(offered)}
-    return rows.withColumns(roles).select("id", "term_ids", "weights", *roles)
+    values = "term_counts" if "term_counts" in rows.columns else "weights"
+    return rows.withColumns(roles).select("id", "term_ids", values, *roles)
 
 
-def _compare(attendees: DataFrame, threshold: float) -> DataFrame:
-    meetings = attendees.repartition(shuffle_partitions(attendees.sparkSession), "meeting")
+def _compare(attendees: DataFrame, search: _Search) -> DataFrame:
+    find, tasks = search
+    meetings = attendees.repartition(tasks, "meeting")
     return meetings.groupBy("meeting").applyInArrow(
-        lambda tile: best_partners(tile, threshold), "id long, partner long, similarity double"
+        lambda tile: find(tile), "id long, partner long, similarity double"
     )

@@ -57,3 +57,20 @@ def test_minhash_values_agree_as_often_as_the_weight_that_two_vectors_share():
     alone, overlapping, apart = np.array(keyed["band_keys"].to_pylist())
     assert abs((alone == overlapping).mean() - 0.64) < 0.03
     assert not (alone == apart).any()
+
+
+def test_a_tile_of_many_blocks_loses_no_partner(monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_SIZE", 16)
+    rng = np.random.default_rng(0)
+    dense = rng.random((600, 40)) * (rng.random((600, 40)) < np.linspace(0.05, 0.3, 40))
+    dense[:, 0] = 0.5
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    seeks, offered = rng.random((2, 600)) < 0.7
+    sparse = {"term_ids": list(map(np.flatnonzero, dense)), "weights": [v[v > 0] for v in dense]}
+    tile = pa.table({"id": np.arange(600), **sparse, "seeks": seeks, "offered": offered})
+    products = (dense @ dense.T - np.eye(600)) * np.outer(seeks, offered)
+
+    ids, partners, cosines = map(np.array, vectors.find_partners(tile, 0.8).columns)
+    assert sorted(ids) == np.flatnonzero(products.max(axis=1) >= 0.8).tolist()
+    assert len(ids) > 20 and cosines.min() >= 0.8
+    assert np.allclose(cosines, products[ids, partners])

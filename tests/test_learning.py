@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -204,6 +205,33 @@ def test_comparisons_grow_in_proportion_to_the_rows_that_share_boilerplate(spark
     assert comparisons[4_000] < 5.5 * comparisons[1_000]
 
 
+def test_a_vector_is_sent_to_no_more_cells_in_a_larger_collection(spark, monkeypatch):
+    vectors, bands = freeze(with_boilerplate(spark, 20)), []
+
+    def recording(function, **settings):
+        if function is similarity.add_band_keys:
+            bands.append(settings["bands"])
+        return partial(function, **settings)
+
+    monkeypatch.setattr(similarity, "partial", recording)
+    for size in (10**4, 10**9):
+        monkeypatch.setattr(type(vectors), "count", lambda _, size=size: size)
+        similarity.close_partners(vectors, 1_000, 0.8)
+    assert bands == [10, 10]
+
+
+@pytest.mark.parametrize("tile_size", [16, 4_096])
+def test_counts_travel_in_place_of_weights_and_give_the_same_cosine(spark, monkeypatch, tile_size):
+    monkeypatch.setattr(similarity, "TILE_SIZE", 0)
+    twins = [(n, [0, 1 + n // 2], [3.0, 2.0], [0.6, 0.8]) for n in range(0, 120, 2)]
+    twins += [(n, [0, 1 + n // 2], [5.0, 6.0], [5 / 13, 12 / 13]) for n in range(1, 120, 2)]
+    columns = "id long, term_ids array<int>, term_counts array<double>, weights array<double>"
+    found = similarity.close_partners(
+        frame(spark, twins, columns), 61, 0.8, tile_size=tile_size, idf=[1.0] + [2.0] * 60
+    )
+    assert_rows(found, [(number, number ^ 1, 63 / 65) for number in range(120)])
+
+
 def test_the_bare_boilerplate_is_found_as_the_partner_of_all_who_share_it(spark):
     vectors = with_boilerplate(spark, 1_000)
     vectors = vectors.union(frame(spark, [(-1, [0, 1], [math.sqrt(0.5)] * 2)], vectors.schema))
